@@ -1,0 +1,29 @@
+-- Shared by the other files. In a pattern given to rx, '~' is a run of white space and '@' its characters in a class.
+CREATE OR REPLACE MACRO rx(pattern) AS
+    replace(replace(pattern, '~', '[@]+'), '@', '\t-\r\x{1c}-\x{1f}\x{85}\p{Z}');
+CREATE OR REPLACE MACRO stripped(text) AS regexp_replace(text, rx('^~|~$'), '', 'g');
+CREATE OR REPLACE MACRO found(text, pattern) AS nullif(regexp_extract(text, rx('(?is)' || pattern), 1), '');
+CREATE OR REPLACE MACRO words(text) AS regexp_extract_all(upper(text), rx('[^@]+'));
+CREATE OR REPLACE MACRO seconds_between(earlier, later) AS (epoch_us(later) - epoch_us(earlier)) // 1000000;
+CREATE OR REPLACE MACRO stamp_time(stamp) AS
+    CASE WHEN regexp_full_match(stamp, '\d{8}_\d{6}') THEN try_strptime(stamp, '%Y%m%d_%H%M%S') END;
+
+CREATE OR REPLACE MACRO undone_table(statement, ddl_type) AS
+    CASE ddl_type
+        WHEN 'CREATE' THEN found(statement, 'CREATE TABLE~(?:IF NOT EXISTS~)?([^@;(]+)')
+        WHEN 'ALTER' THEN found(statement, 'ALTER TABLE~([^@;]+)')
+    END;
+CREATE OR REPLACE MACRO undo_line(statement, ddl_type, t) AS
+    CASE
+        WHEN ddl_type = 'CREATE' THEN 'DROP TABLE IF EXISTS ' || t || ';'
+        WHEN ddl_type = 'DROP' THEN '-- Metadata not found for DROP: manual restore required'
+        WHEN ddl_type <> 'ALTER' THEN '-- Unsupported DDL type: ' || ddl_type
+        WHEN t IS NULL THEN '-- Could not detect table name for ALTER'
+        ELSE coalesce(
+            'ALTER TABLE ' || t || ' DROP COLUMN ' || found(statement, 'ADD COLUMN~([^@;]+)') || ';',
+            'ALTER TABLE ' || t || ' RENAME COLUMN ' || found(statement, 'RENAME COLUMN~[^@;]+~TO~([^@;]+)')
+                || ' TO ' || found(statement, 'RENAME COLUMN~([^@;]+)~TO~[^@;]+') || ';',
+            CASE WHEN found(statement, 'DROP COLUMN~([^@;]+)') IS NOT NULL
+                THEN '-- DROP COLUMN detected on ' || t || ': manual restore required' END,
+            '-- Unsupported ALTER operation on ' || t)
+    END;

@@ -1,0 +1,39 @@
+"""The few file operations that Spark's readers and writers lack, on any file system that Hadoop can reach."""
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of ``path`` and its handle there."""
+    handle = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return handle.getFileSystem(spark._jsc.hadoopConfiguration()), handle
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` made absolute and given its scheme, so that it means the same to the catalog and to every executor."""
+    file_system, handle = locate(spark, path)
+    return file_system.makeQualified(handle).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, handle = locate(spark, path)
+    return file_system.exists(handle)
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly inside ``folder``; none if it is missing."""
+    file_system, handle = locate(spark, folder)
+    if not file_system.exists(handle):
+        return []
+    return [status.getPath().getName() for status in file_system.listStatus(handle)]
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Store one small document as a UTF-8 file."""
+    file_system, handle = locate(spark, path)
+    stream = file_system.create(handle)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
