@@ -119,6 +119,11 @@ def table_change(statement: Column) -> dict[str, Column]:
     }
 
 
+def after_table_name(statement: Column) -> Column:
+    """What follows the table's name in a statement that satisfies :func:`is_table_change`."""
+    return F.regexp_replace(statement, _TABLE_CHANGE, "")
+
+
 def changed_view(statement: Column) -> Column:
     """The lower-cased view that the statement creates, replaces or drops."""
     return F.lower(capture(statement, _VIEW_CHANGE))

@@ -1,0 +1,38 @@
+"""Applying every script that the gate releases, in push order within a schema and independently across schemas."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tableguard.functions.times import MICROSECOND, interval
+from tableguard.operators import audit, gate, rollout
+from tableguard.plans.scratch import materialize
+from tableguard.sources.outputs import Outputs
+from tableguard.sources.tables import Inputs
+from tableguard.warehouse.catalog import SESSION_CATALOG
+
+
+def released_scripts(inputs: Inputs) -> DataFrame:
+    """The scripts that the standard gate lets through."""
+    scripts = inputs["change_scripts"]
+    decisions = gate.release_decision(scripts, inputs["git_commits"], inputs["approvals"])
+    return scripts.join(decisions.where(F.col("decision") == gate.EXECUTE).select("script_id"), "script_id", "left_semi")
+
+
+def apply_released_scripts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the released scripts to the inventory ``live_tables``; ``warehouse.rollout`` does so to a real catalog.
+
+    Publishes the ``audit_log``, the ``snapshot_records`` and the resulting ``inventory``, all timed by the pushes.
+    Returns each released statement with its status and the snapshot taken just before it.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    outcomes = materialize(rollout.statement_outcomes(released_scripts(inputs)))
+    states = materialize(rollout.apply_to_tables(outcomes, inputs["live_tables"]))
+
+    records = rollout.snapshots_taken(states).select(F.lit(SESSION_CATALOG).alias("catalog_name"), "*")
+    snapshots = outputs.publish_table("snapshot_records", records)
+    attempts = outcomes.where(F.col("status").isin(audit.SUCCESS, audit.FAILED)).withColumns(
+        {"logged_at": F.col("pushed_at") + F.col("seq") * interval(MICROSECOND), "action": F.lit(audit.EXECUTE)}
+    )
+    outputs.publish_table("audit_log", attempts.select(*audit.AUDIT_COLUMNS))
+    outputs.publish_table("inventory", rollout.final_inventory(states, snapshots))
+    return outcomes.join(snapshots.select("script_id", "seq", "backup_table"), ["script_id", "seq"], "left")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableguard.plans.newest import newest_per_key
 from tableguard.plans.timeline import Timeline, following, preceding
 from tableguard.sources.manifests import manifest_entries
 
@@ -17,11 +18,8 @@ COLUMN_TYPES = (
 
 def current_manifests(manifests: DataFrame) -> DataFrame:
     """The newest version of each manifest file, with its schema name lower-cased."""
-    return (
-        manifests.groupBy(F.lower("schema_name").alias("schema_name"), "file_path")
-        .agg(F.max_by(F.struct(*VERSION_ORDER, "tables"), F.struct(*VERSION_ORDER)).alias("newest"))
-        .select(*FILE_KEY, "newest.*")
-    )
+    versions = manifests.select(F.lower("schema_name").alias("schema_name"), "file_path", *VERSION_ORDER, "tables")
+    return newest_per_key(versions, FILE_KEY, VERSION_ORDER)
 
 
 def desired_tables(current: DataFrame) -> DataFrame:

@@ -61,15 +61,10 @@ def drift_counts(current: DataFrame, live_tables: DataFrame) -> DataFrame:
 
 
 def drift_audit_rows(report: DataFrame, logged_at: Column) -> DataFrame:
-    """The audit rows of the findings that have a status. A missing table gets one only by an attempt to create it."""
-    return report.where(F.col("status").isNotNull()).select(
-        "schema_name",
-        logged_at.alias("logged_at"),
-        F.lit(RECONCILIATION).alias("commit_id"),
-        "statement",
-        F.when(F.col("drift") == EXTRA, DRIFT_EXTRA_TABLE).otherwise(AUTO_CREATE).alias("action"),
-        "status",
-        "table_name",
+    """The findings that have a status, completed to audit rows. A missing table has one only after an attempt."""
+    action = F.when(F.col("drift") == EXTRA, DRIFT_EXTRA_TABLE).otherwise(AUTO_CREATE)
+    return report.where(F.col("status").isNotNull()).withColumns(
+        {"logged_at": logged_at, "commit_id": F.lit(RECONCILIATION), "action": action}
     )
 
 

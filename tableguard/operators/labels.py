@@ -66,6 +66,16 @@ def label_changesets(changesets: DataFrame, verdicts: DataFrame) -> DataFrame:
     return changesets.drop("ddls").join(labelled, "file_id", "left").withColumn("ddls", F.coalesce("ddls", F.array()))
 
 
+def label_changesets_by_rule(changesets: DataFrame) -> DataFrame:
+    """:func:`label_changesets` without any verdicts, which needs no join."""
+    ddls = F.transform(
+        "ddls",
+        lambda ddl: ddl.withField("classification", rule_label(ddl["type"])).withField("label_source", F.lit("rule")),
+    )
+    needs_approval = F.when(F.size("ddls") > 0, F.array_contains("ddls.classification", IRREVERSIBLE))
+    return changesets.withColumn("ddls", ddls).withColumn("needs_approval", needs_approval)
+
+
 def model_rule_disagreement(verdicts: DataFrame) -> DataFrame:
     """Per kind of statement, how often the model is stricter or laxer than the rule, or contradicts itself."""
     verdict, rule = F.col("verdict"), rule_label(F.get("words", 0))

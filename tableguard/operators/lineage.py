@@ -1,6 +1,8 @@
 """Chains of any length: commit ancestry, reverts of reverts, table renames and views on views."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableguard.functions import statements as stmt
@@ -18,15 +20,10 @@ def commit_order(commits: DataFrame, scripts: DataFrame) -> DataFrame:
     links = flag_matches(commits, scripts, ["commit_id"], "pushed").select(
         F.col("commit_id").alias("node"),
         F.col("parent_id").alias("next"),
-        F.col("commit_id").alias("last"),
-        F.lit(1).cast("long").alias("n_commits"),
-        F.col("pushed").cast("long").alias("n_pushes"),
+        _step(F.col("commit_id").alias("root_id"), F.col("pushed").cast("long").alias("n_pushes")),
     )
-    return follow_links(links, ["n_commits", "n_pushes"]).select(
-        F.col("node").alias("commit_id"),
-        F.col("last").alias("root_id"),
-        (F.col("n_commits") - 1).alias("depth"),
-        "n_pushes",
+    return follow_links(links, _summing("n_steps", "n_pushes")).select(
+        F.col("node").alias("commit_id"), "value.root_id", (F.col("value.n_steps") - 1).alias("depth"), "value.n_pushes"
     )
 
 
@@ -36,16 +33,15 @@ def revert_chains(commits: DataFrame) -> DataFrame:
     links = reverts.select(
         F.col("commit_id").alias("node"),
         F.col("reverted_commit").alias("next"),
-        F.col("reverted_commit").alias("last"),
-        F.lit(1).cast("long").alias("depth"),
+        _step(F.col("reverted_commit").alias("commit_id")),
     )
-    chains = flag_matches(follow_links(links, ["depth"]), commits.select(F.col("commit_id").alias("last")), ["last"], "known")
-    known = F.col("known")
-    return chains.select(
+    ends = follow_links(links, _summing("n_steps")).select("node", "value.*")
+    known, depth = F.col("known"), F.col("n_steps")
+    return flag_matches(ends, commits, ["commit_id"], "known").select(
         F.col("node").alias("commit_id"),
-        F.when(known, F.col("last")).alias("origin_commit"),
-        F.when(known, F.col("depth")).alias("depth"),
-        F.when(~known, "UNKNOWN").when(F.col("depth") % 2 == 1, "UNDOES").otherwise("REAPPLIES").alias("net_effect"),
+        F.when(known, F.col("commit_id")).alias("origin_commit"),
+        F.when(known, depth).alias("depth"),
+        F.when(~known, "UNKNOWN").when(depth % 2 == 1, "UNDOES").otherwise("REAPPLIES").alias("net_effect"),
     )
 
 
@@ -53,9 +49,8 @@ def table_rename_lineage(history: DataFrame) -> DataFrame:
     """For each rename, the name that the table ended up with, after how many renames, and whether it was dropped."""
     version_key = F.struct(*TABLE_KEY, "version")
     is_rename = F.col("renamed_to").isNotNull()
-    departures = materialize(
-        history.where(is_rename | (F.col("operation") == "DROP")).select(*TABLE_KEY, "version", "logged_at", "renamed_to")
-    )
+    leaving = history.where(is_rename | (F.col("operation") == "DROP"))
+    departures = materialize(leaving.select(*TABLE_KEY, "version", "logged_at", "renamed_to"))
     arrivals = departures.where(is_rename).select(
         version_key.alias("node"), "schema_name", F.col("renamed_to").alias("table_name"), "logged_at"
     )
@@ -67,10 +62,27 @@ def table_rename_lineage(history: DataFrame) -> DataFrame:
     links = followed.select(
         "node",
         F.when(F.col("successor.is_rename"), F.col("successor.node")).alias("next"),
-        F.struct(F.col("table_name").alias("final_name"), dropped.alias("dropped")).alias("last"),
-        F.lit(1).cast("long").alias("n_renames"),
+        _step(F.col("table_name").alias("final_name"), dropped.alias("dropped")),
     )
-    return follow_links(links, ["n_renames"]).select("node.*", "last.final_name", "n_renames", "last.dropped")
+    return follow_links(links, _summing("n_steps")).select(
+        "node.*", "value.final_name", F.col("value.n_steps").alias("n_renames"), "value.dropped"
+    )
+
+
+def _step(*fields: Column) -> Column:
+    return F.struct(F.lit(1).cast("long").alias("n_steps"), *fields).alias("value")
+
+
+def _summing(*totals: str) -> Callable[[Column, Column], Column]:
+    """Combine two stretches of a walk by adding up the fields ``totals`` and taking all others from the far end."""
+
+    def combine(nearer: Column, farther: Column) -> Column:
+        combined = farther
+        for name in totals:
+            combined = combined.withField(name, nearer[name] + farther[name])
+        return combined
+
+    return combine
 
 
 def view_sources(audit_log: DataFrame) -> DataFrame:

@@ -1,0 +1,92 @@
+"""Applying all released scripts to an inventory of tables, as one set-based job.
+
+The listing is incomplete, so a table's absence from it fails no statement: a table that a script alters is taken to
+exist. What stops a script is what stops it before it reaches the catalog: a doubtful split, or a risky statement
+that names no table.
+"""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tableguard.functions import statements as stmt
+from tableguard.functions.column_edits import edit_adding
+from tableguard.functions.names import BACKUP_MARKER, time_stamp
+from tableguard.functions.times import moment
+from tableguard.operators import replay
+from tableguard.operators.audit import FAILED, SUCCESS
+from tableguard.operators.history import TABLE_KEY
+from tableguard.operators.inventory import listings
+from tableguard.operators.runs import NOT_RUN
+from tableguard.operators.statements import split_statements
+from tableguard.plans.newest import newest_per_key
+from tableguard.plans.timeline import Timeline, position
+
+REFUSED = "REFUSED"
+_PUSH_ORDER = Timeline(TABLE_KEY, "pushed_at", ["script_id", "seq"])
+_BEFORE_ANY_PUSH = datetime(1970, 1, 1)
+
+
+def statement_outcomes(released: DataFrame) -> DataFrame:
+    """The statements of the released scripts with a ``status``: SUCCESS, FAILED, NOT_RUN after that, or REFUSED."""
+    statement, script = F.col("statement"), Window.partitionBy("script_id")
+    unnamed = stmt.risky_operation(statement).isNotNull() & stmt.risky_table(statement).isNull()
+    failed_seq = F.min(F.when(unnamed, F.col("seq"))).over(script)
+    status = (
+        F.when(F.bool_or(stmt.is_ambiguous(statement)).over(script), REFUSED)
+        .when(F.col("seq") == failed_seq, FAILED)
+        .when(F.col("seq") > failed_seq, NOT_RUN)
+        .otherwise(SUCCESS)
+    )
+    pushes = released.select("script_id", F.lower("schema_name").alias("schema_name"), "commit_id", "pushed_at", "sql_text")
+    return split_statements(pushes).withColumn("status", status)
+
+
+def apply_to_tables(outcomes: DataFrame, live_tables: DataFrame) -> DataFrame:
+    """The state of each table at first and after each applied change, in push order within its schema."""
+    statement = F.col("statement")
+    applied = outcomes.where((F.col("status") == SUCCESS) & stmt.is_table_change(statement))
+    effects = replay.with_effects(applied.withColumns(stmt.table_change(statement))).drop("statement", "status")
+    described = listings(live_tables).select(*TABLE_KEY, "created_at", "column_defs")
+    at_first = newest_per_key(described, TABLE_KEY, ["created_at", "column_defs"]).select(
+        *TABLE_KEY,
+        moment(_BEFORE_ANY_PUSH).alias("pushed_at"),
+        F.lit("CREATE").alias("operation"),
+        edit_adding(F.col("column_defs")).alias("edit"),
+        F.lit(False).alias("if_absent"),
+    )
+    return replay.table_states(effects.unionByName(at_first, allowMissingColumns=True), _PUSH_ORDER)
+
+
+def snapshots_taken(states: DataFrame) -> DataFrame:
+    """One record per script and table that it alters, truncates or drops, unless that is known to be gone.
+
+    Snapshots are stamped with the time of the push, and numbered if two of a table get the same stamp.
+    """
+    is_new_name = F.col("renamed_to").isNotNull() & F.col("is_present")
+    at_risk = states.where((F.col("operation") != "CREATE") & ~is_new_name & ~F.col("was_present").eqNullSafe(False))
+    due = (
+        at_risk.groupBy("script_id", "commit_id", "pushed_at", *TABLE_KEY)
+        .agg(F.min("seq").alias("seq"))
+        .withColumn("stamp", time_stamp(F.col("pushed_at")))
+    )
+    numbered = Timeline([*TABLE_KEY, "stamp"], "pushed_at", ["script_id"]).annotate(due, number=position())
+    name = F.concat("table_name", F.lit(BACKUP_MARKER), "stamp")
+    return numbered.select(
+        "schema_name",
+        F.col("table_name").alias("original_table"),
+        F.concat_ws("_", name, F.nullif("number", F.lit(1))).alias("backup_table"),
+        "stamp",
+        "script_id",
+        "commit_id",
+        "seq",
+    )
+
+
+def final_inventory(states: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The tables that are left, snapshots included. ``column_defs`` is null where the columns are not fully known."""
+    tables = replay.states_as_of(states, timeline=_PUSH_ORDER).where("is_present")
+    return tables.select(*TABLE_KEY, F.when(F.col("is_complete"), F.col("columns")).alias("column_defs")).unionByName(
+        snapshots.select("schema_name", F.col("backup_table").alias("table_name")), allowMissingColumns=True
+    )

@@ -32,14 +32,14 @@ def ambiguous_statements(statements: DataFrame) -> DataFrame:
 
 
 def build_changesets(scripts: DataFrame) -> DataFrame:
-    """Replace each script's ``sql_text`` by its change set: the list ``ddls`` and ``is_drop``.
+    """Replace each script's ``sql_text`` by ``ddls``, the list of its DDL (``statement``, ``type``).
 
     Detection splits eagerly, at every line that holds a semicolon, so that a trailing comment cannot hide the DDL on
     the next line.
     """
     ddl = F.filter(stmt.split_script(F.col("sql_text"), Terminator.ANYWHERE_IN_LINE), stmt.is_ddl)
     ddls = F.transform(ddl, lambda text: F.struct(text.alias("statement"), stmt.statement_type(text).alias("type")))
-    return scripts.withColumn("ddls", ddls).withColumn("is_drop", F.array_contains("ddls.type", "DROP")).drop("sql_text")
+    return scripts.withColumn("ddls", ddls).drop("sql_text")
 
 
 def split_disagreements(scripts: DataFrame) -> DataFrame:

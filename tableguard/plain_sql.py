@@ -10,16 +10,21 @@ _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
 def plain_sql(name: str) -> str:
-    """A DuckDB script that ends in the query ``name`` and needs only the input tables."""
-    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{_text(step)})" for step in _steps(name))
-    return f"{_text('macros')}\nWITH {steps}\nSELECT * FROM {name}"
+    """A DuckDB script that returns the rows of the file ``name`` and needs only the input tables."""
+    return with_definitions(f"SELECT * FROM {name}")
+
+
+def with_definitions(query: str) -> str:
+    """A DuckDB script that ends in ``query``, preceded by the macros and the files that it reads."""
+    steps = ",\n".join(f"{name} AS MATERIALIZED (\n{_text(name)})" for name in _files_read(query))
+    return f"{_text('macros')}\nWITH {steps}\nSELECT * FROM ({query})"
 
 
 def _text(name: str) -> str:
     return _FILES[name].read_text(encoding="utf-8")
 
 
-def _steps(name: str) -> list[str]:
-    """The query and those that it reads, each after its own inputs."""
-    inputs = [read for read in re.findall(r"(?:FROM|JOIN) (\w+)", _text(name)) if read in _FILES]
-    return list(dict.fromkeys([*(step for read in inputs for step in _steps(read)), name]))
+def _files_read(query: str) -> list[str]:
+    """The files that ``query`` reads, directly or not, each after its own inputs."""
+    direct = [name for name in re.findall(r"(?:FROM|JOIN) (\w+)", query) if name in _FILES]
+    return list(dict.fromkeys(step for name in direct for step in (*_files_read(_text(name)), name)))

@@ -1,41 +1,34 @@
 """Walks of unlimited length in a logarithmic number of passes."""
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableguard.plans.joins import lookup
 from tableguard.plans.scratch import materialize
 
 
-def follow_links(links: DataFrame, totals: Sequence[str]) -> DataFrame:
-    """Walk from every node along ``next`` until it is null or names no node.
+def follow_links(links: DataFrame, combine: Callable[[Column, Column], Column]) -> DataFrame:
+    """Fold the values along the walk from every node, following ``next`` until it is null or names no node.
 
-    ``links`` has one row per ``node`` with its ``next``, a value ``last`` and the numeric columns ``totals``. In the
-    result ``last`` is that of the final node of the walk and the totals are summed over all its nodes. They are null
-    where the walk runs into a cycle.
+    ``links`` has one row per ``node`` with its ``next`` and ``value``. ``combine(nearer, farther)`` joins the values
+    of two adjacent stretches of a walk and must be associative. The result has each ``node`` with the ``value`` of
+    its whole walk, or null if that runs into a cycle.
 
     Each pass glues every open path to the path that starts where it stops, which doubles its length. While any open
     path can still end, every pass closes at least one, so a pass that closes none leaves only cycles.
     """
-    is_open = F.col("next").isNotNull()
-    paths = materialize(links.select("node", "next", "last", *totals))
+    is_open, value, onward = F.col("next").isNotNull(), F.col("value"), F.col("onward")
+    glued = F.when(onward.isNull(), value).otherwise(combine(value, onward["value"]))
+    paths = materialize(links.select("node", "next", "value"))
     n_open, n_open_before = paths.where(is_open).count(), None
     while n_open not in (0, n_open_before):
-        paths = materialize(_glue(paths.where(is_open), paths, totals).unionByName(paths.where(~is_open)))
+        starts = paths.select(F.col("node").alias("next"), F.struct("next", "value").alias("onward"))
+        longer = lookup(paths.where(is_open), starts, ["next"]).select("node", "onward.next", glued.alias("value"))
+        paths = materialize(longer.unionByName(paths.where(~is_open)))
         n_open, n_open_before = paths.where(is_open).count(), n_open
-    return paths.select("node", *(F.when(~is_open, F.col(name)).alias(name) for name in ("last", *totals)))
-
-
-def _glue(open_paths: DataFrame, paths: DataFrame, totals: Sequence[str]) -> DataFrame:
-    onward = paths.select(F.col("node").alias("next"), F.struct("next", "last", *totals).alias("onward"))
-    return lookup(open_paths, onward, ["next"]).select(
-        "node",
-        F.col("onward.next").alias("next"),
-        F.when(F.col("onward").isNull(), F.col("last")).otherwise(F.col("onward.last")).alias("last"),
-        *((F.col(name) + F.coalesce(f"onward.{name}", F.lit(0))).cast("long").alias(name) for name in totals),
-    )
+    return paths.select("node", F.when(~is_open, value).alias("value"))
 
 
 def shortest_paths(edges: DataFrame, graph: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """Reports on what the audit log and the commit graph record."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tableguard.operators import audit, history, lineage
+from tableguard.operators import audit, history, lineage, replay
+from tableguard.plans.scratch import materialize
 from tableguard.sources.tables import Inputs
 
 
@@ -66,3 +67,15 @@ def table_rename_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The views that dropping a table or view would break, directly or through other views."""
     return lineage.drop_impact(Inputs(spark, data_dir)["audit_log"])
+
+
+def table_column_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every table's columns after each audited change, reconstructed across renames and copies."""
+    states = replay.table_states(replay.with_effects(history.table_changes(Inputs(spark, data_dir)["audit_log"])))
+    return states.select(*history.TABLE_KEY, "logged_at", "commit_id", "statement", "is_present", "is_complete", "columns")
+
+
+def replay_schema(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Each table as the audited DDL leaves it, at ``as_of`` or in the end, and whether the live listing agrees."""
+    states = materialize(replay.states_as_of(table_column_history(spark, data_dir), as_of).drop("statement"))
+    return replay.compare_with_listing(states, Inputs(spark, data_dir)["live_tables"])

@@ -8,7 +8,7 @@ from tableguard.sources.rejects import PROBLEM
 
 
 def parse_changesets(changeset_files: DataFrame) -> DataFrame:
-    """``file_id``, ``commit_id``, ``ddls`` (``statement``, ``type``), ``is_drop`` and ``problem`` of each file.
+    """The ``commit_id``, ``ddls`` (``statement``, ``type``) and ``is_drop`` in each ``json_text``, or its ``problem``.
 
     A file is readable if it is one strict JSON object whose ``ddls`` is absent or a list of objects that all have a
     string ``statement``. Types are upper-cased, and empty where they are absent or not a string.
@@ -33,6 +33,7 @@ def parse_changesets(changeset_files: DataFrame) -> DataFrame:
         .withColumn("ddls", F.explode(F.array(elements)))
         .select(
             "file_id",
+            "json_text",
             string_member(document, "commit_id").alias("commit_id"),
             F.coalesce(ddls, F.array()).alias("ddls"),
             boolean_member(document, "is_drop").alias("is_drop"),
@@ -46,3 +47,13 @@ def changeset_elements(changesets: DataFrame) -> DataFrame:
     return changesets.select("file_id", "commit_id", F.posexplode("ddls").alias("pos", "ddl")).select(
         "file_id", "pos", "commit_id", "ddl.statement", F.col("ddl.type").alias("ddl_type")
     )
+
+
+def changeset_documents(pushes: DataFrame, *extra_members: str) -> DataFrame:
+    """The change sets to publish for rows with ``commit_id`` and ``ddls``. An empty one names no commit."""
+    return pushes.select(
+        F.when(F.size("ddls") > 0, F.col("commit_id")).alias("commit_id"),
+        "ddls",
+        F.array_contains("ddls.type", "DROP").alias("is_drop"),
+        *extra_members,
+    )

@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Hadoop can reach."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -21,19 +23,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(handle)
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside ``folder``; none if it is missing."""
-    file_system, handle = locate(spark, folder)
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    file_system, handle = locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(handle) or []]
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """One small UTF-8 document, such as a script to apply; ``None`` if it is missing."""
+    file_system, handle = locate(spark, path)
     if not file_system.exists(handle):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(handle)]
+        return None
+    with closing(file_system.open(handle)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Store one small document as a UTF-8 file."""
     file_system, handle = locate(spark, path)
-    stream = file_system.create(handle)
-    try:
+    with closing(file_system.create(handle)) as stream:
         stream.write(bytearray(text.encode()))
-    finally:
-        stream.close()

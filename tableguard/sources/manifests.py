@@ -8,19 +8,22 @@ import sys
 import pandas as pd
 import yaml
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableguard.sources import files
+from tableguard.sources.literal import literal_rows
 from tableguard.sources.rejects import PROBLEM
 
 # Send this module's code along with the tasks, so that executors need PyYAML but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-TABLES_TYPE = "ARRAY<STRUCT<name: STRING, columns: ARRAY<STRUCT<name: STRING, type: STRING>>>>"
+COLUMNS_TYPE = "ARRAY<STRUCT<name: STRING, type: STRING>>"
+TABLES_TYPE = f"ARRAY<STRUCT<name: STRING, columns: {COLUMNS_TYPE}>>"
 
 
 def parse_manifests(manifests: DataFrame) -> DataFrame:
-    """Replace ``yaml_text`` by ``tables`` (``name``, ``columns``) or, for an invalid manifest, by a ``problem``."""
+    """Add the ``tables`` (``name``, ``columns``) that ``yaml_text`` declares or, if it is invalid, a ``problem``."""
 
     @F.pandas_udf(f"tables {TABLES_TYPE}, {PROBLEM} STRING")
     def parse(texts: pd.Series) -> pd.DataFrame:
@@ -28,7 +31,19 @@ def parse_manifests(manifests: DataFrame) -> DataFrame:
 
     # Calling the function non-deterministic keeps the optimizer from copying it into every filter on its result.
     parsed = manifests.withColumn("parsed", parse.asNondeterministic()("yaml_text"))
-    return parsed.select("*", "parsed.*").drop("parsed", "yaml_text")
+    return parsed.select("*", "parsed.*").drop("parsed")
+
+
+def read_manifest_file(spark: SparkSession, path: str, schema_name: str) -> DataFrame:
+    """One manifest file as the parsed manifest of ``schema_name``. Raises if it is missing or invalid."""
+    text = files.read_text(spark, path)
+    if text is None:
+        raise FileNotFoundError(f"There is no manifest at {path}")
+    tables, problem = _tables_or_problem(text)
+    if problem:
+        raise ValueError(f"The manifest {path} is invalid: {problem}")
+    schema = f"manifest_id BIGINT, schema_name STRING, file_path STRING, tables {TABLES_TYPE}"
+    return literal_rows(spark, schema, [{"schema_name": schema_name, "file_path": path, "tables": tables}])
 
 
 def manifest_entries(manifests: DataFrame) -> DataFrame:

@@ -1,10 +1,11 @@
 """Where a job publishes its results."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tableguard.functions.strict_json import UNLIMITED_STRINGS
-from tableguard.plans.scratch import materialize, new_folder
-from tableguard.sources.rejects import accepted, rejected
+from tableguard.plans.scratch import new_folder
+from tableguard.sources.rejects import PROBLEM
 
 
 class Outputs:
@@ -21,8 +22,8 @@ class Outputs:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def publish_table(self, name: str, rows: DataFrame) -> DataFrame:
-        rows.write.parquet(self.path(name), mode="overwrite")
+    def publish_table(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        rows.write.parquet(self.path(name), mode="overwrite", partitionBy=partition_by)
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def publish_json(self, name: str, rows: DataFrame) -> DataFrame:
@@ -30,8 +31,13 @@ class Outputs:
         rows.write.json(self.path(name), mode="overwrite", ignoreNullFields=True)
         return self.spark.read.options(**UNLIMITED_STRINGS).json(self.path(name), rows.schema, mode="FAILFAST")
 
-    def set_aside(self, name: str, parsed: DataFrame) -> DataFrame:
-        """Publish the rejected rows of ``parsed`` with their reasons and return the others. Parsing happens once."""
-        parsed = materialize(parsed)
-        self.publish_table(name, rejected(parsed))
-        return accepted(parsed)
+    def set_aside(self, name: str, parsed: DataFrame, raw_column: str | None = None) -> DataFrame:
+        """Sort ``parsed`` into ``<name>/rejected=true`` and ``<name>/rejected=false`` in one pass; return the latter.
+
+        ``raw_column`` holds the unparsed input, which only rejected rows keep.
+        """
+        rows = parsed.withColumn("rejected", F.col(PROBLEM).isNotNull())
+        if raw_column:
+            rows = rows.withColumn(raw_column, F.when(F.col("rejected"), F.col(raw_column)))
+        stored = self.publish_table(name, rows, partition_by="rejected")
+        return stored.where(~F.col("rejected")).drop("rejected", PROBLEM, *filter(None, [raw_column]))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableguard.sources import files
+from tableguard.sources.literal import literal_rows
 
 _ESCAPED_FOLDER = "schema_name="
 
@@ -15,7 +16,7 @@ def read_text_files(spark: SparkSession, path: str, pattern: str = "*") -> DataF
     whose name starts with ``_`` or ``.`` are hidden.
     """
     if not files.exists(spark, path):
-        return spark.createDataFrame([], "path STRING, text STRING, n_bytes BIGINT")
+        return literal_rows(spark, "path STRING, text STRING, n_bytes BIGINT")
     return (
         spark.read.load(path, format="binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
         .where(F.col("length") > 0)

@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tableguard.sources import files
+
 SCHEMAS = {
     "change_scripts": "script_id BIGINT, schema_name STRING, commit_id STRING, file_path STRING, "
     "pushed_at TIMESTAMP_NTZ, sql_text STRING",
@@ -41,6 +43,15 @@ class Inputs:
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
+    def __contains__(self, name: str) -> bool:
+        return files.exists(self.spark, self.path(name))
+
+    def stream(self, name: str, bytes_per_batch: int = 64 * 2**30) -> DataFrame:
+        """The table's files, present and future, as a stream. A backlog is taken in batches of bounded size."""
+        # A stream must be given a folder or a pattern; the braces make a pattern of a path that may be one file.
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
+        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
@@ -55,11 +66,3 @@ class Inputs:
                     problems.append(f"{name}.{field.name} must be {declared} but is {stored.get(field.name, 'missing')}")
         if problems:
             raise InputError("; ".join(problems))
-
-
-def read_stream(spark: SparkSession, name: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The parquet files that arrive in ``folder`` as a stream with the declared schema of the table ``name``."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
