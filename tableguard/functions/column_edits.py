@@ -74,7 +74,7 @@ def compose(later: Column, earlier: Column) -> Column:
         name = F.when(change.isNotNull(), change["name"]).when(displaced, None).otherwise(entry["name"])
         return _entry(entry["origin"], name, F.coalesce(change["type"], entry["type"]))
 
-    others = F.filter(later, lambda entry: ~F.coalesce(F.array_contains(earlier["name"], entry["origin"]), F.lit(False)))
+    others = F.filter(later, lambda entry: ~F.array_contains(earlier["name"], entry["origin"]).eqNullSafe(True))
     return F.filter(F.concat(F.transform(earlier, carried_on), others), _is_column)
 
 
@@ -102,7 +102,9 @@ def _name(text: Column, pattern: str, group: int) -> Column:
 
 
 def _entry(origin: Column, name: Column, data_type: Column) -> Column:
-    return F.struct(origin.cast("string").alias("origin"), name.cast("string").alias("name"), data_type.cast("string").alias("type"))
+    return F.struct(
+        origin.cast("string").alias("origin"), name.cast("string").alias("name"), data_type.cast("string").alias("type")
+    )
 
 
 def _is_column(entry: Column) -> Column:

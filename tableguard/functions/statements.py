@@ -4,7 +4,7 @@ Splitting is line-based and recognition is by leading keywords. Neither understa
 :func:`ambiguity` reports the statements for which that matters.
 """
 
-from enum import Enum
+from enum import Enum, auto
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,11 +19,15 @@ NAME = f"[^{WHITE_SPACE};]++"
 NAME_BEFORE_LIST = f"[^{WHITE_SPACE};(]++"
 
 _LINE_ENDS = r"\n-\r\x1c-\x1e\x85\x{2028}\x{2029}"
-_GAP_BETWEEN_LINES = f"(?={SPACE})(?<!{SPACE})[{SPACE}&&[^{_LINE_ENDS}]]*+[{_LINE_ENDS}]{SPACE}*+"
-_QUOTATION = r"""(?s)'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+"|`[^`]*+`|(['"`]).*+"""
+# Each class starts with printable ASCII, which it holds anyway, because Java then matches it several times faster.
+_IN_LINE, _VISIBLE = f"[ -~[^{_LINE_ENDS}]]", f"[!-~[^{WHITE_SPACE}]]"
+_COMMENT_OR_CODE_LINE = f"--{_IN_LINE}*+|({_VISIBLE}(?:{_IN_LINE}*{_VISIBLE})?)"
+_QUOTATION = r"""(?s)(?=['"`])(?:'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+"|`[^`]*+`|(.).*+)"""
 _IF_CLAUSE = "(?:IF (?:NOT )?EXISTS )?"
 
-_TABLE_CHANGE = keywords(f"^(CREATE|ALTER|TRUNCATE|DROP)(?:(?<=CREATE) OR REPLACE)? TABLE {_IF_CLAUSE}({NAME_BEFORE_LIST})")
+_TABLE_CHANGE = keywords(
+    f"^(CREATE|ALTER|TRUNCATE|DROP)(?:(?<=CREATE) OR REPLACE)? TABLE {_IF_CLAUSE}({NAME_BEFORE_LIST})"
+)
 _VIEW_CHANGE = keywords(rf"^(?:CREATE(?: OR REPLACE)?|DROP) VIEW {_IF_CLAUSE}([\w.]++)")
 
 # Statements that overwrite or delete rows without being snapshotted first, by operation.
@@ -37,10 +41,10 @@ _DATA_CHANGES = {
 
 
 class Terminator(Enum):
-    """Which lines close a statement. The value matches the end of such a line."""
+    """Which lines close a statement: those that end in a semicolon, or all that hold one."""
 
-    ENDS_LINE = ";"
-    ANYWHERE_IN_LINE = r";[^\n]*+"
+    ENDS_LINE = auto()
+    ANYWHERE_IN_LINE = auto()
 
 
 def split_script(text: Column, terminator: Terminator = Terminator.ENDS_LINE) -> Column:
@@ -49,11 +53,13 @@ def split_script(text: Column, terminator: Terminator = Terminator.ENDS_LINE) ->
     Lines are stripped, blank and ``--`` lines are skipped, and the rest are chained with single spaces. A statement
     keeps its semicolon, and an unclosed tail is a statement too.
     """
-    lines = F.regexp_replace(F.concat_ws("\n", F.lit(""), text, F.lit("")), _GAP_BETWEEN_LINES, "\n")
-    code = F.regexp_replace(lines, r"\n--[^\n]*+", "")
-    # No carriage return survives the first step, so it is free to mark the ends of statements.
-    marked = F.regexp_replace(code, rf"({terminator.value})\n", "$1\r")
-    return F.array_remove(F.split(F.trim(F.replace(marked, F.lit("\n"), F.lit(" "))), "\r"), "")
+    code = F.concat_ws("\n", F.array_remove(F.regexp_extract_all(text, F.lit(_COMMENT_OR_CODE_LINE), 1), ""))
+    # No line holds a carriage return, so that is free to mark the ends of statements.
+    if terminator is Terminator.ENDS_LINE:
+        marked = F.replace(code, F.lit(";\n"), F.lit(";\r"))
+    else:
+        marked = F.regexp_replace(code, r"(;[^\n]*+)\n?", "$1\r")
+    return F.array_remove(F.split(F.replace(marked, F.lit("\n"), F.lit(" ")), "\r"), "")
 
 
 def is_ddl(statement: Column) -> Column:

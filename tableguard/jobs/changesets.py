@@ -19,7 +19,8 @@ def detect_changes_job(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     inputs = Inputs(spark, data_dir)
     pushes = with_revert_flag(build_changesets(inputs["change_scripts"]), inputs["git_commits"])
-    published = Outputs(spark, output_dir).publish_json("changesets", changeset_documents(pushes, "script_id", "is_revert"))
+    documents = changeset_documents(pushes, "script_id", "is_revert")
+    published = Outputs(spark, output_dir).publish_json("changesets", documents)
     return published.select(
         "script_id",
         "commit_id",

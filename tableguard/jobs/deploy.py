@@ -19,7 +19,7 @@ from tableguard.sources.literal import literal_rows
 from tableguard.sources.outputs import Outputs
 from tableguard.warehouse.apply import apply_script, derive_rollback
 from tableguard.warehouse.catalog import Schema, Table
-from tableguard.warehouse.ledger import Run, read_ledger
+from tableguard.warehouse.ledger import Run
 from tableguard.warehouse.reconcile import reconcile_schema
 from tableguard.warehouse.restore import restore_reverted
 
@@ -55,7 +55,8 @@ def deploy_push(
     """Review a push, publish its ``<commit>/changeset.json`` and ``<commit>/rollback.sql``, and act on the decision.
 
     A revert restores what the reverted commit snapshotted, without approval and without running its script. DDL is
-    labelled by ``make_model`` if given, else by the rule. With ``strict``, truncates and column drops need approval too.
+    labelled by ``make_model`` if given, else by the rule. With ``strict``, truncates and column drops need
+    approval too.
     """
     spark, folder = schema.spark, Outputs(schema.spark, output_dir).path(push.commit_id)
     sql_text = files.read_text(spark, push.script_path)

@@ -15,7 +15,7 @@ def released_scripts(inputs: Inputs) -> DataFrame:
     """The scripts that the standard gate lets through."""
     scripts = inputs["change_scripts"]
     decisions = gate.release_decision(scripts, inputs["git_commits"], inputs["approvals"])
-    return scripts.join(decisions.where(F.col("decision") == gate.EXECUTE).select("script_id"), "script_id", "left_semi")
+    return scripts.join(decisions.where(F.col("decision") == gate.EXECUTE), "script_id", "left_semi")
 
 
 def apply_released_scripts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -28,7 +28,8 @@ def score_pushes(scripts: DataFrame, max_deviations: float = 3.0, min_timing_sha
     features = _features()
     overall = pushes.agg(F.struct(*(F.avg(value).alias(name) for name, value in features.items()))).scalar()
     habits = pushes.groupBy("schema_name").agg(
-        F.count("*").alias("n_pushes"), F.struct(*(F.sum(value).alias(name) for name, value in features.items())).alias("sums")
+        F.count("*").alias("n_pushes"),
+        F.struct(*(F.sum(value).alias(name) for name, value in features.items())).alias("sums"),
     )
 
     def usual(name: str) -> Column:

@@ -11,7 +11,8 @@ from tableguard.models import term_classifier
 
 def train_reversibility(verdicts: DataFrame) -> PipelineModel:
     """Fit rows of ``statement`` and ``verdict``. Statements of one form become one weighted example."""
-    forms = verdicts.groupBy(skeleton(F.col("statement")).alias("form"), (F.col("verdict") == IRREVERSIBLE).alias("label"))
+    label = (F.col("verdict") == IRREVERSIBLE).alias("label")
+    forms = verdicts.groupBy(skeleton(F.col("statement")).alias("form"), label)
     examples = forms.agg(F.count("*").alias("weight")).withColumn("terms", skeleton_terms(F.col("form")))
     return term_classifier.train(examples, regularization=0.01)
 

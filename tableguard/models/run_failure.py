@@ -37,6 +37,7 @@ def predict_failure(model: PipelineModel, scripts: DataFrame) -> DataFrame:
     """Replace ``sql_text`` by ``p_failure``, the chance that at least one of the script's statements fails."""
     others = [name for name in scripts.columns if name != "sql_text"]
     statements = scripts.select(*others, F.explode_outer(split_script(F.col("sql_text"))).alias("statement"))
-    scored = term_classifier.score(model, statements.withColumn("terms", skeleton_terms(skeleton(F.col("statement")))), "p")
+    described = statements.withColumn("terms", skeleton_terms(skeleton(F.col("statement"))))
+    scored = term_classifier.score(model, described, "p")
     survival = F.product(F.when(F.col("statement").isNotNull(), 1 - F.col("p")).otherwise(1.0))
     return scored.groupBy(*others).agg((1 - survival).alias("p_failure"))

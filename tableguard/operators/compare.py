@@ -58,25 +58,31 @@ def same_rows(source: DataFrame, copy: DataFrame) -> bool:
 
     This is the cheap check for large tables: one scan of each and no shuffle of rows.
     """
+    names = [f"column_{index}" for index in range(len(source.columns))]
+    parts = (part for name, field in zip(names, source.schema) for part in _hashable(F.col(name), field.dataType))
+    row_hash = F.xxhash64(*parts).cast("decimal(20,0)")
 
     def signed(rows: DataFrame, sign: int) -> DataFrame:
-        row_hash = F.xxhash64(*(_hashable(rows[index], field.dataType) for index, field in enumerate(rows.schema)))
-        return rows.select(F.lit(sign).alias("sign"), row_hash.cast("decimal(20,0)").alias("row_hash"))
+        return rows.toDF(*names).select(F.lit(sign).alias("sign"), row_hash.alias("row_hash"))
 
     balance = signed(source, 1).union(signed(copy, -1)).agg(F.sum("sign"), F.sum(F.col("sign") * F.col("row_hash")))
     return not any(balance.first())
 
 
-def _hashable(value: Column, data_type: DataType) -> Column:
-    """``value`` with its nulls made visible, since the hash skips them, and with maps and variants made hashable."""
+def _hashable(value: Column, data_type: DataType) -> tuple[Column, Column]:
+    """Whether ``value`` is null, since the hash skips nulls, and its content with maps and variants made hashable."""
+
+    def nested(part: Column, part_type: DataType) -> Column:
+        return F.xxhash64(*_hashable(part, part_type))
+
     content = value
     if isinstance(data_type, StructType):
-        content = F.struct(*(_hashable(value[field.name], field.dataType) for field in data_type))
+        content = F.array(*(nested(value[field.name], field.dataType) for field in data_type))
     elif isinstance(data_type, ArrayType):
-        content = F.transform(value, lambda element: _hashable(element, data_type.elementType))
+        content = F.transform(value, lambda element: nested(element, data_type.elementType))
     elif isinstance(data_type, MapType):
         entry_type = StructType().add("key", data_type.keyType).add("value", data_type.valueType)
-        content = F.sort_array(F.transform(F.map_entries(value), lambda entry: F.xxhash64(_hashable(entry, entry_type))))
+        content = F.sort_array(F.transform(F.map_entries(value), lambda entry: nested(entry, entry_type)))
     elif isinstance(data_type, VariantType):
         content = F.to_json(value)
-    return F.struct(value.isNull(), content)
+    return value.isNull(), content

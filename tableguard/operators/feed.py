@@ -22,7 +22,9 @@ def check_lines(lines: DataFrame, declared: StructType) -> DataFrame:
 
 def convert_lines(lines: DataFrame, declared: StructType) -> DataFrame:
     """``lines`` with their text columns converted to the declared types."""
-    return lines.withColumns({field.name: convert(F.col(field.name), field.dataType) for field in _text_fields(lines, declared)})
+    return lines.withColumns(
+        {field.name: convert(F.col(field.name), field.dataType) for field in _text_fields(lines, declared)}
+    )
 
 
 def _text_fields(lines: DataFrame, declared: StructType) -> StructType:

@@ -56,7 +56,8 @@ def decide(needs_approval: Column) -> Column:
 
 def release_decision(scripts: DataFrame, commits: DataFrame, approvals: DataFrame) -> DataFrame:
     """Each script's ``approval`` and ``decision``; ``strict_decision`` also holds back truncates and column drops."""
-    answered = with_revert_flag(script_risk(scripts), commits).join(first_answers(scripts, approvals), "script_id", "left")
+    pushes = with_revert_flag(script_risk(scripts), commits)
+    answered = pushes.join(first_answers(scripts, approvals), "script_id", "left")
     return answered.withColumns(
         {
             "approval": approval_label(),

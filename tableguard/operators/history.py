@@ -17,7 +17,7 @@ TABLE_TIMELINE = Timeline(TABLE_KEY, "logged_at", ["commit_id", "statement"])
 
 
 def table_changes(audit_log: DataFrame) -> DataFrame:
-    """Every successful create, alter, truncate and drop, once, with ``table_name``, ``operation`` and ``renamed_to``."""
+    """Each successful create, alter, truncate and drop, with ``table_name``, ``operation`` and ``renamed_to``."""
     return (
         audit_log.where((F.col("status") == SUCCESS) & stmt.is_table_change(F.col("statement")))
         .select(F.lower("schema_name").alias("schema_name"), "logged_at", "commit_id", "statement")
@@ -68,7 +68,11 @@ def unsafe_rollback_drops(statements: DataFrame, changes: DataFrame) -> DataFram
     """Each ``CREATE TABLE IF NOT EXISTS`` whose undo would drop a table that was there before the push."""
     created = capture(F.col("statement"), keywords(f"^CREATE TABLE IF NOT EXISTS ({stmt.NAME_BEFORE_LIST})"))
     creates = statements.select(
-        "script_id", "seq", "pushed_at", F.lower("schema_name").alias("schema_name"), F.lower(created).alias("table_name")
+        "script_id",
+        "seq",
+        "pushed_at",
+        F.lower("schema_name").alias("schema_name"),
+        F.lower(created).alias("table_name"),
     ).where(F.col("table_name").isNotNull())
     leaves_table = (F.col("operation") != "DROP") & F.col("renamed_to").isNull()
     state = F.struct("commit_id", "logged_at", leaves_table.alias("exists"))

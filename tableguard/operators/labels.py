@@ -50,7 +50,9 @@ def apply_verdicts(ddls: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 def labelled_list(position: Column) -> Column:
     """The aggregate that folds the labelled statements of one script or file back into a change set's ``ddls``."""
-    return list_in_order(F.struct("statement", F.col("ddl_type").alias("type"), "classification", "label_source"), position)
+    return list_in_order(
+        F.struct("statement", F.col("ddl_type").alias("type"), "classification", "label_source"), position
+    )
 
 
 def label_changesets(changesets: DataFrame, verdicts: DataFrame) -> DataFrame:

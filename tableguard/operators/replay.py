@@ -72,7 +72,9 @@ def compare_with_listing(states: DataFrame, live_tables: DataFrame) -> DataFrame
 
     Only what the replay knows is held against the listing: no unknown type, and no extra column of an incomplete table.
     """
-    known = F.transform("columns", lambda column: column.withField("type", F.coalesce(column["type"], F.lit(_UNKNOWN_TYPE))))
+    known = F.transform(
+        "columns", lambda column: column.withField("type", F.coalesce(column["type"], F.lit(_UNKNOWN_TYPE)))
+    )
     differences = (
         column_drift(states.where("is_present").withColumn("columns", known), live_tables)
         .groupBy(*TABLE_KEY)
@@ -82,7 +84,8 @@ def compare_with_listing(states: DataFrame, live_tables: DataFrame) -> DataFrame
             F.count_if((F.col("drift") == TYPE) & (F.col("declared_type") != _UNKNOWN_TYPE)).alias("n_retyped"),
         )
     )
-    listed = listings(live_tables).groupBy(*TABLE_KEY).agg(F.bool_or(F.col("column_defs").isNotNull()).alias("described"))
+    described = F.bool_or(F.col("column_defs").isNotNull()).alias("described")
+    listed = listings(live_tables).groupBy(*TABLE_KEY).agg(described)
     is_listed = F.col("described").isNotNull()
     verdict = (
         F.when(~F.col("is_present"), F.when(is_listed, "STILL_LISTED").otherwise("GONE"))
@@ -116,7 +119,8 @@ def _links(changes: DataFrame, timeline: Timeline) -> DataFrame:
     reads = changes.select(*place, F.col("copied_table").alias("table_name")).dropna(subset=["table_name"])
     is_write = F.col("is_present").isNotNull()
     marks = timeline.annotate(
-        writes.unionByName(reads, allowMissingColumns=True), state=preceding(F.when(is_write, F.struct("node", "is_present")))
+        writes.unionByName(reads, allowMissingColumns=True),
+        state=preceding(F.when(is_write, F.struct("node", "is_present"))),
     )
     found = marks.groupBy("node").agg(
         F.max(F.when(F.col("table_name") == F.col("own_name"), F.col("state"))).alias("own"),

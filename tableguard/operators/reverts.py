@@ -44,11 +44,8 @@ def revert_collateral(plan: DataFrame, changes: DataFrame) -> DataFrame:
     (debuts, again a difference) plus the few that were at work when the snapshot was taken and come back inside it
     (returns). The earliest lost change is a return or one of the first three debuts, as only two commits are exempt.
     """
-    restores = materialize(
-        plan.select(*_RESTORE_KEY, "reverted_commit", stamp_time(F.col("stamp")).alias("taken_at"), "committed_at").where(
-            F.col("taken_at") < F.col("committed_at")
-        )
-    )
+    timed = plan.select(*_RESTORE_KEY, "reverted_commit", stamp_time(F.col("stamp")).alias("taken_at"), "committed_at")
+    restores = materialize(timed.where(F.col("taken_at") < F.col("committed_at")))
     events = _running_totals(restores, changes)
     visits = events.where(F.col("kind") == _VISIT)
     spans = materialize(_span_totals(events, _reverting_changes(restores, visits)))
@@ -109,7 +106,7 @@ def _reverting_changes(restores: DataFrame, visits: DataFrame) -> DataFrame:
 
 
 def _span_totals(events: DataFrame, reverting: DataFrame) -> DataFrame:
-    """The restores that lose something, with ``n_changes``, ``n_commits`` short of returns, and the totals at the start."""
+    """The restores that lose something, with ``n_changes``, ``n_commits`` short of returns, and starting totals."""
     point = [*TABLE_KEY, "commit_id"]
     starts = events.where(F.col("kind") == _SNAPSHOT).select(
         *point, F.struct("own", "changes", "debuts", "snapshots").alias("start")

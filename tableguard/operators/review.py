@@ -47,5 +47,7 @@ def review_releases(
         .fillna({"n_ddl": 0, "n_irreversible": 0})
         .withColumn("decision", gate.decide(F.col("n_irreversible") > 0))
         .withColumns({"ddls": F.coalesce("ddls", F.array()), "snapshot_tables": F.coalesce(to_copy, F.array())})
-        .select("script_id", "commit_id", "ddls", "n_ddl", "n_irreversible", "decision", "snapshot_tables", "rollback_sql")
+        .select(
+            "script_id", "commit_id", "ddls", "n_ddl", "n_irreversible", "decision", "snapshot_tables", "rollback_sql"
+        )
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableguard.functions import statements as stmt
+from tableguard.plans.once import with_column_once
 
 
 def risky_targets(statements: DataFrame) -> DataFrame:
@@ -23,14 +24,16 @@ def snapshot_plan(targets: DataFrame) -> DataFrame:
     return (
         targets.where(F.col("table_name").isNotNull())
         .groupBy("script_id", "table_name")
-        .agg(F.min("seq").alias("seq"), F.count("*").alias("n_risky"), F.bool_or("destroys_data").alias("destroys_data"))
+        .agg(
+            F.min("seq").alias("seq"), F.count("*").alias("n_risky"), F.bool_or("destroys_data").alias("destroys_data")
+        )
     )
 
 
 def script_risk(scripts: DataFrame) -> DataFrame:
     """Replace ``sql_text`` by ``n_statements``, ``n_ddl``, ``is_drop`` and ``destroys_data``, without a shuffle."""
     return (
-        scripts.withColumn("statements", stmt.split_script(F.col("sql_text")))
+        with_column_once(scripts, "statements", stmt.split_script(F.col("sql_text")))
         .withColumns(
             {
                 "n_statements": F.size("statements").cast("long"),

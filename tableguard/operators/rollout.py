@@ -39,7 +39,9 @@ def statement_outcomes(released: DataFrame) -> DataFrame:
         .when(F.col("seq") > failed_seq, NOT_RUN)
         .otherwise(SUCCESS)
     )
-    pushes = released.select("script_id", F.lower("schema_name").alias("schema_name"), "commit_id", "pushed_at", "sql_text")
+    pushes = released.select(
+        "script_id", F.lower("schema_name").alias("schema_name"), "commit_id", "pushed_at", "sql_text"
+    )
     return split_statements(pushes).withColumn("status", status)
 
 

@@ -67,7 +67,9 @@ def resume_plan(scripts: DataFrame, stops: DataFrame) -> DataFrame:
     return (
         stops.join(scripts.select("script_id", "sql_text"), "script_id")
         .withColumn("remaining", remaining)
-        .withColumns({"n_remaining": F.size("remaining").cast("long"), "remaining_sql": F.array_join("remaining", "\n")})
+        .withColumns(
+            {"n_remaining": F.size("remaining").cast("long"), "remaining_sql": F.array_join("remaining", "\n")}
+        )
         .drop("sql_text", "remaining")
     )
 

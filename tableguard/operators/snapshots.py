@@ -44,7 +44,9 @@ def snapshot_health(records: DataFrame, live_tables: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_coverage(targets: DataFrame, audit_log: DataFrame, records: DataFrame, live_tables: DataFrame) -> DataFrame:
+def snapshot_coverage(
+    targets: DataFrame, audit_log: DataFrame, records: DataFrame, live_tables: DataFrame
+) -> DataFrame:
     """For each table whose first risky statement in a script really ran, whether that script's copy still exists."""
     ran = (
         run_status(targets.where(F.col("table_name").isNotNull()), audit_log)
@@ -75,7 +77,9 @@ def recovery_points(changes: DataFrame, records: DataFrame) -> DataFrame:
     snapshots = (
         records.withColumn("logged_at", stamp_time(F.col("stamp")))
         .where(F.col("logged_at").isNotNull())
-        .groupBy(F.lower("schema_name").alias("schema_name"), F.lower("original_table").alias("table_name"), "logged_at")
+        .groupBy(
+            F.lower("schema_name").alias("schema_name"), F.lower("original_table").alias("table_name"), "logged_at"
+        )
         .agg(F.struct(F.min("backup_table").alias("backup_table"), F.col("logged_at").alias("taken_at")).alias("copy"))
     )
     timeline = TABLE_TIMELINE.annotate(

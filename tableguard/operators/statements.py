@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tableguard.functions import statements as stmt
 from tableguard.functions.statements import Terminator
+from tableguard.plans.once import with_column_once
 from tableguard.plans.timeline import Timeline, following, preceding
 
 
@@ -44,11 +45,8 @@ def build_changesets(scripts: DataFrame) -> DataFrame:
 
 def split_disagreements(scripts: DataFrame) -> DataFrame:
     """The scripts that detection and execution cut differently, so that what was approved is not what runs."""
-    both = scripts.select(
-        "script_id",
-        stmt.split_script(F.col("sql_text"), Terminator.ENDS_LINE).alias("executed"),
-        stmt.split_script(F.col("sql_text"), Terminator.ANYWHERE_IN_LINE).alias("reviewed"),
-    )
+    both = with_column_once(scripts, "executed", stmt.split_script(F.col("sql_text"), Terminator.ENDS_LINE))
+    both = with_column_once(both, "reviewed", stmt.split_script(F.col("sql_text"), Terminator.ANYWHERE_IN_LINE))
     agreement = F.zip_with("executed", "reviewed", lambda executed, reviewed: executed.eqNullSafe(reviewed))
     return both.where(F.col("executed") != F.col("reviewed")).select(
         "script_id",
@@ -77,7 +75,9 @@ def replayed_statements(scripts: DataFrame) -> DataFrame:
     sides = F.array(
         F.struct("script_id", "previous_id", F.lit(True).alias("is_current")),
         F.struct(
-            F.col("next_id").alias("script_id"), F.col("script_id").alias("previous_id"), F.lit(False).alias("is_current")
+            F.col("next_id").alias("script_id"),
+            F.col("script_id").alias("previous_id"),
+            F.lit(False).alias("is_current"),
         ),
     )
     counts = (

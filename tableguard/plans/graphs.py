@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tableguard.plans.joins import lookup
 from tableguard.plans.scratch import materialize
 
+_HOPS_PER_PASS = 3
+
 
 def follow_links(links: DataFrame, combine: Callable[[Column, Column], Column]) -> DataFrame:
     """Fold the values along the walk from every node, following ``next`` until it is null or names no node.
@@ -16,19 +18,32 @@ def follow_links(links: DataFrame, combine: Callable[[Column, Column], Column])
     of two adjacent stretches of a walk and must be associative. The result has each ``node`` with the ``value`` of
     its whole walk, or null if that runs into a cycle.
 
-    Each pass glues every open path to the path that starts where it stops, which doubles its length. While any open
+    Each pass glues to every open path the three paths that follow it, which quadruples its length. While any open
     path can still end, every pass closes at least one, so a pass that closes none leaves only cycles.
     """
-    is_open, value, onward = F.col("next").isNotNull(), F.col("value"), F.col("onward")
-    glued = F.when(onward.isNull(), value).otherwise(combine(value, onward["value"]))
+    is_open = F.col("next").isNotNull()
     paths = materialize(links.select("node", "next", "value"))
     n_open, n_open_before = paths.where(is_open).count(), None
+    glued = combine(F.col("value"), F.col("onward.value"))
     while n_open not in (0, n_open_before):
-        starts = paths.select(F.col("node").alias("next"), F.struct("next", "value").alias("onward"))
-        longer = lookup(paths.where(is_open), starts, ["next"]).select("node", "onward.next", glued.alias("value"))
+        longer = paths.where(is_open)
+        for _ in range(_HOPS_PER_PASS):
+            longer = _hop(longer, paths, glued)
         paths = materialize(longer.unionByName(paths.where(~is_open)))
         n_open, n_open_before = paths.where(is_open).count(), n_open
-    return paths.select("node", F.when(~is_open, value).alias("value"))
+    return paths.select("node", F.when(~is_open, F.col("value")).alias("value"))
+
+
+def _hop(walks: DataFrame, paths: DataFrame, glued: Column) -> DataFrame:
+    # A walk that has just ended joins on its own node and ignores the match, so null never becomes a hot key.
+    starts = paths.select(F.col("node").alias("via"), F.struct("next", "value").alias("onward"))
+    joined = lookup(walks.withColumn("via", F.coalesce("next", "node")), starts, ["via"])
+    goes_on = F.col("next").isNotNull() & F.col("onward").isNotNull()
+    return joined.select(
+        "node",
+        F.when(goes_on, F.col("onward.next")).alias("next"),
+        F.when(goes_on, glued).otherwise(F.col("value")).alias("value"),
+    )
 
 
 def shortest_paths(edges: DataFrame, graph: str) -> DataFrame:

@@ -72,7 +72,9 @@ def drop_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_column_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every table's columns after each audited change, reconstructed across renames and copies."""
     states = replay.table_states(replay.with_effects(history.table_changes(Inputs(spark, data_dir)["audit_log"])))
-    return states.select(*history.TABLE_KEY, "logged_at", "commit_id", "statement", "is_present", "is_complete", "columns")
+    return states.select(
+        *history.TABLE_KEY, "logged_at", "commit_id", "statement", "is_present", "is_complete", "columns"
+    )
 
 
 def replay_schema(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:

@@ -112,4 +112,5 @@ def unseen(rows: DataFrame, stored: DataFrame, *times: str) -> DataFrame:
         stored = stored.where(F.col(time).between(*(F.lit(end).cast(rows.schema[time].dataType) for end in span)))
     # One aggregation folds the repeats within the rows too, and before the shuffle, which EXCEPT does not.
     both = rows.withColumn("_stored", F.lit(False)).union(stored.select(*rows.columns, F.lit(True)))
-    return both.groupBy(*rows.columns).agg(F.bool_or("_stored").alias("_stored")).where(~F.col("_stored")).drop("_stored")
+    distinct = both.groupBy(*rows.columns).agg(F.bool_or("_stored").alias("_stored"))
+    return distinct.where(~F.col("_stored")).drop("_stored")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableguard.functions.strict_json import boolean_member, object_list_member, parse_object, string_member
+from tableguard.plans.once import with_column_once
 from tableguard.sources.rejects import PROBLEM
 
 
@@ -27,18 +28,14 @@ def parse_changesets(changeset_files: DataFrame) -> DataFrame:
         .when(ddls.isNull() & F.array_contains(F.json_object_keys(text), "ddls"), "'ddls' is not a list of objects")
         .when(F.exists(ddls, lambda ddl: ddl["statement"].isNull()), "an element of 'ddls' has no 'statement' text")
     )
-    # Filters cannot be pushed through a generator, so those on the result do not repeat the parsing.
-    return (
-        changeset_files.withColumn("document", F.explode(F.array(parse_object(text, "commit_id", "ddls", "is_drop"))))
-        .withColumn("ddls", F.explode(F.array(elements)))
-        .select(
-            "file_id",
-            "json_text",
-            string_member(document, "commit_id").alias("commit_id"),
-            F.coalesce(ddls, F.array()).alias("ddls"),
-            boolean_member(document, "is_drop").alias("is_drop"),
-            problem.alias(PROBLEM),
-        )
+    documents = with_column_once(changeset_files, "document", parse_object(text, "commit_id", "ddls", "is_drop"))
+    return with_column_once(documents, "ddls", elements).select(
+        "file_id",
+        "json_text",
+        string_member(document, "commit_id").alias("commit_id"),
+        F.coalesce(ddls, F.array()).alias("ddls"),
+        boolean_member(document, "is_drop").alias("is_drop"),
+        problem.alias(PROBLEM),
     )
 
 

@@ -23,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(handle)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or below a folder."""
+    file_system, handle = locate(spark, path)
+    return file_system.getContentSummary(handle).getLength()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     file_system, handle = locate(spark, pattern)

@@ -28,6 +28,10 @@ SCHEMAS = {
     "salary STRING",
 }
 
+# The tables whose cost lies in parsing their texts. Each has a unique first column.
+_PARSED_TABLES = {"change_scripts", "manifests", "changeset_files", "model_replies"}
+_MIN_BYTES_PER_TASK, _MAX_BYTES_PER_TASK = 2**17, 2**25
+
 
 class InputError(ValueError):
     """An input table lacks a declared column or stores it with another type."""
@@ -41,7 +45,8 @@ class Inputs:
     folder: str
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        rows = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        return _spread(rows, files.size(self.spark, self.path(name))) if name in _PARSED_TABLES else rows
 
     def __contains__(self, name: str) -> bool:
         return files.exists(self.spark, self.path(name))
@@ -61,8 +66,17 @@ class Inputs:
         for name in names:
             stored = dict(self.spark.read.parquet(self.path(name)).dtypes)
             for field in StructType.fromDDL(SCHEMAS[name]):
-                declared = field.dataType.simpleString()
-                if stored.get(field.name) != declared:
-                    problems.append(f"{name}.{field.name} must be {declared} but is {stored.get(field.name, 'missing')}")
+                declared, found = field.dataType.simpleString(), stored.get(field.name, "missing")
+                if found != declared:
+                    problems.append(f"{name}.{field.name} must be {declared} but is {found}")
         if problems:
             raise InputError("; ".join(problems))
+
+
+def _spread(rows: DataFrame, n_bytes: int) -> DataFrame:
+    """Share out a table that is too small for its scan to occupy every core. A larger one is never shuffled."""
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(n_cores, n_bytes // _MIN_BYTES_PER_TASK)
+    if n_tasks < 2 or n_bytes > n_cores * _MAX_BYTES_PER_TASK:
+        return rows
+    return rows.repartition(n_tasks, rows.columns[0])

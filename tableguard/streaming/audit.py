@@ -16,7 +16,10 @@ class FailureAlerts(StreamJob):
     """Keeps an alert for each schema and hour in which statements failed. A repeated audit row counts once."""
 
     _HOUR = ["schema_name", "hour_start"]
-    _SCHEMA = "schema_name STRING, hour_start TIMESTAMP_NTZ, n_failed BIGINT, n_attempts BIGINT, first_failed_at TIMESTAMP_NTZ"
+    _SCHEMA = (
+        "schema_name STRING, hour_start TIMESTAMP_NTZ, n_failed BIGINT, n_attempts BIGINT, "
+        "first_failed_at TIMESTAMP_NTZ"
+    )
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -25,7 +28,8 @@ class FailureAlerts(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         failed = F.col("status") == FAILED
-        fresh = self.seen.append_unseen(batch_id, batch.where(F.col("status").isin(SUCCESS, FAILED)), "logged_at").select(
+        attempts = batch.where(F.col("status").isin(SUCCESS, FAILED))
+        fresh = self.seen.append_unseen(batch_id, attempts, "logged_at").select(
             F.lower("schema_name").alias("schema_name"),
             hour_start(F.col("logged_at")).alias("hour_start"),
             failed.cast("long").alias("n_failed"),

@@ -4,6 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tableguard.jobs.feed import feed_layout
 from tableguard.operators.feed import check_lines, convert_lines
@@ -25,8 +26,8 @@ class FeedLoader(StreamJob):
         self.table, self.columns = table, feed_layout().columns
         self.seen = BatchLog(self.spark, f"{folder}/seen", SCHEMAS["employee_feed"])
         self.misfits = BatchLog(self.spark, f"{folder}/rejected_lines", f"{SCHEMAS['employee_feed']}, {PROBLEM} STRING")
-        layout = feed_layout()
-        table.create_if_absent(replace(layout, columns=layout.columns.add("batch_id", "long"), partitioned_by=("batch_id",)))
+        with_batch = StructType([*self.columns]).add("batch_id", "long")
+        table.create_if_absent(replace(feed_layout(), columns=with_batch, partitioned_by=("batch_id",)))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         lines = check_lines(self.seen.append_unseen(batch_id, batch, "received_at"), self.columns)

@@ -13,7 +13,9 @@ from tableguard.streaming.base import StreamJob
 class ScriptReviews(StreamJob):
     """Gives each arriving script its risk and rollback script, once. ``records`` is a fixed table of snapshots."""
 
-    _SCHEMA = "script_id BIGINT, commit_id STRING, n_ddl BIGINT, is_drop BOOLEAN, destroys_data BOOLEAN, rollback_sql STRING"
+    _SCHEMA = (
+        "script_id BIGINT, commit_id STRING, n_ddl BIGINT, is_drop BOOLEAN, destroys_data BOOLEAN, rollback_sql STRING"
+    )
 
     def __init__(self, spark: SparkSession, folder: str, records: DataFrame):
         super().__init__(spark, folder)

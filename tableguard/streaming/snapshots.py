@@ -16,7 +16,10 @@ class RestorePoints(StreamJob):
 
     output_mode = "update"
     _TABLE, _RECORD = ["catalog_name", "schema_name", "table_name"], ["stamp", "backup_table", "script_id"]
-    _SCHEMA = "catalog_name STRING, schema_name STRING, table_name STRING, stamp STRING, backup_table STRING, script_id BIGINT"
+    _SCHEMA = (
+        "catalog_name STRING, schema_name STRING, table_name STRING, "
+        "stamp STRING, backup_table STRING, script_id BIGINT"
+    )
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)

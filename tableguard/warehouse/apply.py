@@ -22,16 +22,21 @@ from tableguard.operators.statements import split_statements
 from tableguard.sources import files
 from tableguard.sources.literal import literal_rows
 from tableguard.warehouse.audit import AuditTrail
-from tableguard.warehouse.catalog import IDENTIFIER, Schema, Table, TableError, unquote
-from tableguard.warehouse.copies import copy_table
+from tableguard.warehouse.catalog import IDENTIFIER, SESSION_STATEMENT, Schema, Table, TableError, unquote
+from tableguard.warehouse.copies import copy_table, move_table
 from tableguard.warehouse.evolve import ColumnRewrite
 from tableguard.warehouse.ledger import Run, read_ledger
 from tableguard.warehouse.snapshots import snapshot_table
 
+# If set, this format replaces the one in a CREATE's USING clause, for scripts written for another warehouse.
+FORMAT_SETTING = "spark.tableguard.storageFormat"
+
 _COLUMN = f"(?:{IDENTIFIER})"
 _ALTER_TABLE = r"(?i)ALTER\s+TABLE\s+(?:IF\s+EXISTS\s+)?\S+\s+"
 _DROP_COLUMNS = re.compile(rf"{_ALTER_TABLE}DROP\s+COLUMNS?\b\s*\(?\s*({_COLUMN}(?:\s*,\s*{_COLUMN})*)\s*\)?\s*;?")
 _RENAME_COLUMN = re.compile(rf"{_ALTER_TABLE}RENAME\s+COLUMN\s+({_COLUMN})\s+TO\s+({_COLUMN})\s*;?")
+_RENAME_TABLE = re.compile(rf"{_ALTER_TABLE}RENAME\s+TO\s+([^\s;]+)\s*;?")
+_FORMAT_CLAUSE = re.compile(r"""(?i)^(CREATE\s(?:'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|[^'"`])*?\bUSING\s+)\w+""")
 
 
 class AmbiguousScript(ValueError):
@@ -58,14 +63,14 @@ def apply_script(schema: Schema, sql_text: str | None, run: Run) -> list[str]:
 
 def apply_stepwise(schema: Schema, sql_text: str | None, run: Run) -> Iterator[str]:
     """:func:`apply_script`, yielding each statement once it has been applied and audited."""
-    steps = _plan(schema, sql_text)
-    trail, protected = AuditTrail(schema, run.commit_id), _tables_on_record(schema, run)
+    steps, trail, runner = _plan(schema, sql_text), AuditTrail(schema, run.commit_id), _Runner(schema, run)
     for step in steps:
         if trail.successes[step.statement] > 0:
             trail.successes[step.statement] -= 1
+            runner.skip(step)
             continue
         try:
-            _execute(schema, step, run, protected)
+            runner.execute(step)
         except Exception as error:
             trail.add(step.statement, FAILED)
             raise StatementFailed(step.seq, step.statement, error) from error
@@ -98,38 +103,63 @@ def _plan(schema: Schema, sql_text: str | None) -> list[Row]:
     return plan
 
 
-def _tables_on_record(schema: Schema, run: Run) -> set[tuple[str, str]]:
-    records = read_ledger(schema).where(F.col("commit_id") == run.commit_id)
-    return {tuple(row) for row in records.select("schema_name", "original_table").collect()}
-
-
-def _execute(schema: Schema, step: Row, run: Run, protected: set[tuple[str, str]]) -> None:
-    if not step.is_risky:
-        schema.execute(step.statement)
-        return
-    if step.table_name is None:
-        raise TableError("No table name follows a TABLE keyword, so there is no telling what to snapshot")
-
-    table, fresh_snapshot = schema.table(step.table_name), None
-    rewrite = _column_rewrite(table, step.statement)
-    if (table.schema.name, table.name) not in protected and table.exists():
-        fresh_snapshot = Table(table.schema, snapshot_table(schema, step.table_name, run).backup_table)
-        protected.add((table.schema.name, table.name))
-
-    if rewrite is None:
-        schema.execute(step.statement)
-    elif fresh_snapshot:
-        rewrite.run(fresh_snapshot)
-    else:
-        # The commit's snapshot lacks the changes made since. If the rewrite fails, this copy is kept.
-        working_copy = copy_table(table, f"{table.name}{BACKUP_MARKER}working")
+class _Runner:
+    """Executes the statements of one run. It knows which tables have their snapshot, and the script's USE and SET."""
+
+    def __init__(self, schema: Schema, run: Run):
+        self.schema, self.run = schema, run
+        self.current_schema, self.preamble = schema, []
+        records = read_ledger(schema).where(F.col("commit_id") == run.commit_id)
+        self.protected = set(map(tuple, records.select("schema_name", "original_table").collect()))
+
+    def skip(self, step: Row) -> None:
+        """Pass over a statement that an earlier attempt applied. What it did to that session must be done again."""
+        if SESSION_STATEMENT.match(step.statement):
+            self.execute(step)
+
+    def execute(self, step: Row) -> None:
+        if not step.is_risky:
+            self._send(step.statement)
+        elif step.table_name is None:
+            raise TableError("No table name follows a TABLE keyword, so there is no telling what to snapshot")
+        else:
+            self._change(self.current_schema.table(step.table_name), step.statement)
+
+    def _send(self, statement: str) -> None:
+        storage_format = self.schema.spark.conf.get(FORMAT_SETTING, None)
+        if storage_format:
+            statement = _FORMAT_CLAUSE.sub(rf"\g<1>{storage_format}", statement)
+        self.current_schema = self.schema.execute(*self.preamble, statement)
+        if SESSION_STATEMENT.match(statement):
+            self.preamble.append(statement)
+
+    def _change(self, table: Table, statement: str) -> None:
+        if not table.exists():
+            self._send(statement)
+        elif match := _DROP_COLUMNS.fullmatch(statement):
+            self._rewrite(ColumnRewrite.dropping(table, *map(unquote, re.findall(IDENTIFIER, match[1]))))
+        elif match := _RENAME_COLUMN.fullmatch(statement):
+            self._rewrite(ColumnRewrite.renaming(table, unquote(match[1]), unquote(match[2])))
+        elif (match := _RENAME_TABLE.fullmatch(statement)) and table.layout().partitioned_by and table.is_managed():
+            self._protect(table)
+            move_table(table, table.schema.table(match[1]))
+        else:
+            self._protect(table)
+            self._send(statement)
+
+    def _protect(self, table: Table) -> Table | None:
+        """Take and return the run's snapshot of the table, unless it already has one."""
+        if (table.schema.name, table.name) in self.protected:
+            return None
+        record = snapshot_table(self.schema, str(table), self.run)
+        self.protected.add((table.schema.name, table.name))
+        return Table(table.schema, record.backup_table)
+
+    def _rewrite(self, rewrite: ColumnRewrite) -> None:
+        if fresh_snapshot := self._protect(rewrite.table):
+            rewrite.run(fresh_snapshot)
+            return
+        # The run's snapshot lacks the changes made since. If the rewrite fails, this copy is kept.
+        working_copy = copy_table(rewrite.table, f"{rewrite.table.name}{BACKUP_MARKER}working")
         rewrite.run(working_copy)
         working_copy.drop()
-
-
-def _column_rewrite(table: Table, statement: str) -> ColumnRewrite | None:
-    if match := _DROP_COLUMNS.fullmatch(statement):
-        return ColumnRewrite.dropping(table, *map(unquote, re.findall(IDENTIFIER, match[1])))
-    if match := _RENAME_COLUMN.fullmatch(statement):
-        return ColumnRewrite.renaming(table, unquote(match[1]), unquote(match[2]))
-    return None

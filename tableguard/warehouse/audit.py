@@ -21,7 +21,7 @@ _AUDIT_SCHEMA = SCHEMAS["audit_log"]
 
 def read_audit(schema: Schema) -> DataFrame:
     table = schema.table(AUDIT_TABLE)
-    return table.rows() if table.exists() else literal_rows(schema.spark, _AUDIT_SCHEMA)
+    return table.latest_rows() if table.exists() else literal_rows(schema.spark, _AUDIT_SCHEMA)
 
 
 def write_audit(schema: Schema, rows: DataFrame) -> None:
@@ -39,7 +39,7 @@ def append_audit(archive: Table, delivery: DataFrame) -> None:
     columns = StructType.fromDDL(f"{_AUDIT_SCHEMA}, logged_month DATE")
     archive.create_if_absent(Layout(columns, partitioned_by=("logged_month",)))
     events = delivery.select(*AUDIT_COLUMNS, month_start(F.col("logged_at")).alias("logged_month"))
-    archive.insert(unseen(events, archive.rows(), "logged_month", "logged_at").hint("rebalance", "logged_month"))
+    archive.insert(unseen(events, archive.latest_rows(), "logged_month", "logged_at").hint("rebalance", "logged_month"))
 
 
 class AuditTrail:

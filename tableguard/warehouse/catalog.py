@@ -5,10 +5,12 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,6 +20,10 @@ from tableguard.warehouse.layout import Layout, literal, quote
 
 SESSION_CATALOG = "spark_catalog"
 IDENTIFIER = r"`(?:[^`]|``)+`|\w+"
+SESSION_STATEMENT = re.compile(r"(?i)(?:USE|SET|RESET)\b")
+
+# The formats whose whole definition is in the catalog, so that a table can be rebuilt from it.
+FILE_FORMATS = ("parquet", "orc", "avro", "json", "csv")
 
 Clock = Callable[[], datetime]
 
@@ -65,17 +71,20 @@ class Schema:
             F.col("isTemporary").alias("is_temporary"),
         )
 
-    def execute(self, statement: str) -> None:
-        """Run one statement with this as the current schema. A query is run to its end and its rows are discarded."""
-        catalog = self.spark.catalog
-        previous = catalog.currentDatabase()
-        catalog.setCurrentDatabase(quote(self.name))
-        try:
-            result = self.spark.sql(statement)
-            if not result.isLocal():
-                result.write.save(format="noop", mode="append")
-        finally:
-            catalog.setCurrentDatabase(previous)
+    def execute(self, *statements: str) -> Schema:
+        """Run statements with this as the current schema, and return the schema that is current after them.
+
+        Their USE and SET last only for this call. A query is run to its end and its rows are discarded.
+        """
+        with _session_restored(self.spark, settings=any(map(SESSION_STATEMENT.match, statements))):
+            self.spark.catalog.setCurrentDatabase(quote(self.name))
+            for statement in statements:
+                result = self.spark.sql(statement)
+                if not result.isLocal():
+                    result.write.save(format="noop", mode="append")
+            if self.spark.catalog.currentCatalog() != SESSION_CATALOG:
+                raise TableError("Tables outside the session catalog cannot be protected")
+            return replace(self, name=self.spark.catalog.currentDatabase())
 
 
 @dataclass(frozen=True)
@@ -98,6 +107,11 @@ class Table:
     def rows(self) -> DataFrame:
         return self.spark.table(str(self))
 
+    def latest_rows(self) -> DataFrame:
+        """The rows, including those that other sessions wrote since this one cached the table's list of files."""
+        self.spark.catalog.refreshTable(str(self))
+        return self.rows()
+
     def is_managed(self) -> bool:
         return self.spark.catalog.getTable(str(self)).tableType == "MANAGED"
 
@@ -110,9 +124,15 @@ class Table:
         if not self.exists():
             raise TableError(f"There is no table {self}")
         entry = self.spark._jsparkSession.sharedState().externalCatalog().getTable(self.schema.name.lower(), self.name)
-        if entry.provider().isEmpty():
-            raise TableError(f"{self} is a view")
-        from_scala = getattr(self.spark._jvm, "scala.jdk.javaapi.CollectionConverters").asJava
+        provider = entry.provider().get().lower() if entry.provider().isDefined() else None
+        if provider not in FILE_FORMATS:
+            raise TableError(f"{self} is not a table in one of the formats {', '.join(FILE_FORMATS)}")
+        as_java = getattr(self.spark._jvm, "scala.jdk.javaapi.CollectionConverters").asJava
+        as_json = getattr(self.spark._jvm, "com.fasterxml.jackson.databind.ObjectMapper")().writeValueAsString
+
+        def from_scala(collection: JavaObject) -> list | dict:
+            return json.loads(as_json(as_java(collection)))
+
         bucketing = {}
         if entry.bucketSpec().isDefined():
             spec = entry.bucketSpec().get()
@@ -123,7 +143,7 @@ class Table:
             }
         return Layout(
             columns=StructType.fromJson(json.loads(entry.schema().json())),
-            provider=entry.provider().get().lower(),
+            provider=provider,
             partitioned_by=tuple(from_scala(entry.partitionColumnNames())),
             properties=dict(from_scala(entry.properties())),
             options=dict(from_scala(entry.storage().properties())),
@@ -144,3 +164,20 @@ class Table:
 
     def drop(self) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self}")
+
+
+@contextmanager
+def _session_restored(spark: SparkSession, settings: bool) -> Iterator[None]:
+    """Put back the current catalog and schema afterwards and, if asked, the session's settings."""
+    catalog, database = spark.catalog.currentCatalog(), spark.catalog.currentDatabase()
+    before = spark.conf.getAll if settings else {}
+    try:
+        yield
+    finally:
+        after = spark.conf.getAll if settings else {}
+        for key in after.keys() - before.keys():
+            spark.conf.unset(key)
+        for key, value in before.items() - after.items():
+            spark.conf.set(key, value)
+        spark.catalog.setCurrentCatalog(catalog)
+        spark.catalog.setCurrentDatabase(database)

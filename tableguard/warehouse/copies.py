@@ -19,26 +19,16 @@ REBUILDING_FROM = "tableguard.rebuilding_from"
 
 def copy_table(table: Table, name: str) -> Table:
     """Copy a table's layout and rows to ``name``, or ``name_2`` and so on if that is taken, and check the copy."""
-    repair_interrupted(table)
-    layout = table.layout()
     candidates = (Table(table.schema, name if number == 1 else f"{name}_{number}") for number in count(1))
     copy = next(candidate for candidate in candidates if not candidate.exists())
-    copy.create(layout)
-    try:
-        fill_copy(table, copy)
-    except Exception:
-        copy.drop()
-        raise
+    _write_copy(table, copy)
     return copy
 
 
-def fill_copy(table: Table, copy: Table) -> None:
-    """Write the table's rows into its empty copy and raise unless the two then agree."""
-    # Another application may have written to the table since this session cached its list of files.
-    table.spark.catalog.refreshTable(str(table))
-    copy.insert(table.rows())
-    if not same_rows(table.rows(), copy.rows()):
-        raise TableError(f"The copy {copy} differs from {table}")
+def move_table(table: Table, destination: Table) -> None:
+    """Rename a managed table by way of a checked copy."""
+    _write_copy(table, destination)
+    table.drop()
 
 
 def rebuild(table: Table, layout: Layout, rows: DataFrame, copy: Table) -> None:
@@ -50,17 +40,25 @@ def rebuild(table: Table, layout: Layout, rows: DataFrame, copy: Table) -> None:
         raise
 
 
-def repair_interrupted(table: Table) -> None:
-    """If the process that was rebuilding the table died, return the table to its state before that."""
-    copy_name = table.layout().properties.get(REBUILDING_FROM)
-    if copy_name:
-        copy = Table(table.schema, copy_name)
-        _recreate(table, copy.layout(), copy.rows(), copy)
+def settled_layout(table: Table) -> Layout:
+    """The table's layout. If a process died while rebuilding the table, it is first returned to its earlier state."""
+    layout = table.layout()
+    if REBUILDING_FROM in layout.properties:
+        copy = Table(table.schema, layout.properties[REBUILDING_FROM])
+        layout = copy.layout()
+        _recreate(table, layout, copy.rows(), copy)
+    return layout
 
 
-def require_managed(table: Table) -> None:
-    if not table.is_managed():
-        raise TableError(f"{table} is external; rewriting it would abandon its files")
+def _write_copy(table: Table, copy: Table) -> None:
+    copy.create(settled_layout(table))
+    try:
+        copy.insert(table.latest_rows())
+        if not same_rows(table.rows(), copy.rows()):
+            raise TableError(f"The copy {copy} differs from {table}")
+    except Exception:
+        copy.drop()
+        raise
 
 
 def _recreate(table: Table, layout: Layout, rows: DataFrame, copy: Table) -> None:

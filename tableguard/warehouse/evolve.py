@@ -9,8 +9,8 @@ from pyspark.sql.types import DataType, StructType
 from tableguard.operators.audit import FAILED, SUCCESS
 from tableguard.operators.feed import merge_rows
 from tableguard.warehouse.audit import AuditTrail
-from tableguard.warehouse.catalog import Schema, Table
-from tableguard.warehouse.copies import rebuild, repair_interrupted, require_managed
+from tableguard.warehouse.catalog import Schema, Table, TableError
+from tableguard.warehouse.copies import rebuild, settled_layout
 from tableguard.warehouse.layout import Layout, quote
 from tableguard.warehouse.ledger import Run, SnapshotRecord
 from tableguard.warehouse.snapshots import snapshot_table
@@ -94,9 +94,10 @@ def merge_into(
 
 
 def _rewritable_layout(table: Table) -> Layout:
-    repair_interrupted(table)
-    require_managed(table)
-    return table.layout()
+    layout = settled_layout(table)
+    if not table.is_managed():
+        raise TableError(f"{table} is external; rewriting it would abandon its files")
+    return layout
 
 
 def _snapshot_and_rewrite(schema: Schema, rewrite: ColumnRewrite, run: Run | None) -> SnapshotRecord:

@@ -48,7 +48,7 @@ class SnapshotRecord:
 
 def read_ledger(schema: Schema) -> DataFrame:
     ledger = schema.table(LEDGER_TABLE)
-    return ledger.rows() if ledger.exists() else literal_rows(schema.spark, LEDGER_SCHEMA)
+    return ledger.latest_rows() if ledger.exists() else literal_rows(schema.spark, LEDGER_SCHEMA)
 
 
 def add_record(schema: Schema, record: SnapshotRecord) -> None:

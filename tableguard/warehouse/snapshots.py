@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tableguard.functions.names import BACKUP_MARKER, STAMP_FORMAT, is_bookkeeping
 from tableguard.operators.inventory import listings
-from tableguard.warehouse.catalog import SESSION_CATALOG, Schema, Table
+from tableguard.warehouse.catalog import SESSION_CATALOG, Schema
 from tableguard.warehouse.copies import copy_table
 from tableguard.warehouse.layout import quote
 from tableguard.warehouse.ledger import Run, SnapshotRecord, add_record, read_ledger
