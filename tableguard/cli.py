@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tableguard.functions.names import STAMP_FORMAT
-from tableguard.jobs import advice, changesets, feed, reconcile, review, rollout, streams
+from tableguard.jobs import advice, changesets, drill, feed, reconcile, review, rollout, streams
 from tableguard.jobs.deploy import Push, deploy_push
 from tableguard.models.hosted import HostedModel
 from tableguard.operators.gate import BLOCKED
@@ -28,7 +28,7 @@ EXIT_FAILED, EXIT_BLOCKED = 1, 3
 
 _MODULES = (
     *(scripts, releases, recovery, snapshots, drift, history),
-    *(changesets, review, reconcile, rollout, feed, advice, streams),
+    *(changesets, review, reconcile, rollout, feed, drill, advice, streams),
 )
 
 
@@ -50,7 +50,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     try:
         return options.handler(build_session(dict(options.conf)), options) or 0
-    except (StatementFailed, TableError, FileNotFoundError, ValueError) as error:
+    except (StatementFailed, TableError, OSError, ValueError) as error:
         print(error, file=sys.stderr)
         return EXIT_FAILED
 

@@ -21,7 +21,7 @@ def _bracketed(opening: str, closing: str) -> str:
 
 
 _PARENTHESES, _ANGLES = _bracketed("(", ")"), _bracketed("<", ">")
-_LITERAL_OR_COMMENT = r"""(?s)'(?:[^'\\]++|\\.)*+'?|"(?:[^"\\]++|\\.)*+"?|/\*.*?(?:\*/|\z)|--.*|;.*"""
+_LITERAL_OR_COMMENT = r"""(?s)(?=['"/;-])(?:'(?:[^'\\]++|\\.)*+'?|"(?:[^"\\]++|\\.)*+"?|/\*.*?(?:\*/|\z)|--.*|;.*)"""
 _COLUMN = r"(`[^`]++`|\w++)"
 _TYPE = rf"(\w++(?:{SPACE}*+(?:{_PARENTHESES}|{_ANGLES}))?)"
 _DEFINITION = keywords(rf"^{SPACE}*+(?!(?:CONSTRAINT|PRIMARY KEY|FOREIGN KEY)\b){_COLUMN} {_TYPE}")
@@ -34,7 +34,7 @@ def table_clause(after_name: Column) -> Column:
 
 def copied_table(clause: Column) -> Column:
     """The lower-cased table whose columns a CREATE takes over unchanged, by LIKE or by ``SELECT *`` without a join."""
-    copying = rf"(?s)^(?!.* JOIN ).*?{SPACE}(?:LIKE|AS SELECT(?: DISTINCT)? \* FROM) ({NAME_BEFORE_LIST})"
+    copying = rf"(?s)(?:^ LIKE|AS(?<=\bAS) SELECT(?: DISTINCT)? \* FROM) ({NAME_BEFORE_LIST})(?!.* JOIN )"
     return F.lower(capture(clause, keywords(copying)))
 
 

@@ -7,14 +7,27 @@ from pyspark.sql import functions as F
 # over snapshots passes over it.
 BACKUP_MARKER = "_backup_"
 STAMP_FORMAT = "%Y%m%d_%H%M%S"
-SNAPSHOT_NAME = rf"(?s)^(.+){BACKUP_MARKER}(\d{{8}}_\d{{6}})\z"
 AUDIT_TABLE = "ddl_audit_log"
 LEDGER_TABLE = "ddl_backup_ledger"
 
 # How the removal of a table is proposed in reports and audit rows.
 DROP_PROPOSAL = "DROP TABLE IF EXISTS "
 
-_STAMP = r"^(\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)(\d\d)\z"
+_STAMP = r"\d{8}_\d{6}\z"
+_STAMP_LENGTH = len("yyyyMMdd_HHmmss")
+
+
+def is_snapshot_name(table_name: Column) -> Column:
+    """Whether a name is exactly that of some table, the marker and a stamp."""
+    return table_name.rlike(f"(?s){BACKUP_MARKER}(?<=.{BACKUP_MARKER}){_STAMP}")
+
+
+def snapshot_name_parts(table_name: Column) -> dict[str, Column]:
+    """``original_table`` and ``stamp`` of a name that satisfies :func:`is_snapshot_name`."""
+    return {
+        "original_table": F.left(table_name, F.length(table_name) - len(BACKUP_MARKER) - _STAMP_LENGTH),
+        "stamp": F.right(table_name, F.lit(_STAMP_LENGTH)),
+    }
 
 
 def is_bookkeeping(table_name: Column) -> Column:
@@ -34,7 +47,8 @@ def drop_proposal(table_name: Column) -> Column:
 
 def stamp_time(stamp: Column) -> Column:
     """The time that a snapshot stamp stands for; null unless it is a valid ``yyyyMMdd_HHmmss``."""
-    return F.when(stamp.rlike(_STAMP), F.regexp_replace(stamp, _STAMP, "$1-$2-$3 $4:$5:$6").try_cast("timestamp_ntz"))
+    written_out = F.regexp_replace(stamp, "^(....)(..)(..)_(..)(..)", "$1-$2-$3 $4:$5:")
+    return F.when(stamp.rlike(f"^{_STAMP}"), written_out.try_cast("timestamp_ntz"))
 
 
 def time_stamp(time: Column) -> Column:

@@ -14,12 +14,13 @@ _KEYWORDS = """
     WHERE
 """.split()
 
-_TOKEN = rf"""^{WORD}|\b(?:{"|".join(_KEYWORDS)})\b|--|/\*|[;'"`]"""
+_MARKS = ["--", "/*", ";", "'", '"', "`"]
 
 
 def skeleton(statement: Column) -> Column:
     """The statement's first word, whatever it is, then its keywords, comment marks, semicolons and any open quote."""
-    return F.array_join(F.regexp_extract_all(F.upper(mask_quotations(statement)), F.lit(_TOKEN), 0), " ")
+    tokens = F.regexp_extract_all(F.upper(mask_quotations(statement)), F.lit(rf"""^{WORD}|\w++|--|/\*|[;'"`]"""), 0)
+    return F.array_join(F.filter(tokens, lambda token, index: (index == 0) | token.isin(_KEYWORDS + _MARKS)), " ")
 
 
 def skeleton_terms(form: Column) -> Column:

@@ -12,6 +12,7 @@ from tableguard.models.hosted import HostedModel
 from tableguard.operators.labels import apply_verdicts, model_verdicts
 from tableguard.operators.statements import detect_ddl, split_statements
 from tableguard.plans.joins import lookup
+from tableguard.plans.scratch import materialize
 from tableguard.sources.batches import BatchLog
 from tableguard.sources.outputs import Outputs
 from tableguard.sources.tables import SCHEMAS, Inputs
@@ -47,10 +48,10 @@ def learn_reversibility(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, held_out_from: datetime = HELD_OUT_FROM
 ) -> DataFrame:
     """Learn the verdicts on statements first asked before a date, store the model, and label those asked since."""
-    verdicts = model_verdicts(Inputs(spark, data_dir)["model_replies"]).where(F.col("verdict").isNotNull())
+    verdicts = materialize(model_verdicts(Inputs(spark, data_dir)["model_replies"]).dropna(subset="verdict"))
     is_held_out = F.col("first_asked_at") >= moment(held_out_from)
     model = reversibility.train_reversibility(verdicts.where(~is_held_out))
-    model.write().overwrite().save(Outputs(spark, output_dir).path("reversibility_model"))
+    model.write().overwrite().save(Outputs(spark, output_dir).claim("reversibility_model"))
     return reversibility.predict_reversibility(model, verdicts.where(is_held_out).select("statement", "verdict"))
 
 
@@ -61,7 +62,7 @@ def predict_run_failure(
     inputs = Inputs(spark, data_dir)
     scripts, is_held_out = inputs["change_scripts"], F.col("pushed_at") >= moment(held_out_from)
     model = run_failure.train_run_failure(scripts.where(~is_held_out), inputs["audit_log"])
-    model.write().overwrite().save(Outputs(spark, output_dir).path("run_failure_model"))
+    model.write().overwrite().save(Outputs(spark, output_dir).claim("run_failure_model"))
     runs = lookup(scripts.where(is_held_out), run_failure.commit_outcomes(inputs["audit_log"]), ["commit_id"], "inner")
     return run_failure.predict_failure(model, runs.select("script_id", "failed", "sql_text"))
 

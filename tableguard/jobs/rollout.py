@@ -26,7 +26,8 @@ def apply_released_scripts(spark: SparkSession, data_dir: str, output_dir: str |
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     outcomes = materialize(rollout.statement_outcomes(released_scripts(inputs)))
-    states = materialize(rollout.apply_to_tables(outcomes, inputs["live_tables"]))
+    inventory = rollout.initial_inventory(inputs["live_tables"])
+    states = materialize(rollout.apply_to_tables(outcomes, inventory))
 
     records = rollout.snapshots_taken(states).select(F.lit(SESSION_CATALOG).alias("catalog_name"), "*")
     snapshots = outputs.publish_table("snapshot_records", records)
@@ -34,5 +35,5 @@ def apply_released_scripts(spark: SparkSession, data_dir: str, output_dir: str |
         {"logged_at": F.col("pushed_at") + F.col("seq") * interval(MICROSECOND), "action": F.lit(audit.EXECUTE)}
     )
     outputs.publish_table("audit_log", attempts.select(*audit.AUDIT_COLUMNS))
-    outputs.publish_table("inventory", rollout.final_inventory(states, snapshots))
+    outputs.publish_table("inventory", rollout.final_inventory(inventory, states, snapshots))
     return outcomes.join(snapshots.select("script_id", "seq", "backup_table"), ["script_id", "seq"], "left")

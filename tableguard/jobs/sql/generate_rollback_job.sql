@@ -1,7 +1,4 @@
-SELECT file_id, coalesce(string_agg(line, chr(10) ORDER BY pos DESC), '-- No rollback required') AS rollback_sql,
-    count(line) AS n_lines
-FROM readable_changesets
-LEFT JOIN (
-    SELECT *, undo_line(statement, ddl_type, undone_table(statement, ddl_type)) AS line FROM read_changesets
-) USING (file_id)
+SELECT file_id, coalesce(string_agg(undo_text, chr(10) ORDER BY pos DESC), '-- No rollback required') AS rollback_sql,
+    count(undo_text) AS n_lines
+FROM readable_changesets LEFT JOIN read_changesets USING (file_id) LEFT JOIN undo_lines USING (statement, ddl_type)
 GROUP BY file_id

@@ -1,7 +1,8 @@
 SELECT script_id, n_ddl, n_irreversible,
     CASE WHEN d.decision IN ('RESTORE', 'SKIP') THEN d.decision WHEN is_cleared THEN 'EXECUTE' ELSE 'BLOCKED'
     END AS decision,
-    CASE WHEN d.decision IN ('RESTORE', 'SKIP') OR NOT is_cleared THEN [] ELSE coalesce(at_risk, []) END AS snapshot_tables,
+    CASE WHEN d.decision IN ('RESTORE', 'SKIP') OR NOT is_cleared THEN [] ELSE coalesce(at_risk, [])
+    END AS snapshot_tables,
     rollback_sql
 FROM (
     SELECT script_id, decision, count(seq) AS n_ddl,

@@ -1,11 +1,14 @@
-"""What the manifests declare. Every function takes valid manifests, as parsed by ``sources.manifests``."""
+"""What the manifests declare. Unless stated otherwise, ``manifests`` are valid ones that have been parsed."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableguard.plans.joins import lookup
 from tableguard.plans.newest import newest_per_key
+from tableguard.plans.scratch import materialize
 from tableguard.plans.timeline import Timeline, following, preceding
-from tableguard.sources.manifests import manifest_entries
+from tableguard.sources.manifests import manifest_entries, parse_manifests
+from tableguard.sources.rejects import accepted, rejected
 
 FILE_KEY = ["schema_name", "file_path"]
 VERSION_ORDER = ["pushed_at", "manifest_id"]
@@ -22,6 +25,15 @@ def current_manifests(manifests: DataFrame) -> DataFrame:
     return newest_per_key(versions, FILE_KEY, VERSION_ORDER)
 
 
+def parse_current_manifests(unparsed: DataFrame) -> DataFrame:
+    """:func:`current_manifests` of raw manifests. Older versions are parsed only for files whose newest is invalid."""
+    versions = unparsed.withColumn("schema_name", F.lower("schema_name"))
+    newest_ids = newest_per_key(versions.select(*FILE_KEY, *VERSION_ORDER), FILE_KEY, VERSION_ORDER)
+    newest = materialize(parse_manifests(versions.join(newest_ids, "manifest_id", "left_semi")).drop("yaml_text"))
+    older = parse_manifests(lookup(versions, rejected(newest), FILE_KEY, "left_semi")).drop("yaml_text")
+    return current_manifests(accepted(newest.unionByName(older)))
+
+
 def desired_tables(current: DataFrame) -> DataFrame:
     """The tables that each schema should have, with ``columns`` and ``create_sql``.
 
@@ -56,11 +68,12 @@ def is_creatable(table_name: Column, columns: Column) -> Column:
 
 def manifest_changes(manifests: DataFrame) -> DataFrame:
     """The tables that each version of a manifest file added, removed or redefined, ignoring case."""
-    versions = Timeline(FILE_KEY, "pushed_at", ["manifest_id"]).annotate(
-        manifests.withColumn("schema_name", F.lower("schema_name")),
+    neighbours = Timeline(FILE_KEY, "pushed_at", ["manifest_id"]).annotate(
+        manifests.select(F.lower("schema_name").alias("schema_name"), "file_path", *VERSION_ORDER),
         previous_id=preceding(F.col("manifest_id")),
         next_id=following(F.col("manifest_id")),
     )
+    versions = manifests.select("manifest_id", "tables").join(neighbours, "manifest_id", "left")
     # Each entry is the new side of its own version's comparison and the old side of the next version's.
     sides = F.array(
         F.struct("manifest_id", "previous_id", F.lit(True).alias("is_current")),

@@ -1,6 +1,6 @@
 """Rollback scripts. They are text for people to review; nothing here runs them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableguard.functions import statements as stmt
@@ -81,27 +81,38 @@ def _undo_steps(statements: DataFrame, records: DataFrame) -> DataFrame:
     Restoring a dropped table returns it to its snapshot, which predates the script's first risky statement on it.
     Undoing what happened between the two would, for instance, drop a column that the restored table never had.
     """
-    statement, ddl_type, seq = F.col("statement"), F.col("ddl_type"), F.col("seq")
-    # A statement can put one name at risk and have its undo act on another, so it is listed once in each role.
-    roles = F.array(
-        F.struct(F.lit(False).alias("is_step"), stmt.risky_table(statement).alias("table_name")),
-        F.struct(F.lit(True).alias("is_step"), undone_table(statement, ddl_type).alias("table_name")),
-    )
-    marks = (
-        statements.withColumn("ddl_type", stmt.statement_type(statement))
-        .withColumn("line", F.when(stmt.is_ddl(statement), undo_line(statement, ddl_type)))
-        .select("script_id", "seq", "ddl_type", "line", F.inline(roles))
-        .withColumn("line", F.when(F.col("is_step"), F.col("line")))
-        .where(F.coalesce("line", "table_name").isNotNull())
-        .join(_first_snapshots(records), _SCRIPT_TABLE, "left")
-    )
-    table = Window.partitionBy(*_SCRIPT_TABLE)
-    restores = (ddl_type == "DROP") & F.col("backup_table").isNotNull()
-    snapshot_seq = F.min(F.when(~F.col("is_step"), seq)).over(table)
+    marks = _table_marks(statements).join(_first_snapshots(records), _SCRIPT_TABLE, "left")
+    table, seq = Window.partitionBy(*_SCRIPT_TABLE), F.col("seq")
+    restores = (F.col("ddl_type") == "DROP") & F.col("backup_table").isNotNull()
+    snapshot_seq = F.min(F.when(F.col("is_risky"), seq)).over(table)
     last_restore_seq = F.max(F.when(restores, seq)).over(table)
     lines = F.when(restores, restore_lines(F.col("table_name"), F.col("backup_table"))).otherwise(F.array("line"))
     return (
-        marks.withColumn("superseded", F.coalesce((snapshot_seq <= seq) & (seq < last_restore_seq), F.lit(False)))
-        .where(F.col("is_step") & ~F.col("superseded"))
+        marks.withColumn("superseded", ((snapshot_seq <= seq) & (seq < last_restore_seq)).eqNullSafe(True))
+        .where(F.col("line").isNotNull() & ~F.col("superseded"))
         .select("script_id", "seq", lines.alias("lines"))
     )
+
+
+def _table_marks(statements: DataFrame) -> DataFrame:
+    """What each statement means for a ``table_name``: an undo ``line``, that it ``is_risky``, or both.
+
+    An oddly written statement can put one name at risk and have its undo act on another; it then gives two rows.
+    """
+    statement, ddl_type = F.col("statement"), F.col("ddl_type")
+    at_risk, undone, line = F.col("at_risk"), F.col("undone"), F.col("line")
+    described = statements.withColumn("ddl_type", stmt.statement_type(statement)).withColumns(
+        {
+            "at_risk": stmt.risky_table(statement),
+            "undone": undone_table(statement, ddl_type),
+            "line": F.when(stmt.is_ddl(statement), undo_line(statement, ddl_type)),
+        }
+    )
+
+    def mark(table_name: Column, is_risky: Column, undo: Column) -> Column:
+        return F.struct(table_name.alias("table_name"), is_risky.alias("is_risky"), undo.alias("line"))
+
+    step, risk = mark(undone, at_risk == undone, line), mark(at_risk, F.lit(True), F.lit(None))
+    marks = F.when(at_risk.eqNullSafe(undone), F.array(step)).otherwise(F.array(step, risk))
+    rows = described.select("script_id", "seq", "ddl_type", F.inline(marks))
+    return rows.dropna("all", subset=["table_name", "line"])

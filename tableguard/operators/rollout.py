@@ -45,13 +45,19 @@ def statement_outcomes(released: DataFrame) -> DataFrame:
     return split_statements(pushes).withColumn("status", status)
 
 
-def apply_to_tables(outcomes: DataFrame, live_tables: DataFrame) -> DataFrame:
-    """The state of each table at first and after each applied change, in push order within its schema."""
+def initial_inventory(live_tables: DataFrame) -> DataFrame:
+    """One row per listed table, with the ``column_defs`` of its newest listing."""
+    described = listings(live_tables).select(*TABLE_KEY, "created_at", "column_defs")
+    return newest_per_key(described, TABLE_KEY, ["created_at", "column_defs"]).drop("created_at")
+
+
+def apply_to_tables(outcomes: DataFrame, inventory: DataFrame) -> DataFrame:
+    """The state of each changed table at first and after each applied change, in push order within its schema."""
     statement = F.col("statement")
     applied = outcomes.where((F.col("status") == SUCCESS) & stmt.is_table_change(statement))
     effects = replay.with_effects(applied.withColumns(stmt.table_change(statement))).drop("statement", "status")
-    described = listings(live_tables).select(*TABLE_KEY, "created_at", "column_defs")
-    at_first = newest_per_key(described, TABLE_KEY, ["created_at", "column_defs"]).select(
+    named = effects.select("schema_name", F.explode(F.array("table_name", "copied_table")).alias("table_name"))
+    at_first = inventory.join(named.distinct(), TABLE_KEY, "left_semi").select(
         *TABLE_KEY,
         moment(_BEFORE_ANY_PUSH).alias("pushed_at"),
         F.lit("CREATE").alias("operation"),
@@ -86,9 +92,13 @@ def snapshots_taken(states: DataFrame) -> DataFrame:
     )
 
 
-def final_inventory(states: DataFrame, snapshots: DataFrame) -> DataFrame:
+def final_inventory(inventory: DataFrame, states: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The tables that are left, snapshots included. ``column_defs`` is null where the columns are not fully known."""
-    tables = replay.states_as_of(states, timeline=_PUSH_ORDER).where("is_present")
-    return tables.select(*TABLE_KEY, F.when(F.col("is_complete"), F.col("columns")).alias("column_defs")).unionByName(
-        snapshots.select("schema_name", F.col("backup_table").alias("table_name")), allowMissingColumns=True
+    changed = replay.states_as_of(states, timeline=_PUSH_ORDER).where("is_present")
+    copies = snapshots.select("schema_name", F.col("backup_table").alias("table_name"))
+    replaced = states.select(*TABLE_KEY).unionByName(copies).distinct()
+    return (
+        inventory.join(replaced, TABLE_KEY, "left_anti")
+        .unionByName(changed.select(*TABLE_KEY, F.when(F.col("is_complete"), F.col("columns")).alias("column_defs")))
+        .unionByName(copies, allowMissingColumns=True)
     )

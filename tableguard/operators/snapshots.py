@@ -3,19 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableguard.functions.names import BACKUP_MARKER, SNAPSHOT_NAME, drop_proposal, stamp_time, unqualified
+from tableguard.functions import names
 from tableguard.functions.times import SECOND, elapsed
 from tableguard.operators.audit import SUCCESS
 from tableguard.operators.history import TABLE_KEY, TABLE_TIMELINE
 from tableguard.operators.inventory import listed_tables, listings
 from tableguard.operators.runs import run_status
 from tableguard.plans.joins import flag_matches, lookup
+from tableguard.plans.once import with_column_once
 from tableguard.plans.timeline import RunningSum, preceding
 
 
 def with_copy_exists(records: DataFrame, live_tables: DataFrame, flag: str) -> DataFrame:
     """``records`` with a boolean column ``flag``: whether the warehouse still lists their ``backup_table``."""
-    copy = {"copy_schema": F.lower("schema_name"), "copy_name": unqualified(F.col("backup_table"))}
+    copy = {"copy_schema": F.lower("schema_name"), "copy_name": names.unqualified(F.col("backup_table"))}
     listed = listings(live_tables).select(*TABLE_KEY).toDF(*copy)
     return flag_matches(records.withColumns(copy), listed, list(copy), flag).drop(*copy)
 
@@ -24,7 +25,7 @@ def snapshot_health(records: DataFrame, live_tables: DataFrame) -> DataFrame:
     """Each copy as OK (recorded and listed), GONE (only recorded) or UNRECORDED (only listed)."""
     recorded = records.select(
         F.lower("schema_name").alias("schema_name"),
-        unqualified(F.col("backup_table")).alias("backup_name"),
+        names.unqualified(F.col("backup_table")).alias("backup_name"),
         F.lit(True).alias("is_record"),
     )
     listed = listings(live_tables).select(
@@ -39,7 +40,7 @@ def snapshot_health(records: DataFrame, live_tables: DataFrame) -> DataFrame:
             F.bool_or(~F.col("is_record")).alias("is_listed"),
             F.max("size_bytes").alias("size_bytes"),
         )
-        .where(F.col("is_recorded") | F.col("backup_name").contains(BACKUP_MARKER))
+        .where(F.col("is_recorded") | F.col("backup_name").contains(names.BACKUP_MARKER))
         .select("schema_name", "backup_name", health.alias("health"), "size_bytes")
     )
 
@@ -75,7 +76,7 @@ def recovery_points(changes: DataFrame, records: DataFrame) -> DataFrame:
     commit there, a snapshot sorts ahead of the changes of the same instant.
     """
     snapshots = (
-        records.withColumn("logged_at", stamp_time(F.col("stamp")))
+        with_column_once(records, "logged_at", names.stamp_time(F.col("stamp")))
         .where(F.col("logged_at").isNotNull())
         .groupBy(
             F.lower("schema_name").alias("schema_name"), F.lower("original_table").alias("table_name"), "logged_at"
@@ -99,12 +100,8 @@ def recovery_points(changes: DataFrame, records: DataFrame) -> DataFrame:
 def snapshot_expiry_plan(live_tables: DataFrame, cutoff_stamp: str) -> DataFrame:
     """Propose the snapshots stamped before ``cutoff_stamp`` for removal, except each table's newest."""
     name = F.col("table_name")
-    snapshots = (
-        listed_tables(live_tables)
-        .where(name.rlike(SNAPSHOT_NAME))
-        .withColumn("original_table", F.regexp_extract(name, SNAPSHOT_NAME, 1))
-        .withColumn("stamp", F.regexp_extract(name, SNAPSHOT_NAME, 2))
-    )
+    listed = listed_tables(live_tables).where(names.is_snapshot_name(name))
+    snapshots = listed.withColumns(names.snapshot_name_parts(name))
     # The snapshots of one table differ only in their stamps, so the greatest name is the newest.
     newest = snapshots.groupBy("schema_name", "original_table").agg(F.max(name).alias("kept_table"))
     old = snapshots.where(F.col("stamp") < cutoff_stamp)
@@ -117,6 +114,6 @@ def snapshot_expiry_plan(live_tables: DataFrame, cutoff_stamp: str) -> DataFrame
             "original_table",
             "kept_table",
             "size_bytes",
-            drop_proposal(name).alias("statement"),
+            names.drop_proposal(name).alias("statement"),
         )
     )

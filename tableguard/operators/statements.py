@@ -70,7 +70,7 @@ def replayed_statements(scripts: DataFrame) -> DataFrame:
         next_id=following(F.col("script_id")),
     )
     # A script without statements keeps one row with a null statement, which counts for neither side.
-    statements = scripts.select("script_id", "sql_text").join(versions, "script_id")
+    statements = scripts.select("script_id", "sql_text").join(versions, "script_id", "left")
     statements = statements.withColumn("statement", F.explode_outer(stmt.split_script(F.col("sql_text"))))
     sides = F.array(
         F.struct("script_id", "previous_id", F.lit(True).alias("is_current")),

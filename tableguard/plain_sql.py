@@ -8,20 +8,24 @@ from pathlib import Path
 
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
+# What \s stands for in the files; DuckDB's own knows only ASCII blanks.
+_WHITE_SPACE = r"\t-\r\x{1c}-\x{1f}\x{85}\p{Z}"
+
 
 def plain_sql(name: str) -> str:
-    """A DuckDB script that returns the rows of the file ``name`` and needs only the input tables."""
+    """A DuckDB query that returns the rows of the file ``name`` and needs only the input tables."""
     return with_definitions(f"SELECT * FROM {name}")
 
 
 def with_definitions(query: str) -> str:
-    """A DuckDB script that ends in ``query``, preceded by the macros and the files that it reads."""
+    """``query`` with the files that it reads as common table expressions."""
     steps = ",\n".join(f"{name} AS MATERIALIZED (\n{_text(name)})" for name in _files_read(query))
-    return f"{_text('macros')}\nWITH {steps}\nSELECT * FROM ({query})"
+    return f"WITH {steps}\nSELECT * FROM ({query})"
 
 
 def _text(name: str) -> str:
-    return _FILES[name].read_text(encoding="utf-8")
+    text = _FILES[name].read_text(encoding="utf-8")
+    return text.replace(r"[^\s", f"[^{_WHITE_SPACE}").replace(r"\s", f"[{_WHITE_SPACE}]")
 
 
 def _files_read(query: str) -> list[str]:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableguard.plans.joins import lookup
-from tableguard.plans.scratch import materialize
+from tableguard.plans.scratch import Passes
 
 _HOPS_PER_PASS = 3
 
@@ -21,15 +21,15 @@ def follow_links(links: DataFrame, combine: Callable[[Column, Column], Column])
     Each pass glues to every open path the three paths that follow it, which quadruples its length. While any open
     path can still end, every pass closes at least one, so a pass that closes none leaves only cycles.
     """
-    is_open = F.col("next").isNotNull()
-    paths = materialize(links.select("node", "next", "value"))
+    is_open, passes = F.col("next").isNotNull(), Passes()
+    paths = passes.store(links.select("node", "next", "value"))
     n_open, n_open_before = paths.where(is_open).count(), None
     glued = combine(F.col("value"), F.col("onward.value"))
     while n_open not in (0, n_open_before):
         longer = paths.where(is_open)
         for _ in range(_HOPS_PER_PASS):
             longer = _hop(longer, paths, glued)
-        paths = materialize(longer.unionByName(paths.where(~is_open)))
+        paths = passes.store(longer.unionByName(paths.where(~is_open)))
         n_open, n_open_before = paths.where(is_open).count(), n_open
     return paths.select("node", F.when(~is_open, F.col("value")).alias("value"))
 
@@ -53,9 +53,9 @@ def shortest_paths(edges: DataFrame, graph: str) -> DataFrame:
     ``reach`` on its shortest path. So only pairs at that distance are extended, and ``reach`` doubles with each pass.
     Nothing is paired with itself, and the work is spread by node, not by graph.
     """
-    pair = [graph, "source", "target"]
+    pair, passes = [graph, "source", "target"], Passes()
     apart = F.col("source") != F.col("target")
-    known = materialize(edges.where(apart).select(*pair).distinct().withColumn("distance", F.lit(1)))
+    known = passes.store(edges.where(apart).select(*pair).distinct().withColumn("distance", F.lit(1)))
     reach = 1
     while not (frontier := known.where(F.col("distance") == reach)).isEmpty():
         first_legs = frontier.select(graph, "source", F.col("target").alias("via"))
@@ -64,6 +64,6 @@ def shortest_paths(edges: DataFrame, graph: str) -> DataFrame:
             .where(apart)
             .select(*pair, (F.col("distance") + reach).alias("distance"))
         )
-        known = materialize(known.unionByName(longer).groupBy(*pair).agg(F.min("distance").alias("distance")))
+        known = passes.store(known.unionByName(longer).groupBy(*pair).agg(F.min("distance").alias("distance")))
         reach *= 2
     return known

@@ -33,9 +33,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     A parquet table, unlike an RDD checkpoint, lets each reader prune columns and tells the planner its true size.
     The folder is made here and removed when the application ends.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "intermediate")
+    return _write(rows, new_folder(rows.sparkSession, "intermediate"))
+
+
+class Passes:
+    """The successive states of an iteration. Storing one removes the one before, so that only two ever exist."""
+
+    def __init__(self) -> None:
+        self._folder: str | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`. The DataFrame that the previous call returned can no longer be read afterwards."""
+        superseded, self._folder = self._folder, new_folder(rows.sparkSession, "pass")
+        stored = _write(rows, self._folder)
+        if superseded:
+            file_system, path = files.locate(rows.sparkSession, superseded)
+            file_system.delete(path, True)
+        return stored
+
+
+def _write(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    file_system, path = files.locate(spark, folder)
+    file_system, path = files.locate(rows.sparkSession, folder)
     file_system.deleteOnExit(path)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

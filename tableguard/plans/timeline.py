@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tableguard.functions.times import time_slot
 
 SLOT_WIDTH = timedelta(minutes=15)
-_SLOT = "_slot"
+_GROUP_HASH, _SLOT = "_group_hash", "_slot"
 
 
 @dataclass(frozen=True, eq=False)
@@ -79,7 +79,10 @@ def following(value: Column) -> Nearest:
 
 @dataclass(frozen=True)
 class Timeline:
-    """The rows of each ``keys`` group, ordered by the column ``time`` and then ``ties``. Keys and time are not null."""
+    """The rows of each group, ordered by the column ``time`` and then ``ties``.
+
+    ``keys`` are the text columns that name a group. Neither they nor ``time`` may be null.
+    """
 
     keys: Sequence[str]
     time: str
@@ -87,18 +90,19 @@ class Timeline:
 
     def annotate(self, rows: DataFrame, **measures: RunningSum | Nearest) -> DataFrame:
         """``rows`` with one more column per measure."""
-        order, slot_key = [self.time, *self.ties], [*self.keys, _SLOT]
-        key, slot = Window.partitionBy(*self.keys), Window.partitionBy(*slot_key)
+        order, group = [self.time, *self.ties], [_GROUP_HASH, *self.keys]
+        key, slot = Window.partitionBy(*group), Window.partitionBy(*group, _SLOT)
         carried = {f"_carry_{name}": measure for name, measure in measures.items()}
 
-        slotted = rows.withColumn(_SLOT, time_slot(F.col(self.time), SLOT_WIDTH))
+        slotted = self._slotted(rows)
         carries = (
-            slotted.groupBy(*slot_key)
+            slotted.groupBy(*group, _SLOT)
             .agg(*(measure.summary(order).alias(name) for name, measure in carried.items()))
             .withColumns({name: measure.carry(F.col(name), key) for name, measure in carried.items()})
+            .dropna("all", subset=list(carried))
         )
         results = {name: measure.result(F.col(f"_carry_{name}"), slot, order) for name, measure in measures.items()}
-        return slotted.join(carries, slot_key).withColumns(results).drop(_SLOT, *carried)
+        return slotted.join(carries, [*group, _SLOT], "left").withColumns(results).drop(_GROUP_HASH, _SLOT, *carried)
 
     def as_of(self, rows: DataFrame, at: str, events: DataFrame, **measures: Nearest) -> DataFrame:
         """Give each of ``rows`` values of the nearest event strictly before, or strictly after, its time ``at``.
@@ -119,3 +123,13 @@ class Timeline:
             **{name: Nearest(F.col(name), later) for name in measures},
         )
         return merged.where(F.col("_turn") != 0).drop("_at", "_turn", "_ties")
+
+    def _slotted(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with their slot, and with a hash of their group for the sorts to compare first.
+
+        The fallbacks only tell the planner that the join keys cannot be null. It would otherwise push different null
+        checks into the two uses of ``rows``, and could no longer share the shuffles below them.
+        """
+        keyed = rows.withColumns({name: F.coalesce(name, F.lit("")) for name in self.keys})
+        slot = F.coalesce(time_slot(F.col(self.time), SLOT_WIDTH), F.lit(0))
+        return keyed.withColumns({_GROUP_HASH: F.xxhash64(*self.keys), _SLOT: slot})

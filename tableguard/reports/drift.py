@@ -1,6 +1,7 @@
 """Reports on declared tables and how the warehouse differs from them. Invalid manifests are passed over."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tableguard.operators import declarations, drift
 from tableguard.operators.history import table_changes
@@ -9,6 +10,8 @@ from tableguard.sources.manifests import parse_manifests
 from tableguard.sources.rejects import accepted
 from tableguard.sources.tables import Inputs
 
+_FINDING = ["schema_name", "table_name", "statement"]
+
 
 def desired_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tables that each schema should have now, with the statement that creates each."""
@@ -16,9 +19,20 @@ def desired_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return desired.select("schema_name", "table_name", "manifest_id", "create_sql")
 
 
+def missing_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The declared tables that do not exist, with the statement that creates each. Nothing is audited."""
+    return _drift_report(Inputs(spark, data_dir)).where(F.col("drift") == drift.MISSING).select(*_FINDING)
+
+
+def extra_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live tables that no manifest declares, with the statement that would drop each. Nothing is audited."""
+    return _drift_report(Inputs(spark, data_dir)).where(F.col("drift") == drift.EXTRA).select(*_FINDING)
+
+
 def manifest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tables that each manifest version added, removed or redefined."""
-    return declarations.manifest_changes(materialize(_valid_manifests(Inputs(spark, data_dir))))
+    valid = accepted(parse_manifests(Inputs(spark, data_dir)["manifests"]))
+    return declarations.manifest_changes(materialize(valid.drop("yaml_text")))
 
 
 def column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,8 +45,7 @@ def column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def drift_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each missing or extra table, traced to the last audited change that touched it and to its author."""
     inputs = Inputs(spark, data_dir)
-    report = drift.drift_report(materialize(_current_manifests(inputs)), inputs["live_tables"])
-    return drift.drift_causes(report, table_changes(inputs["audit_log"]), inputs["git_commits"])
+    return drift.drift_causes(_drift_report(inputs), table_changes(inputs["audit_log"]), inputs["git_commits"])
 
 
 def drift_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,9 +54,9 @@ def drift_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.drift_backlog(inputs["audit_log"], inputs["live_tables"])
 
 
-def _valid_manifests(inputs: Inputs) -> DataFrame:
-    return accepted(parse_manifests(inputs["manifests"]))
+def _current_manifests(inputs: Inputs) -> DataFrame:
+    return declarations.parse_current_manifests(inputs["manifests"])
 
 
-def _current_manifests(inputs: Inputs) -> DataFrame:
-    return declarations.current_manifests(_valid_manifests(inputs))
+def _drift_report(inputs: Inputs) -> DataFrame:
+    return drift.drift_report(materialize(_current_manifests(inputs)), inputs["live_tables"])

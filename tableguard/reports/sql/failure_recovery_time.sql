@@ -9,7 +9,7 @@ ordered AS (
     WINDOW timeline AS (PARTITION BY schema_name ORDER BY ended_at, commit_id))
 SELECT schema_name, first(commit_id ORDER BY ended_at, commit_id) AS first_commit, min(ended_at) AS failed_at,
     count(*) AS n_failed, last(next_end ORDER BY ended_at, commit_id) AS recovered_at,
-    seconds_between(failed_at, recovered_at) AS recovery_seconds
+    date_sub('second', failed_at, recovered_at) AS recovery_seconds
 FROM ordered
 WHERE failed
 GROUP BY schema_name, streak

@@ -1,3 +1,3 @@
-SELECT script_id, seq, lower(t) AS table_name, undo_line(statement, ddl_type, t) AS undo_text
-FROM (SELECT *, undone_table(statement, ddl_type) AS t FROM detect_ddl)
+SELECT script_id, seq, table_name, undo_text
+FROM detect_ddl JOIN undo_lines USING (statement, ddl_type)
 WHERE ddl_type <> 'DROP' AND undo_text IS NOT NULL

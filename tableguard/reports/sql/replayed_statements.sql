@@ -1,5 +1,6 @@
 WITH versions AS (
-    SELECT script_id, lag(script_id) OVER (PARTITION BY schema_name, file_path ORDER BY pushed_at, script_id) AS previous_id
+    SELECT script_id,
+        lag(script_id) OVER (PARTITION BY schema_name, file_path ORDER BY pushed_at, script_id) AS previous_id
     FROM change_scripts),
 texts AS (SELECT script_id, statement, count(*) AS n FROM split_statements GROUP BY ALL),
 shared AS (

@@ -1,6 +1,7 @@
 SELECT script_id, seq,
-    upper(found(statement, '^(DROP|ALTER|TRUNCATE)')) AS operation,
-    lower(found(statement, '^(?:DROP|ALTER|TRUNCATE)~TABLE~(?:IF~EXISTS~)?([^@;]*)')) AS table_name,
-    operation <> 'ALTER' OR found(statement, '(DROP~COLUMN)') IS NOT NULL AS destroys_data
+    upper(nullif(regexp_extract(statement, '(?i)^(DROP|ALTER|TRUNCATE)', 1), '')) AS operation,
+    lower(nullif(regexp_extract(statement,
+        '(?i)^(?:DROP|ALTER|TRUNCATE)\s+TABLE\s+(?:IF\s+EXISTS\s+)?([^\s;]*)', 1), '')) AS table_name,
+    operation <> 'ALTER' OR nullif(regexp_extract(statement, '(?i)(DROP\s+COLUMN)', 1), '') IS NOT NULL AS destroys_data
 FROM split_statements
-WHERE found(statement, '^(DROP~TABLE|ALTER~TABLE|TRUNCATE)') IS NOT NULL
+WHERE nullif(regexp_extract(statement, '(?i)^(DROP\s+TABLE|ALTER\s+TABLE|TRUNCATE)', 1), '') IS NOT NULL

@@ -1,10 +1,12 @@
-SELECT schema_name, table_name, row_number() OVER timeline AS version, words(statement)[1] AS operation,
-    lower(found(statement, '^ALTER~TABLE~(?:IF~EXISTS~|IF~NOT~EXISTS~)?[^@;(]+~RENAME~TO~([^@;(]+)')) AS renamed_to,
+SELECT schema_name, table_name, row_number() OVER timeline AS version,
+    upper(regexp_extract(statement, '[^\s]+')) AS operation,
+    lower(nullif(regexp_extract(statement, '(?i)^ALTER\s+TABLE\s+(?:IF\s+EXISTS\s+|IF\s+NOT\s+EXISTS\s+)?'
+        || '[^\s;(]+\s+RENAME\s+TO\s+([^\s;(]+)', 1), '')) AS renamed_to,
     commit_id, statement, logged_at, lead(logged_at) OVER timeline AS valid_to
 FROM (
     SELECT DISTINCT lower(schema_name) AS schema_name, logged_at, commit_id, statement,
-        lower(found(statement, '^(?:CREATE|CREATE~OR~REPLACE|ALTER|TRUNCATE|DROP)~TABLE~'
-            || '(?:IF~EXISTS~|IF~NOT~EXISTS~)?([^@;(]+)')) AS table_name
+        lower(nullif(regexp_extract(statement, '(?i)^(?:CREATE|CREATE\s+OR\s+REPLACE|ALTER|TRUNCATE|DROP)\s+TABLE\s+'
+            || '(?:IF\s+EXISTS\s+|IF\s+NOT\s+EXISTS\s+)?([^\s;(]+)', 1), '')) AS table_name
     FROM audit_log
     WHERE status = 'SUCCESS')
 WHERE table_name IS NOT NULL

@@ -7,11 +7,13 @@ the cost of a write depends on the batch and not on the table. Each table has on
 import math
 import re
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tableguard.functions.times import interval
 from tableguard.plans.joins import lookup
 from tableguard.plans.newest import newest_per_key
 from tableguard.sources import files
@@ -101,15 +103,27 @@ class KeyedTable:
         return newest_per_key(ranked, self.keys, ["_batch", "_kept"]).where("_kept").drop("_kept")
 
 
-def unseen(rows: DataFrame, stored: DataFrame, *times: str) -> DataFrame:
-    """The distinct ``rows`` that ``stored`` lacks. ``times`` are date or time columns that are never null.
+def within_span(stored: DataFrame, rows: DataFrame, *times: str, margin: timedelta | None = None) -> DataFrame:
+    """The part of ``stored`` whose date or time columns ``times`` lie in the range of ``rows``, plus ``margin``.
 
-    A repeat has the same time as its original, so only the span of ``rows`` is searched; partition pruning and parquet
-    statistics skip the rest of the history. Unlike a watermark, this drops no row for being late.
+    The bounds are literals, so partition pruning and parquet statistics skip the rest of a long history.
     """
     spans = rows.agg(*(F.array(F.min(time), F.max(time)).cast("array<string>") for time in times)).first()
     for time, span in zip(times, spans):
-        stored = stored.where(F.col(time).between(*(F.lit(end).cast(rows.schema[time].dataType) for end in span)))
+        first, last = (F.lit(end).cast(rows.schema[time].dataType) for end in span)
+        if margin:
+            first, last = first - interval(margin), last + interval(margin)
+        stored = stored.where(F.col(time).between(first, last))
+    return stored
+
+
+def unseen(rows: DataFrame, stored: DataFrame, *times: str) -> DataFrame:
+    """The distinct ``rows`` that ``stored`` lacks. ``times`` are date or time columns that are never null.
+
+    A repeat has the same time as its original, so only the span of ``rows`` is searched. Unlike a watermark, this
+    drops no row for being late.
+    """
+    stored = within_span(stored, rows, *times)
     # One aggregation folds the repeats within the rows too, and before the shuffle, which EXCEPT does not.
     both = rows.withColumn("_stored", F.lit(False)).union(stored.select(*rows.columns, F.lit(True)))
     distinct = both.groupBy(*rows.columns).agg(F.bool_or("_stored").alias("_stored"))

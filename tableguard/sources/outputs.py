@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from tableguard.functions.strict_json import UNLIMITED_STRINGS
 from tableguard.plans.scratch import new_folder
+from tableguard.sources import files
 from tableguard.sources.rejects import PROBLEM
 
 
 class Outputs:
     """A folder with one named subfolder per result. Without ``folder``, a new one in the shared folder is used.
 
-    Publishing replaces the result of that name and touches nothing else, so a job that stopped can simply be run
-    again. Each method returns what was stored, read back with the declared schema.
+    Publishing replaces an earlier result of the same name, so a job that stopped can simply be run again. It refuses
+    to replace anything that it did not publish. Each method returns what was stored, read with the declared schema.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
@@ -22,13 +23,22 @@ class Outputs:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
+    def claim(self, name: str) -> str:
+        """The path of a result that may be replaced, because it is new or an earlier run published it."""
+        mark = self.path(f"_published_{name}")
+        if not files.exists(self.spark, mark):
+            if files.exists(self.spark, self.path(name)):
+                raise FileExistsError(f"{self.path(name)} is in the way and was not published by this library")
+            files.write_text(self.spark, mark, "")
+        return self.path(name)
+
     def publish_table(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        rows.write.parquet(self.path(name), mode="overwrite", partitionBy=partition_by)
+        rows.write.parquet(self.claim(name), mode="overwrite", partitionBy=partition_by)
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def publish_json(self, name: str, rows: DataFrame) -> DataFrame:
         """Store one JSON document per line, leaving null members out."""
-        rows.write.json(self.path(name), mode="overwrite", ignoreNullFields=True)
+        rows.write.json(self.claim(name), mode="overwrite", ignoreNullFields=True)
         return self.spark.read.options(**UNLIMITED_STRINGS).json(self.path(name), rows.schema, mode="FAILFAST")
 
     def set_aside(self, name: str, parsed: DataFrame, raw_column: str | None = None) -> DataFrame:

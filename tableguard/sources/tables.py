@@ -23,6 +23,8 @@ SCHEMAS = {
     "size_bytes BIGINT, column_defs ARRAY<STRUCT<name: STRING, type: STRING>>",
     "changeset_files": "file_id BIGINT, schema_name STRING, published_at TIMESTAMP_NTZ, json_text STRING",
     "model_replies": "reply_id BIGINT, statement STRING, asked_at TIMESTAMP_NTZ, reply_text STRING",
+    "orders": "o_orderkey BIGINT, o_custkey BIGINT, o_orderstatus STRING, o_totalprice DOUBLE, "
+    "o_orderdate TIMESTAMP_NTZ, o_orderpriority STRING",
     "employees": "emp_id BIGINT, emp_name STRING, department STRING, salary DECIMAL(10,2), created_date TIMESTAMP_NTZ",
     "employee_feed": "line_id BIGINT, received_at TIMESTAMP_NTZ, emp_id STRING, emp_name STRING, department STRING, "
     "salary STRING",
@@ -45,8 +47,7 @@ class Inputs:
     folder: str
 
     def __getitem__(self, name: str) -> DataFrame:
-        rows = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
-        return _spread(rows, files.size(self.spark, self.path(name))) if name in _PARSED_TABLES else rows
+        return self._spread(name, self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name)))
 
     def __contains__(self, name: str) -> bool:
         return files.exists(self.spark, self.path(name))
@@ -55,7 +56,7 @@ class Inputs:
         """The table's files, present and future, as a stream. A backlog is taken in batches of bounded size."""
         # A stream must be given a folder or a pattern; the braces make a pattern of a path that may be one file.
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        return self._spread(name, reader.parquet(f"{self.folder}/{{{name}.parquet}}"))
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
@@ -72,11 +73,12 @@ class Inputs:
         if problems:
             raise InputError("; ".join(problems))
 
-
-def _spread(rows: DataFrame, n_bytes: int) -> DataFrame:
-    """Share out a table that is too small for its scan to occupy every core. A larger one is never shuffled."""
-    n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = min(n_cores, n_bytes // _MIN_BYTES_PER_TASK)
-    if n_tasks < 2 or n_bytes > n_cores * _MAX_BYTES_PER_TASK:
-        return rows
-    return rows.repartition(n_tasks, rows.columns[0])
+    def _spread(self, name: str, rows: DataFrame) -> DataFrame:
+        """Share out a table of texts that is too small for its scan to occupy every core. Larger ones stay put."""
+        if name not in _PARSED_TABLES or name not in self:
+            return rows
+        n_bytes, n_cores = files.size(self.spark, self.path(name)), self.spark.sparkContext.defaultParallelism
+        n_tasks = min(n_cores, n_bytes // _MIN_BYTES_PER_TASK)
+        if n_tasks < 2 or n_bytes > n_cores * _MAX_BYTES_PER_TASK:
+            return rows
+        return rows.repartition(n_tasks, rows.columns[0])

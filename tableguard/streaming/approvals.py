@@ -9,7 +9,7 @@ from tableguard.functions.times import interval, moment
 from tableguard.operators.gate import APPROVAL_TIMEOUT, approval_label, first_answers
 from tableguard.operators.risk import script_risk
 from tableguard.plans.joins import lookup
-from tableguard.sources.batches import BatchLog, KeyedTable
+from tableguard.sources.batches import BatchLog, KeyedTable, within_span
 from tableguard.streaming.base import StreamJob
 
 TIMED_OUT, OPEN = "TIMED_OUT", "OPEN"
@@ -22,7 +22,8 @@ class ApprovalGate(StreamJob):
     deadline, and that stands unless an answer given in time turns up, however late it is delivered.
     """
 
-    _EVENTS = "script_id BIGINT, pushed_at TIMESTAMP_NTZ, answered_at TIMESTAMP_NTZ, approved BOOLEAN"
+    # An event is a request if ``approved`` is null, and an answer otherwise.
+    _EVENTS = "script_id BIGINT, at TIMESTAMP_NTZ, approved BOOLEAN"
     _OUTCOMES = "script_id BIGINT, outcome STRING, decided_at TIMESTAMP_NTZ"
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -32,18 +33,27 @@ class ApprovalGate(StreamJob):
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         scripts, approvals = streams
-        requests = script_risk(scripts).where("is_drop").select("script_id", "pushed_at")
-        answers = approvals.where(F.col("approved").isNotNull()).select("script_id", "answered_at", "approved")
+        requests = script_risk(scripts).where("is_drop").select("script_id", F.col("pushed_at").alias("at"))
+        answers = approvals.dropna(subset="approved").select("script_id", F.col("answered_at").alias("at"), "approved")
         return requests.unionByName(answers, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self.events.append(batch_id, batch).select("script_id").distinct()
-        known = self.events.read(before=batch_id + 1)
-        requests = lookup(known.select("script_id", "pushed_at").dropna(), touched, ["script_id"], "left_semi")
-        outcomes = requests.join(first_answers(requests, known.drop("pushed_at")), "script_id", "left").select(
+        arrived = self.events.append(batch_id, batch)
+        nearby = within_span(self.events.read(before=batch_id + 1), arrived, "at", margin=APPROVAL_TIMEOUT)
+        deadline = F.col("pushed_at") + interval(APPROVAL_TIMEOUT)
+        # An event affects a request only from inside its window, and then that whole window is nearby.
+        pushes = nearby.where(F.col("approved").isNull()).select("script_id", F.col("at").alias("pushed_at"))
+        requests = (
+            lookup(arrived, pushes, ["script_id"], "inner")
+            .where(F.col("at").between(F.col("pushed_at"), deadline))
+            .select("script_id", "pushed_at")
+            .distinct()
+        )
+        answers = first_answers(pushes, nearby.withColumnRenamed("at", "answered_at"))
+        outcomes = requests.join(answers, "script_id", "left").select(
             "script_id",
             approval_label(TIMED_OUT).alias("outcome"),
-            F.coalesce("answered_at", F.col("pushed_at") + interval(APPROVAL_TIMEOUT)).alias("decided_at"),
+            F.coalesce("answered_at", deadline).alias("decided_at"),
         )
         self.outcomes.upsert(batch_id, outcomes)
 

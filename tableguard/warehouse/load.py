@@ -1,11 +1,19 @@
-"""Loading untyped lines into a typed table."""
+"""Loading rows into typed tables."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tableguard.operators.feed import check_lines, convert_lines
 from tableguard.sources.outputs import Outputs
 from tableguard.warehouse.catalog import Table
-from tableguard.warehouse.layout import Layout
+from tableguard.warehouse.layout import Layout, quote
+
+
+def load_rows(table: Table, layout: Layout, rows: DataFrame) -> None:
+    """Append ``rows`` to the table, which is created if need be. A value that does not fit its type becomes null."""
+    table.create_if_absent(layout)
+    casts = {column.name: F.col(quote(column.name)).try_cast(column.dataType) for column in layout.columns}
+    table.insert(rows.withColumns(casts))
 
 
 def load_lines(table: Table, layout: Layout, lines: DataFrame, outputs: Outputs) -> None:

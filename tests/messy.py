@@ -72,6 +72,7 @@ REPLIES = [
 NUMBERS = [
     "1", " 2 ", "+3", "-4", "005", "", "  ", None, "1.5", "2.345", "-0.005", "1e3", "1.", "\t6", "7\n", "٨", "9" * 19
 ]
+PRICES = [1.005, -2.675, 0.004, 9e15, 1e16, float("nan"), float("-inf"), None]
 
 
 def write_all(folder, seed=0):
@@ -114,6 +115,7 @@ def tables(seed=0):
             (number, make.time(), make.choice(NUMBERS), make.choice(["", " É ", None]), "Ops", make.choice(NUMBERS))
             for number in range(200)
         ),
+        "orders": [(number, make.choice(["F", "f", "", None]), make.choice(PRICES)) for number in range(60)],
     }
 
 

@@ -45,6 +45,7 @@ _COLUMN_TYPES = {
     ),
     "changeset_files": dict(file_id=_ID, schema_name=_TEXT, published_at=_TIME, json_text=_TEXT),
     "model_replies": dict(reply_id=_ID, statement=_TEXT, asked_at=_TIME, reply_text=_TEXT),
+    "orders": dict(o_orderkey=_ID, o_orderstatus=_TEXT, o_totalprice=pa.float64()),
     "employee_feed": dict(line_id=_ID, received_at=_TIME, emp_id=_TEXT, emp_name=_TEXT, department=_TEXT, salary=_TEXT),
 }
 

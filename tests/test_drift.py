@@ -83,6 +83,12 @@ def test_desired_tables(spark, data_dir, truth):
     assert bag(drift.desired_tables(spark, data_dir)) == bag(expected)
 
 
+def test_missing_and_extra_tables_are_the_two_set_differences(spark, messy_dir):
+    truth = BruteForce(messy_dir)
+    assert bag(drift.missing_tables(spark, messy_dir).drop("statement")) == bag(truth.missing)
+    assert bag(drift.extra_tables(spark, messy_dir).drop("statement")) == bag(truth.extra)
+
+
 def test_manifest_changes(spark, data_dir, truth):
     expected = []
     for versions in truth.files.values():

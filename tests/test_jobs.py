@@ -33,6 +33,14 @@ def test_a_second_detection_replaces_the_change_sets(spark, two_pushes, tmp_path
     ]
 
 
+def test_publishing_never_replaces_a_folder_of_someone_else(spark, two_pushes, tmp_path):
+    (tmp_path / "changesets").mkdir()
+    (tmp_path / "changesets/precious.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        changesets.detect_changes_job(spark, two_pushes, str(tmp_path))
+    assert (tmp_path / "changesets/precious.txt").exists()
+
+
 def test_a_repeated_review_doubles_nothing(spark, two_pushes, tmp_path):
     for _ in range(2):
         review.release_review_job(spark, two_pushes, str(tmp_path))

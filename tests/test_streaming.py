@@ -95,7 +95,7 @@ def test_a_late_row_unites_two_attempts(spark, tmp_path):
 
 def test_a_request_is_open_until_its_deadline(spark, tmp_path):
     job = ApprovalGate(spark, str(tmp_path))
-    job.process(frame(spark, job.events.schema, (1, NOON, None, None)), 0)
+    job.process(frame(spark, job.events.schema, (1, NOON, None)), 0)
     assert [job.result(NOON + timedelta(hours=hours)).first().outcome for hours in (24, 25)] == ["OPEN", "TIMED_OUT"]
 
 
