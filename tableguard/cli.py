@@ -6,6 +6,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tableguard.functions.names import STAMP_FORMAT
@@ -45,12 +46,11 @@ def reports_and_jobs() -> dict[str, Callable[..., DataFrame]]:
 def main(argv: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(argv)
     if options.command == "list":
-        for name, function in sorted(reports_and_jobs().items()):
-            print(f"{name:28}{_summary(function)}")
+        print("\n".join(f"{name:28}{_summary(function)}" for name, function in sorted(reports_and_jobs().items())))
         return 0
     try:
         return options.handler(build_session(dict(options.conf)), options) or 0
-    except (StatementFailed, TableError, OSError, ValueError) as error:
+    except (StatementFailed, TableError, AnalysisException, OSError, ValueError) as error:
         print(error, file=sys.stderr)
         return EXIT_FAILED
 

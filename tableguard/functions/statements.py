@@ -125,6 +125,11 @@ def table_change(statement: Column) -> dict[str, Column]:
     }
 
 
+def without_leading_comments(statement: Column) -> Column:
+    """The statement as the warehouse reads it, past any block comments that it starts with."""
+    return F.regexp_replace(statement, rf"(?s)^(?:/\*.*?\*/{SPACE}*+)++", "")
+
+
 def after_table_name(statement: Column) -> Column:
     """What follows the table's name in a statement that satisfies :func:`is_table_change`."""
     return F.regexp_replace(statement, _TABLE_CHANGE, "")

@@ -89,11 +89,9 @@ def approx_audit_distincts(audit_log: DataFrame) -> DataFrame:
         .groupBy(month_start(F.col("logged_at")).alias("month"))
         .agg(*(F.hll_sketch_agg(F.xxhash64(column), _SKETCH_BITS).alias(name) for name, column in estimates.items()))
     )
-    return (
-        sketches.withColumn("period", F.explode(F.array(F.date_format("month", "yyyy-MM"), F.lit("all"))))
-        .groupBy("period")
-        .agg(*(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in estimates))
-    )
+    months = sketches.select(F.date_format("month", "yyyy-MM").alias("period"), *estimates)
+    overall = months.agg(F.lit("all").alias("period"), *(F.hll_union_agg(name).alias(name) for name in estimates))
+    return months.union(overall).withColumns({name: F.hll_sketch_estimate(name) for name in estimates})
 
 
 def approx_statement_durations(audit_log: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tableguard.functions.statements import without_leading_comments
 from tableguard.operators import audit, history, lineage, replay
 from tableguard.plans.scratch import materialize
 from tableguard.sources.tables import Inputs
@@ -71,7 +72,9 @@ def drop_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_column_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every table's columns after each audited change, reconstructed across renames and copies."""
-    states = replay.table_states(replay.with_effects(history.table_changes(Inputs(spark, data_dir)["audit_log"])))
+    log = Inputs(spark, data_dir)["audit_log"]
+    changes = history.table_changes(log.withColumn("statement", without_leading_comments(log["statement"])))
+    states = replay.table_states(replay.with_effects(changes))
     return states.select(
         *history.TABLE_KEY, "logged_at", "commit_id", "statement", "is_present", "is_complete", "columns"
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tableguard.functions.times import hour_start, interval, time_slot
 from tableguard.operators.audit import EXECUTE, FAILED, SUCCESS
-from tableguard.sources.batches import BatchLog, KeyedTable
+from tableguard.sources.batches import BatchLog, KeyedTable, within_span
 from tableguard.sources.tables import SCHEMAS
 from tableguard.streaming.base import StreamJob
 
@@ -36,8 +36,9 @@ class FailureAlerts(StreamJob):
             F.lit(1).alias("n_attempts"),
             F.when(failed, F.col("logged_at")).alias("first_failed_at"),
         )
+        stored = within_span(self.hours.read(batch_id, among=fresh.select(*self._HOUR)), fresh, "hour_start")
         totals = (
-            fresh.unionByName(self.hours.read(batch_id, among=fresh.select(*self._HOUR)))
+            fresh.unionByName(stored)
             .groupBy(*self._HOUR)
             .agg(
                 F.sum("n_failed").alias("n_failed"),

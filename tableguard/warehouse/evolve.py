@@ -8,6 +8,7 @@ from pyspark.sql.types import DataType, StructType
 
 from tableguard.operators.audit import FAILED, SUCCESS
 from tableguard.operators.feed import merge_rows
+from tableguard.plans.scratch import materialize
 from tableguard.warehouse.audit import AuditTrail
 from tableguard.warehouse.catalog import Schema, Table, TableError
 from tableguard.warehouse.copies import rebuild, settled_layout
@@ -85,7 +86,8 @@ def merge_into(
     try:
         record = snapshot_table(schema, name, run)
         snapshot = Table(table.schema, record.backup_table)
-        rebuild(table, layout, merge_rows(snapshot.rows(), updates, keys, on_insert), snapshot)
+        # The updates may have been derived from the table, so they are stored before it is replaced.
+        rebuild(table, layout, merge_rows(snapshot.rows(), materialize(updates), keys, on_insert), snapshot)
     except Exception:
         trail.add(statement, FAILED)
         raise
