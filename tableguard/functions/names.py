@@ -40,6 +40,11 @@ def unqualified(table_name: Column) -> Column:
     return F.lower(F.substring_index(table_name, ".", -1))
 
 
+def quoted(name: Column) -> Column:
+    """A name as a SQL identifier."""
+    return F.format_string("`%s`", F.replace(name, F.lit("`"), F.lit("``")))
+
+
 def drop_proposal(table_name: Column) -> Column:
     """The statement that would remove the table."""
     return F.concat(F.lit(DROP_PROPOSAL), table_name)

@@ -1,4 +1,7 @@
-"""The stages that pass change sets along: detect, read, label and undo."""
+"""The stages that pass change sets along: detect, read, label and undo.
+
+The later stages read the input table ``changeset_files`` or, given ``changeset_dir``, what the first one published.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,7 +10,12 @@ from tableguard.operators.gate import with_revert_flag
 from tableguard.operators.labels import label_changesets, model_verdicts
 from tableguard.operators.rollback import changeset_rollbacks
 from tableguard.operators.statements import build_changesets
-from tableguard.sources.changesets import changeset_documents, changeset_elements, parse_changesets
+from tableguard.sources.changesets import (
+    changeset_documents,
+    changeset_elements,
+    parse_changesets,
+    read_published_changesets,
+)
 from tableguard.sources.outputs import Outputs
 from tableguard.sources.tables import Inputs
 
@@ -31,19 +39,23 @@ def detect_changes_job(spark: SparkSession, data_dir: str, output_dir: str | Non
     )
 
 
-def read_changesets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def read_changesets(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, changeset_dir: str | None = None
+) -> DataFrame:
     """One row per DDL statement of every readable change set. Unreadable files are set aside with the reason."""
-    return changeset_elements(_readable(Inputs(spark, data_dir), Outputs(spark, output_dir)))
+    return changeset_elements(_readable(Inputs(spark, data_dir), Outputs(spark, output_dir), changeset_dir))
 
 
-def classify_changesets_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def classify_changesets_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, changeset_dir: str | None = None
+) -> DataFrame:
     """Publish every readable change set again in ``labelled_changesets``, with a label on each DDL.
 
     The model's verdict counts where there is one, and the rule elsewhere. Returns each file's labels, how many of
     them the rule gave, and whether any calls for approval.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    labelled = label_changesets(_readable(inputs, outputs), model_verdicts(inputs["model_replies"]))
+    labelled = label_changesets(_readable(inputs, outputs, changeset_dir), model_verdicts(inputs["model_replies"]))
     return outputs.publish_json("labelled_changesets", labelled).select(
         "file_id",
         F.col("ddls.classification").alias("labels"),
@@ -52,12 +64,15 @@ def classify_changesets_job(spark: SparkSession, data_dir: str, output_dir: str
     )
 
 
-def generate_rollback_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def generate_rollback_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, changeset_dir: str | None = None
+) -> DataFrame:
     """Publish the rollback script of every readable change set in ``rollback_scripts``. None of them is run."""
     outputs = Outputs(spark, output_dir)
-    scripts = changeset_rollbacks(_readable(Inputs(spark, data_dir), outputs))
+    scripts = changeset_rollbacks(_readable(Inputs(spark, data_dir), outputs, changeset_dir))
     return outputs.publish_table("rollback_scripts", scripts.select("file_id", "rollback_sql", "n_lines"))
 
 
-def _readable(inputs: Inputs, outputs: Outputs) -> DataFrame:
-    return outputs.set_aside("changeset_files", parse_changesets(inputs["changeset_files"]), "json_text")
+def _readable(inputs: Inputs, outputs: Outputs, changeset_dir: str | None) -> DataFrame:
+    texts = read_published_changesets(inputs.spark, changeset_dir) if changeset_dir else inputs["changeset_files"]
+    return outputs.set_aside("changeset_files", parse_changesets(texts), "json_text")

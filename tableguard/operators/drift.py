@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableguard.functions.names import DROP_PROPOSAL, drop_proposal, is_bookkeeping
+from tableguard.functions.names import DROP_PROPOSAL, drop_proposal, is_bookkeeping, quoted
 from tableguard.operators.audit import AUTO_CREATE, DRIFT_EXTRA_TABLE, RECONCILIATION, REVIEW_REQUIRED
 from tableguard.operators.declarations import desired_tables
 from tableguard.operators.history import TABLE_KEY
@@ -85,6 +85,18 @@ def column_drift(declared: DataFrame, live_tables: DataFrame) -> DataFrame:
     )
 
 
+def column_repairs(differences: DataFrame) -> DataFrame:
+    """Rows of :func:`column_drift` with the ``statement`` that repairs each. All but an added column need review."""
+    table, column = (quoted(F.col(name)) for name in ("table_name", "column_name"))
+    drift = F.col("drift")
+    statement = (
+        F.when(drift == MISSING, F.format_string("ALTER TABLE %s ADD COLUMN %s %s;", table, column, "declared_type"))
+        .when(drift == TYPE, F.format_string("ALTER TABLE %s ALTER COLUMN %s TYPE %s;", table, column, "declared_type"))
+        .otherwise(F.format_string("ALTER TABLE %s DROP COLUMN %s;", table, column))
+    )
+    return differences.withColumns({"statement": statement, "status": F.when(drift != MISSING, REVIEW_REQUIRED)})
+
+
 def _column_types(tables: DataFrame, columns: str, type_column: str) -> DataFrame:
     cleaned_type = F.replace(F.upper("type"), F.lit(" "))
     return (

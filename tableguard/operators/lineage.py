@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableguard.functions import statements as stmt
+from tableguard.functions.names import unqualified
 from tableguard.operators.audit import SUCCESS
 from tableguard.operators.gate import flag_reverts
 from tableguard.operators.history import TABLE_KEY
+from tableguard.operators.inventory import listings
 from tableguard.plans.graphs import follow_links, shortest_paths
-from tableguard.plans.joins import flag_matches
+from tableguard.plans.joins import flag_matches, lookup
 from tableguard.plans.scratch import materialize
 from tableguard.plans.timeline import Timeline, following
 
@@ -103,3 +105,17 @@ def drop_impact(audit_log: DataFrame) -> DataFrame:
     """For each table or view, the views that dropping it would break and through how few steps."""
     edges = view_sources(audit_log).withColumnsRenamed({"source_name": "source", "view_name": "target"})
     return shortest_paths(edges, "schema_name").withColumnsRenamed({"source": "source_name", "target": "view_name"})
+
+
+def broken_views(impact: DataFrame, live_tables: DataFrame) -> DataFrame:
+    """The rows of :func:`drop_impact` whose view is still listed while their source is not.
+
+    A qualified source is looked for in its own schema. A schema that the listing lacks altogether proves nothing.
+    """
+    listed = listings(live_tables).select(*TABLE_KEY).distinct()
+    qualifier = F.try_element_at(F.split("source_name", r"\."), F.lit(-2))
+    source = {"source_schema": F.coalesce(qualifier, "schema_name"), "source": unqualified(F.col("source_name"))}
+    live = lookup(impact, listed.toDF("schema_name", "view_name"), ["schema_name", "view_name"], "left_semi")
+    schemas = listed.select(F.col("schema_name").alias("source_schema")).distinct()
+    checkable = lookup(live.withColumns(source), schemas, ["source_schema"], "left_semi")
+    return lookup(checkable, listed.toDF(*source), list(source), "left_anti").select(*impact.columns)

@@ -42,6 +42,11 @@ def column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.column_drift(materialize(desired), inputs["live_tables"])
 
 
+def column_repair_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ALTER statements that would bring each drifted table back to its declaration. None is run."""
+    return drift.column_repairs(column_drift(spark, data_dir))
+
+
 def drift_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each missing or extra table, traced to the last audited change that touched it and to its author."""
     inputs = Inputs(spark, data_dir)

@@ -70,6 +70,11 @@ def drop_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.drop_impact(Inputs(spark, data_dir)["audit_log"])
 
 
+def broken_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed views that read, directly or through other views, something that is no longer listed."""
+    return lineage.broken_views(drop_impact(spark, data_dir), Inputs(spark, data_dir)["live_tables"])
+
+
 def table_column_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every table's columns after each audited change, reconstructed across renames and copies."""
     log = Inputs(spark, data_dir)["audit_log"]

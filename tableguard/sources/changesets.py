@@ -1,6 +1,6 @@
 """Change sets: the JSON documents that list the DDL of one push."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableguard.functions.strict_json import boolean_member, object_list_member, parse_object, string_member
@@ -8,6 +8,12 @@ from tableguard.plans.once import with_column_once
 from tableguard.sources.rejects import PROBLEM
 
 
+def read_published_changesets(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that the detection stage published, one per line, with their script's id as ``file_id``."""
+    lines = spark.read.text(folder).withColumnRenamed("value", "json_text")
+    return lines.withColumn("file_id", F.get_json_object("json_text", "$.script_id").try_cast("long"))
+
+
 def parse_changesets(changeset_files: DataFrame) -> DataFrame:
     """The ``commit_id``, ``ddls`` (``statement``, ``type``) and ``is_drop`` in each ``json_text``, or its ``problem``.
 

@@ -5,11 +5,13 @@ Spark cannot read YAML, so this is the one source that is parsed in Python, on t
 
 import sys
 
-import pandas as pd
+import pyarrow as pa
 import yaml
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from tableguard.sources import files
 from tableguard.sources.literal import literal_rows
@@ -18,16 +20,20 @@ from tableguard.sources.rejects import PROBLEM
 # Send this module's code along with the tasks, so that executors need PyYAML but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_LOADER = getattr(yaml, "CBaseLoader", yaml.BaseLoader)
+
 COLUMNS_TYPE = "ARRAY<STRUCT<name: STRING, type: STRING>>"
 TABLES_TYPE = f"ARRAY<STRUCT<name: STRING, columns: {COLUMNS_TYPE}>>"
 
 
 def parse_manifests(manifests: DataFrame) -> DataFrame:
     """Add the ``tables`` (``name``, ``columns``) that ``yaml_text`` declares or, if it is invalid, a ``problem``."""
+    result_type = StructType.fromDDL(f"tables {TABLES_TYPE}, {PROBLEM} STRING")
+    arrow_type = to_arrow_type(result_type)
 
-    @F.pandas_udf(f"tables {TABLES_TYPE}, {PROBLEM} STRING")
-    def parse(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(_tables_or_problem, texts), columns=["tables", PROBLEM])
+    @F.arrow_udf(result_type)
+    def parse(texts: pa.Array) -> pa.Array:
+        return pa.array([_tables_or_problem(text) for text in texts.to_pylist()], arrow_type)
 
     # Calling the function non-deterministic keeps the optimizer from copying it into every filter on its result.
     parsed = manifests.withColumn("parsed", parse.asNondeterministic()("yaml_text"))
@@ -83,7 +89,7 @@ def _load_as_text(text: str) -> list:
     nested file would take the whole worker down.
     """
     items, enclosing, anchors = [], [], {}
-    for event in yaml.parse(text, getattr(yaml, "CBaseLoader", yaml.BaseLoader)):
+    for event in iter(_LOADER(text).get_event, None):
         if isinstance(event, yaml.ScalarEvent):
             anchors[event.anchor] = event.value
             items.append(event.value)

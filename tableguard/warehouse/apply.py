@@ -35,6 +35,7 @@ _COLUMN = f"(?:{IDENTIFIER})"
 _ALTER_TABLE = r"(?i)ALTER\s+TABLE\s+(?:IF\s+EXISTS\s+)?\S+\s+"
 _DROP_COLUMNS = re.compile(rf"{_ALTER_TABLE}DROP\s+COLUMNS?\b\s*\(?\s*({_COLUMN}(?:\s*,\s*{_COLUMN})*)\s*\)?\s*;?")
 _RENAME_COLUMN = re.compile(rf"{_ALTER_TABLE}RENAME\s+COLUMN\s+({_COLUMN})\s+TO\s+({_COLUMN})\s*;?")
+_RETYPE_COLUMN = re.compile(rf"{_ALTER_TABLE}ALTER\s+COLUMN\s+({_COLUMN})\s+TYPE\s+([^;]+);?")
 _RENAME_TABLE = re.compile(rf"{_ALTER_TABLE}RENAME\s+TO\s+([^\s;]+)\s*;?")
 _FORMAT_CLAUSE = re.compile(r"""(?i)^(CREATE\s(?:'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|[^'"`])*?\bUSING\s+)\w+""")
 
@@ -140,6 +141,8 @@ class _Runner:
             self._rewrite(ColumnRewrite.dropping(table, *map(unquote, re.findall(IDENTIFIER, match[1]))))
         elif match := _RENAME_COLUMN.fullmatch(statement):
             self._rewrite(ColumnRewrite.renaming(table, unquote(match[1]), unquote(match[2])))
+        elif match := _RETYPE_COLUMN.fullmatch(statement):
+            self._rewrite(ColumnRewrite.retyping(table, unquote(match[1]), match[2]))
         elif (match := _RENAME_TABLE.fullmatch(statement)) and table.layout().partitioned_by and table.is_managed():
             self._protect(table)
             move_table(table, table.schema.table(match[1]))

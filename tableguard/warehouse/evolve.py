@@ -2,8 +2,10 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from tableguard.operators.audit import FAILED, SUCCESS
@@ -23,23 +25,29 @@ class ColumnRewrite:
 
     table: Table
     layout: Layout
-    renames: Mapping[str, str] = field(default_factory=dict)
+    values: Mapping[str, Column] = field(default_factory=dict)
 
     @classmethod
-    def dropping(cls, table: Table, *columns: str) -> "ColumnRewrite":
+    def dropping(cls, table: Table, *columns: str) -> Self:
         layout = _rewritable_layout(table)
         for column in columns:
             layout = layout.without_column(column)
         return cls(table, layout)
 
     @classmethod
-    def renaming(cls, table: Table, old: str, new: str) -> "ColumnRewrite":
-        layout = _rewritable_layout(table)
-        return cls(table, layout.with_column_renamed(old, new), {layout.column_named(old): new})
+    def renaming(cls, table: Table, old: str, new: str) -> Self:
+        return cls(table, _rewritable_layout(table).with_column_renamed(old, new), {new: F.col(quote(old))})
+
+    @classmethod
+    def retyping(cls, table: Table, column: str, type_name: str) -> Self:
+        data_type, value = DataType.fromDDL(type_name), F.col(quote(column))
+        misfit = F.when(value.isNotNull(), F.raise_error(f"A value of {column} does not fit {type_name}"))
+        layout = _rewritable_layout(table).with_column_retyped(column, data_type)
+        return cls(table, layout, {column: F.coalesce(value.try_cast(data_type), misfit)})
 
     def run(self, copy: Table) -> None:
         """Rewrite the table from ``copy``, which must hold its current rows."""
-        rebuild(self.table, self.layout, copy.rows().withColumnsRenamed(dict(self.renames)), copy)
+        rebuild(self.table, self.layout, copy.rows().withColumns(dict(self.values)), copy)
 
 
 def add_column(schema: Schema, name: str, column: str, data_type: str, run: Run | None = None) -> SnapshotRecord:
@@ -62,6 +70,11 @@ def rename_column(schema: Schema, name: str, old: str, new: str, run: Run | None
     return _snapshot_and_rewrite(schema, ColumnRewrite.renaming(schema.table(name), old, new), run)
 
 
+def retype_column(schema: Schema, name: str, column: str, data_type: str, run: Run | None = None) -> SnapshotRecord:
+    """Convert a column to another type. If any value does not fit, the table stays as it was."""
+    return _snapshot_and_rewrite(schema, ColumnRewrite.retyping(schema.table(name), column, data_type), run)
+
+
 def truncate_table(schema: Schema, name: str, run: Run | None = None) -> SnapshotRecord:
     """Empty a table, keeping its columns and properties. No copy, no truncate."""
     record = snapshot_table(schema, name, run)

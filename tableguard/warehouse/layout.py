@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 
 class ColumnError(ValueError):
@@ -65,6 +65,11 @@ class Layout:
             raise ColumnError(f"{name} is the table's last data column")
         return replace(self, columns=StructType([column for column in self.columns if column.name != name]))
 
+    def with_column_retyped(self, name: str, data_type: DataType) -> Layout:
+        old = self.columns[self.column_named(name)]
+        new = StructField(old.name, data_type, old.nullable, old.metadata)
+        return replace(self, columns=StructType([new if column == old else column for column in self.columns]))
+
     def with_column_renamed(self, old: str, new: str) -> Layout:
         old = self.column_named(old)
         self.require_free(new)

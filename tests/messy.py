@@ -178,7 +178,7 @@ class _Maker(random.Random):
         return self.choice(["lake", "LAKE"]), schema, table, self.backups[-1][1], stamp, *origin
 
     def listing(self):
-        names = [*TABLES, "extra", "DDL_audit_log", "mybackups", "_backup_20240101_000000"]
+        names = [*TABLES, *VIEWS[::2], "extra", "DDL_audit_log", "mybackups", "_backup_20240101_000000"]
         other = self.choice(SCHEMAS), self.choice(names)
         columns = [{"name": self.choice([*COLUMNS, None]), "type": self.choice([*TYPES, None])} for _ in range(3)]
         return (

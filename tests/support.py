@@ -15,6 +15,20 @@ from tableguard.sources.literal import literal_rows
 NOON = datetime(2025, 3, 4, 12, 0, 0)
 STAMP = "20250304_120000"
 
+LIFE_CYCLE = """
+-- A table from birth to removal
+CREATE TABLE kilns (
+    kiln_id INT,
+    site STRING
+) USING parquet;
+INSERT INTO kilns VALUES
+(1, 'north'), (2, 'south');
+ALTER TABLE kilns ADD COLUMN fuel STRING;
+ALTER TABLE kilns SET TBLPROPERTIES ('tier' = 'warm');
+TRUNCATE TABLE kilns;
+DROP TABLE kilns;
+"""
+
 _TIME, _TEXT, _ID = pa.timestamp("us"), pa.string(), pa.int64()
 _COLUMN_TYPES = {
     "change_scripts": dict(

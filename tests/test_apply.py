@@ -7,6 +7,7 @@ from itertools import islice
 import pytest
 
 from tableguard.jobs.deploy import Push, deploy_push
+from tableguard.reports.drift import column_repair_plan
 from tableguard.sources.tables import SCHEMAS
 from tableguard.warehouse import apply
 from tableguard.warehouse.audit import append_audit, read_audit
@@ -14,8 +15,7 @@ from tableguard.warehouse.catalog import Schema, Table
 from tableguard.warehouse.ledger import Run, read_ledger
 from tableguard.warehouse.reconcile import reconcile_schema
 from tableguard.warehouse.rollout import apply_scripts
-from tests.support import NOON, STAMP, bag, frame, settings, table_names
-from tests.test_statements import LIFE_CYCLE
+from tests.support import LIFE_CYCLE, NOON, STAMP, bag, frame, settings, table_names, write_input
 
 RUN = Run("commit")
 BOOKKEEPING = {"ddl_audit_log", "ddl_backup_ledger"}
@@ -180,6 +180,17 @@ def test_reconciliation_creates_only_when_asked_and_never_drops(spark, schema, p
     assert schema.table("mugs").rows().dtypes == [("b", "int"), ("a", "decimal(5,1)")] and pots.rows().count() == 1
 
 
+def test_applying_the_column_repairs_gives_the_declared_table(spark, schema, pots, tmp_path):
+    manifest = "tables: [{name: Pots, columns: [{name: ID, type: 'decimal(5, 1)'}, {name: order, type: DATE}]}]"
+    described = [{"name": name, "type": kind} for name, kind in pots.rows().dtypes]
+    write_input(tmp_path, "manifests", [(1, "s", "m", "c", NOON, manifest)])
+    write_input(tmp_path, "live_tables", [("s", "pots", False, None, None, described)])
+    repairs = column_repair_plan(spark, str(tmp_path)).collect()
+    assert [repair.column_name for repair in repairs if repair.status is None] == ["order"]
+    apply.apply_script(schema, "\n".join(repair.statement for repair in repairs), RUN)
+    assert pots.rows().dtypes == [("id", "decimal(5,1)"), ("order", "date")] and bag(pots.rows()) == bag([(1, None)])
+
+
 @pytest.fixture
 def deploy(schema, tmp_path):
     (tmp_path / "declared.yaml").write_text("tables: [{name: pots, columns: []}]")

@@ -33,6 +33,14 @@ def test_a_second_detection_replaces_the_change_sets(spark, two_pushes, tmp_path
     ]
 
 
+def test_later_stages_read_what_detection_published(spark, two_pushes, tmp_path):
+    changesets.detect_changes_job(spark, two_pushes, str(tmp_path))
+    folders = (two_pushes, str(tmp_path), str(tmp_path / "changesets"))
+    labelled = changesets.classify_changesets_job(spark, *folders)
+    assert bag(labelled) == bag([(1, ["irreversible"], 1, True), (2, [], 0, None)])
+    assert bag(changesets.generate_rollback_job(spark, *folders).drop("rollback_sql")) == bag([(1, 1), (2, 0)])
+
+
 def test_publishing_never_replaces_a_folder_of_someone_else(spark, two_pushes, tmp_path):
     (tmp_path / "changesets").mkdir()
     (tmp_path / "changesets/precious.txt").write_text("keep me")

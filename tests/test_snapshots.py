@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tableguard.operators.compare import restore_preview, same_rows, verify_copies
-from tableguard.warehouse import copies, evolve, restore
+from tableguard.warehouse import evolve, restore
 from tableguard.warehouse.audit import read_audit
 from tableguard.warehouse.catalog import Schema, Table, TableError
 from tableguard.warehouse.layout import ColumnError
@@ -55,6 +55,7 @@ def state(table):
         (evolve.add_column, ["email", "STRING"]),
         (evolve.drop_column, ["FUEL"]),
         (evolve.rename_column, ["site", "place"]),
+        (evolve.retype_column, ["cost", "STRING"]),
         (evolve.truncate_table, []),
         (evolve.drop_table, []),
     ],
@@ -124,10 +125,10 @@ def test_snapshots_at_one_time_are_numbered_and_independent(schema, pots):
     assert [schema.table(record.backup_table).rows().count() for record in (first, second)] == [3, 0]
 
 
-def test_a_failed_rebuild_puts_the_table_back(schema, pots):
-    before, copy = state(pots), copies.copy_table(pots, "spare")
-    with pytest.raises(PySparkException):
-        copies.rebuild(pots, before[0], copy.rows().withColumn("id", F.col("glaze").cast("int")), copy)
+def test_a_failed_rewrite_puts_the_table_back(schema, pots):
+    before = state(pots)
+    with pytest.raises(PySparkException, match="does not fit"):
+        evolve.retype_column(schema, "pots", "glaze", "INT")
     assert state(pots) == before
 
 

@@ -12,21 +12,8 @@ from tableguard.functions.undo import undo_line
 from tableguard.operators.risk import script_risk
 from tableguard.operators.rollback import rollback_scripts
 from tableguard.operators.statements import ambiguous_statements, split_statements
-from tests.support import bag, evaluate, frame
-
-LIFE_CYCLE = """
--- A table from birth to removal
-CREATE TABLE kilns (
-    kiln_id INT,
-    site STRING
-) USING parquet;
-INSERT INTO kilns VALUES
-(1, 'north'), (2, 'south');
-ALTER TABLE kilns ADD COLUMN fuel STRING;
-ALTER TABLE kilns SET TBLPROPERTIES ('tier' = 'warm');
-TRUNCATE TABLE kilns;
-DROP TABLE kilns;
-"""
+from tests.support import LIFE_CYCLE, bag, evaluate, frame
+
 SCRIPTS = "script_id BIGINT, sql_text STRING"
 RECORDS = "script_id BIGINT, original_table STRING, backup_table STRING, stamp STRING"
 
