@@ -29,7 +29,7 @@ def parse_current_manifests(unparsed: DataFrame) -> DataFrame:
     """:func:`current_manifests` of raw manifests. Older versions are parsed only for files whose newest is invalid."""
     versions = unparsed.withColumn("schema_name", F.lower("schema_name"))
     newest_ids = newest_per_key(versions.select(*FILE_KEY, *VERSION_ORDER), FILE_KEY, VERSION_ORDER)
-    newest = materialize(parse_manifests(versions.join(newest_ids, "manifest_id", "left_semi")).drop("yaml_text"))
+    newest = materialize(parse_manifests(lookup(versions, newest_ids, ["manifest_id"], "left_semi")).drop("yaml_text"))
     older = parse_manifests(lookup(versions, rejected(newest), FILE_KEY, "left_semi")).drop("yaml_text")
     return current_manifests(accepted(newest.unionByName(older)))
 

@@ -81,4 +81,8 @@ class Inputs:
         n_tasks = min(n_cores, n_bytes // _MIN_BYTES_PER_TASK)
         if n_tasks < 2 or n_bytes > n_cores * _MAX_BYTES_PER_TASK:
             return rows
+        if name == "change_scripts":
+            # Scripts are joined on their id. A join that has to override a fixed number of partitions keeps adaptive
+            # execution from re-planning the query, and so from splitting its skewed joins.
+            return rows.repartition("script_id")
         return rows.repartition(n_tasks, rows.columns[0])
