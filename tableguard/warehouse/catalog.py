@@ -162,6 +162,9 @@ class Table:
         """Append ``rows``, matched to the table's columns by name."""
         rows.select(*map(quote, self.rows().columns)).write.insertInto(str(self))
 
+    def truncate(self) -> None:
+        self.spark.sql(f"TRUNCATE TABLE {self}")
+
     def drop(self) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self}")
 

@@ -62,7 +62,11 @@ def _write_copy(table: Table, copy: Table) -> None:
 
 
 def _recreate(table: Table, layout: Layout, rows: DataFrame, copy: Table) -> None:
-    table.drop()
+    if table.exists():
+        # Deleting files is the slow part. Doing that first, under the mark, leaves the name absent only for a moment.
+        table.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({literal(REBUILDING_FROM)} = {literal(copy.name)})")
+        table.truncate()
+        table.drop()
     table.create(replace(layout, properties={**layout.properties, REBUILDING_FROM: copy.name}))
     table.insert(rows)
     table.spark.sql(f"ALTER TABLE {table} UNSET TBLPROPERTIES ({literal(REBUILDING_FROM)})")

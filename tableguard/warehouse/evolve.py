@@ -78,7 +78,7 @@ def retype_column(schema: Schema, name: str, column: str, data_type: str, run: R
 def truncate_table(schema: Schema, name: str, run: Run | None = None) -> SnapshotRecord:
     """Empty a table, keeping its columns and properties. No copy, no truncate."""
     record = snapshot_table(schema, name, run)
-    schema.spark.sql(f"TRUNCATE TABLE {schema.table(name)}")
+    schema.table(name).truncate()
     return record
 
 

@@ -23,7 +23,7 @@ def reset_table(table: Table, snapshot: Table) -> None:
     if str(table) == str(snapshot):
         raise TableError(f"{table} cannot be restored from itself")
     if table.exists() and table.layout() == layout and table.is_managed():
-        table.spark.sql(f"TRUNCATE TABLE {table}")
+        table.truncate()
     else:
         table.drop()
         table.create(layout)

@@ -67,21 +67,22 @@ def test_a_restart_runs_each_repeat_of_a_statement_once_and_keeps_later_rows(sch
     assert table_names(schema) == {"pots", f"pots_backup_{STAMP}", *BOOKKEEPING}
 
 
-def test_a_restart_repairs_a_rewrite_that_was_killed(schema, pots, monkeypatch):
+@pytest.mark.parametrize("step", ["drop", "insert"])
+def test_a_restart_repairs_a_rewrite_that_was_killed(schema, pots, monkeypatch, step):
     script = """
         ALTER TABLE pots ADD COLUMN size INT;
         INSERT INTO pots VALUES (2, 'b', 3);
         ALTER TABLE pots DROP COLUMN glaze;
     """
-    insert = Table.insert
+    method = getattr(Table, step)
 
-    def die_while_refilling(table, rows):
+    def die_at_pots(table, *arguments):
         if table.name == "pots":
             raise SystemExit
-        insert(table, rows)
+        method(table, *arguments)
 
     with monkeypatch.context() as patch, pytest.raises(SystemExit):
-        patch.setattr(Table, "insert", die_while_refilling)
+        patch.setattr(Table, step, die_at_pots)
         apply.apply_script(schema, script, RUN)
     assert pots.rows().isEmpty()
     apply.apply_script(schema, script, RUN)
