@@ -27,17 +27,15 @@ from tableguard.warehouse.snapshots import snapshot_schema, snapshot_table
 
 EXIT_FAILED, EXIT_BLOCKED = 1, 3
 
-_MODULES = (
-    *(scripts, releases, recovery, snapshots, drift, history),
-    *(changesets, review, reconcile, rollout, feed, drill, advice, streams),
-)
+_REPORTS = (scripts, releases, recovery, snapshots, drift, history)
+_JOBS = (changesets, review, reconcile, rollout, feed, drill, advice, streams)
 
 
 def reports_and_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every function that needs only a session and the folder of input tables, by name."""
     return {
         name: function
-        for module in _MODULES
+        for module in _REPORTS + _JOBS
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }

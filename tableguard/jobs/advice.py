@@ -9,7 +9,7 @@ from tableguard.functions.times import moment
 from tableguard.models import habits, reversibility, run_failure
 from tableguard.models.asking import ask_model
 from tableguard.models.hosted import HostedModel
-from tableguard.operators.labels import apply_verdicts, model_verdicts
+from tableguard.operators.labels import BY_RULE, apply_verdicts, model_verdicts
 from tableguard.operators.statements import detect_ddl, split_statements
 from tableguard.plans.joins import lookup
 from tableguard.plans.scratch import materialize
@@ -38,7 +38,7 @@ def classify_with_hosted_model(
         return apply_verdicts(ddls, model_verdicts(replies))
 
     if model is not None:
-        replies = ask_model(labelled().where(F.col("label_source") == "rule"), model.connect)
+        replies = ask_model(labelled().where(F.col("label_source") == BY_RULE), model.connect)
         dated = replies.withColumn("asked_at", moment(utc_now()))
         kept.append(kept.next_batch_id(), dated.withColumn("reply_id", F.xxhash64("statement", "asked_at")))
     return labelled().select("script_id", "seq", "statement", "classification", "label_source")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableguard.operators.gate import with_revert_flag
-from tableguard.operators.labels import label_changesets, model_verdicts
+from tableguard.operators.labels import BY_MODEL, label_changesets, model_verdicts
 from tableguard.operators.rollback import changeset_rollbacks
 from tableguard.operators.statements import build_changesets
 from tableguard.sources.changesets import (
@@ -59,7 +59,7 @@ def classify_changesets_job(
     return outputs.publish_json("labelled_changesets", labelled).select(
         "file_id",
         F.col("ddls.classification").alias("labels"),
-        F.size(F.array_remove("ddls.label_source", "model")).cast("long").alias("n_fallback"),
+        F.size(F.array_remove("ddls.label_source", BY_MODEL)).cast("long").alias("n_fallback"),
         "needs_approval",
     )
 

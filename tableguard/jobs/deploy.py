@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tableguard import files
 from tableguard.functions.commits import is_revert
 from tableguard.functions.statements import destroys_data, split_script
 from tableguard.models.asking import ModelFactory, ask_for_verdicts
@@ -13,7 +14,6 @@ from tableguard.operators import gate
 from tableguard.operators.labels import label_changesets, label_changesets_by_rule
 from tableguard.operators.rollback import changeset_rollbacks
 from tableguard.operators.statements import build_changesets
-from tableguard.sources import files
 from tableguard.sources.changesets import changeset_documents, changeset_elements
 from tableguard.sources.literal import literal_rows
 from tableguard.sources.outputs import Outputs

@@ -3,14 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableguard.operators.versions import FILE_KEY, comparison_sides, with_neighbours
 from tableguard.plans.joins import lookup
 from tableguard.plans.newest import newest_per_key
 from tableguard.plans.scratch import materialize
-from tableguard.plans.timeline import Timeline, following, preceding
 from tableguard.sources.manifests import manifest_entries, parse_manifests
 from tableguard.sources.rejects import accepted, rejected
 
-FILE_KEY = ["schema_name", "file_path"]
 VERSION_ORDER = ["pushed_at", "manifest_id"]
 
 # The type names that a table can be created with.
@@ -68,27 +67,14 @@ def is_creatable(table_name: Column, columns: Column) -> Column:
 
 def manifest_changes(manifests: DataFrame) -> DataFrame:
     """The tables that each version of a manifest file added, removed or redefined, ignoring case."""
-    neighbours = Timeline(FILE_KEY, "pushed_at", ["manifest_id"]).annotate(
-        manifests.select(F.lower("schema_name").alias("schema_name"), "file_path", *VERSION_ORDER),
-        previous_id=preceding(F.col("manifest_id")),
-        next_id=following(F.col("manifest_id")),
-    )
-    versions = manifests.select("manifest_id", "tables").join(neighbours, "manifest_id", "left")
-    # Each entry is the new side of its own version's comparison and the old side of the next version's.
-    sides = F.array(
-        F.struct("manifest_id", "previous_id", F.lit(True).alias("is_current")),
-        F.struct(
-            F.col("next_id").alias("manifest_id"),
-            F.col("manifest_id").alias("previous_id"),
-            F.lit(False).alias("is_current"),
-        ),
-    )
+    versions = with_neighbours(manifests.withColumn("schema_name", F.lower("schema_name")), "manifest_id")
+    sides = comparison_sides("manifest_id")
     definition = F.transform("columns", lambda column: F.array(F.lower(column["name"]), F.lower(column["type"])))
     now, before = F.col("now"), F.col("before")
     kind = F.when(before.isNull(), "ADDED").when(now.isNull(), "REMOVED").otherwise("CHANGED")
     return (
         manifest_entries(versions)
-        .select(F.lower("table_name").alias("table_name"), "pos", definition.alias("definition"), F.inline(sides))
+        .select(F.lower("table_name").alias("table_name"), "pos", definition.alias("definition"), sides)
         .where(F.col("manifest_id").isNotNull())
         .groupBy("manifest_id", "table_name", "previous_id")
         .agg(

@@ -10,6 +10,8 @@ from tableguard.functions.text import leading_words, strip
 from tableguard.plans.joins import lookup
 from tableguard.sources.changesets import changeset_elements
 
+BY_MODEL, BY_RULE = "model", "rule"
+
 
 def reply_label(reply: Column) -> Column:
     """The label in a raw reply; null unless that is one strict JSON object with a known ``classification``."""
@@ -41,7 +43,7 @@ def apply_verdicts(ddls: DataFrame, verdicts: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "classification": F.coalesce("verdict", rule_label(F.col("ddl_type"))),
-                "label_source": F.when(F.col("verdict").isNull(), "rule").otherwise("model"),
+                "label_source": F.when(F.col("verdict").isNull(), BY_RULE).otherwise(BY_MODEL),
             }
         )
         .drop("verdict")
@@ -72,7 +74,7 @@ def label_changesets_by_rule(changesets: DataFrame) -> DataFrame:
     """:func:`label_changesets` without any verdicts, which needs no join."""
     ddls = F.transform(
         "ddls",
-        lambda ddl: ddl.withField("classification", rule_label(ddl["type"])).withField("label_source", F.lit("rule")),
+        lambda ddl: ddl.withField("classification", rule_label(ddl["type"])).withField("label_source", F.lit(BY_RULE)),
     )
     needs_approval = F.when(F.size("ddls") > 0, F.array_contains("ddls.classification", IRREVERSIBLE))
     return changesets.withColumn("ddls", ddls).withColumn("needs_approval", needs_approval)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tableguard.functions import statements as stmt
 from tableguard.functions.statements import Terminator
+from tableguard.operators.versions import comparison_sides, with_neighbours
 from tableguard.plans.once import with_column_once
-from tableguard.plans.timeline import Timeline, following, preceding
 
 
 def split_statements(scripts: DataFrame, terminator: Terminator = Terminator.ENDS_LINE) -> DataFrame:
@@ -61,27 +61,13 @@ def split_disagreements(scripts: DataFrame) -> DataFrame:
 def replayed_statements(scripts: DataFrame) -> DataFrame:
     """Compare each script with the previous version of its file, as multisets of statements.
 
-    Whole files are deployed, so every statement that a version shares with the one before runs again. Versions are
-    linked on their keys alone; each text is then split once and counted for itself and for its successor.
+    Whole files are deployed, so every statement that a version shares with the one before runs again.
     """
-    versions = Timeline(["schema_name", "file_path"], "pushed_at", ["script_id"]).annotate(
-        scripts.select("script_id", "schema_name", "file_path", "pushed_at"),
-        previous_id=preceding(F.col("script_id")),
-        next_id=following(F.col("script_id")),
-    )
     # A script without statements keeps one row with a null statement, which counts for neither side.
-    statements = scripts.select("script_id", "sql_text").join(versions, "script_id", "left")
-    statements = statements.withColumn("statement", F.explode_outer(stmt.split_script(F.col("sql_text"))))
-    sides = F.array(
-        F.struct("script_id", "previous_id", F.lit(True).alias("is_current")),
-        F.struct(
-            F.col("next_id").alias("script_id"),
-            F.col("script_id").alias("previous_id"),
-            F.lit(False).alias("is_current"),
-        ),
-    )
     counts = (
-        statements.select("statement", F.inline(sides))
+        with_neighbours(scripts, "script_id")
+        .withColumn("statement", F.explode_outer(stmt.split_script(F.col("sql_text"))))
+        .select("statement", comparison_sides("script_id"))
         .where(F.col("script_id").isNotNull())
         .groupBy("script_id", "previous_id", "statement")
         .agg(

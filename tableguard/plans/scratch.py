@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tableguard.sources import files
+from tableguard import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

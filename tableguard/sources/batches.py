@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tableguard import files
 from tableguard.functions.times import interval
 from tableguard.plans.joins import lookup
 from tableguard.plans.newest import newest_per_key
-from tableguard.sources import files
 from tableguard.sources.literal import literal_rows
 
 _MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}

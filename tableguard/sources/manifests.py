@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from tableguard.sources import files
+from tableguard import files
 from tableguard.sources.literal import literal_rows
 from tableguard.sources.rejects import PROBLEM
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableguard import files
 from tableguard.functions.strict_json import UNLIMITED_STRINGS
 from tableguard.plans.scratch import new_folder
-from tableguard.sources import files
 from tableguard.sources.rejects import PROBLEM
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableguard.sources import files
+from tableguard import files
 from tableguard.sources.literal import literal_rows
 
 _ESCAPED_FOLDER = "schema_name="

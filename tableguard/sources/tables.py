@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tableguard.sources import files
+from tableguard import files
 
 SCHEMAS = {
     "change_scripts": "script_id BIGINT, schema_name STRING, commit_id STRING, file_path STRING, "

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableguard.operators.declarations import FILE_KEY, VERSION_ORDER, current_manifests
+from tableguard.operators.declarations import VERSION_ORDER, current_manifests
 from tableguard.operators.drift import drift_counts
+from tableguard.operators.versions import FILE_KEY
 from tableguard.sources.batches import BatchLog, KeyedTable
 from tableguard.sources.manifests import TABLES_TYPE, parse_manifests
 from tableguard.sources.rejects import PROBLEM, accepted, rejected

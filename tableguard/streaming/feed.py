@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tableguard.jobs.feed import feed_layout
 from tableguard.operators.feed import check_lines, convert_lines
 from tableguard.sources.batches import BatchLog
 from tableguard.sources.rejects import PROBLEM, accepted, rejected
 from tableguard.sources.tables import SCHEMAS
 from tableguard.streaming.base import StreamJob
 from tableguard.warehouse.catalog import Table
+from tableguard.warehouse.layout import Layout
 
 
 class FeedLoader(StreamJob):
@@ -21,13 +21,13 @@ class FeedLoader(StreamJob):
     The table is partitioned by ``batch_id``, so a replayed batch overwrites its own rows and no others.
     """
 
-    def __init__(self, table: Table, folder: str):
+    def __init__(self, table: Table, layout: Layout, folder: str):
         super().__init__(table.spark, folder)
-        self.table, self.columns = table, feed_layout().columns
+        self.table, self.columns = table, layout.columns
         self.seen = BatchLog(self.spark, f"{folder}/seen", SCHEMAS["employee_feed"])
         self.misfits = BatchLog(self.spark, f"{folder}/rejected_lines", f"{SCHEMAS['employee_feed']}, {PROBLEM} STRING")
         with_batch = StructType([*self.columns]).add("batch_id", "long")
-        table.create_if_absent(replace(feed_layout(), columns=with_batch, partitioned_by=("batch_id",)))
+        table.create_if_absent(replace(layout, columns=with_batch, partitioned_by=("batch_id",)))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         lines = check_lines(self.seen.append_unseen(batch_id, batch, "received_at"), self.columns)

@@ -14,12 +14,12 @@ from collections.abc import Iterator
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from tableguard import files
 from tableguard.functions import statements as stmt
 from tableguard.functions.names import BACKUP_MARKER
 from tableguard.operators.audit import FAILED, SUCCESS
 from tableguard.operators.rollback import rollback_scripts
 from tableguard.operators.statements import split_statements
-from tableguard.sources import files
 from tableguard.sources.literal import literal_rows
 from tableguard.warehouse.audit import AuditTrail
 from tableguard.warehouse.catalog import IDENTIFIER, SESSION_STATEMENT, Schema, Table, TableError, unquote

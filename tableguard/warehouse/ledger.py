@@ -6,8 +6,8 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tableguard import files
 from tableguard.functions.names import LEDGER_TABLE
-from tableguard.sources import files
 from tableguard.sources.literal import literal_rows
 from tableguard.sources.tables import SCHEMAS
 from tableguard.warehouse.catalog import Schema

@@ -6,6 +6,7 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tableguard.jobs.feed import feed_layout
 from tableguard.jobs.streams import drift_stream
 from tableguard.plain_sql import plain_sql, with_definitions
 from tableguard.sources.batches import BatchLog, KeyedTable
@@ -67,7 +68,7 @@ def test_each_script_is_reviewed_once(spark, messy_dir, tmp_path, run_unevenly):
 
 
 def test_each_feed_line_is_loaded_or_rejected_once(schema, messy_dir, tmp_path, run_unevenly):
-    job = FeedLoader(schema.table("lines"), str(tmp_path))
+    job = FeedLoader(schema.table("lines"), feed_layout(), str(tmp_path))
     loaded = run_unevenly(job, "employee_feed")
     assert_matches_sql(
         loaded, messy_dir, with_definitions("SELECT * RENAME (received_at AS created_date) FROM accepted_lines")
