@@ -7,8 +7,8 @@ import pytest
 from tableguard import cli
 from tableguard.jobs import changesets, feed, review
 from tableguard.plain_sql import with_definitions
-from tableguard.sources.tables import InputError, Inputs
-from tests.support import NOON, assert_matches_sql, bag, write_empty_inputs, write_input
+from tableguard.sources.tables import SCHEMAS, InputError, Inputs
+from tests.support import NOON, STAMP, assert_matches_sql, bag, write_empty_inputs, write_input
 
 
 def documents(folder):
@@ -123,3 +123,25 @@ def test_the_command_line_changes_and_restores_tables(schema, command, tmp_path)
     assert [command(f"apply {drop} {commit_id}") for commit_id in ("first", "second")] == [0, cli.EXIT_FAILED]
     assert command(f"restore --record {tmp_path}/record.json") == 0
     assert schema.table("pots").rows().count() == 1
+
+
+def test_the_command_line_loads_merges_and_reconciles(schema, command, tmp_path):
+    write_input(tmp_path, "employee_feed", [(1, NOON, "7", "Ann", "Ops", "1"), (2, NOON, "7", "Ann", "Ops", "2")])
+    (tmp_path / "declared.yaml").write_text("tables: [{name: badges, columns: [{name: id, type: INT}]}]")
+    schema.execute(f"CREATE TABLE staff ({SCHEMAS['employees']})")
+    for line in (
+        f"load --data {tmp_path} --table lines",
+        f"merge --data {tmp_path} --table staff --commit feed",
+        f"reconcile --manifest {tmp_path}/declared.yaml --auto-fix",
+        f"snapshot-all --stamp {STAMP}",
+    ):
+        assert command(f"{line} --schema {schema.name}") == 0
+    copies = {name: schema.table(f"{name}_backup_{STAMP}").rows() for name in ("lines", "staff", "badges")}
+    assert [copy.count() for copy in copies.values()] == [2, 1, 0] and copies["staff"].first().salary == 2
+
+
+def test_the_command_line_rolls_out_only_released_scripts(schema, command, tmp_path):
+    write_empty_inputs(tmp_path)
+    texts = {1: "CREATE TABLE pots (id INT);", 2: "DROP TABLE pots;"}
+    write_input(tmp_path, "change_scripts", [(n, schema.name, f"c{n}", "f", NOON, text) for n, text in texts.items()])
+    assert command(f"roll-out --data {tmp_path}") == 0 and schema.table("pots").exists()

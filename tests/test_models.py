@@ -12,10 +12,10 @@ from pyspark.ml import PipelineModel
 from tableguard.jobs import advice
 from tableguard.models import habits
 from tableguard.models.asking import classify_with_model
-from tableguard.models.hosted import TOKEN_VARIABLE, HostedModel
+from tableguard.models.hosted import NAME_SETTING, TOKEN_VARIABLE, URL_SETTING, HostedModel
 from tableguard.models.reversibility import predict_reversibility
 from tableguard.sources.tables import SCHEMAS
-from tests.support import NOON, bag, frame, read_input, run_duckdb, write_input
+from tests.support import NOON, bag, frame, read_input, run_duckdb, settings, write_input
 
 DDLS = [
     ("DROP VIEW v;", "DROP"),
@@ -81,6 +81,13 @@ def test_hosted_replies_are_kept_and_only_failures_are_asked_again(spark, tmp_pa
     assert bag(asked) == {("DROP VIEW v;",): 1, ("DROP TABLE t;",): 2}
 
 
+def test_a_hosted_model_without_its_token_leaves_the_labels_to_the_rule(spark, tmp_path):
+    write_input(tmp_path, "change_scripts", [(1, "s", "c", "f", NOON, "DROP VIEW v;")])
+    with settings(spark, {URL_SETTING: "https://model.invalid/chat", NAME_SETTING: "small"}):
+        labelled = advice.classify_with_hosted_model(spark, str(tmp_path))
+    assert bag(labelled) == bag([(1, 0, "DROP VIEW v;", "irreversible", "rule")])
+
+
 def test_learned_reversibility_beats_the_rule_on_held_out_statements(spark, sample_dir, tmp_path):
     rows = advice.learn_reversibility(spark, sample_dir, str(tmp_path)).collect()
     n_right = sum(row.predicted == row.verdict for row in rows)

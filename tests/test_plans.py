@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tableguard import files
 from tableguard.cli import reports_and_jobs
 from tableguard.plans.graphs import follow_links, shortest_paths
 from tableguard.plans.joins import lookup
-from tableguard.plans.scratch import materialize, shared_folder
+from tableguard.plans.scratch import Passes, materialize, shared_folder
 from tableguard.plans.timeline import RunningSum, Timeline, following, position, preceding
 from tests.support import bag, frame, settings
 
@@ -118,6 +119,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert paths and all(spark.conf.get("spark.checkpoint.dir") in path for path in paths)
 
 
+def test_an_iteration_keeps_only_its_latest_pass(spark):
+    passes = Passes()
+    first = passes.store(spark.range(3))
+    second = passes.store(first.selectExpr("id + 1 AS id"))
+    assert not any(files.exists(spark, path) for path in first.inputFiles())
+    assert bag(second) == bag([(1,), (2,), (3,)])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -82,6 +82,19 @@ def test_drift_counts_do_not_depend_on_arrival(spark, messy_dir, tmp_path, run_u
     assert bag(run_unevenly(job, "manifests")) == bag(drift_stream(spark, messy_dir))
 
 
+def test_a_running_job_picks_up_new_files(spark, tmp_path):
+    write_input(tmp_path, "audit_log", [])
+    job = FailureAlerts(spark, str(tmp_path / "alerts"))
+    query = job.start(Inputs(spark, str(tmp_path)).stream("audit_log"), every="1 second")
+    try:
+        failure = frame(spark, SCHEMAS["audit_log"], ("S", NOON, "c", "DROP;", "EXECUTE", "FAILED"))
+        failure.write.parquet(f"{tmp_path}/audit_log.parquet", mode="append")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert bag(job.result()) == bag([("s", NOON, 1, 1, NOON)])
+
+
 def test_a_late_row_unites_two_attempts(spark, tmp_path):
     def rows(*minutes):
         logged = [("s", NOON + timedelta(minutes=minute), "c", "SELECT 1;", "EXECUTE", "SUCCESS") for minute in minutes]
