@@ -6,6 +6,8 @@ from decimal import Decimal
 from itertools import islice
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -77,6 +79,17 @@ def test_rewrites_keep_rows_and_the_rest_of_the_layout(schema, kilns):
     assert state(kilns) == (layout.with_column_renamed("id", "kiln.id").without_column("cost"), rows)
 
 
+@settings(max_examples=4, deadline=None, database=None, derandomize=True)
+@given(rows=st.lists(st.tuples(st.none() | st.text(), st.none() | st.lists(st.none() | st.booleans())), min_size=5))
+def test_a_rename_and_its_inverse_leave_any_rows_as_they_were(spark, rows):
+    schema, columns = Schema.scratch(spark), "note STRING, flags ARRAY<BOOLEAN>"
+    schema.execute(f"CREATE TABLE notes ({columns})")
+    schema.table("notes").insert(frame(spark, columns, *rows))
+    evolve.rename_column(schema, "notes", "flags", "marks")
+    evolve.rename_column(schema, "notes", "marks", "flags")
+    assert bag(schema.table("notes").rows().select("note", "flags")) == bag(rows)
+
+
 def test_an_empty_table_can_be_dropped_and_restored(schema):
     schema.execute(KILNS)
     before = state(schema.table("kilns"))
