@@ -2,13 +2,18 @@
 
 import tempfile
 import uuid
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tableguard import files
+from tableguard.session import settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Once rows are stored nothing reads the shuffles that made them, but Spark would keep those until a garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may go without; it gets a temporary one."""
@@ -47,13 +52,38 @@ class Passes:
         superseded, self._folder = self._folder, new_folder(rows.sparkSession, "pass")
         stored = _write(rows, self._folder)
         if superseded:
-            file_system, path = files.locate(rows.sparkSession, superseded)
-            file_system.delete(path, True)
+            _remove(rows.sparkSession, superseded)
         return stored
 
 
+class Workspace:
+    """Intermediate tables that last until the end of a ``with`` block."""
+
+    def __init__(self) -> None:
+        self._folders: list[tuple[SparkSession, str]] = []
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        while self._folders:
+            _remove(*self._folders.pop())
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`, but the result can be read only inside the block."""
+        folder = new_folder(rows.sparkSession, "work")
+        self._folders.append((rows.sparkSession, folder))
+        return _write(rows, folder)
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    file_system, path = files.locate(spark, own_folder)
+    file_system.delete(path, True)
+
+
 def _write(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+    with settings(rows.sparkSession, _FREE_SHUFFLES):
+        rows.write.parquet(folder)
     file_system, path = files.locate(rows.sparkSession, folder)
     file_system.deleteOnExit(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -1,7 +1,6 @@
 """Helpers for building small tables and comparing results."""
 
 from collections import Counter
-from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -123,18 +122,3 @@ def assert_matches_sql(result, data_dir, script):
     assert rows, "the comparison would be vacuous"
     assert result.columns == columns
     assert bag(result) == bag(rows)
-
-
-@contextmanager
-def settings(spark, values):
-    before = {key: spark.conf.get(key, None) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

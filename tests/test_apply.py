@@ -8,6 +8,7 @@ import pytest
 
 from tableguard.jobs.deploy import Push, deploy_push
 from tableguard.reports.drift import column_repair_plan
+from tableguard.session import settings
 from tableguard.sources.tables import SCHEMAS
 from tableguard.warehouse import apply
 from tableguard.warehouse.audit import append_audit, read_audit
@@ -15,7 +16,7 @@ from tableguard.warehouse.catalog import Schema, Table
 from tableguard.warehouse.ledger import Run, read_ledger
 from tableguard.warehouse.reconcile import reconcile_schema
 from tableguard.warehouse.rollout import apply_scripts
-from tests.support import LIFE_CYCLE, NOON, STAMP, bag, frame, settings, table_names, write_input
+from tests.support import LIFE_CYCLE, NOON, STAMP, bag, frame, table_names, write_input
 
 RUN = Run("commit")
 BOOKKEEPING = {"ddl_audit_log", "ddl_backup_ledger"}

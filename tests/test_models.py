@@ -14,8 +14,9 @@ from tableguard.models import habits
 from tableguard.models.asking import classify_with_model
 from tableguard.models.hosted import NAME_SETTING, TOKEN_VARIABLE, URL_SETTING, HostedModel
 from tableguard.models.reversibility import predict_reversibility
+from tableguard.session import settings
 from tableguard.sources.tables import SCHEMAS
-from tests.support import NOON, bag, frame, read_input, run_duckdb, settings, write_input
+from tests.support import NOON, bag, frame, read_input, run_duckdb, write_input
 
 DDLS = [
     ("DROP VIEW v;", "DROP"),

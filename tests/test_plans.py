@@ -15,7 +15,8 @@ from tableguard.plans.graphs import follow_links, shortest_paths
 from tableguard.plans.joins import lookup
 from tableguard.plans.scratch import Passes, materialize, shared_folder
 from tableguard.plans.timeline import RunningSum, Timeline, following, position, preceding
-from tests.support import bag, frame, settings
+from tableguard.session import settings
+from tests.support import bag, frame
 
 
 def timed_rows(seed, count):
