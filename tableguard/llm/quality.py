@@ -4,7 +4,7 @@ Tokens and pairs of neighbouring tokens are hashed into a fixed number of bucket
 documents and of the whole corpus are two multinomials, as in Xie et al., "Data Selection for Language Models via
 Importance Resampling" (2023). A document's score is its log-likelihood ratio under the two, per n-gram.
 
-Everything is a Spark SQL expression. Fitting shuffles one row per bucket and task; scoring shuffles nothing.
+Everything is a Spark SQL expression. Fitting shuffles a row per bucket and task, and scoring one per document.
 """
 
 import json
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableguard.llm.columns import identified, indexes, let, texts_of, whole_text
+from tableguard.llm.columns import identified, indexes, let, texts_of
 from tableguard.plans.once import with_column_once
 
 MIN_WORDS, MAX_REPEATED_PERCENT = 50, 50
@@ -34,20 +34,9 @@ class QualityModel:
 
     weights: tuple[int, ...]
 
-    def score(self, text: Column) -> Column:
-        """The mean weight of the n-grams of ``text``; 0 if it has none."""
+    def weight_of(self, bucket: Column) -> Column:
         # One JSON literal, which the optimizer folds into an array, stands in for an expression node per weight.
-        weights = F.from_json(F.lit(json.dumps(self.weights, separators=(",", ":"))), "ARRAY<BIGINT>")
-
-        def mean_weight(tokens: Column) -> Column:
-            def add_weights(so_far: Column, place: Column) -> Column:
-                single, pair = _buckets(tokens, place, len(self.weights))
-                return so_far + weights[single] + weights[pair]
-
-            summed = F.aggregate(indexes(F.size(tokens)), F.lit(0).cast("long"), add_weights)
-            return summed / F.greatest(F.size(tokens), F.lit(1)) / (2 * _WEIGHT_UNITS)
-
-        return let(_tokens(text), mean_weight)
+        return F.from_json(F.lit(json.dumps(self.weights, separators=(",", ":"))), "ARRAY<BIGINT>")[bucket]
 
 
 def fit_quality_model(
@@ -60,12 +49,10 @@ def fit_quality_model(
     every weight is 0, and so is that of a bucket that the corpus never fills.
     """
     sample = identified(trusted).select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
+    flagged = texts_of(docs).join(F.broadcast(sample.withColumn("is_trusted", F.lit(True))), "doc_id", "left")
     counts = (
-        texts_of(docs)
-        .join(F.broadcast(sample.withColumn("is_trusted", F.lit(True))), "doc_id", "left")
-        .select("is_trusted", _tokens(F.col("text")).alias("tokens"))
-        .select("*", F.explode(indexes(F.size("tokens"))).alias("place"))
-        .select("is_trusted", F.explode(F.array(*_buckets(F.col("tokens"), F.col("place"), n_buckets))).alias("bucket"))
+        _ngrams(flagged, n_buckets)
+        .where(F.col("bucket").isNotNull())
         .groupBy("bucket")
         .agg(F.count("*").alias("n_all"), F.count("is_trusted").alias("n_trusted"))
         .collect()
@@ -80,7 +67,7 @@ def fit_quality_model(
 
 
 def assess_quality(docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE) -> DataFrame:
-    """``docs`` with a struct ``quality``. Words lie between ASCII blanks. The fields are:
+    """``doc_id`` and these columns for every row. Words lie between ASCII blanks.
 
     - ``n_words``, and ``word_chars``, the characters in them;
     - ``n_symbols``, the characters among ``#*$%&|<>``;
@@ -90,35 +77,37 @@ def assess_quality(docs: DataFrame, model: QualityModel, min_score: float = MIN_
     - ``kept``, whether the document passes both that and ``min_score``; and ``score``, from ``model``.
 
     Every row is judged alone and on its whole text, so repeated rows and null ids pass through, and a score equal to
-    ``min_score`` passes. A null text is empty: it counts and scores 0 and fails. A column named ``quality`` is
-    replaced. An empty table gives an empty result.
+    ``min_score`` passes. A null text is empty: it counts and scores 0 and fails. Other columns are ignored, and an
+    empty table gives an empty result.
     """
-
-    def verdict(counts: Column, score: Column) -> Column:
-        failed = (counts.n_words < MIN_WORDS) | (100 * counts.n_repeat_words > MAX_REPEATED_PERCENT * counts.n_words)
-        judged = counts.withField("base_failed", failed).withField("kept", ~failed & (score >= min_score))
-        return judged.withField("score", score)
-
-    def assess(text: Column) -> Column:
-        return let(_counts(text), lambda counts: let(model.score(text), lambda score: verdict(counts, score)))
-
-    return with_column_once(docs, "quality", let(whole_text(), assess))
+    counted = with_column_once(texts_of(docs), "counts", _counts(F.col("text")))
+    rows = counted.select(F.monotonically_increasing_id().alias("row"), "doc_id", "counts.*", "text")
+    score = F.coalesce(F.avg(model.weight_of(F.col("bucket"))) / _WEIGHT_UNITS, F.lit(0.0))
+    scored = _ngrams(rows, len(model.weights)).groupBy(*rows.columns[:-1]).agg(score.alias("score"))
+    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
+    kept = ~failed & (F.col("score") >= min_score)
+    return scored.select(*rows.columns[1:-1], failed.alias("base_failed"), kept.alias("kept"), "score")
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows of ``docs`` that :func:`assess_quality` keeps, with all their columns as they were."""
-    packed = docs.select("text", F.struct("*").alias("doc"))
-    return assess_quality(packed, model, min_score).where("quality.kept").select("doc.*")
-
+    """The rows of ``docs`` that :func:`assess_quality` keeps, with all their columns. A row without an id goes."""
+    rejected = assess_quality(docs, model, min_score).where("NOT kept").select("doc_id")
+    return identified(docs).join(rejected, "doc_id", "left_anti")
 
-def _tokens(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
 
+def _ngrams(rows: DataFrame, n_buckets: int) -> DataFrame:
+    """``rows`` once for the ``bucket`` of each token of their ``text``, and once for that of the pair that it starts.
 
-def _buckets(tokens: Column, place: Column, n_buckets: int) -> tuple[Column, Column]:
-    """The buckets of the token at ``place`` and of the pair that it starts. The last token pairs with the end."""
-    token, following = tokens[place], F.coalesce(F.get(tokens, place + 1), F.lit(" "))
-    return F.pmod(F.hash(token), n_buckets), F.pmod(F.hash(token, following), n_buckets)
+    The last token pairs with the end of the text, and a text without tokens has only null buckets. These rows are
+    meant to be aggregated at once, which Spark does in compiled code without ever building them.
+    """
+    token, following = F.col("token"), F.coalesce(F.get("tokens", F.col("place") + 1), F.lit(" "))
+    return (
+        rows.withColumn("tokens", F.regexp_extract_all("text", F.lit(_TOKEN), 0))
+        .select("*", F.posexplode_outer("tokens").alias("place", "token"))
+        .withColumn("hash", F.explode(F.array(F.hash(token), F.hash(token, following))))
+        .withColumn("bucket", F.when(token.isNotNull(), F.pmod("hash", F.lit(n_buckets))))
+    )
 
 
 def _counts(text: Column) -> Column:
@@ -162,4 +151,5 @@ def _count_repeated_words(words: Column) -> Column:
         repeats = let(F.sort_array(windows), lambda ordered: F.filter(ordered, lambda x, i: x == F.get(ordered, i + 1)))
         return let(repeats, given)
 
-    return let(F.transform(indexes(F.size(words) - 2), lambda i: F.xxhash64(words[i], words[i + 1], words[i + 2])), cover)
+    starts = indexes(F.size(words) - 2)
+    return let(F.transform(starts, lambda i: F.xxhash64(words[i], words[i + 1], words[i + 2])), cover)

@@ -27,7 +27,7 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's counts, score and verdict, with the well-labelled documents as the trusted text."""
     docs = read_table(spark, sf_dir, "documents")
-    return assess_quality(docs, fit_quality_model(docs, trusted_documents(spark, sf_dir))).select("doc_id", "quality.*")
+    return assess_quality(docs, fit_quality_model(docs, trusted_documents(spark, sf_dir)))
 
 
 def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
