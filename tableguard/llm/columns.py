@@ -10,8 +10,8 @@ BLANKS = " \t\n\x0b\x0c\r"
 
 
 def whole_text(column: str = "text") -> Column:
-    """A text column in which null is empty and bytes that are not UTF-8 are U+FFFD."""
-    return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
+    """A text column in which null is empty."""
+    return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
 def texts_of(docs: DataFrame) -> DataFrame:

@@ -143,7 +143,7 @@ def _runs(values: pa.Array, starts: np.ndarray, lengths: np.ndarray) -> pa.ListA
 
 def _cut_windows(window_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     width = min(SHINGLE_WORDS, window_words)
-    for chunk in chunks(batches):
+    for chunk in chunks(batches, "text"):
         words = split_words(chunk["text"], _FOLDING)
         n_words = np.diff(words.bounds)
         n_windows = np.maximum(n_words - window_words + 1, n_words > 0)
@@ -159,7 +159,7 @@ def _cut_windows(window_words: int, batches: Iterable[pa.RecordBatch]) -> Iterat
 
 
 def _count_shingles(wanted: Broadcast, widths: list[int], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches):
+    for chunk in chunks(batches, "text"):
         for _, hashes in _passing(split_words(chunk["text"], _FOLDING), widths, wanted.value):
             yield pa.record_batch(list(np.unique(hashes, return_counts=True)), ["shingle", "n"])
 
@@ -169,7 +169,7 @@ def _probe(
 ) -> Iterator[pa.RecordBatch]:
     """A row for each shingle that may be a prefix, with the words around it, and a row without one per document."""
     names = ["doc_id", "n_words", "shingle", "place", "context_start", "context"]
-    for chunk in chunks(batches):
+    for chunk in chunks(batches, "text"):
         words, text_type = split_words(chunk["text"], _FOLDING), chunk["text"].type
         n_words, strings = np.diff(words.bounds), words.strings().cast(text_type)
         absent = [pa.nulls(len(chunk), kind) for kind in (pa.int64(), pa.int64(), pa.int64(), pa.list_(text_type))]

@@ -1,5 +1,6 @@
 """Many texts as a few flat arrays, so that a task works on them without a Python object per word."""
 
+import re
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -16,17 +17,32 @@ _BASE_INVERSE = pow(_BASE, -1, 2**64)
 _LONGEST_POLYNOMIAL = 64
 
 
-def chunks(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = 2**19) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows into slices of about ``size`` bytes or list elements, which bounds working memory."""
+def chunks(batches: Iterable[pa.RecordBatch], *columns: str, size: int = 2**19) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows into slices with about ``size`` bytes or list elements in ``columns``.
+
+    This bounds a task's working memory whatever batch size the session uses. Texts come out :func:`well_formed`.
+    """
     for batch in batches:
-        values = batch[column]
-        lengths = pc.list_value_length(values) if pa.types.is_nested(values.type) else pc.binary_length(values)
-        filled = np.cumsum(lengths.to_numpy() + 1, dtype=np.int64) // size
-        for start, end in pairwise([*np.flatnonzero(np.diff(filled, prepend=-1)), len(batch)]):
+        lengths = np.ones(len(batch), np.int64)
+        for name in columns:
+            measure = pc.list_value_length if pa.types.is_nested(batch[name].type) else pc.binary_length
+            lengths += measure(batch[name]).to_numpy()
+            batch = batch.set_column(batch.schema.get_field_index(name), name, well_formed(batch[name]))
+        for start, end in pairwise([*np.flatnonzero(np.diff(lengths.cumsum() // size, prepend=-1)), len(batch)]):
             yield batch.slice(start, end - start)
 
 
-def utf8_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
+def well_formed(texts: pa.Array) -> pa.Array:
+    """``texts`` with U+FFFD for each byte that is not part of a UTF-8 character. Spark's strings may hold such bytes."""
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        escaped = (text.decode(errors="surrogateescape") for text in texts.cast(pa.large_binary()).to_pylist())
+        return pa.array([re.sub(r"[\udc80-\udcff]", "\ufffd", text) for text in escaped], texts.type)
+    return texts
+
+
+def flat_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     """The bytes of all ``texts`` in a row, and the offset of each text followed by the total length."""
     texts = texts.cast(pa.large_binary())
     _, offsets, data = texts.buffers()
@@ -36,7 +52,7 @@ def utf8_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
 
 def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The characters of all ``texts`` in a row, and the length of each text."""
-    characters = utf8_bytes(texts)[0].decode().encode("utf-32-le")
+    characters = flat_bytes(texts)[0].decode().encode("utf-32-le")
     return np.frombuffer(characters, np.uint32), pc.utf8_length(texts).to_numpy().astype(np.int64)
 
 
@@ -45,6 +61,18 @@ def strings_between(data: bytes | np.ndarray, cuts: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(data))
 
 
+def packed(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Consecutive segments of ``values`` as one binary each, which Spark moves far faster than an array."""
+    offsets = (offsets_of(lengths) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
+def unpacked(packs: pa.Array, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The values and lengths that :func:`packed` was given."""
+    data, offsets = flat_bytes(packs)
+    return np.frombuffer(data, dtype), np.diff(offsets) // np.dtype(dtype).itemsize
+
+
 def offsets_of(lengths: Iterable[int]) -> np.ndarray:
     """Where each of consecutive segments starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -60,6 +88,16 @@ def lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def distinct(ordered: np.ndarray) -> np.ndarray:
+    """A sorted array without its repeats."""
+    return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
+
+
+def sorted_sets(values: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
+    """The distinct 64-bit values of each consecutive segment, in rising order as signed numbers."""
+    return [distinct(np.sort(values[start:end].view(np.int64))) for start, end in pairwise(offsets_of(lengths))]
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser: a permutation of 64-bit values in which every bit depends on every other."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
@@ -110,7 +148,7 @@ class Words(NamedTuple):
 
 def split_words(texts: pa.Array, table: bytes) -> Words:
     """The words of ``texts``: what lies between spaces once a :func:`folding` table has been applied."""
-    raw, offsets = utf8_bytes(texts)
+    raw, offsets = flat_bytes(texts)
     data = np.frombuffer(raw.translate(table), np.uint8)
     inside = data != _SPACE
     continues = np.zeros(len(data) + 1, bool)

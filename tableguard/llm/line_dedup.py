@@ -78,7 +78,7 @@ def _distinct_lines(texts: DataFrame, width: int, banding: Banding) -> DataFrame
     """The first place and the band keys of every distinct line. Its ``id`` holds only once the rows are stored."""
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, "line", 2**18):
+        for chunk in chunks(batches, "line", size=2**18):
             yield chunk.drop_columns("line").append_column("bands", _band_keys(chunk["line"], width, banding))
 
     return (

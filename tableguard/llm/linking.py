@@ -156,7 +156,7 @@ def _similar_pairs(similarity: Similarity, batches: Iterable[pa.RecordBatch]) ->
 
 def _rare_shingle_lists(texts: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
     def list_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, size=2**17):
+        for chunk in chunks(batches, "text", size=2**17):
             shingles = [list(similarity.shingles(text)) for text in chunk["text"].to_pylist()]
             yield pa.record_batch({"id": chunk["id"], "shingles": pa.array(shingles, pa.list_(pa.binary()))})
 

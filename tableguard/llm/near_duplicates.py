@@ -85,7 +85,7 @@ def word_shingles(text: str, width: int) -> set[bytes]:
 
 
 def _sketch(width: int, sketch_size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches):
+    for chunk in chunks(batches, "text"):
         words = split_words(chunk["text"], _FOLDING)
         hashes, n_words = words.shingle_hashes(width).view(np.int64), np.diff(words.bounds)
         n_runs = np.maximum(n_words - width + 1, n_words > 0)

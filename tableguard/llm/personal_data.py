@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tableguard.llm.columns import whole_text
 from tableguard.llm.deobfuscation import TRANSDUCERS, Transducer
+from tableguard.llm.flat_text import well_formed
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -51,7 +52,7 @@ def find_personal_data(docs: DataFrame, transducers: Sequence[Transducer] = TRAN
     @F.arrow_udf("ARRAY<STRUCT<kind: STRING, start: INT, end: INT, disguised: BOOLEAN>>")
     def spans(texts: pa.Array) -> pa.Array:
         span = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "disguised": pa.bool_()})
-        return pa.array([find_spans(text.as_py(), transducers) for text in texts], pa.list_(span))
+        return pa.array([find_spans(text.as_py(), transducers) for text in well_formed(texts)], pa.list_(span))
 
     return docs.withColumn("personal_data", spans(whole_text()))
 
@@ -72,7 +73,7 @@ def redact_personal_data(docs: DataFrame, transducers: Sequence[Transducer] = TR
 
     @F.arrow_udf("STRING")
     def redacted(texts: pa.Array) -> pa.Array:
-        return pa.array([redact(text.as_py()) for text in texts], texts.type)
+        return pa.array([redact(text.as_py()) for text in well_formed(texts)], texts.type)
 
     return docs.withColumn("text", F.when(F.col("text").isNotNull(), redacted(whole_text())))
 

@@ -6,7 +6,6 @@ when no pair of theirs remains.
 """
 
 import heapq
-import re
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 
@@ -18,7 +17,16 @@ from pyspark.sql import functions as F
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from tableguard.llm.columns import texts_of
-from tableguard.llm.flat_text import chunks, code_points, lists, offsets_of, ranges, strings_between, utf8_bytes
+from tableguard.llm.flat_text import (
+    chunks,
+    code_points,
+    flat_bytes,
+    lists,
+    offsets_of,
+    ranges,
+    strings_between,
+    well_formed,
+)
 
 WORD_MARK = "▁"
 # A word needs up to a round per symbol, so rounds would take quadratic time on a longer one. It is merged off a heap.
@@ -67,12 +75,7 @@ class PieceModel:
         visible = np.append(np.flatnonzero(self._is_visible[ids]), len(ids))
         first = visible[np.searchsorted(visible, offsets[:-1])]
         ids[first[first < offsets[1:]]] += self.size
-        joined = pc.binary_join(lists(self._surfaces.take(ids), offsets), b"")
-        try:
-            return joined.cast(pa.string())
-        except pa.ArrowInvalid:
-            escaped = (text.decode(errors="surrogateescape") for text in joined.to_pylist())
-            return pa.array([re.sub(r"[\udc80-\udcff]", "�", text) for text in escaped], pa.string())
+        return well_formed(pc.binary_join(lists(self._surfaces.take(ids), offsets), b"").view(pa.string()))
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``words`` in a row, and how many each word has."""
@@ -189,7 +192,7 @@ def encode(docs: DataFrame, model: PieceModel, decode_again: bool = False) -> Da
     """
 
     def encode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, size=_CHUNK_SIZE):
+        for chunk in chunks(batches, "text", size=_CHUNK_SIZE):
             encoded = pa.record_batch({"doc_id": chunk["doc_id"], "ids": model.encode(chunk["text"])})
             yield encoded.append_column("decoded", model.decode(encoded["ids"])) if decode_again else encoded
 
@@ -218,7 +221,7 @@ def _split_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
     A text that is not empty gets one more space at its start.
     """
-    raw, offsets = utf8_bytes(pc.replace_substring(texts, WORD_MARK, " "))
+    raw, offsets = flat_bytes(pc.replace_substring(texts, WORD_MARK, " "))
     has_text = np.diff(offsets) > 0
     data = np.insert(np.frombuffer(raw, np.uint8), offsets[:-1][has_text], ord(" "))
     offsets, is_space = offsets + offsets_of(has_text), data == ord(" ")

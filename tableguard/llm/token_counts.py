@@ -97,7 +97,7 @@ def count_tokens(docs: DataFrame, counter: WordPieceCounter) -> DataFrame:
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, size=_CHUNK_SIZE):
+        for chunk in chunks(batches, "text", size=_CHUNK_SIZE):
             words = split_words(chunk["text"], _FOLDING)
             coded = words.strings().dictionary_encode()
             distinct = coded.dictionary.to_numpy(zero_copy_only=False)
