@@ -44,9 +44,11 @@ def fit_quality_model(
 ) -> QualityModel:
     """Count the n-grams of all ``docs``, and of those whose ``doc_id`` is in ``trusted``, in one pass.
 
-    At most ``max_trusted`` trusted ids are used, those with the smallest hashes; this bounds the only broadcast. The
-    trusted counts are smoothed towards the corpus with one pseudo-count per bucket. So without any trusted document
-    every weight is 0, and so is that of a bucket that the corpus never fills.
+    At most ``max_trusted`` trusted ids are used, those with the smallest hashes; this bounds the only broadcast.
+
+    Each trusted count is moved towards what the corpus would lead one to expect, by as much as chance could explain.
+    Otherwise a small trusted set would hold every n-gram that it happens to lack against good documents. So without
+    any trusted document every weight is 0, and so is that of a bucket that the corpus never fills.
     """
     sample = identified(trusted).select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
     flagged = texts_of(docs).join(F.broadcast(sample.withColumn("is_trusted", F.lit(True))), "doc_id", "left")
@@ -58,12 +60,11 @@ def fit_quality_model(
         .collect()
     )
     total_all, total_trusted = sum(row.n_all for row in counts), sum(row.n_trusted for row in counts)
-    weights = [0] * n_buckets
-    for bucket, n_all, n_trusted in counts:
-        in_corpus = n_all / total_all
-        in_trusted = (n_trusted + n_buckets * in_corpus) / (total_trusted + n_buckets)
-        weights[bucket] = round(_WEIGHT_UNITS * math.log(in_trusted / in_corpus))
-    return QualityModel(tuple(weights))
+    shares = {row.bucket: row.n_all / total_all for row in counts}
+    ratios = {row.bucket: _proven_ratio(row.n_trusted, shares[row.bucket] * total_trusted) for row in counts}
+    mass = math.fsum(ratios[bucket] * share for bucket, share in shares.items())
+    weights = {bucket: round(_WEIGHT_UNITS * math.log(ratio / mass)) for bucket, ratio in ratios.items()}
+    return QualityModel(tuple(weights.get(bucket, 0) for bucket in range(n_buckets)))
 
 
 def assess_quality(docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE) -> DataFrame:
@@ -95,6 +96,12 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, min_score: float = MI
     return identified(docs).join(rejected, "doc_id", "left_anti")
 
 
+def _proven_ratio(observed: int, expected: float) -> float:
+    """``observed / expected``, after moving the count up to two standard deviations towards its expectation."""
+    slack = 2 * math.sqrt(max(observed, expected))
+    return min(max(expected, observed - slack), observed + slack) / expected if expected else 1.0
+
+
 def _ngrams(rows: DataFrame, n_buckets: int) -> DataFrame:
     """``rows`` once for the ``bucket`` of each token of their ``text``, and once for that of the pair that it starts.
 
