@@ -12,16 +12,21 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableguard.llm.columns import BLANKS, identified, indexes, let, texts_of, whole_text
-from tableguard.llm.flat_text import chunks, code_points, lists, offsets_of, ranges, scramble
+from tableguard.llm.flat_text import chunks, code_points, offsets_of, packed, ranges, scramble, unpacked
 from tableguard.llm.linking import Similarity, exact_threshold, similar_components
+from tableguard.plans.joins import lookup
 from tableguard.plans.once import with_column_once
 from tableguard.plans.scratch import Workspace, materialize
 
+KEYS_PER_SHARD = 2**19
 _EMPTY = np.uint32(2**32 - 1)
 
 
@@ -50,12 +55,12 @@ def dedup_lines(
     pass through unless they have the name of a new one. An empty table gives an empty result.
     """
     docs = identified(docs)
-    similarity = Similarity(partial(character_shingles, width=shingle_chars), exact_threshold(threshold))
+    similarity = Similarity(partial(_character_shingles, shingle_chars), exact_threshold(threshold))
     with Workspace() as work:
         lines = work.store(_distinct_lines(texts_of(docs), shingle_chars, banding))
-        entries = lines.select("id", F.explode("bands").alias("bucket"))
-        shared = entries.groupBy("bucket").agg(F.count("*").alias("popularity")).where("popularity > 1")
-        members = work.store(entries.join(work.store(shared), "bucket"))
+        shared = work.store(_shared_keys(lines, banding))
+        sizes = shared.groupBy("bucket").agg(F.count("*").alias("popularity"))
+        members = work.store(lookup(shared, sizes, ["bucket"], "inner"))
         suspects = work.store(_with_line_text(lines.join(members, "id", "left_semi"), texts_of(docs)))
 
         components = similar_components(members, suspects, similarity)
@@ -66,48 +71,85 @@ def dedup_lines(
     return _rebuild(docs, kept)
 
 
-def character_shingles(line: str, width: int) -> set[str]:
-    return {line[start : start + width] for start in range(max(1, len(line) - width + 1))}
+def _character_shingles(width: int, lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    characters, lengths = code_points(pc.ascii_trim_whitespace(lines))
+    counts = np.maximum(lengths - width + 1, 0)
+    hashes = _window_hashes(characters, width, np.uint64(0x9E3779B97F4A7C15))
+    return scramble(hashes[ranges(offsets_of(lengths)[:-1], counts)]), counts
 
 
-def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(BLANKS))
+def _window_hashes(characters: np.ndarray, width: int, base: np.unsignedinteger) -> np.ndarray:
+    """For each place, a polynomial hash of the ``width`` characters from there on, with as many bits as ``base``."""
+    hashes = np.zeros(len(characters), base.dtype)
+    for step in range(min(width, len(characters))):
+        hashes[: len(characters) - step] += characters[step:]
+        hashes *= base
+    return hashes
 
 
 def _distinct_lines(texts: DataFrame, width: int, banding: Banding) -> DataFrame:
     """The first place and the band keys of every distinct line. Its ``id`` holds only once the rows are stored."""
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, "line", size=2**18):
-            yield chunk.drop_columns("line").append_column("bands", _band_keys(chunk["line"], width, banding))
+        for chunk in chunks(batches, "text", size=2**18):
+            split = pc.split_pattern(chunk["text"], "\n")
+            lines, n_lines = pc.ascii_trim_whitespace(split.flatten()), split.value_lengths().to_numpy()
+            signed = {
+                "doc_id": np.repeat(chunk["doc_id"].to_numpy(), n_lines),
+                "line_no": ranges(np.zeros_like(n_lines), n_lines).astype(np.int32),
+                "digest": [*map(xxhash.xxh3_128_digest, lines.cast(pa.binary()).to_numpy(zero_copy_only=False))],
+                "bands": _band_keys(lines, width, banding),
+            }
+            yield pa.record_batch(signed).filter(pc.not_equal(lines, ""))
 
     return (
-        texts.select("doc_id", F.posexplode(F.transform(F.split("text", "\n"), _trimmed)).alias("line_no", "line"))
-        .where(F.col("line") != "")
-        .select("doc_id", "line_no", F.unhex(F.md5("line")).alias("digest"), "line")
-        .mapInArrow(sign, "doc_id BIGINT, line_no INT, digest BINARY, bands ARRAY<BIGINT>")
+        texts.mapInArrow(sign, "doc_id BIGINT, line_no INT, digest BINARY, bands BINARY")
         .groupBy("digest")
         .agg(F.min(F.struct("doc_id", "line_no", "bands")).alias("first"))
         .select(F.monotonically_increasing_id().alias("id"), "first.*")
     )
 
 
-def _band_keys(lines: pa.Array, width: int, banding: Banding) -> pa.ListArray:
-    """One key per band for each line. A line shorter than a shingle gets none: it can only equal another."""
+def _shared_keys(lines: DataFrame, banding: Banding) -> DataFrame:
+    """``bucket`` and ``id`` for each band key of a line that another line has too.
+
+    Nearly all keys are unique, and a row for each would cost more than all the other work together. So keys travel to
+    their shard in packs. A key that repeats within a chunk is already known to be shared: one copy goes to its shard
+    and the others anywhere, which keeps a very common key from overfilling a shard.
+    """
+    n_shards = lines.count() * banding.bands // KEYS_PER_SHARD + 1
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, "bands", size=2**22):
+            keys, counts = unpacked(chunk["bands"], np.int64)
+            ids, index = np.repeat(chunk["id"].to_numpy(), counts), pd.Index(keys)
+            shards = scramble(np.where(index.duplicated(), ids, keys).view(np.uint64)).view(np.int64) % n_shards
+            order, (numbers, sizes) = shards.argsort(), np.unique(shards, return_counts=True)
+            packs = {"keys": keys, "ids": ids, "repeats": index.duplicated(keep=False)}
+            yield pa.record_batch({"shard": numbers} | {name: packed(packs[name][order], sizes) for name in packs})
+
+    def keep_shared(shard: pa.Table) -> pa.Table:
+        keys, ids = (unpacked(shard[name].combine_chunks(), np.int64)[0] for name in ("keys", "ids"))
+        shared = unpacked(shard["repeats"].combine_chunks(), bool)[0] | pd.Index(keys).duplicated(keep=False)
+        return pa.table({"bucket": keys[shared], "id": ids[shared]})
+
+    dealt = lines.select("id", "bands").mapInArrow(deal, "shard BIGINT, keys BINARY, ids BINARY, repeats BINARY")
+    return dealt.groupBy("shard").applyInArrow(keep_shared, "bucket BIGINT, id BIGINT")
+
+
+def _band_keys(lines: pa.Array, width: int, banding: Banding) -> pa.Array:
+    """Each line's keys, one per band, packed. A line shorter than a shingle gets none: it can only equal another."""
     signatures = _bin_minima(lines, width, banding.bands * banding.rows)
     has_shingles = (signatures != _EMPTY).any(axis=1)
-    signatures = _densified(signatures[has_shingles])
-    weighted = signatures * (scramble(np.arange(1, signatures.shape[1] + 1, dtype=np.uint64)) | 1)
-    keys = weighted.reshape(-1, banding.rows).sum(axis=1)
-    return lists(keys.view(np.int64), offsets_of(has_shingles * banding.bands))
+    signatures = _densified(signatures[has_shingles]).reshape(-1, *banding)
+    weights = scramble(np.arange(1, banding.bands * banding.rows + 1, dtype=np.uint64)).reshape(banding) | 1
+    keys = sum(signatures[..., row] * weights[:, row] for row in range(banding.rows))
+    return packed(keys.ravel(), has_shingles * banding.bands)
 
 
 def _bin_minima(lines: pa.Array, width: int, n_bins: int) -> np.ndarray:
     characters, lengths = code_points(lines)
-    hashes = np.zeros(len(characters), np.uint32)
-    for step in range(min(width, len(characters))):
-        hashes[: len(characters) - step] += characters[step:]
-        hashes *= np.uint32(0x9E3779B1)
+    hashes = _window_hashes(characters, width, np.uint32(0x9E3779B1))
     hashes ^= hashes >> 15
     hashes *= np.uint32(0x85EBCA6B)
     hashes ^= hashes >> 13
@@ -127,6 +169,8 @@ def _densified(minima: np.ndarray) -> np.ndarray:
     for lenders in scramble(np.arange(1, n_bins**2 + 1, dtype=np.uint64)).reshape(n_bins, n_bins).argsort(axis=0):
         filled[lines, bins] = borrowed = minima[lines, lenders[bins]]
         still_empty = borrowed == _EMPTY
+        if not still_empty.any():
+            break
         lines, bins = lines[still_empty], bins[still_empty]
     return filled
 
@@ -135,7 +179,7 @@ def _with_line_text(lines: DataFrame, texts: DataFrame) -> DataFrame:
     """Fetch the texts of ``lines``, splitting each document once however many of its lines are wanted."""
 
     def pick(all_lines: Column) -> Column:
-        return F.transform("wanted", lambda line: line.withField("text", _trimmed(F.get(all_lines, line.line_no))))
+        return F.transform("wanted", lambda line: line.withField("text", F.get(all_lines, line.line_no)))
 
     wanted = lines.groupBy("doc_id").agg(F.collect_list(F.struct("id", "line_no")).alias("wanted"))
     holders = texts.join(wanted, "doc_id").dropDuplicates(["doc_id"])
@@ -153,7 +197,7 @@ def _rebuild(docs: DataFrame, kept: DataFrame) -> DataFrame:
         return counted.withField("text", text)
 
     def rebuilt(lines: Column) -> Column:
-        blank = F.filter(indexes(F.size(lines)), lambda number: _trimmed(lines[number]) == "")
+        blank = F.filter(indexes(F.size(lines)), lambda number: ~lines[number].rlike(f"[^{BLANKS}]"))
         return let(blank, partial(outcome, lines))
 
     joined = docs.select("doc_id", F.struct("*").alias("doc")).join(kept, "doc_id", "left").dropDuplicates(["doc_id"])

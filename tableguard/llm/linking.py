@@ -5,11 +5,10 @@ each of which sees only what the one before left open:
 
 1. Every text is compared with one hub, the most typical member of its buckets. This connects a family of near copies,
    however large, with one comparison per member.
-2. Where a few members remain outside a bucket's main component, those few are compared with the rest.
-3. Texts in buckets with many outsiders, typically different texts around one boilerplate passage, are bucketed anew by
-   the rarest of all their shingles. This filter is exact, and separates texts that have enough of their own.
-4. Crowds that remain even then are cut into blocks of bounded size, and blocks with outsiders are compared with the
-   others by matrix products, each in its own group.
+2. A bucket of two or three compares its members. Larger ones with the same main component form a crowd, which is cut
+   into blocks of bounded size. The blocks of outsiders are compared with all others by matrix products.
+3. A crowd with many blocks of outsiders, typically different texts around one boilerplate passage, is first bucketed
+   anew by the rarest of all its shingles. This filter is exact, and separates texts that have enough of their own.
 
 No bucket is capped or gathered in one task, and every link is confirmed on the full sets of shingles.
 """
@@ -20,26 +19,30 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tableguard.llm.flat_text import chunks
+from tableguard.llm.flat_text import chunks, distinct, sorted_sets, well_formed
 from tableguard.llm.union_find import connected_components, stars
 from tableguard.plans.joins import lookup
 from tableguard.plans.scratch import Workspace
 
-FEW_OUTSIDERS = 8
-# A block holds about this many characters; counting short texts as longer also bounds its number of texts.
-BLOCK_CHARACTERS, _LEAST_CHARACTERS = 2**19, 2**10
+SMALL_BUCKET, FEW_BLOCKS = 3, 3
+# A block holds about this many bytes; counting short texts as longer also bounds its number of texts.
+BLOCK_BYTES, _LEAST_BYTES = 2**19, 2**10
 _SHINGLES_PER_PRODUCT = 4096
 _LINKS = "a BIGINT, b BIGINT"
 
 
 class Similarity(NamedTuple):
-    """Texts are similar if the Jaccard index of their ``shingles`` is at least ``threshold``."""
+    """Texts are similar if the Jaccard index of their sets of shingles is at least ``threshold``.
 
-    shingles: Callable[[str], set[str] | set[bytes]]
+    ``shingles`` gives a 64-bit fingerprint of every shingle of some texts, and how many each text has.
+    """
+
+    shingles: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
     threshold: Fraction
 
     def reached(self, n_shared: int | np.ndarray, both_sizes: int | np.ndarray) -> bool | np.ndarray:
@@ -88,20 +91,17 @@ def similar_components(
     Both are read repeatedly and should be stored. Similar texts that share a bucket always end in one component.
     ``screen`` may discard hopeless pairs (``a``, ``b``) before their texts are fetched.
     """
-    crowded = F.col("n_outsiders") > FEW_OUTSIDERS
     with Workspace() as work:
         known = connected_components(_confirm(screen(_pairs_with_hubs(members, texts)), texts, similarity))
-        unsettled = _unsettled(members, known, work)
-        most_outsiders = unsettled.agg(F.max("n_outsiders")).first()[0]
-        if most_outsiders is None:
-            return known
-        links = known.toDF("a", "b")
-        if most_outsiders > FEW_OUTSIDERS:
-            crowd = texts.join(unsettled.where(crowded), "id", "left_semi")
-            finer = _unsettled(_rare_shingle_lists(crowd, similarity, work), known, work)
-            unsettled = unsettled.where(~crowded).unionByName(finer.where(~crowded))
-            links = links.union(_compare_in_blocks(finer.where(crowded), texts, similarity, work))
-        return connected_components(links.union(_confirm(screen(_pairs_with_outsiders(unsettled)), texts, similarity)))
+        pairs, crowds = _unsettled(members, known, texts, work)
+        large = _crowd_sizes(crowds).where(F.col("n_outer") > FEW_BLOCKS)
+        if large.count():
+            many = lookup(crowds, large, ["main"], "left_semi").dropDuplicates(["id"])
+            finer_pairs, finer_crowds = _unsettled(_rare_shingle_lists(many, similarity, work), known, texts, work)
+            pairs = pairs.union(finer_pairs)
+            crowds = work.store(lookup(crowds, large, ["main"], "left_anti").unionByName(finer_crowds).distinct())
+        links = _confirm(screen(pairs.distinct()), texts, similarity).union(_compare_in_blocks(crowds, similarity))
+        return connected_components(links.union(known))
 
 
 def with_both_sides(pairs: DataFrame, rows: DataFrame, *columns: str) -> DataFrame:
@@ -121,26 +121,23 @@ def _pairs_with_hubs(members: DataFrame, texts: DataFrame) -> DataFrame:
     return best.select(F.col("id").alias("a"), F.col("hub.id").alias("b")).where("a != b")
 
 
-def _unsettled(members: DataFrame, known: DataFrame, work: Workspace) -> DataFrame:
-    """The members of buckets with several components, with the bucket's ``main`` one and its ``n_outsiders``."""
+def _unsettled(members: DataFrame, known: DataFrame, texts: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
+    """What is left to compare in buckets with several components.
+
+    Small ones give pairs. The others give crowds: an ``id`` with its ``component`` and ``text``, under the ``main``
+    component of its bucket.
+    """
     component = F.coalesce("component", "id").alias("component")
     labelled = work.store(members.join(known, "id", "left").select("bucket", "id", component))
-    buckets = (
-        labelled.groupBy("bucket", "component")
-        .count()
-        .groupBy("bucket")
-        .agg(
-            F.max_by("component", F.struct("count", "component")).alias("main"),
-            (F.sum("count") - F.max("count")).alias("n_outsiders"),
-        )
-    )
-    return work.store(lookup(labelled, buckets.where("n_outsiders > 0"), ["bucket"], "inner"))
-
+    main = F.max_by("component", F.struct("count", "component")).alias("main")
+    parts = labelled.groupBy("bucket", "component").count()
+    mixed = parts.groupBy("bucket").agg(main, F.sum("count").alias("size"), F.count("*").alias("n")).where("n > 1")
+    unsettled, small = work.store(lookup(labelled, mixed, ["bucket"], "inner")), F.col("size") <= SMALL_BUCKET
 
-def _pairs_with_outsiders(members: DataFrame) -> DataFrame:
-    outsiders = members.where("component != main").selectExpr("bucket", "id AS outsider", "component AS apart")
-    pairs = members.join(outsiders, "bucket").where("component != apart")
-    return pairs.select(F.least("id", "outsider").alias("a"), F.greatest("id", "outsider").alias("b")).distinct()
+    ends = (unsettled.where(small).selectExpr("bucket", f"id AS {end}", f"component AS {end}_in") for end in "ab")
+    pairs = next(ends).join(next(ends), "bucket").where("a < b AND a_in != b_in").select("a", "b")
+    crowds = unsettled.where(~small).select("main", "id", "component").distinct()
+    return pairs, work.store(crowds.join(texts.select("id", "text"), "id"))
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -148,38 +145,46 @@ def _confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
 
 
 def _similar_pairs(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sides = ((similarity.shingles(text.as_py()) for text in batch[name]) for name in ("text_a", "text_b"))
-        similar = [similarity.reached(len(a & b), len(a) + len(b)) for a, b in zip(*sides, strict=True)]
-        yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
+    """Compare a chunk of pairs with one sort, of keys that hold a pair's number, a fingerprint and the side."""
+    for chunk in chunks(batches, "text_a", "text_b", size=2**17):
+        n_bits, sides = len(chunk).bit_length(), []
+        numbers = np.arange(len(chunk) + 1, dtype=np.uint64) << (64 - n_bits)
+        for side, name in enumerate(["text_a", "text_b"]):
+            fingerprints, counts = similarity.shingles(chunk[name])
+            sides.append(np.repeat(numbers[:-1], counts) | fingerprints >> (n_bits + 1) << 1 | side)
+        both = distinct(np.sort(np.concatenate(sides)))
+        both_sizes, n_union = np.diff(both.searchsorted(numbers)), np.diff(distinct(both | 1).searchsorted(numbers))
+        yield chunk.select(["a", "b"]).filter(similarity.reached(both_sizes - n_union, both_sizes))
 
 
 def _rare_shingle_lists(texts: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
     def list_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, "text", size=2**17):
-            shingles = [list(similarity.shingles(text)) for text in chunk["text"].to_pylist()]
-            yield pa.record_batch({"id": chunk["id"], "shingles": pa.array(shingles, pa.list_(pa.binary()))})
+        for chunk in chunks(batches, "text"):
+            values = pa.array(sorted_sets(*similarity.shingles(chunk["text"])), pa.list_(pa.int64()))
+            yield pa.record_batch({"id": chunk["id"], "size": values.value_lengths(), "values": values})
 
-    listed = texts.select("id", "text").mapInArrow(list_shingles, "id BIGINT, shingles ARRAY<BINARY>")
-    hashes = F.transform("shingles", lambda shingle: F.xxhash64(shingle))
-    sets = work.store(listed.select("id", F.size("shingles").alias("size"), hashes.alias("values")))
+    sets = work.store(texts.select("id", "text").mapInArrow(list_shingles, "id BIGINT, size INT, values ARRAY<BIGINT>"))
     threshold, size = similarity.threshold, F.col("size")
     with_smallest = share_of(size + F.col("least_size"), threshold / (1 + threshold))
     return rare_value_lists(sets, F.greatest(share_of(size, threshold), with_smallest), work)
 
 
-def _compare_in_blocks(members: DataFrame, texts: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
-    """Links between the components in each crowd. Buckets with the same main component form one crowd.
+def _crowd_sizes(crowds: DataFrame) -> DataFrame:
+    """How many blocks each crowd's outsiders and its main component fill."""
+    outside, weight = F.col("component") != F.col("main"), F.greatest(F.octet_length("text"), F.lit(_LEAST_BYTES))
+    return crowds.groupBy("main").agg(
+        F.ceil(F.sum(F.when(outside, weight)) / BLOCK_BYTES).alias("n_outer"),
+        F.ceil(F.sum(F.when(~outside, weight)) / BLOCK_BYTES).alias("n_inner"),
+    )
+
+
+def _compare_in_blocks(crowds: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links between the components in each crowd. Every meeting of two blocks is a group of its own.
 
     Outsiders fill the blocks from 0 upwards and meet every block. The main component fills those below 0, which never
     meet one another.
     """
-    outside, weight = F.col("component") != F.col("main"), F.greatest(F.length("text"), F.lit(_LEAST_CHARACTERS))
-    crowds = work.store(members.select("main", "id", "component").distinct().join(texts.select("id", "text"), "id"))
-    sizes = crowds.groupBy("main").agg(
-        F.ceil(F.sum(F.when(outside, weight)) / BLOCK_CHARACTERS).alias("n_outer"),
-        F.ceil(F.sum(F.when(~outside, weight)) / BLOCK_CHARACTERS).alias("n_inner"),
-    )
+    outside = F.col("component") != F.col("main")
     block = F.when(outside, F.pmod(F.xxhash64("id"), "n_outer")).otherwise(-1 - F.pmod(F.xxhash64("id"), "n_inner"))
     partners = F.sequence(F.when(outside, -F.col("n_inner")).otherwise(0), F.col("n_outer") - 1)
 
@@ -187,7 +192,7 @@ def _compare_in_blocks(members: DataFrame, texts: DataFrame, similarity: Similar
         return pa.table(list(_link_blocks(similarity, meeting)), ["a", "b"])
 
     return (
-        lookup(crowds, sizes, ["main"], "inner")
+        lookup(crowds, _crowd_sizes(crowds), ["main"], "inner")
         .select("main", "component", "text", block.alias("block"), F.explode(partners).alias("partner"))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         .groupBy("main", "low", "high")
@@ -197,32 +202,24 @@ def _compare_in_blocks(members: DataFrame, texts: DataFrame, similarity: Similar
 
 def _link_blocks(similarity: Similarity, meeting: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """As few links as connect the components of all similar texts of two blocks, or of one block with itself."""
-    numbers: dict[str | bytes, int] = {}
-    sets = [
-        np.array([numbers.setdefault(shingle, len(numbers)) for shingle in similarity.shingles(text)], np.int64)
-        for text in meeting["text"].to_pylist()
-    ]
+    sets = sorted_sets(*similarity.shingles(well_formed(meeting["text"].combine_chunks())))
     block, component, sizes = meeting["block"].to_numpy(), meeting["component"].to_numpy(), np.array([*map(len, sets)])
     left, right = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
-    n_shared = _count_shared([sets[i] for i in left], [sets[i] for i in right])
+    n_shared = _count_shared(sets, left, right)
     a, b = np.nonzero(similarity.reached(n_shared, sizes[left, None] + sizes[right]))
     return stars(component[left[a]], component[right[b]])
 
 
-def _count_shared(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
-    """The size of the intersection of every set in ``left`` with every set in ``right``."""
-    common = np.intersect1d(np.concatenate(left), np.concatenate(right))
-
-    def incidence(sets: list[np.ndarray]) -> Iterator[np.ndarray]:
-        values, rows = np.concatenate(sets), np.repeat(np.arange(len(sets)), [*map(len, sets)])
-        wanted = np.isin(values, common)
-        rows, (slabs, columns) = rows[wanted], np.divmod(np.searchsorted(common, values[wanted]), _SHINGLES_PER_PRODUCT)
-        for slab, first in enumerate(range(0, len(common), _SHINGLES_PER_PRODUCT)):
-            matrix = np.zeros((len(sets), min(_SHINGLES_PER_PRODUCT, len(common) - first)), np.float32)
-            matrix[rows[slabs == slab], columns[slabs == slab]] = 1
-            yield matrix
-
+def _count_shared(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many values each of the sets numbered ``left`` shares with each other set numbered ``right``."""
+    values, _ = pd.factorize(np.concatenate(sets))
+    repeats = np.bincount(values) > 1
+    rows = np.repeat(np.arange(len(sets)), [*map(len, sets)])[repeats[values]]
+    columns = (repeats.cumsum() - 1)[values[repeats[values]]]
     n_shared = np.zeros((len(left), len(right)), np.int64)
-    for a, b in zip(incidence(left), incidence(right), strict=True):
-        n_shared += (a @ b.T).astype(np.int64)
+    for first in range(0, n_columns := repeats.sum(), _SHINGLES_PER_PRODUCT):
+        holds = np.zeros((len(sets), min(_SHINGLES_PER_PRODUCT, n_columns - first)), np.float32)
+        inside = (first <= columns) & (columns < first + _SHINGLES_PER_PRODUCT)
+        holds[rows[inside], columns[inside] - first] = 1
+        n_shared += (holds[left] @ holds[right].T).astype(np.int64)
     return n_shared

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableguard.llm.columns import BLANKS, identified, texts_of
-from tableguard.llm.flat_text import chunks, folding, lists, offsets_of, split_words
+from tableguard.llm.flat_text import chunks, folding, ranges, sorted_sets, split_words
 from tableguard.llm.linking import (
     Similarity,
     exact_threshold,
@@ -50,7 +50,7 @@ def find_near_duplicates(
     ignored, and an empty table gives an empty result.
     """
     docs = texts_of(identified(docs))
-    similarity = Similarity(partial(word_shingles, width=shingle_words), exact_threshold(threshold))
+    similarity = Similarity(partial(_word_shingles, shingle_words), exact_threshold(threshold))
     least_agreement = _least_agreement(sketch_size, similarity.threshold)
     with Workspace() as work:
         sketches = work.store(docs.mapInArrow(partial(_sketch, shingle_words, sketch_size), _SKETCHES))
@@ -78,34 +78,26 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     return docs.join(kept, docs["doc_id"] == kept["doc_id"], "left_semi").dropDuplicates(["doc_id"])
 
 
-def word_shingles(text: str, width: int) -> set[bytes]:
-    words = text.encode().translate(_FOLDING).split()
-    runs = zip(*(words[step:] for step in range(min(width, len(words)))), strict=False)
-    return set(map(b" ".join, runs))
+def _word_shingles(width: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    words = split_words(texts, _FOLDING)
+    n_words = np.diff(words.bounds)
+    counts = np.maximum(n_words - width + 1, n_words > 0)
+    return words.shingle_hashes(width)[ranges(words.bounds[:-1], counts)], counts
 
 
 def _sketch(width: int, sketch_size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, "text"):
-        words = split_words(chunk["text"], _FOLDING)
-        hashes, n_words = words.shingle_hashes(width).view(np.int64), np.diff(words.bounds)
-        n_runs = np.maximum(n_words - width + 1, n_words > 0)
-        sets = [_sorted_set(hashes[first : first + n]) for first, n in zip(words.bounds[:-1], n_runs, strict=True)]
-        smallest = [values[:sketch_size] for values in sets]
+        sets = sorted_sets(*_word_shingles(width, chunk["text"]))
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_id"],
                 "size": [len(values) for values in sets],
                 "fingerprint": [xxhash.xxh3_128_digest(values) for values in sets],
-                "values": lists(np.concatenate(smallest), offsets_of([len(values) for values in smallest])),
+                "values": pa.array([values[:sketch_size] for values in sets], pa.list_(pa.int64())),
             }
         )
 
 
-def _sorted_set(values: np.ndarray) -> np.ndarray:
-    values = np.sort(values)
-    return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
-
-
 def _least_agreement(sketch_size: int, threshold: Fraction) -> int:
     """How many values of a full union sketch both sides of a similar pair hold, but for ``MISS_CHANCE``."""
     agreement, chance = -1, Fraction(0)

@@ -18,6 +18,7 @@ from tableguard.plans.joins import lookup
 from tableguard.plans.scratch import Passes
 
 LINKS_PER_TASK = 500_000
+_FOREST = "id BIGINT, component BIGINT"
 
 
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
@@ -28,9 +29,9 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     passes = Passes()
     forest = passes.store(links.select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("component")))
     while True:
-        shares = forest.coalesce(forest.count() // links_per_task + 1)
-        forest = passes.store(shares.mapInArrow(partial(_contract, links_per_task), "id BIGINT, component BIGINT"))
-        if _is_flat(forest):
+        n_shares = forest.count() // links_per_task + 1
+        forest = passes.store(forest.coalesce(n_shares).mapInArrow(partial(_contract, links_per_task), _FOREST))
+        if n_shares == 1 or _is_flat(forest):
             return forest
         forest = passes.store(_skip_to_grandparents(passes.store(_join_parents(forest))))
 
