@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tableguard import files
@@ -17,8 +17,8 @@ from tableguard.operators.statements import build_changesets
 from tableguard.sources.changesets import changeset_documents, changeset_elements
 from tableguard.sources.literal import literal_rows
 from tableguard.sources.outputs import Outputs
-from tableguard.warehouse.apply import apply_script, derive_rollback
-from tableguard.warehouse.catalog import Schema, Table
+from tableguard.warehouse.apply import StatementFailed, apply_script, apply_script_file, derive_rollback
+from tableguard.warehouse.catalog import Clock, Schema, Table, utc_now
 from tableguard.warehouse.ledger import Run
 from tableguard.warehouse.reconcile import reconcile_schema
 from tableguard.warehouse.restore import restore_reverted
@@ -56,7 +56,7 @@ def deploy_push(
 
     A revert restores what the reverted commit snapshotted, without approval and without running its script. DDL is
     labelled by ``make_model`` if given, else by the rule. With ``strict``, truncates and column drops need
-    approval too.
+    approval too. If a statement fails, the rollback script undoes only those before it.
     """
     spark, folder = schema.spark, Outputs(schema.spark, output_dir).path(push.commit_id)
     sql_text = files.read_text(spark, push.script_path)
@@ -74,13 +74,27 @@ def deploy_push(
     if review.decision != gate.EXECUTE:
         return Deployment(review.decision)
     run = Run(push.commit_id)
-    applied = apply_script(schema, sql_text, run)
+    try:
+        applied = apply_script(schema, sql_text, run)
+    except StatementFailed as failure:
+        files.write_text(spark, f"{folder}/rollback.sql", derive_rollback(schema, sql_text, run, failure.seq))
+        raise
     if review.is_drop:
         # Only now are there snapshots for the rollback script to restore from.
         files.write_text(spark, f"{folder}/rollback.sql", derive_rollback(schema, sql_text, run))
     return Deployment(review.decision, applied=applied, drift=reconcile_schema(schema, manifest_path))
 
 
+def apply_in_catalog(
+    spark: SparkSession, catalog: str, schema_name: str, script_path: str, commit_id: str, clock: Clock = utc_now
+) -> list[str]:
+    """Apply or resume a script, without the gate, in the named place, whatever the session's current one is.
+
+    Snapshots, their records and the audit rows stay in that place. An unknown catalog is refused first.
+    """
+    return apply_script_file(Schema(spark, schema_name, clock, catalog), script_path, Run(commit_id))
+
+
 def _review(script: DataFrame, make_model: ModelFactory | None, strict: bool) -> Row:
     destructive = F.exists(split_script(F.col("sql_text")), destroys_data)
     changeset = build_changesets(script.withColumn("destroys_data", destructive))

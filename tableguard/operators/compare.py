@@ -53,20 +53,20 @@ def verify_copies(source: DataFrame, copies: Mapping[str, DataFrame]) -> DataFra
     )
 
 
-def same_rows(source: DataFrame, copy: DataFrame) -> bool:
-    """Whether two tables with the same columns agree in row count and in the sum of their row hashes.
+def checksums(*tables: DataFrame) -> list[str]:
+    """For each table, its row count and the sum of its row hashes, as text.
 
-    This is the cheap check for large tables: one scan of each and no shuffle of rows.
+    Equal checksums are the cheap proof that large tables hold the same rows: one scan of each and no shuffle of rows.
     """
-    names = [f"column_{index}" for index in range(len(source.columns))]
-    parts = (part for name, field in zip(names, source.schema) for part in _hashable(F.col(name), field.dataType))
-    row_hash = F.xxhash64(*parts).cast("decimal(20,0)")
 
-    def signed(rows: DataFrame, sign: int) -> DataFrame:
-        return rows.toDF(*names).select(F.lit(sign).alias("sign"), row_hash.alias("row_hash"))
+    def summed(number: int, rows: DataFrame) -> DataFrame:
+        names = [f"column_{index}" for index in range(len(rows.columns))]
+        parts = (part for name, field in zip(names, rows.schema) for part in _hashable(F.col(name), field.dataType))
+        total = F.sum(F.xxhash64(*parts).cast("decimal(28,0)"))
+        return rows.toDF(*names).agg(F.lit(number), F.concat_ws(":", F.count("*"), total))
 
-    balance = signed(source, 1).union(signed(copy, -1)).agg(F.sum("sign"), F.sum(F.col("sign") * F.col("row_hash")))
-    return not any(balance.first())
+    results = reduce(DataFrame.union, (summed(number, rows) for number, rows in enumerate(tables)))
+    return [checksum for _, checksum in sorted(results.collect())]
 
 
 def _hashable(value: Column, data_type: DataType) -> tuple[Column, Column]:

@@ -21,15 +21,6 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("tableguard").config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def isolated_session(spark: SparkSession) -> SparkSession:
-    """A session on the same cluster and catalog, with the same settings, but with its own current schema."""
-    session = spark.newSession()
-    for key, value in spark.conf.getAll.items():
-        if session.conf.isModifiable(key):
-            session.conf.set(key, value)
-    return session
-
-
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Give session settings other values for the length of a ``with`` block."""

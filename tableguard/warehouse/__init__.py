@@ -1,6 +1,6 @@
 """Changes to real catalog tables: snapshot, evolve, apply, audit, restore and reconcile.
 
 Table rows are copied and rewritten by executors; the calling process holds only names and one script's statements.
-File-based tables have no transactions, so every change keeps a checked copy until it is complete, and a schema must
-have one writer at a time.
+File-based tables have no transactions, so a table's new state is written in full before it replaces the old, and a
+schema must have one writer at a time.
 """

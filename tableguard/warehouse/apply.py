@@ -1,43 +1,31 @@
 """Applying one change script to a schema.
 
-Statements run in order, non-DDL included. Each table is snapshotted once per commit, just before the first ALTER,
-TRUNCATE or DROP that names it, and every attempt is audited before the next one starts. The first failure ends the
-run and undoes nothing. Applying the same commit again resumes it: audited successes are skipped, and the first
-snapshots stay the restore points.
+Statements run in order, non-DDL included. Each table is snapshotted once per script, just before the first statement
+that alters it or can lose its rows, and every attempt is audited before the next one starts. The first failure ends
+the run and undoes nothing. Applying the same script of the same commit again resumes it: the leading statements that
+are audited as successes are skipped, and the first snapshots stay the restore points.
 
-A process that dies after a statement took effect but before its audit row is stored runs that statement again.
+A process that dies between a statement and its audit row runs that statement again, unless it was a rewrite.
 """
 
-import re
+import hashlib
 from collections.abc import Iterator
+from dataclasses import replace
 
-from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from tableguard import files
-from tableguard.functions import statements as stmt
-from tableguard.functions.names import BACKUP_MARKER
+from tableguard.functions.statements import is_ambiguous
 from tableguard.operators.audit import FAILED, SUCCESS
 from tableguard.operators.rollback import rollback_scripts
 from tableguard.operators.statements import split_statements
 from tableguard.sources.literal import literal_rows
 from tableguard.warehouse.audit import AuditTrail
-from tableguard.warehouse.catalog import IDENTIFIER, SESSION_STATEMENT, Schema, Table, TableError, unquote
-from tableguard.warehouse.copies import copy_table, move_table
-from tableguard.warehouse.evolve import ColumnRewrite
+from tableguard.warehouse.catalog import Schema, Table
 from tableguard.warehouse.ledger import Run, read_ledger
+from tableguard.warehouse.runner import SESSION_STATEMENT, Runner
 from tableguard.warehouse.snapshots import snapshot_table
-
-# If set, this format replaces the one in a CREATE's USING clause, for scripts written for another warehouse.
-FORMAT_SETTING = "spark.tableguard.storageFormat"
-
-_COLUMN = f"(?:{IDENTIFIER})"
-_ALTER_TABLE = r"(?i)ALTER\s+TABLE\s+(?:IF\s+EXISTS\s+)?\S+\s+"
-_DROP_COLUMNS = re.compile(rf"{_ALTER_TABLE}DROP\s+COLUMNS?\b\s*\(?\s*({_COLUMN}(?:\s*,\s*{_COLUMN})*)\s*\)?\s*;?")
-_RENAME_COLUMN = re.compile(rf"{_ALTER_TABLE}RENAME\s+COLUMN\s+({_COLUMN})\s+TO\s+({_COLUMN})\s*;?")
-_RETYPE_COLUMN = re.compile(rf"{_ALTER_TABLE}ALTER\s+COLUMN\s+({_COLUMN})\s+TYPE\s+([^;]+);?")
-_RENAME_TABLE = re.compile(rf"{_ALTER_TABLE}RENAME\s+TO\s+([^\s;]+)\s*;?")
-_FORMAT_CLAUSE = re.compile(r"""(?i)^(CREATE\s(?:'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|[^'"`])*?\bUSING\s+)\w+""")
+from tableguard.warehouse.staging import WRITTEN_BY
 
 
 class AmbiguousScript(ValueError):
@@ -58,111 +46,64 @@ def apply_script_file(schema: Schema, path: str, run: Run) -> list[str]:
 
 
 def apply_script(schema: Schema, sql_text: str | None, run: Run) -> list[str]:
-    """Apply a script and return the statements that this call ran."""
+    """Apply a script and return the statements that this call ran. A run without a script id is known by its text."""
     return list(apply_stepwise(schema, sql_text, run))
 
 
 def apply_stepwise(schema: Schema, sql_text: str | None, run: Run) -> Iterator[str]:
     """:func:`apply_script`, yielding each statement once it has been applied and audited."""
-    steps, trail, runner = _plan(schema, sql_text), AuditTrail(schema, run.commit_id), _Runner(schema, run)
-    for step in steps:
-        if trail.successes[step.statement] > 0:
-            trail.successes[step.statement] -= 1
-            runner.skip(step)
+    statements, run = script_statements(schema, sql_text), _identified(run, sql_text)
+    trail, records = AuditTrail(schema, run), read_ledger(schema).where(run.matches())
+    protected = set(map(tuple, records.select("catalog_name", "schema_name", "original_table").collect()))
+
+    def protect(table: Table) -> None:
+        if (key := (table.schema.catalog, table.schema.name, table.name)) not in protected:
+            snapshot_table(schema, str(table), run)
+            protected.add(key)
+
+    runner, n_applied = Runner(schema, protect), trail.count_applied(statements)
+    for seq, statement in enumerate(statements):
+        writer = f"{run.commit_id}/{run.script_id}/{seq}"
+        if seq < n_applied:
+            # What an earlier attempt did to its session must be done again.
+            if SESSION_STATEMENT.match(statement):
+                runner.execute(statement, writer)
             continue
         try:
-            runner.execute(step)
+            rewritten = runner.execute(statement, writer)
         except Exception as error:
-            trail.add(step.statement, FAILED)
-            raise StatementFailed(step.seq, step.statement, error) from error
+            trail.add(statement, FAILED, seq)
+            raise StatementFailed(seq, statement, error) from error
         # Outside the try: being unable to audit must not mark an applied statement as failed.
-        trail.add(step.statement, SUCCESS)
-        yield step.statement
-
-
-def derive_rollback(schema: Schema, sql_text: str | None, run: Run) -> str:
-    """The script that undoes ``sql_text``. A dropped table gets restore steps once the run has snapshotted it."""
-    script = literal_rows(schema.spark, "script_id BIGINT, sql_text STRING", [{"script_id": 0, "sql_text": sql_text}])
-    records = read_ledger(schema).where(F.col("commit_id") == run.commit_id).withColumn("script_id", F.lit(0))
-    return rollback_scripts(script.select("script_id"), split_statements(script), records).first().rollback_sql
-
-
-def _plan(schema: Schema, sql_text: str | None) -> list[Row]:
-    """The script's statements, cut and recognised by the same expressions that its review used."""
-    statement = F.col("statement")
-    steps = split_statements(literal_rows(schema.spark, "sql_text STRING", [{"sql_text": sql_text}])).select(
-        "seq",
-        "statement",
-        stmt.risky_operation(statement).isNotNull().alias("is_risky"),
-        stmt.risky_table(statement).alias("table_name"),
-        stmt.is_ambiguous(statement).alias("is_ambiguous"),
-    )
-    plan = sorted(steps.collect(), key=lambda step: step.seq)
-    doubtful = [step.statement for step in plan if step.is_ambiguous]
-    if doubtful:
+        trail.add(statement, SUCCESS, seq)
+        if rewritten:
+            rewritten.unmark(WRITTEN_BY)
+        yield statement
+
+
+def derive_rollback(schema: Schema, sql_text: str | None, run: Run, n_statements: int | None = None) -> str:
+    """The script that undoes ``sql_text``, or its first ``n_statements``.
+
+    A dropped table gets restore steps once the run has snapshotted it.
+    """
+    run = _identified(run, sql_text)
+    script = literal_rows(schema.spark, "script_id BIGINT, sql_text STRING", [{**vars(run), "sql_text": sql_text}])
+    statements = split_statements(script)
+    if n_statements is not None:
+        statements = statements.where(F.col("seq") < n_statements)
+    records = read_ledger(schema).where(run.matches())
+    return rollback_scripts(script.select("script_id"), statements, records).first().rollback_sql
+
+
+def script_statements(schema: Schema, sql_text: str | None) -> list[str]:
+    """The script's statements, cut by the same expression that its review used. A doubtful cut raises."""
+    script = literal_rows(schema.spark, "sql_text STRING", [{"sql_text": sql_text}])
+    steps = sorted(split_statements(script).withColumn("doubtful", is_ambiguous(F.col("statement"))).collect())
+    if doubtful := [step.statement for step in steps if step.doubtful]:
         raise AmbiguousScript("Comments, inner semicolons or open quotes in:\n" + "\n".join(doubtful))
-    return plan
-
-
-class _Runner:
-    """Executes the statements of one run. It knows which tables have their snapshot, and the script's USE and SET."""
-
-    def __init__(self, schema: Schema, run: Run):
-        self.schema, self.run = schema, run
-        self.current_schema, self.preamble = schema, []
-        records = read_ledger(schema).where(F.col("commit_id") == run.commit_id)
-        self.protected = set(map(tuple, records.select("schema_name", "original_table").collect()))
-
-    def skip(self, step: Row) -> None:
-        """Pass over a statement that an earlier attempt applied. What it did to that session must be done again."""
-        if SESSION_STATEMENT.match(step.statement):
-            self.execute(step)
-
-    def execute(self, step: Row) -> None:
-        if not step.is_risky:
-            self._send(step.statement)
-        elif step.table_name is None:
-            raise TableError("No table name follows a TABLE keyword, so there is no telling what to snapshot")
-        else:
-            self._change(self.current_schema.table(step.table_name), step.statement)
-
-    def _send(self, statement: str) -> None:
-        storage_format = self.schema.spark.conf.get(FORMAT_SETTING, None)
-        if storage_format:
-            statement = _FORMAT_CLAUSE.sub(rf"\g<1>{storage_format}", statement)
-        self.current_schema = self.schema.execute(*self.preamble, statement)
-        if SESSION_STATEMENT.match(statement):
-            self.preamble.append(statement)
-
-    def _change(self, table: Table, statement: str) -> None:
-        if not table.exists():
-            self._send(statement)
-        elif match := _DROP_COLUMNS.fullmatch(statement):
-            self._rewrite(ColumnRewrite.dropping(table, *map(unquote, re.findall(IDENTIFIER, match[1]))))
-        elif match := _RENAME_COLUMN.fullmatch(statement):
-            self._rewrite(ColumnRewrite.renaming(table, unquote(match[1]), unquote(match[2])))
-        elif match := _RETYPE_COLUMN.fullmatch(statement):
-            self._rewrite(ColumnRewrite.retyping(table, unquote(match[1]), match[2]))
-        elif (match := _RENAME_TABLE.fullmatch(statement)) and table.layout().partitioned_by and table.is_managed():
-            self._protect(table)
-            move_table(table, table.schema.table(match[1]))
-        else:
-            self._protect(table)
-            self._send(statement)
-
-    def _protect(self, table: Table) -> Table | None:
-        """Take and return the run's snapshot of the table, unless it already has one."""
-        if (table.schema.name, table.name) in self.protected:
-            return None
-        record = snapshot_table(self.schema, str(table), self.run)
-        self.protected.add((table.schema.name, table.name))
-        return Table(table.schema, record.backup_table)
-
-    def _rewrite(self, rewrite: ColumnRewrite) -> None:
-        if fresh_snapshot := self._protect(rewrite.table):
-            rewrite.run(fresh_snapshot)
-            return
-        # The run's snapshot lacks the changes made since. If the rewrite fails, this copy is kept.
-        working_copy = copy_table(rewrite.table, f"{rewrite.table.name}{BACKUP_MARKER}working")
-        rewrite.run(working_copy)
-        working_copy.drop()
+    return [step.statement for step in steps]
+
+
+def _identified(run: Run, sql_text: str | None) -> Run:
+    digest = hashlib.sha256((sql_text or "").encode()).digest()
+    return replace(run, script_id=int.from_bytes(digest[:8], signed=True)) if run.script_id is None else run

@@ -1,6 +1,7 @@
 """Writing audit rows: each schema's own audit table, and the archive that gathers them all."""
 
-from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -9,26 +10,36 @@ from pyspark.sql.types import StructType
 
 from tableguard.functions.names import AUDIT_TABLE
 from tableguard.functions.times import MICROSECOND, month_start
-from tableguard.operators.audit import AUDIT_COLUMNS, EXECUTE, SUCCESS
-from tableguard.sources.batches import unseen
+from tableguard.operators.audit import AUDIT_COLUMNS, EXECUTE, FAILED, SUCCESS
+from tableguard.plans.pruning import within_span
 from tableguard.sources.literal import literal_rows
 from tableguard.sources.tables import SCHEMAS
 from tableguard.warehouse.catalog import Schema, Table
 from tableguard.warehouse.layout import Layout
+from tableguard.warehouse.ledger import Run
 
-_AUDIT_SCHEMA = SCHEMAS["audit_log"]
+# A schema's own audit table also tells which statement of which script an attempt was.
+_PLACE_COLUMNS = "script_id BIGINT, seq BIGINT"
+_AUDIT_SCHEMA = f"{SCHEMAS['audit_log']}, {_PLACE_COLUMNS}"
 
 
 def read_audit(schema: Schema) -> DataFrame:
     table = schema.table(AUDIT_TABLE)
-    return table.latest_rows() if table.exists() else literal_rows(schema.spark, _AUDIT_SCHEMA)
+    return _with_places(table.latest_rows()) if table.exists() else literal_rows(schema.spark, _AUDIT_SCHEMA)
 
 
 def write_audit(schema: Schema, rows: DataFrame) -> None:
-    """Append to the schema's audit table, which is created on first use."""
+    """Append to the schema's audit table. It is created on first use, and widened if it lacks the script columns."""
     table = schema.table(AUDIT_TABLE)
     table.create_if_absent(Layout(StructType.fromDDL(_AUDIT_SCHEMA)))
-    table.insert(rows)
+    if "seq" not in table.rows().columns:
+        schema.spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({_PLACE_COLUMNS})")
+    table.insert(_with_places(rows))
+
+
+def _with_places(rows: DataFrame) -> DataFrame:
+    unknown = F.lit(None).cast("long")
+    return rows if "seq" in rows.columns else rows.withColumns({"script_id": unknown, "seq": unknown})
 
 
 def append_audit(archive: Table, delivery: DataFrame) -> None:
@@ -36,29 +47,44 @@ def append_audit(archive: Table, delivery: DataFrame) -> None:
 
     The archive is created on first use and partitioned by ``logged_month``. Only the months of the delivery are read.
     """
-    columns = StructType.fromDDL(f"{_AUDIT_SCHEMA}, logged_month DATE")
+    columns = StructType.fromDDL(f"{SCHEMAS['audit_log']}, logged_month DATE")
     archive.create_if_absent(Layout(columns, partitioned_by=("logged_month",)))
     events = delivery.select(*AUDIT_COLUMNS, month_start(F.col("logged_at")).alias("logged_month"))
-    archive.insert(unseen(events, archive.latest_rows(), "logged_month", "logged_at").hint("rebalance", "logged_month"))
+    stored = within_span(archive.latest_rows(), events, "logged_month", "logged_at")
+    # One aggregation folds the repeats within the delivery too, and before the shuffle, which EXCEPT does not.
+    both = events.withColumn("is_stored", F.lit(False)).union(stored.select(*events.columns, F.lit(True)))
+    distinct = both.groupBy(*events.columns).agg(F.bool_or("is_stored").alias("is_stored"))
+    archive.insert(distinct.where("NOT is_stored").hint("rebalance", "logged_month"))
 
 
 class AuditTrail:
-    """The audit rows of one commit in one schema: what earlier attempts achieved, and a way to add to them."""
-
-    def __init__(self, schema: Schema, commit_id: str):
-        self.schema, self.commit_id = schema, commit_id
-        earlier = (
-            read_audit(schema)
-            .where((F.col("commit_id") == commit_id) & (F.col("action") == EXECUTE))
-            .groupBy("statement")
-            .agg(F.count_if(F.col("status") == SUCCESS).alias("n_succeeded"), F.max("logged_at").alias("logged_at"))
-            .collect()
-        )
-        self.successes = Counter({row.statement: row.n_succeeded for row in earlier})
-        self._last_logged_at = max((row.logged_at for row in earlier), default=datetime.min)
-
-    def add(self, statement: str, status: str) -> None:
-        """Store one attempt. Times rise even if the clock does not, because they are all that orders the attempts."""
+    """The audit rows of one run in one schema: what its earlier attempts achieved, and a way to add to them."""
+
+    def __init__(self, schema: Schema, run: Run):
+        self.schema, self.run = schema, run
+        of_commit = read_audit(schema).where((F.col("commit_id") == run.commit_id) & (F.col("action") == EXECUTE))
+        success = F.when(run.matches() & (F.col("status") == SUCCESS), F.struct("seq", "statement"))
+        successes, last_logged_at = of_commit.agg(F.collect_set(success), F.max("logged_at")).first()
+        self._successes, self._last_logged_at = set(map(tuple, successes)), last_logged_at or datetime.min
+
+    def count_applied(self, statements: list[str]) -> int:
+        """How many of a script's leading statements have succeeded before."""
+        unfinished = (seq for seq, statement in enumerate(statements) if (seq, statement) not in self._successes)
+        return next(unfinished, len(statements))
+
+    def add(self, statement: str, status: str, seq: int | None = None) -> None:
+        """Store one attempt. Times rise within a commit even if the clock does not, so that they order its attempts."""
         self._last_logged_at = max(self.schema.clock(), self._last_logged_at + MICROSECOND)
-        values = (self.schema.name, self._last_logged_at, self.commit_id, statement, EXECUTE, status)
-        write_audit(self.schema, literal_rows(self.schema.spark, _AUDIT_SCHEMA, [dict(zip(AUDIT_COLUMNS, values))]))
+        values = (self.schema.name, self._last_logged_at, self.run.commit_id, statement, EXECUTE, status)
+        row = dict(zip(AUDIT_COLUMNS, values), script_id=self.run.script_id, seq=seq)
+        write_audit(self.schema, literal_rows(self.schema.spark, _AUDIT_SCHEMA, [row]))
+
+    @contextmanager
+    def attempt(self, statement: str) -> Iterator[None]:
+        """Audit a ``with`` block as ``statement``, by whether it raises."""
+        try:
+            yield
+        except Exception:
+            self.add(statement, FAILED)
+            raise
+        self.add(statement, SUCCESS)

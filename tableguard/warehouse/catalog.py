@@ -1,4 +1,4 @@
-"""Handles on the schemas and tables of the session catalog."""
+"""Handles on schemas and tables."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
+from urllib import parse
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -16,14 +17,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tableguard.plans.scratch import new_folder
-from tableguard.warehouse.layout import Layout, literal, quote
+from tableguard.warehouse.layout import Layout, literal, pairs, quote
 
 SESSION_CATALOG = "spark_catalog"
-IDENTIFIER = r"`(?:[^`]|``)+`|\w+"
-SESSION_STATEMENT = re.compile(r"(?i)(?:USE|SET|RESET)\b")
+IDENTIFIER = r"(?:`(?:[^`]|``)++`|\w++)"
+QUALIFIED_NAME = rf"{IDENTIFIER}(?:\s*\.\s*{IDENTIFIER})*+"
 
-# The formats whose whole definition is in the catalog, so that a table can be rebuilt from it.
-FILE_FORMATS = ("parquet", "orc", "avro", "json", "csv")
+# Spark's own file formats. Their whole definition is in the catalog, so a table can be made again from it.
+FILE_FORMATS = ("parquet", "orc", "avro", "json", "csv", "xml", "text")
+
+# Marks are table properties for this library's own use. They are not part of a table's layout.
+_MARK_PREFIX = "tableguard."
 
 Clock = Callable[[], datetime]
 
@@ -40,51 +44,75 @@ def unquote(identifier: str) -> str:
     return identifier[1:-1].replace("``", "`") if identifier.startswith("`") else identifier
 
 
+def identifiers(text: str) -> list[str]:
+    """The names in a list or a qualified name, without their quotes."""
+    return [unquote(identifier) for identifier in re.findall(IDENTIFIER, text)]
+
+
+def run_to_end(spark: SparkSession, statement: str) -> None:
+    """Run a statement. If it is a query, its rows are computed and discarded."""
+    result = spark.sql(statement)
+    if not result.isLocal():
+        result.write.save(format="noop", mode="append")
+
+
 @dataclass(frozen=True)
 class Schema:
-    """One schema, and the clock that stamps its snapshots and audit rows."""
+    """One schema of one catalog, and the clock that stamps its snapshots and audit rows."""
 
     spark: SparkSession
     name: str
     clock: Clock = utc_now
+    catalog: str = SESSION_CATALOG
+
+    def __post_init__(self) -> None:
+        if self.catalog != SESSION_CATALOG and not self.spark.conf.get(f"spark.sql.catalog.{self.catalog}", None):
+            raise TableError(f"The session has no catalog {self.catalog}")
+
+    def __str__(self) -> str:
+        return f"{quote(self.catalog)}.{quote(self.name.lower())}"
 
     @classmethod
     def scratch(cls, spark: SparkSession, clock: Clock = utc_now) -> Schema:
         """A new, empty schema in the shared folder, for trial loads and rehearsals."""
         schema = cls(spark, f"scratch_{uuid.uuid4().hex}", clock)
-        spark.sql(f"CREATE SCHEMA {quote(schema.name)} LOCATION {literal(new_folder(spark, 'schema'))}")
+        spark.sql(f"CREATE SCHEMA {schema} LOCATION {literal(new_folder(spark, 'schema'))}")
         return schema
 
     def table(self, name: str) -> Table:
         """The table that a script running here means by ``name``, which may be quoted or qualified."""
-        match = re.fullmatch(rf"(?:(?:`?{SESSION_CATALOG}`?\.)?({IDENTIFIER})\.)?({IDENTIFIER})", name.lower())
-        if not match:
-            raise TableError(f"{name!r} does not name a table in the session catalog")
-        owner = Schema(self.spark, unquote(match[1] or self.name.lower()), self.clock)
-        return Table(owner, unquote(match[2]))
+        parts = identifiers(name.lower())
+        if len(parts) > 3 or not re.fullmatch(QUALIFIED_NAME, name):
+            raise TableError(f"{name!r} does not name a table")
+        catalog, owner, table = [self.catalog, self.name.lower()][: 3 - len(parts)] + parts
+        return Table(replace(self, name=owner, catalog=catalog), table)
 
     def listing(self) -> DataFrame:
         """``schema_name``, ``table_name`` and ``is_temporary`` of everything that the catalog lists here."""
-        return self.spark.sql(f"SHOW TABLES IN {quote(self.name)}").select(
+        return self.spark.sql(f"SHOW TABLES IN {self}").select(
             F.lit(self.name).alias("schema_name"),
             F.col("tableName").alias("table_name"),
             F.col("isTemporary").alias("is_temporary"),
         )
 
-    def execute(self, *statements: str) -> Schema:
-        """Run statements with this as the current schema, and return the schema that is current after them.
+    @contextmanager
+    def made_current(self, *preamble: str) -> Iterator[Schema]:
+        """Make this the session's schema for a ``with`` block, and run the USE and SET statements ``preamble``.
 
-        Their USE and SET last only for this call. A query is run to its end and its rows are discarded.
+        Yields the schema that is current after those. Their effects end with the block.
         """
-        with _session_restored(self.spark, settings=any(map(SESSION_STATEMENT.match, statements))):
-            self.spark.catalog.setCurrentDatabase(quote(self.name))
-            for statement in statements:
-                result = self.spark.sql(statement)
-                if not result.isLocal():
-                    result.write.save(format="noop", mode="append")
-            if self.spark.catalog.currentCatalog() != SESSION_CATALOG:
-                raise TableError("Tables outside the session catalog cannot be protected")
-            return replace(self, name=self.spark.catalog.currentDatabase())
+        catalog = self.spark.catalog
+        with _session_restored(self.spark, settings=bool(preamble)):
+            catalog.setCurrentCatalog(self.catalog)
+            catalog.setCurrentDatabase(quote(self.name))
+            for statement in preamble:
+                self.spark.sql(statement)
+            yield replace(self, name=unquote(catalog.currentDatabase()), catalog=catalog.currentCatalog())
+
+    def execute(self, statement: str) -> None:
+        """Run one statement here, unguarded."""
+        with self.made_current():
+            run_to_end(self.spark, statement)
 
 
 @dataclass(frozen=True)
@@ -95,7 +123,7 @@ class Table:
     name: str
 
     def __str__(self) -> str:
-        return f"{quote(self.schema.name)}.{quote(self.name)}"
+        return f"{self.schema}.{quote(self.name)}"
 
     @property
     def spark(self) -> SparkSession:
@@ -112,47 +140,27 @@ class Table:
         self.spark.catalog.refreshTable(str(self))
         return self.rows()
 
-    def is_managed(self) -> bool:
-        return self.spark.catalog.getTable(str(self)).tableType == "MANAGED"
-
     def layout(self) -> Layout:
-        """The layout on record in the catalog.
+        """The layout on record in the catalog."""
+        layout = self._described()
+        own = {key: value for key, value in layout.properties.items() if not key.startswith(_MARK_PREFIX)}
+        return replace(layout, properties=own)
 
-        DESCRIBE and SHOW CREATE TABLE mask every property whose key holds a word such as ``url``, and a table rebuilt
-        from their output would lose those values. So this reads the catalog's entry itself.
-        """
-        if not self.exists():
-            raise TableError(f"There is no table {self}")
-        entry = self.spark._jsparkSession.sharedState().externalCatalog().getTable(self.schema.name.lower(), self.name)
-        provider = entry.provider().get().lower() if entry.provider().isDefined() else None
-        if provider not in FILE_FORMATS:
-            raise TableError(f"{self} is not a table in one of the formats {', '.join(FILE_FORMATS)}")
-        as_java = getattr(self.spark._jvm, "scala.jdk.javaapi.CollectionConverters").asJava
-        as_json = getattr(self.spark._jvm, "com.fasterxml.jackson.databind.ObjectMapper")().writeValueAsString
-
-        def from_scala(collection: JavaObject) -> list | dict:
-            return json.loads(as_json(as_java(collection)))
-
-        bucketing = {}
-        if entry.bucketSpec().isDefined():
-            spec = entry.bucketSpec().get()
-            bucketing = {
-                "n_buckets": spec.numBuckets(),
-                "bucketed_by": tuple(from_scala(spec.bucketColumnNames())),
-                "sorted_by": tuple(from_scala(spec.sortColumnNames())),
-            }
-        return Layout(
-            columns=StructType.fromJson(json.loads(entry.schema().json())),
-            provider=provider,
-            partitioned_by=tuple(from_scala(entry.partitionColumnNames())),
-            properties=dict(from_scala(entry.properties())),
-            options=dict(from_scala(entry.storage().properties())),
-            comment=entry.comment().get() if entry.comment().isDefined() else None,
-            **bucketing,
-        )
+    def marks(self) -> dict[str, str]:
+        properties = self._described().properties.items()
+        return {key.removeprefix(_MARK_PREFIX): value for key, value in properties if key.startswith(_MARK_PREFIX)}
+
+    def mark(self, **marks: str) -> None:
+        properties = {_MARK_PREFIX + key: value for key, value in marks.items()}
+        self.spark.sql(f"ALTER TABLE {self} SET TBLPROPERTIES ({pairs(properties)})")
+
+    def unmark(self, key: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self} UNSET TBLPROPERTIES IF EXISTS ({literal(_MARK_PREFIX + key)})")
 
     def create(self, layout: Layout) -> None:
         self.spark.sql(f"CREATE TABLE {self} {layout.to_sql()}")
+        if layout.location and layout.partitioned_by:
+            self.spark.catalog.recoverPartitions(str(self))
 
     def create_if_absent(self, layout: Layout) -> None:
         if not self.exists():
@@ -162,12 +170,63 @@ class Table:
         """Append ``rows``, matched to the table's columns by name."""
         rows.select(*map(quote, self.rows().columns)).write.insertInto(str(self))
 
+    def rename(self, name: str) -> None:
+        """Only for unpartitioned tables: partitions can be left pointing at the old folder."""
+        self.spark.sql(f"ALTER TABLE {self} RENAME TO {quote(self.schema.name)}.{quote(name)}")
+
     def truncate(self) -> None:
         self.spark.sql(f"TRUNCATE TABLE {self}")
 
     def drop(self) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self}")
 
+    def _described(self) -> Layout:
+        if not self.exists():
+            raise TableError(f"There is no table {self}")
+        if self.schema.catalog == SESSION_CATALOG:
+            return _session_catalog_entry(self)
+        columns = self.spark.catalog.listColumns(str(self))
+        partitioned_by = tuple(column.name for column in columns if column.isPartition)
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self}").collect())
+        return Layout(self.rows().schema, None, partitioned_by, properties)
+
+
+def _session_catalog_entry(table: Table) -> Layout:
+    """A table's entry, read from the catalog itself.
+
+    DESCRIBE and SHOW CREATE TABLE mask every property whose key holds a word such as ``url``, and a table rebuilt from
+    their output would lose those values.
+    """
+    jvm = table.spark._jvm
+    entry = table.spark._jsparkSession.sharedState().externalCatalog().getTable(table.schema.name.lower(), table.name)
+    kind = entry.tableType().name()
+    if kind == "VIEW":
+        raise TableError(f"{table} is a view")
+    as_java = getattr(jvm, "scala.jdk.javaapi.CollectionConverters").asJava
+    as_json = getattr(jvm, "com.fasterxml.jackson.databind.ObjectMapper")().writeValueAsString
+
+    def from_scala(collection: JavaObject) -> list | dict:
+        return json.loads(as_json(as_java(collection)))
+
+    bucketing = {}
+    if entry.bucketSpec().isDefined():
+        spec = entry.bucketSpec().get()
+        bucketing = {
+            "n_buckets": spec.numBuckets(),
+            "bucketed_by": tuple(from_scala(spec.bucketColumnNames())),
+            "sorted_by": tuple(from_scala(spec.sortColumnNames())),
+        }
+    return Layout(
+        columns=StructType.fromJson(json.loads(entry.schema().json())),
+        provider=entry.provider().get().lower() if entry.provider().isDefined() else None,
+        partitioned_by=tuple(from_scala(entry.partitionColumnNames())),
+        properties=dict(from_scala(entry.properties())),
+        options=dict(from_scala(entry.storage().properties())),
+        comment=entry.comment().get() if entry.comment().isDefined() else None,
+        location=parse.unquote(entry.location().toString()) if kind == "EXTERNAL" else None,
+        **bucketing,
+    )
+
 
 @contextmanager
 def _session_restored(spark: SparkSession, settings: bool) -> Iterator[None]:
@@ -183,4 +242,5 @@ def _session_restored(spark: SparkSession, settings: bool) -> Iterator[None]:
         for key, value in before.items() - after.items():
             spark.conf.set(key, value)
         spark.catalog.setCurrentCatalog(catalog)
-        spark.catalog.setCurrentDatabase(database)
+        if database:
+            spark.catalog.setCurrentDatabase(database)

@@ -1,72 +1,59 @@
-"""Checked copies of tables, and rebuilding a table from one.
-
-A table is never replaced by renaming another one into its place: renaming a partitioned table can leave its
-partitions pointing at the old folder, and on an object store a rename is a copy anyway.
-"""
+"""Checked copies of tables."""
 
+import json
 from dataclasses import replace
 from itertools import count
 
-from pyspark.sql import DataFrame
-
-from tableguard.operators.compare import same_rows
-from tableguard.warehouse.catalog import Table, TableError
-from tableguard.warehouse.layout import Layout, literal
+from tableguard.operators.compare import checksums
+from tableguard.warehouse.catalog import FILE_FORMATS, Table, TableError
+from tableguard.warehouse.layout import Layout
+from tableguard.warehouse.staging import settle
 
-# While a table is being rebuilt, this property names the copy that still has its rows.
-REBUILDING_FROM = "tableguard.rebuilding_from"
+# The formats that give back every value as it was written; ``None`` is another catalog's own.
+_EXACT_FORMATS = ("parquet", "orc", None)
 
 
 def copy_table(table: Table, name: str) -> Table:
-    """Copy a table's layout and rows to ``name``, or ``name_2`` and so on if that is taken, and check the copy."""
+    """Copy a table to ``name``, or ``name_2`` and so on if that is taken, and check the copy.
+
+    The copy is marked with its checksum and with what :func:`original_layout` needs.
+    """
+    settle(table)
     candidates = (Table(table.schema, name if number == 1 else f"{name}_{number}") for number in count(1))
-    copy = next(candidate for candidate in candidates if not candidate.exists())
-    _write_copy(table, copy)
+    copy, layout = next(candidate for candidate in candidates if not candidate.exists()), table.layout()
+    checksum = _write_copy(table, copy, exact_layout(layout))
+    # The options of a table that is not made of plain files may hold credentials.
+    options = layout.options if layout.provider in FILE_FORMATS else {}
+    origin = {"provider": layout.provider, "options": options, "location": layout.location}
+    copy.mark(checksum=checksum, origin=json.dumps(origin))
     return copy
 
 
-def move_table(table: Table, destination: Table) -> None:
-    """Rename a managed table by way of a checked copy."""
-    _write_copy(table, destination)
-    table.drop()
+def exact_layout(layout: Layout) -> Layout:
+    """``layout`` for a managed table in a format that loses nothing. CSV, for one, trims text as it is written."""
+    managed = replace(layout, location=None)
+    return managed if layout.provider in _EXACT_FORMATS else replace(managed, provider="parquet", options={})
 
 
-def rebuild(table: Table, layout: Layout, rows: DataFrame, copy: Table) -> None:
-    """Give a managed table a new layout and new rows. ``copy`` is its current state, to which it returns on failure."""
-    try:
-        _recreate(table, layout, rows, copy)
-    except Exception:
-        _recreate(table, copy.layout(), copy.rows(), copy)
-        raise
+def original_layout(copy: Table) -> Layout:
+    """The layout of the table that ``copy`` was made from."""
+    return replace(copy.layout(), **json.loads(copy.marks().get("origin", "{}")))
 
 
-def settled_layout(table: Table) -> Layout:
-    """The table's layout. If a process died while rebuilding the table, it is first returned to its earlier state."""
-    layout = table.layout()
-    if REBUILDING_FROM in layout.properties:
-        copy = Table(table.schema, layout.properties[REBUILDING_FROM])
-        layout = copy.layout()
-        _recreate(table, layout, copy.rows(), copy)
-    return layout
+def move_table(table: Table, destination: Table) -> None:
+    """Rename a managed table by way of a checked copy, which is safe for a partitioned one."""
+    _write_copy(table, destination, table.layout())
+    table.drop()
 
 
-def _write_copy(table: Table, copy: Table) -> None:
-    copy.create(settled_layout(table))
+def _write_copy(table: Table, copy: Table, layout: Layout) -> str:
+    copy.create(layout)
     try:
         copy.insert(table.latest_rows())
-        if not same_rows(table.rows(), copy.rows()):
+        expected, found = checksums(table.rows(), copy.rows())
+        if found != expected:
             raise TableError(f"The copy {copy} differs from {table}")
     except Exception:
         copy.drop()
         raise
-
-
-def _recreate(table: Table, layout: Layout, rows: DataFrame, copy: Table) -> None:
-    if table.exists():
-        # Deleting files is the slow part. Doing that first, under the mark, leaves the name absent only for a moment.
-        table.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({literal(REBUILDING_FROM)} = {literal(copy.name)})")
-        table.truncate()
-        table.drop()
-    table.create(replace(layout, properties={**layout.properties, REBUILDING_FROM: copy.name}))
-    table.insert(rows)
-    table.spark.sql(f"ALTER TABLE {table} UNSET TBLPROPERTIES ({literal(REBUILDING_FROM)})")
+    return found

@@ -1,58 +1,31 @@
 """Guarded changes to one table. Each refuses a bad request first, then takes a snapshot, and only then acts."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
-from typing import Self
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from tableguard.operators.audit import FAILED, SUCCESS
 from tableguard.operators.feed import merge_rows
-from tableguard.plans.scratch import materialize
+from tableguard.warehouse import rewrites
 from tableguard.warehouse.audit import AuditTrail
-from tableguard.warehouse.catalog import Schema, Table, TableError
-from tableguard.warehouse.copies import rebuild, settled_layout
-from tableguard.warehouse.layout import Layout, quote
+from tableguard.warehouse.catalog import Schema, Table
+from tableguard.warehouse.layout import quote
 from tableguard.warehouse.ledger import Run, SnapshotRecord
 from tableguard.warehouse.snapshots import snapshot_table
+from tableguard.warehouse.staging import WRITTEN_BY, Rewrite, replace_table, require_managed, settle
 
 
-@dataclass(frozen=True)
-class ColumnRewrite:
-    """A column change that file-based tables cannot make in place. Creating one checks that it is possible."""
+class RowChange(NamedTuple):
+    """The snapshot that was taken first, and how many rows met the condition."""
 
-    table: Table
-    layout: Layout
-    values: Mapping[str, Column] = field(default_factory=dict)
-
-    @classmethod
-    def dropping(cls, table: Table, *columns: str) -> Self:
-        layout = _rewritable_layout(table)
-        for column in columns:
-            layout = layout.without_column(column)
-        return cls(table, layout)
-
-    @classmethod
-    def renaming(cls, table: Table, old: str, new: str) -> Self:
-        return cls(table, _rewritable_layout(table).with_column_renamed(old, new), {new: F.col(quote(old))})
-
-    @classmethod
-    def retyping(cls, table: Table, column: str, type_name: str) -> Self:
-        data_type, value = DataType.fromDDL(type_name), F.col(quote(column))
-        misfit = F.when(value.isNotNull(), F.raise_error(f"A value of {column} does not fit {type_name}"))
-        layout = _rewritable_layout(table).with_column_retyped(column, data_type)
-        return cls(table, layout, {column: F.coalesce(value.try_cast(data_type), misfit)})
-
-    def run(self, copy: Table) -> None:
-        """Rewrite the table from ``copy``, which must hold its current rows."""
-        rebuild(self.table, self.layout, copy.rows().withColumns(dict(self.values)), copy)
+    record: SnapshotRecord
+    n_rows: int
 
 
 def add_column(schema: Schema, name: str, column: str, data_type: str, run: Run | None = None) -> SnapshotRecord:
     """Add a column after the other data columns. No file is rewritten; existing rows read null."""
-    table = schema.table(name)
+    table = _settled(schema, name)
     table.layout().require_free(column)
     definition = StructType().add(column, DataType.fromDDL(data_type)).toDDL()
     record = snapshot_table(schema, name, run)
@@ -62,17 +35,17 @@ def add_column(schema: Schema, name: str, column: str, data_type: str, run: Run
 
 def drop_column(schema: Schema, name: str, column: str, run: Run | None = None) -> SnapshotRecord:
     """Remove a column, keeping every row and the table's name, partitioning and properties."""
-    return _snapshot_and_rewrite(schema, ColumnRewrite.dropping(schema.table(name), column), run)
+    return _snapshot_and_rewrite(schema, name, rewrites.dropping_columns(_settled(schema, name), [column]), run)
 
 
 def rename_column(schema: Schema, name: str, old: str, new: str, run: Run | None = None) -> SnapshotRecord:
     """Rename a column, keeping its place, type and values."""
-    return _snapshot_and_rewrite(schema, ColumnRewrite.renaming(schema.table(name), old, new), run)
+    return _snapshot_and_rewrite(schema, name, rewrites.renaming_column(_settled(schema, name), old, new), run)
 
 
 def retype_column(schema: Schema, name: str, column: str, data_type: str, run: Run | None = None) -> SnapshotRecord:
     """Convert a column to another type. If any value does not fit, the table stays as it was."""
-    return _snapshot_and_rewrite(schema, ColumnRewrite.retyping(schema.table(name), column, data_type), run)
+    return _snapshot_and_rewrite(schema, name, rewrites.retyping_column(_settled(schema, name), column, data_type), run)
 
 
 def truncate_table(schema: Schema, name: str, run: Run | None = None) -> SnapshotRecord:
@@ -89,33 +62,43 @@ def drop_table(schema: Schema, name: str, run: Run | None = None) -> SnapshotRec
     return record
 
 
+def delete_rows(schema: Schema, name: str, condition: str, run: Run) -> RowChange:
+    """Delete the rows for which the SQL ``condition`` is true, and audit that. Where it is null, the row stays."""
+    with AuditTrail(schema, run).attempt(f"DELETE FROM {name} WHERE {condition}"), schema.made_current():
+        rewrite = rewrites.deleting(table := _settled(schema, name), condition)
+        n_rows = table.rows().where(condition).count()
+        return RowChange(_snapshot_and_rewrite(schema, name, rewrite, run), n_rows)
+
+
+def update_rows(schema: Schema, name: str, assignments: str, condition: str, run: Run) -> RowChange:
+    """Make SQL ``assignments``, such as ``a = 1, b = a``, where ``condition`` is true, and audit that.
+
+    Both see each row's old values. If any new value does not fit its column, the table stays as it was.
+    """
+    with AuditTrail(schema, run).attempt(f"UPDATE {name} SET {assignments} WHERE {condition}"), schema.made_current():
+        rewrite = rewrites.updating(table := _settled(schema, name), assignments, condition)
+        n_rows = table.rows().where(condition).count()
+        return RowChange(_snapshot_and_rewrite(schema, name, rewrite, run), n_rows)
+
+
 def merge_into(
     schema: Schema, name: str, updates: DataFrame, keys: list[str], on_insert: Mapping[str, Column], run: Run
 ) -> SnapshotRecord:
     """Upsert ``updates`` as :func:`~tableguard.operators.feed.merge_rows` describes, and audit the merge."""
-    table = schema.table(name)
-    layout, trail = _rewritable_layout(table), AuditTrail(schema, run.commit_id)
-    statement = f"MERGE INTO {name} ON {', '.join(map(quote, keys))}"
-    try:
-        record = snapshot_table(schema, name, run)
-        snapshot = Table(table.schema, record.backup_table)
-        # The updates may have been derived from the table, so they are stored before it is replaced.
-        rebuild(table, layout, merge_rows(snapshot.rows(), materialize(updates), keys, on_insert), snapshot)
-    except Exception:
-        trail.add(statement, FAILED)
-        raise
-    trail.add(statement, SUCCESS)
-    return record
+    with AuditTrail(schema, run).attempt(f"MERGE INTO {name} ON {', '.join(map(quote, keys))}"):
+        table = _settled(schema, name)
+        rewrite = rewrites.with_rows(table.layout(), merge_rows(table.latest_rows(), updates, keys, on_insert))
+        return _snapshot_and_rewrite(schema, name, rewrite, run)
 
 
-def _rewritable_layout(table: Table) -> Layout:
-    layout = settled_layout(table)
-    if not table.is_managed():
-        raise TableError(f"{table} is external; rewriting it would abandon its files")
-    return layout
+def _settled(schema: Schema, name: str) -> Table:
+    settle(table := schema.table(name))
+    return table
 
 
-def _snapshot_and_rewrite(schema: Schema, rewrite: ColumnRewrite, run: Run | None) -> SnapshotRecord:
-    record = snapshot_table(schema, str(rewrite.table), run)
-    rewrite.run(Table(rewrite.table.schema, record.backup_table))
+def _snapshot_and_rewrite(schema: Schema, name: str, rewrite: Rewrite, run: Run | None) -> SnapshotRecord:
+    require_managed(table := schema.table(name))
+    record = snapshot_table(schema, name, run)
+    replace_table(table, rewrite, writer=record.backup_table)
+    table.unmark(WRITTEN_BY)
     return record

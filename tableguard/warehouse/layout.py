@@ -1,4 +1,4 @@
-"""Everything about a table except its name, location and rows."""
+"""Everything about a table except its name and rows."""
 
 from __future__ import annotations
 
@@ -22,8 +22,10 @@ def literal(text: str) -> str:
 
 @dataclass(frozen=True)
 class Layout:
+    """A ``provider`` of ``None`` leaves the format to the catalog. Only an external table has a ``location``."""
+
     columns: StructType
-    provider: str = "parquet"
+    provider: str | None = "parquet"
     partitioned_by: tuple[str, ...] = ()
     properties: Mapping[str, str] = field(default_factory=dict)
     options: Mapping[str, str] = field(default_factory=dict)
@@ -31,18 +33,21 @@ class Layout:
     n_buckets: int = 0
     bucketed_by: tuple[str, ...] = ()
     sorted_by: tuple[str, ...] = ()
+    location: str | None = None
 
     def to_sql(self) -> str:
         """What follows the name in the table's ``CREATE TABLE``."""
         clauses = [
-            f"({self.columns.toDDL()}) USING {self.provider}",
-            self.options and f"OPTIONS ({_pairs(self.options)})",
+            f"({self.columns.toDDL()})",
+            self.provider and f"USING {self.provider}",
+            self.options and f"OPTIONS ({pairs(self.options)})",
             self.partitioned_by and f"PARTITIONED BY ({_names(self.partitioned_by)})",
             self.bucketed_by and f"CLUSTERED BY ({_names(self.bucketed_by)})",
             self.sorted_by and f"SORTED BY ({_names(self.sorted_by)})",
             self.n_buckets and f"INTO {self.n_buckets} BUCKETS",
+            self.location and f"LOCATION {literal(self.location)}",
             self.comment and f"COMMENT {literal(self.comment)}",
-            self.properties and f"TBLPROPERTIES ({_pairs(self.properties)})",
+            self.properties and f"TBLPROPERTIES ({pairs(self.properties)})",
         ]
         return " ".join(filter(None, clauses))
 
@@ -94,5 +99,5 @@ def _names(names: Iterable[str]) -> str:
     return ", ".join(map(quote, names))
 
 
-def _pairs(settings: Mapping[str, str]) -> str:
+def pairs(settings: Mapping[str, str]) -> str:
     return ", ".join(f"{literal(key)} = {literal(value)}" for key, value in settings.items())

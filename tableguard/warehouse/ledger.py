@@ -3,7 +3,8 @@
 import json
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tableguard import files
@@ -33,6 +34,10 @@ class Run:
     commit_id: str
     script_id: int | None = None
 
+    def matches(self) -> Column:
+        """Whether a snapshot record or an audit row belongs to this run."""
+        return (F.col("commit_id") == self.commit_id) & F.col("script_id").eqNullSafe(self.script_id)
+
 
 @dataclass(frozen=True)
 class SnapshotRecord:

@@ -1,28 +1,58 @@
 """Restoring tables from their snapshots. Snapshots are always kept."""
 
+import logging
+import uuid
+
 from pyspark.sql import SparkSession
 
+from tableguard.functions.names import BACKUP_MARKER
+from tableguard.operators.compare import checksums
 from tableguard.operators.reverts import revert_restore_plan
 from tableguard.sources.literal import literal_rows
-from tableguard.warehouse.catalog import Schema, Table, TableError
+from tableguard.warehouse.catalog import FILE_FORMATS, Schema, Table, TableError
+from tableguard.warehouse.copies import original_layout
+from tableguard.warehouse.layout import Layout
 from tableguard.warehouse.ledger import SnapshotRecord, read_ledger, read_record_file
+from tableguard.warehouse.staging import WRITTEN_BY, settle
 
-
-def restore_table(table: Table, snapshot: Table) -> None:
-    """Give ``table``, present or not, the layout and rows of ``snapshot``. Restoring again repairs an interruption."""
-    reset_table(table, snapshot)
-    table.insert(snapshot.rows())
+log = logging.getLogger(__name__)
 
 
-def reset_table(table: Table, snapshot: Table) -> None:
-    """The first half of a restore: leave ``table`` empty, in the snapshot's layout. Without a snapshot, raise first.
+def restore_table(table: Table, snapshot: Table) -> None:
+    """Give ``table``, present or not, the layout and rows that it had when ``snapshot`` was taken.
 
-    A table whose layout has not changed is emptied in place, which keeps its catalog entry and the grants on it.
+    The snapshot is read in full and held to its checksum before the table is touched, and so is the table afterwards.
+    If its old format cannot be made again or would alter values, the table comes back in the snapshot's. Restoring
+    again repairs an interruption.
     """
-    layout = snapshot.layout()
+    recorded, stored = snapshot.marks().get("checksum"), snapshot.layout()
     if str(table) == str(snapshot):
         raise TableError(f"{table} cannot be restored from itself")
-    if table.exists() and table.layout() == layout and table.is_managed():
+    (checksum,) = checksums(snapshot.latest_rows())
+    if recorded not in (None, checksum):
+        raise TableError(f"{snapshot} no longer holds the rows that were copied to it")
+
+    settle(table)
+    original, current = original_layout(snapshot), table.layout() if table.exists() else None
+    if original.location:
+        _register_again(table, original, checksum)
+        return
+    if current and current.location:
+        raise TableError(f"{table} is external; restoring a managed table over it would abandon its files")
+    can_be_made = original.provider in FILE_FORMATS or original == current
+    for layout in [original, stored] if can_be_made and original != stored else [stored]:
+        reset_table(table, layout)
+        table.insert(snapshot.rows())
+        if checksums(table.rows()) == [checksum]:
+            if layout != original:
+                log.warning("%s was restored as %s, not as %s", table, layout.provider, original.provider)
+            return
+    raise TableError(f"The restored {table} differs from {snapshot}")
+
+
+def reset_table(table: Table, layout: Layout) -> None:
+    """Leave ``table`` empty and in ``layout``. If it has that already, it keeps its catalog entry and its grants."""
+    if table.exists() and table.layout() == layout and WRITTEN_BY not in table.marks():
         table.truncate()
     else:
         table.drop()
@@ -30,8 +60,8 @@ def reset_table(table: Table, snapshot: Table) -> None:
 
 
 def restore_from_record(spark: SparkSession, record: SnapshotRecord) -> Table:
-    """Restore the table that a record names, in the recorded schema."""
-    schema = Schema(spark, record.schema_name)
+    """Restore the table that a record names, in the recorded catalog and schema."""
+    schema = Schema(spark, record.schema_name, catalog=record.catalog_name)
     table = schema.table(record.original_table)
     restore_table(table, schema.table(record.backup_table))
     return table
@@ -44,9 +74,23 @@ def restore_from_record_file(spark: SparkSession, path: str) -> Table:
 def restore_reverted(schema: Schema, message: str) -> list[Table]:
     """If ``message`` is a git revert, restore every table that the reverted commit snapshotted, and no other."""
     commit = literal_rows(schema.spark, "commit_id STRING, message STRING", [{"message": message}])
-    restored = []
-    for step in revert_restore_plan(commit, read_ledger(schema)).toLocalIterator():
-        owner = Schema(schema.spark, step.schema_name)
-        restored.append(Table(owner, step.table_name))
-        restore_table(restored[-1], Table(owner, step.backup_table))
+    ledger, restored = read_ledger(schema), []
+    for (catalog,) in ledger.select("catalog_name").distinct().collect():
+        for step in revert_restore_plan(commit, ledger.where(ledger.catalog_name == catalog)).toLocalIterator():
+            owner = Schema(schema.spark, step.schema_name, catalog=catalog)
+            restored.append(Table(owner, step.table_name))
+            restore_table(restored[-1], Table(owner, step.backup_table))
     return restored
+
+
+def _register_again(table: Table, layout: Layout, checksum: str) -> None:
+    """Restore an external table's catalog entry. Its files are not ours to replace, so they must be as they were."""
+    probe = Table(table.schema, f"{table.name}{BACKUP_MARKER}{uuid.uuid4().hex}")
+    probe.create(layout)
+    try:
+        if checksums(probe.latest_rows()) != [checksum]:
+            raise TableError(f"{table} is external and its files have changed; copy the snapshot's rows there by hand")
+    finally:
+        probe.drop()
+    table.drop()
+    table.create(layout)

@@ -1,41 +1,27 @@
-"""Applying a queue of scripts to real schemas."""
+"""Applying one schema's queue of scripts."""
 
 import logging
 from collections import Counter
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableguard.plans.scratch import materialize
-from tableguard.session import isolated_session
 from tableguard.warehouse.apply import AmbiguousScript, StatementFailed, apply_script
-from tableguard.warehouse.catalog import Clock, Schema, utc_now
-from tableguard.warehouse.layout import quote
+from tableguard.warehouse.catalog import Schema
 from tableguard.warehouse.ledger import Run
 
 log = logging.getLogger(__name__)
 
 
-def apply_scripts(scripts: DataFrame, clock: Clock = utc_now, n_parallel: int = 8) -> Counter[str]:
-    """Apply rows of ``change_scripts`` in push order within each schema, working on ``n_parallel`` schemas at a time.
+def apply_scripts(schema: Schema, scripts: DataFrame) -> Counter[str]:
+    """Apply the schema's rows of ``change_scripts`` in push order. Other schemas are left to runs of their own.
 
     A script that fails or is refused does not hold up later ones, and calling this again resumes where it left off.
-    Returns how many scripts were ``applied``, ``failed`` and ``refused``; the audit tables have the details.
+    Returns how many scripts were ``applied``, ``failed`` and ``refused``; the audit table has the details.
     """
-    columns = ["script_id", "commit_id", "pushed_at", "sql_text"]
-    queue = materialize(scripts.select(F.lower("schema_name").alias("schema_name"), *columns).sort("schema_name"))
-
-    def drain(schema_name: str) -> Counter[str]:
-        # The current schema is a property of the session, so each schema needs a session of its own.
-        schema = Schema(isolated_session(scripts.sparkSession), schema_name, clock)
-        schema.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote(schema_name)}")
-        pushes = queue.where(F.col("schema_name") == schema_name).orderBy("pushed_at", "script_id").toLocalIterator()
-        return Counter(_attempt(schema, push.sql_text, Run(push.commit_id, push.script_id)) for push in pushes)
-
-    schema_names = (row.schema_name for row in queue.select("schema_name").distinct().toLocalIterator())
-    with ThreadPoolExecutor(n_parallel) as pool:
-        return sum(pool.map(drain, schema_names), Counter())
+    queue = scripts.where(F.lower("schema_name") == schema.name.lower()).orderBy("pushed_at", "script_id")
+    pushes = queue.select("script_id", "commit_id", "sql_text").toLocalIterator()
+    return Counter(_attempt(schema, push.sql_text, Run(push.commit_id, push.script_id)) for push in pushes)
 
 
 def _attempt(schema: Schema, sql_text: str | None, run: Run) -> str:

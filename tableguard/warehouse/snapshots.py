@@ -1,13 +1,13 @@
 """Taking snapshots: full, checked, recorded copies of tables."""
 
 from collections.abc import Iterator
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.sql import functions as F
 
 from tableguard.functions.names import BACKUP_MARKER, STAMP_FORMAT, is_bookkeeping
 from tableguard.operators.inventory import listings
-from tableguard.warehouse.catalog import SESSION_CATALOG, Schema
+from tableguard.warehouse.catalog import FILE_FORMATS, SESSION_CATALOG, Schema
 from tableguard.warehouse.copies import copy_table
 from tableguard.warehouse.layout import quote
 from tableguard.warehouse.ledger import Run, SnapshotRecord, add_record, read_ledger
@@ -16,18 +16,19 @@ from tableguard.warehouse.ledger import Run, SnapshotRecord, add_record, read_le
 def snapshot_table(schema: Schema, name: str, run: Run | None = None) -> SnapshotRecord:
     """Copy a table to ``<table>_backup_<stamp>`` and record that in the schema's ledger.
 
-    The copy is a table of its own with the original's partitioning and properties, which is what a restore rebuilds
-    from. Nothing is recorded unless the copy has been checked against its source.
+    Any table that Spark can read will do. The copy is a managed table with the original's partitioning and properties,
+    which is what a restore rebuilds from. Nothing is recorded unless the copy has been checked against its source.
     """
     table, stamp = schema.table(name), schema.clock().strftime(STAMP_FORMAT)
     copy = copy_table(table, f"{table.name}{BACKUP_MARKER}{stamp}")
+    describable = table if table.layout().provider in FILE_FORMATS else copy
     record = SnapshotRecord(
-        catalog_name=SESSION_CATALOG,
+        catalog_name=table.schema.catalog,
         schema_name=table.schema.name,
         original_table=table.name,
         backup_table=copy.name,
         stamp=stamp,
-        create_sql=schema.spark.sql(f"SHOW CREATE TABLE {table}").first()[0],
+        create_sql=schema.spark.sql(f"SHOW CREATE TABLE {describable}").first()[0],
         **(asdict(run) if run else {}),
     )
     add_record(schema, record)
@@ -42,7 +43,6 @@ def snapshot_schema(schema: Schema) -> list[SnapshotRecord]:
 def snapshot_schema_stepwise(schema: Schema) -> Iterator[SnapshotRecord]:
     """:func:`snapshot_schema`, yielding each record as soon as it is stored."""
     started_at = schema.clock()
-    views = schema.spark.sql(f"SHOW VIEWS IN {quote(schema.name)}").where("NOT isTemporary").select("viewName")
     recorded = read_ledger(schema).where(
         (F.col("stamp") == started_at.strftime(STAMP_FORMAT))
         & (F.col("schema_name") == schema.name.lower())
@@ -52,8 +52,11 @@ def snapshot_schema_stepwise(schema: Schema) -> Iterator[SnapshotRecord]:
         listings(schema.listing())
         .where(~is_bookkeeping(F.col("table_name")))
         .select("table_name")
-        .subtract(views.union(recorded.select("original_table")))
+        .subtract(recorded.select("original_table"))
     )
-    stopped_clock = Schema(schema.spark, schema.name, lambda: started_at)
+    if schema.catalog == SESSION_CATALOG:
+        # Only this catalog lists its views among its tables.
+        due = due.subtract(schema.spark.sql(f"SHOW VIEWS IN {schema}").where("NOT isTemporary").select("viewName"))
+    stopped_clock = replace(schema, clock=lambda: started_at)
     for row in due.orderBy("table_name").toLocalIterator():
         yield snapshot_table(stopped_clock, quote(row.table_name))

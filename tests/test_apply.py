@@ -13,9 +13,10 @@ from tableguard.sources.tables import SCHEMAS
 from tableguard.warehouse import apply
 from tableguard.warehouse.audit import append_audit, read_audit
 from tableguard.warehouse.catalog import Schema, Table
-from tableguard.warehouse.ledger import Run, read_ledger
+from tableguard.warehouse.ledger import Run
 from tableguard.warehouse.reconcile import reconcile_schema
 from tableguard.warehouse.rollout import apply_scripts
+from tableguard.warehouse.runner import FORMAT_SETTING
 from tests.support import LIFE_CYCLE, NOON, STAMP, bag, frame, table_names, write_input
 
 RUN = Run("commit")
@@ -68,26 +69,67 @@ def test_a_restart_runs_each_repeat_of_a_statement_once_and_keeps_later_rows(sch
     assert table_names(schema) == {"pots", f"pots_backup_{STAMP}", *BOOKKEEPING}
 
 
-@pytest.mark.parametrize("step", ["drop", "insert"])
-def test_a_restart_repairs_a_rewrite_that_was_killed(schema, pots, monkeypatch, step):
+@pytest.mark.parametrize(
+    "partitioning, step",
+    [("", "drop"), ("", "rename"), *(("PARTITIONED BY (id)", step) for step in ("drop", "create", "insert", "mark"))],
+)
+def test_a_restart_finishes_a_rewrite_that_was_killed_exactly_once(schema, monkeypatch, partitioning, step):
+    schema.execute(f"CREATE TABLE pots USING parquet {partitioning} AS SELECT 10 AS size, 1 AS id")
     script = """
-        ALTER TABLE pots ADD COLUMN size INT;
-        INSERT INTO pots VALUES (2, 'b', 3);
-        ALTER TABLE pots DROP COLUMN glaze;
+        ALTER TABLE pots SET TBLPROPERTIES ('tier' = 'warm');
+        INSERT INTO pots VALUES (20, 2);
+        UPDATE pots SET size = size + 1;
     """
     method = getattr(Table, step)
 
-    def die_at_pots(table, *arguments):
-        if table.name == "pots":
+    def die_at_pots(table, *arguments, **options):
+        if table.name == "pots" or step == "rename":
             raise SystemExit
-        method(table, *arguments)
+        method(table, *arguments, **options)
 
     with monkeypatch.context() as patch, pytest.raises(SystemExit):
         patch.setattr(Table, step, die_at_pots)
         apply.apply_script(schema, script, RUN)
-    assert pots.rows().isEmpty()
     apply.apply_script(schema, script, RUN)
-    assert bag(pots.rows()) == bag([(1, None), (2, 3)]) and read_ledger(schema).count() == 1
+    assert bag(schema.table("pots").rows()) == bag([(11, 1), (21, 2)]) and statuses(schema) == ["SUCCESS"] * 3
+    assert table_names(schema) == {"pots", f"pots_backup_{STAMP}", *BOOKKEEPING}
+
+
+@pytest.mark.parametrize(
+    "script", ["DROP TABLE {}\n.pots;", "DROP TABLE IF EXISTS`pots`;", "TRUNCATE TABLE {} . pots;"]
+)
+def test_an_oddly_written_name_still_gets_its_snapshot(schema, pots, script):
+    schema.execute(f"CREATE TABLE {schema.name} (decoy INT)")
+    apply.apply_script(schema, script.format(schema.name), RUN)
+    assert bag(schema.table(f"pots_backup_{STAMP}").rows()) == bag([(1, "a")])
+    assert not pots.exists() or pots.rows().isEmpty()
+
+
+def test_what_could_lose_rows_of_an_unknown_table_never_runs(schema, pots):
+    scripts = [
+        "DROP TABLE IF EXISTS IDENTIFIER('pots');",
+        "EXECUTE IMMEDIATE 'DROP TABLE pots';",
+        "WITH none AS (SELECT 2, 'b') INSERT OVERWRITE pots SELECT * FROM none;",
+        f"DROP SCHEMA {schema.name} CASCADE;",
+    ]
+    for script in scripts:
+        with pytest.raises(apply.StatementFailed):
+            apply.apply_script(schema, script, RUN)
+    assert bag(pots.rows()) == bag([(1, "a")]) and statuses(schema) == ["FAILED"] * len(scripts)
+
+
+@pytest.mark.parametrize("first, second", [(Run("commit", 1), Run("commit", 2)), (RUN, RUN)])
+def test_scripts_of_one_commit_run_in_full_with_their_own_snapshots(schema, pots, first, second):
+    insert = "INSERT INTO pots VALUES (2, 'b');"
+    apply.apply_script(schema, f"DELETE FROM pots WHERE id = 9;\n{insert}", first)
+    apply.apply_script(schema, f"TRUNCATE TABLE pots;\n{insert}", second)
+    assert bag(pots.rows()) == bag([(2, "b")])
+    assert [schema.table(f"pots_backup_{STAMP}{suffix}").rows().count() for suffix in ("", "_2")] == [1, 2]
+
+
+def test_an_audit_table_without_script_columns_is_widened(schema, pots):
+    schema.execute(f"CREATE TABLE ddl_audit_log ({SCHEMAS['audit_log']})")
+    assert [apply.apply_script(schema, "SELECT 1;", RUN) for _ in range(2)] == [["SELECT 1;"], []]
 
 
 def test_the_derived_rollback_undoes_a_script(schema, pots):
@@ -133,7 +175,7 @@ def test_use_moves_both_the_statements_and_their_snapshots(spark, schema, pots):
 
 def test_a_setting_overrides_the_storage_format_of_a_script(spark, schema):
     script = "CREATE TABLE t (id INT COMMENT 'using care') USING lakeformat;"
-    with settings(spark, {apply.FORMAT_SETTING: "orc"}):
+    with settings(spark, {FORMAT_SETTING: "orc"}):
         assert apply.apply_script(schema, script, RUN) == [script]
     layout = schema.table("t").layout()
     assert (layout.provider, layout.columns["id"].metadata) == ("orc", {"comment": "using care"})
@@ -149,7 +191,8 @@ def test_scripts_run_in_push_order_and_a_failure_holds_up_no_other(spark, schema
         (5, other.name, "c5", NOON, "DROP TABLE t; -- oops"),
     ]
     columns = "script_id BIGINT, schema_name STRING, commit_id STRING, pushed_at TIMESTAMP_NTZ, sql_text STRING"
-    assert apply_scripts(frame(spark, columns, *pushes)) == {"applied": 3, "failed": 1, "refused": 1}
+    outcomes = [apply_scripts(owner, frame(spark, columns, *pushes)) for owner in (schema, other)]
+    assert outcomes == [{"applied": 2, "failed": 1}, {"applied": 1, "refused": 1}]
     assert [owner.table("t").rows().first().id for owner in (schema, other)] == [1, 2]
 
 
@@ -222,6 +265,18 @@ def test_a_drop_needs_approval_and_its_revert_does_not(schema, pots, deploy, tmp
     assert (reverted.decision, reverted.drift) == ("RESTORE", None) and bag(pots.rows()) == bag([(1, "a")])
 
 
+def test_a_failed_deployment_publishes_the_undo_of_what_took_effect(schema, pots, deploy, tmp_path):
+    with pytest.raises(apply.StatementFailed):
+        deploy("DROP TABLE pots;\nSELECT 1 FROM absent;\nCREATE TABLE cups (id INT);", approved=True)
+    undo = f"DROP TABLE IF EXISTS pots;\nCREATE TABLE pots AS SELECT * FROM pots_backup_{STAMP};"
+    assert (tmp_path / "commit/rollback.sql").read_text() == undo
+
+
+def test_a_truncate_that_needs_no_approval_is_still_snapshotted(schema, pots, deploy):
+    assert deploy(f"CREATE TABLE cups (id INT);\nTRUNCATE TABLE {schema.name} . pots;").decision == "EXECUTE"
+    assert bag(schema.table(f"pots_backup_{STAMP}").rows()) == bag([(1, "a")])
+
+
 def test_a_model_or_the_strict_gate_holds_back_a_column_drop(pots, deploy):
     script = "ALTER TABLE pots DROP COLUMN glaze;"
     replies = {script: '{"classification": "irreversible"}'}

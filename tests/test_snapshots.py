@@ -11,7 +11,8 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tableguard.operators.compare import restore_preview, same_rows, verify_copies
+from tableguard import files
+from tableguard.operators.compare import checksums, restore_preview, verify_copies
 from tableguard.warehouse import evolve, restore
 from tableguard.warehouse.audit import read_audit
 from tableguard.warehouse.catalog import Schema, Table, TableError
@@ -157,11 +158,65 @@ def test_restore_checks_the_snapshot_before_touching_the_table(spark, schema, po
 
     write_record_file(spark, str(path), record)
     assert list(json.loads(path.read_text())) == ["catalog", "schema", "original_table", "backup_table", "timestamp"]
-    restore.reset_table(pots, schema.table(record.backup_table))
+    restore.reset_table(pots, before[0])
     for _ in range(2):
         assert state(restore.restore_from_record_file(spark, str(path))) == before
 
 
+@pytest.mark.parametrize("damage", ["TRUNCATE TABLE {}", "INSERT OVERWRITE {} VALUES (1, 'a'), (1, 'a'), (2, 'b')"])
+def test_a_damaged_snapshot_is_refused_and_the_table_left_alone(spark, schema, pots, damage):
+    before, record = state(pots), snapshot_table(schema, "pots")
+    schema.execute(damage.format(record.backup_table))
+    with pytest.raises(TableError, match="no longer holds"):
+        restore.restore_from_record(spark, record)
+    assert state(pots) == before
+
+
+def test_an_external_table_returns_to_its_location_or_not_at_all(spark, schema, tmp_path):
+    schema.execute(f"CREATE TABLE outside USING csv PARTITIONED BY (b) LOCATION '{tmp_path}/a b' AS SELECT 1 a, 2 b")
+    before, record = state(schema.table("outside")), evolve.drop_table(schema, "outside")
+    assert state(restore.restore_from_record(spark, record)) == before and before[0].location.endswith("/a b")
+    schema.execute("INSERT INTO outside VALUES (3, 4)")
+    with pytest.raises(TableError, match="files have changed"):
+        restore.restore_from_record(spark, record)
+    assert schema.table("outside").rows().count() == 2
+
+
+@pytest.mark.parametrize("provider", ["orc", "json", "csv", "xml", "text"])
+def test_a_table_of_any_format_comes_back_in_that_format(spark, schema, provider):
+    schema.execute(f"CREATE TABLE notes USING {provider} OPTIONS (rowTag 'n') AS VALUES ('é'), ('a,<b>') t(note)")
+    before = state(schema.table("notes"))
+    assert state(restore.restore_from_record(spark, evolve.drop_table(schema, "notes"))) == before
+
+
+def test_rows_that_their_format_would_alter_come_back_as_parquet(spark, schema):
+    schema.execute("CREATE TABLE notes (note STRING) USING csv")
+    files.write_text(spark, f"{spark.catalog.getDatabase(schema.name).locationUri}/notes/by-hand.csv", " padded \n")
+    restored = restore.restore_from_record(spark, evolve.truncate_table(schema, "notes"))
+    assert (restored.layout().provider, restored.rows().first().note) == ("parquet", " padded ")
+
+
+def test_deletes_and_updates_keep_the_layout_and_can_be_restored(schema, kilns):
+    before = state(kilns)
+    deleted = evolve.delete_rows(schema, "kilns", "id = 2 OR cost > 9", Run("first"))
+    updated = evolve.update_rows(schema, "kilns", "ID = cost * 2, kilns.cost = id * 1.005", "id = 1", Run("second"))
+    assert (deleted.n_rows, updated.n_rows, kilns.layout(), kilns.marks()) == (1, 2, before[0], {})
+    assert bag(kilns.rows().select("id", "cost")) == bag([(3, Decimal("1.01"))] * 2 + [(None, None)])
+    assert state(restore.restore_from_record(schema.spark, deleted.record)) == before
+
+
+def test_a_bad_delete_or_update_is_audited_and_changes_nothing(schema, pots):
+    before = state(pots)
+    for change, *arguments in [
+        (evolve.delete_rows, "unknown = 1"),
+        (evolve.update_rows, "unknown = 1", "true"),
+        (evolve.update_rows, "id = glaze", "true"),
+    ]:
+        with pytest.raises((PySparkException, ColumnError)):
+            change(schema, "pots", *arguments, Run("commit"))
+    assert state(pots) == before and bag(read_audit(schema).select("status")) == bag([("FAILED",)] * 3)
+
+
 def test_a_revert_restores_its_commits_earliest_snapshots_only(spark, schema, pots):
     # The commit hashes are made up.
     reverted, other, elsewhere = "a" * 40, "b" * 40, Schema.scratch(spark)
@@ -207,7 +262,8 @@ def test_merge_updates_repeats_inserts_new_keys_and_leaves_null_keys(spark, sche
     ],
 )
 def test_the_cheap_check_sees_nulls_and_nesting(spark, left, right, equal):
-    assert same_rows(spark.sql(f"SELECT {left}"), spark.sql(f"SELECT {right}")) is equal
+    first, second = checksums(spark.sql(f"SELECT {left}"), spark.sql(f"SELECT {right}"))
+    assert (first == second) is equal
 
 
 def test_exact_comparisons_count_with_multiplicity(spark):
