@@ -1,8 +1,10 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Hadoop can reach."""
 
 from contextlib import closing
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
 
@@ -23,16 +25,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(handle)
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes in a file or below a folder."""
-    file_system, handle = locate(spark, path)
-    return file_system.getContentSummary(handle).getLength()
-
-
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern."""
-    file_system, handle = locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(handle) or []]
+def arrow_file_system(spark: SparkSession, path: str) -> tuple[FileSystem, str]:
+    """The PyArrow file system of ``path`` and the path there. Unlike Hadoop's, tasks can use it from Python."""
+    scheme, _, rest = qualified(spark, path).partition(":")
+    if scheme == "file":
+        return LocalFileSystem(), rest
+    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

@@ -4,26 +4,22 @@ An edit is an array of (``origin``, ``name``, ``type``): the column that was cal
 and has ``type``. A null origin is a new column, a null name a dropped one, and a null type an unchanged one.
 """
 
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tableguard.functions.arrays import let, running
 from tableguard.functions.statements import NAME_BEFORE_LIST
 from tableguard.functions.text import SPACE, capture, keywords
 
-_MAX_NESTING = 8
-
-
-def _bracketed(opening: str, closing: str) -> str:
-    plain = f"[^{opening}{closing}]++"
-    return reduce(lambda inner, _: f"[{opening}](?:{plain}|{inner})*+[{closing}]", range(_MAX_NESTING), plain)
-
-
-_PARENTHESES, _ANGLES = _bracketed("(", ")"), _bracketed("<", ">")
+# Put into a list of items after each item, and after each bracket that closes the outermost group of an item.
+_END_OF_ITEM, _END_OF_GROUP = "\x00", "\x01"
+# An angle bracket opens a group only after the name of a type; elsewhere it is a comparison.
+_LIST_TOKEN = rf"(?is)`[^`]*+`|(?:ARRAY|MAP|STRUCT){SPACE}*+<|\w++[^\w`()<>,]*+|."
 _LITERAL_OR_COMMENT = r"""(?s)(?=['"/;-])(?:'(?:[^'\\]++|\\.)*+'?|"(?:[^"\\]++|\\.)*+"?|/\*.*?(?:\*/|\z)|--.*|;.*)"""
 _COLUMN = r"(`[^`]++`|\w++)"
-_TYPE = rf"(\w++(?:{SPACE}*+(?:{_PARENTHESES}|{_ANGLES}))?)"
+_TYPE = rf"(\w++(?:{SPACE}*+[(<][^{_END_OF_GROUP}]*+(?={_END_OF_GROUP}))?)"
 _DEFINITION = keywords(rf"^{SPACE}*+(?!(?:CONSTRAINT|PRIMARY KEY|FOREIGN KEY)\b){_COLUMN} {_TYPE}")
 
 
@@ -41,7 +37,8 @@ def copied_table(clause: Column) -> Column:
 def column_edit(operation: Column, clause: Column) -> Column:
     """The edit that a CREATE's column list or an ALTER makes; empty if the statement names no columns."""
     rename = keywords(f"^ RENAME COLUMN {_COLUMN} TO {_COLUMN}")
-    retype = keywords(f"^ (?:ALTER|CHANGE)(?: COLUMN)? {_COLUMN} TYPE {_TYPE}")
+    before_type = f" (?:ALTER|CHANGE)(?: COLUMN)? {_COLUMN} TYPE "
+    retype = keywords(rf"^{before_type}\w")
     nothing = F.lit(None)
 
     def added(item: Column) -> Column:
@@ -50,11 +47,11 @@ def column_edit(operation: Column, clause: Column) -> Column:
     def dropped(item: Column) -> Column:
         return _entry(_name(item, _COLUMN, 1), nothing, nothing)
 
-    retyped = _name(clause, retype, 1)
+    retyped, new_type = _name(clause, retype, 1), F.regexp_extract(F.get(_items(clause, before_type), 0), _TYPE, 1)
     edit = (
         F.when(operation == "CREATE", F.transform(_items(clause, f"(?={SPACE}*+[(])"), added))
         .when(clause.rlike(rename), F.array(_entry(_name(clause, rename, 1), _name(clause, rename, 2), nothing)))
-        .when(clause.rlike(retype), F.array(_entry(retyped, retyped, F.regexp_extract(clause, retype, 2))))
+        .when(clause.rlike(retype), F.array(_entry(retyped, retyped, new_type)))
         .otherwise(
             F.concat(
                 F.transform(_items(clause, r" ADD COLUMNS?\b"), added),
@@ -78,12 +75,6 @@ def compose(later: Column, earlier: Column) -> Column:
     return F.filter(F.concat(F.transform(earlier, carried_on), others), _is_column)
 
 
-def edit_adding(columns: Column) -> Column:
-    """The edit that adds an array of (``name``, ``type``)."""
-    entries = F.transform(columns, lambda column: _entry(F.lit(None), F.lower(column["name"]), column["type"]))
-    return F.coalesce(F.filter(entries, _is_column), F.array())
-
-
 def resulting_columns(edit: Column) -> Column:
     """The (``name``, ``type``) that an edit is known to leave. The type of a column that it only renames is null."""
     left = F.filter(edit, lambda entry: entry["name"].isNotNull())
@@ -92,9 +83,37 @@ def resulting_columns(edit: Column) -> Column:
 
 def _items(clause: Column, opening: str) -> Column:
     """The comma-separated items, in parentheses or not, that follow ``opening`` at the start of the clause."""
-    listed = F.regexp_extract(clause, keywords(f"(?s)^{opening}{SPACE}*+({_PARENTHESES}|.*)"), 1)
-    bare = F.regexp_replace(listed, r"(?s)^[(](.*)[)]\z", "$1")
-    return F.regexp_extract_all(bare, F.lit(f"(?:`[^`]*+`|{_PARENTHESES}|{_ANGLES}|[^,])++"), 0)
+    start = keywords(f"^{opening}{SPACE}*+[(]?")
+    tokens = F.regexp_extract_all(F.regexp_replace(clause, start, ""), F.lit(_LIST_TOKEN), 0)
+    return F.when(clause.rlike(start), F.split(let(tokens, _with_ends_marked), _END_OF_ITEM)).otherwise(F.array())
+
+
+def _with_ends_marked(tokens: Column) -> Column:
+    """The tokens of a list, joined, as far as an unmatched ``)``. Depth is a running count, so it has no limit."""
+
+    def step(opens: Column, closes: Column) -> Column:
+        return opens.cast("int") - closes.cast("int")
+
+    def joined(parentheses: Column, angles: Column, fewest_angles: Column) -> Column:
+        def marked(token: Column, i: Column) -> Column:
+            # A ">" that closes nothing sets a new low, and the count goes on from there.
+            is_nested = (parentheses[i] > 0) | (angles[i] > F.least(fewest_angles[i], F.lit(0)))
+            outermost = F.when(token == ",", _END_OF_ITEM).when(token.isin(")", ">"), F.concat(token, end_of_group))
+            return F.coalesce(F.when(~is_nested, outermost), token)
+
+        length = F.array_position(F.array_append(parentheses, -1), -1).cast("int") - 1
+        return F.array_join(F.transform(F.slice(tokens, 1, length), marked), "")
+
+    def given(parentheses: Column) -> Column:
+        steps = F.zip_with(
+            tokens,
+            parentheses,
+            lambda token, depth: F.when(depth == 0, step(token.like("_%<"), token == ">")).otherwise(0),
+        )
+        return let(running(steps), lambda angles: let(running(angles, F.least), partial(joined, parentheses, angles)))
+
+    end_of_group = F.lit(_END_OF_GROUP)
+    return let(running(F.transform(tokens, lambda token: step(token == "(", token == ")"))), given)
 
 
 def _name(text: Column, pattern: str, group: int) -> Column:

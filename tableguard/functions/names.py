@@ -54,8 +54,3 @@ def stamp_time(stamp: Column) -> Column:
     """The time that a snapshot stamp stands for; null unless it is a valid ``yyyyMMdd_HHmmss``."""
     written_out = F.regexp_replace(stamp, "^(....)(..)(..)_(..)(..)", "$1-$2-$3 $4:$5:")
     return F.when(stamp.rlike(f"^{_STAMP}"), written_out.try_cast("timestamp_ntz"))
-
-
-def time_stamp(time: Column) -> Column:
-    """The snapshot stamp of a zone-less time. ``date_format`` would pass it through the session's time zone."""
-    return F.translate(F.substring(time.cast("string"), 1, len("yyyy-MM-dd HH:mm:ss")), " -:", "_")

@@ -110,6 +110,11 @@ def data_change_table(statement: Column) -> Column:
     return F.lower(capture(statement, keywords(f"^(?:{phrases}) ({NAME_BEFORE_LIST})")))
 
 
+def inserted_table(statement: Column) -> Column:
+    """The lower-cased table to which the statement adds rows."""
+    return F.lower(capture(statement, keywords(f"^INSERT INTO(?: TABLE)? ({NAME_BEFORE_LIST})")))
+
+
 def is_table_change(statement: Column) -> Column:
     """Whether the statement creates, alters, truncates or drops a named table."""
     return statement.rlike(_TABLE_CHANGE)

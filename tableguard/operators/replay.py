@@ -19,7 +19,7 @@ from tableguard.operators.inventory import listings
 from tableguard.plans.graphs import follow_links
 from tableguard.plans.newest import newest_per_key
 from tableguard.plans.scratch import materialize
-from tableguard.plans.timeline import Timeline, preceding
+from tableguard.plans.timeline import preceding
 
 _UNKNOWN_TYPE = "?"
 
@@ -36,15 +36,14 @@ def with_effects(changes: DataFrame) -> DataFrame:
     return clauses.withColumns(effects).drop("clause")
 
 
-def table_states(effects: DataFrame, timeline: Timeline = TABLE_TIMELINE) -> DataFrame:
+def table_states(effects: DataFrame) -> DataFrame:
     """The state in which each change leaves each name that it touches: ``is_present``, ``columns``, ``is_complete``.
 
     The columns are complete if the table goes back to a CREATE with a column list. Otherwise, as for tables older
-    than the log, they are only those that later changes mention. ``was_present`` is null for a name without a past.
+    than the log, they are only those that later changes mention.
     """
     changes = materialize(effects.withColumn("node", F.monotonically_increasing_id()))
-    links = materialize(_links(changes, timeline))
-    replayed = changes.join(follow_links(links, _combine), "node").join(links.select("node", "was_present"), "node")
+    replayed = changes.join(follow_links(_links(changes), _combine), "node")
     present = F.col("name.is_present")
     return (
         replayed.withColumn("name", F.explode(_names_touched()))
@@ -60,11 +59,11 @@ def table_states(effects: DataFrame, timeline: Timeline = TABLE_TIMELINE) -> Dat
     )
 
 
-def states_as_of(states: DataFrame, at: datetime | None = None, timeline: Timeline = TABLE_TIMELINE) -> DataFrame:
+def states_as_of(states: DataFrame, at: datetime | None = None) -> DataFrame:
     """Each name's last state at or before ``at``, or at the end."""
     if at is not None:
-        states = states.where(F.col(timeline.time) <= moment(at))
-    return newest_per_key(states, TABLE_KEY, [timeline.time, *timeline.ties])
+        states = states.where(F.col(TABLE_TIMELINE.time) <= moment(at))
+    return newest_per_key(states, TABLE_KEY, [TABLE_TIMELINE.time, *TABLE_TIMELINE.ties])
 
 
 def compare_with_listing(states: DataFrame, live_tables: DataFrame) -> DataFrame:
@@ -112,13 +111,13 @@ def _names_touched() -> Column:
     return F.when(moves, F.array(own, new)).otherwise(F.array(own))
 
 
-def _links(changes: DataFrame, timeline: Timeline) -> DataFrame:
+def _links(changes: DataFrame) -> DataFrame:
     """Link each change to the last one before it on its own name or, for a copy, on the copied name."""
-    place = ["node", "schema_name", timeline.time, *timeline.ties]
+    place = ["node", "schema_name", TABLE_TIMELINE.time, *TABLE_TIMELINE.ties]
     writes = changes.select(*place, F.col("table_name").alias("own_name"), F.inline(_names_touched()))
     reads = changes.select(*place, F.col("copied_table").alias("table_name")).dropna(subset=["table_name"])
     is_write = F.col("is_present").isNotNull()
-    marks = timeline.annotate(
+    marks = TABLE_TIMELINE.annotate(
         writes.unionByName(reads, allowMissingColumns=True),
         state=preceding(F.when(is_write, F.struct("node", "is_present"))),
     )
@@ -135,7 +134,6 @@ def _links(changes: DataFrame, timeline: Timeline) -> DataFrame:
         "node",
         F.when(base["is_present"], base["node"]).alias("next"),
         F.struct(edit.alias("edit"), (is_create & (F.size(edit) > 0)).alias("is_complete")).alias("value"),
-        F.col("own.is_present").alias("was_present"),
     )
 
 

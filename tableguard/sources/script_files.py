@@ -1,27 +1,46 @@
-"""SQL scripts stored as files, each read whole and unchanged."""
+"""SQL scripts stored as files, each read whole and unchanged.
 
+Spark's file sources pass over every name that starts with ``_`` or ``.``, and index all files in one process. So
+here executors list the tree, one level at a time, and read the files, through PyArrow.
+"""
+
+from collections.abc import Iterable, Iterator
+from functools import reduce
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableguard import files
+from tableguard.plans.scratch import materialize
 from tableguard.sources.literal import literal_rows
 
 _ESCAPED_FOLDER = "schema_name="
+_ENTRIES = "path STRING, is_folder BOOLEAN"
+_FOLDERS_PER_TASK, _FILES_PER_TASK, _FILES_PER_BATCH = 100, 2000, 64
 
 
-def read_text_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
-    """``path``, ``text`` and ``n_bytes`` of each non-empty file at or below ``path``; no rows if that is missing.
+def read_text_files(spark: SparkSession, root: str, suffix: str) -> DataFrame:
+    """``path``, ``text`` and ``n_bytes`` of each non-empty file below ``root`` that ends in ``suffix``.
 
-    Files are read as bytes, which keeps byte order marks and line ends. As everywhere in Spark, files and folders
-    whose name starts with ``_`` or ``.`` are hidden.
+    A missing folder gives no rows. Files are read as bytes, which keeps byte order marks and line ends.
     """
-    if not files.exists(spark, path):
-        return literal_rows(spark, "path STRING, text STRING, n_bytes BIGINT")
-    return (
-        spark.read.load(path, format="binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-        .where(F.col("length") > 0)
-        .select("path", F.col("content").cast("string").alias("text"), F.col("length").alias("n_bytes"))
-    )
+    file_system, start = files.arrow_file_system(spark, root)
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def content(path: str) -> bytes:
+            with file_system.open_input_stream(path, compression=None) as stream:
+                return stream.readall()
+
+        for batch in batches:
+            for first in range(0, len(batch), _FILES_PER_BATCH):
+                paths = batch["path"].slice(first, _FILES_PER_BATCH)
+                yield pa.record_batch({"path": paths, "content": [*map(content, paths.to_pylist())]})
+
+    found = _list_files(spark, file_system, start, suffix)
+    contents = found.repartition(found.count() // _FILES_PER_TASK + 1).mapInArrow(read, "path STRING, content BINARY")
+    return contents.selectExpr("path", "string(content) AS text", "bigint(length(content)) AS n_bytes")
 
 
 def scan_script_files(spark: SparkSession, root: str) -> DataFrame:
@@ -32,10 +51,28 @@ def scan_script_files(spark: SparkSession, root: str) -> DataFrame:
     parts = F.split("path", "/")
     folder, file_name = F.element_at(parts, -2), F.element_at(parts, -1)
     decoded = F.try_url_decode(F.substr(folder, F.lit(len(_ESCAPED_FOLDER) + 1)))
-    return read_text_files(spark, root, "*.sql").select(
+    return read_text_files(spark, root, ".sql").select(
         F.regexp_replace(file_name, r"\.sql\z", "").try_cast("long").alias("script_id"),
         F.when(folder.startswith(_ESCAPED_FOLDER), decoded).otherwise(folder).alias("schema_name"),
         F.col("path").alias("file_path"),
         F.col("text").alias("sql_text"),
         "n_bytes",
     )
+
+
+def _list_files(spark: SparkSession, file_system: FileSystem, root: str, suffix: str) -> DataFrame:
+    def list_folders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for folder in (folder for batch in batches for folder in batch["path"].to_pylist()):
+            entries = [
+                {"path": entry.path, "is_folder": entry.type == FileType.Directory}
+                for entry in file_system.get_file_info(FileSelector(folder, allow_not_found=True))
+                if entry.type == FileType.Directory or (entry.size and entry.path.endswith(suffix))
+            ]
+            if entries:
+                yield pa.RecordBatch.from_pylist(entries)
+
+    levels = [literal_rows(spark, _ENTRIES, [{"path": root, "is_folder": True}])]
+    while n_folders := (folders := levels[-1].where("is_folder")).count():
+        shares = folders.repartition(n_folders // _FOLDERS_PER_TASK + 1)
+        levels.append(materialize(shares.mapInArrow(list_folders, _ENTRIES)))
+    return reduce(DataFrame.union, levels).where("NOT is_folder").select("path")

@@ -21,6 +21,8 @@ SCHEMAS = {
     "pushed_at TIMESTAMP_NTZ, yaml_text STRING",
     "live_tables": "schema_name STRING, table_name STRING, is_temporary BOOLEAN, created_at TIMESTAMP_NTZ, "
     "size_bytes BIGINT, column_defs ARRAY<STRUCT<name: STRING, type: STRING>>",
+    "opening_tables": "listing_id BIGINT, schema_name STRING, table_name STRING, is_temporary BOOLEAN",
+    "statement_runs": "script_id BIGINT, attempt BIGINT, seq BIGINT, logged_at TIMESTAMP_NTZ, status STRING",
     "changeset_files": "file_id BIGINT, schema_name STRING, published_at TIMESTAMP_NTZ, json_text STRING",
     "model_replies": "reply_id BIGINT, statement STRING, asked_at TIMESTAMP_NTZ, reply_text STRING",
     "orders": "o_orderkey BIGINT, o_custkey BIGINT, o_orderstatus STRING, o_totalprice DOUBLE, "
@@ -30,10 +32,6 @@ SCHEMAS = {
     "salary STRING",
 }
 
-# The tables whose cost lies in parsing their texts. Each has a unique first column.
-_PARSED_TABLES = {"change_scripts", "manifests", "changeset_files", "model_replies"}
-_MIN_BYTES_PER_TASK, _MAX_BYTES_PER_TASK = 2**17, 2**25
-
 
 class InputError(ValueError):
     """An input table lacks a declared column or stores it with another type."""
@@ -47,7 +45,7 @@ class Inputs:
     folder: str
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._spread(name, self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name)))
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def __contains__(self, name: str) -> bool:
         return files.exists(self.spark, self.path(name))
@@ -56,7 +54,7 @@ class Inputs:
         """The table's files, present and future, as a stream. A backlog is taken in batches of bounded size."""
         # A stream must be given a folder or a pattern; the braces make a pattern of a path that may be one file.
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
-        return self._spread(name, reader.parquet(f"{self.folder}/{{{name}.parquet}}"))
+        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
@@ -72,17 +70,3 @@ class Inputs:
                     problems.append(f"{name}.{field.name} must be {declared} but is {found}")
         if problems:
             raise InputError("; ".join(problems))
-
-    def _spread(self, name: str, rows: DataFrame) -> DataFrame:
-        """Share out a table of texts that is too small for its scan to occupy every core. Larger ones stay put."""
-        if name not in _PARSED_TABLES or name not in self:
-            return rows
-        n_bytes, n_cores = files.size(self.spark, self.path(name)), self.spark.sparkContext.defaultParallelism
-        n_tasks = min(n_cores, n_bytes // _MIN_BYTES_PER_TASK)
-        if n_tasks < 2 or n_bytes > n_cores * _MAX_BYTES_PER_TASK:
-            return rows
-        if name == "change_scripts":
-            # Scripts are joined on their id. A join that has to override a fixed number of partitions keeps adaptive
-            # execution from re-planning the query, and so from splitting its skewed joins.
-            return rows.repartition("script_id")
-        return rows.repartition(n_tasks, rows.columns[0])

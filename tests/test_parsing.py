@@ -107,10 +107,11 @@ def test_numbers_are_converted_strictly(spark):
 def test_script_files_are_read_whole_and_unchanged(spark, tmp_path):
     text = "\ufeffDROP TABLE é;\r\n\r \n"
     tree = {"my shop/1.sql": text, "schema_name=_a%2Fb/2.sql": text, "my shop/3.sql": "", "my shop/notes.txt": "no"}
+    tree |= {"_staging/4.sql": text, "my shop/_5.sql": text, "my shop/.deeper/6.sql": text}
     for name, content in tree.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_bytes(content.encode())
-    size = len(text.encode())
+    size, places = len(text.encode()), [(1, "my shop"), (2, "_a/b"), (4, "_staging"), (None, "my shop"), (6, ".deeper")]
     found = scan_script_files(spark, str(tmp_path)).drop("file_path")
-    assert bag(found) == bag([(1, "my shop", text, size), (2, "_a/b", text, size)])
+    assert bag(found) == bag((*place, text, size) for place in places)
     assert scan_script_files(spark, str(tmp_path / "absent")).isEmpty()

@@ -1,14 +1,13 @@
-"""Replaying DDL, from the audit log and from released scripts."""
+"""Replaying the DDL of the audit log."""
 
 import random
 from datetime import timedelta
 
-from tableguard.jobs.rollout import apply_released_scripts
 from tableguard.operators import replay
 from tableguard.operators.history import table_changes
 from tableguard.reports.history import replay_schema, table_column_history
 from tableguard.sources.tables import SCHEMAS
-from tests.support import NOON, STAMP, bag, frame, write_empty_inputs, write_input
+from tests.support import NOON, bag, frame, write_input
 
 
 def logged(statements):
@@ -92,32 +91,14 @@ def test_only_what_the_replay_knows_is_held_against_the_listing(spark, tmp_path)
     assert bag(verdicts) == bag([("edited", "DIFFERS", 1, 1, 1), *((*item, 0, 0, 0) for item in unremarkable.items())])
 
 
-def test_released_scripts_are_applied_to_the_inventory_in_push_order(spark, tmp_path):
-    write_empty_inputs(tmp_path)
-    texts = [
-        "ALTER TABLE pots ADD COLUMN y INT;\nALTER TABLE pots RENAME TO cups;",
-        "DROP TABLE cups;",
-        "ALTER TABLE cups DROP COLUMN x;\nTRUNCATE cups;\nCREATE TABLE never (x INT);",
-        "CREATE TABLE lids (x INT); -- doubtful",
-        "DROP TABLE IF EXISTS pots;\nALTER TABLE cups ADD COLUMN z DATE;",
+def test_types_and_lists_of_any_depth_replay_exactly(spark, tmp_path):
+    deep_type, deep_check = "MAP<INT, " * 50 + "DECIMAL(9, 2)" + ">" * 50, "f(1, " * 50 + "a < b" + ")" * 50
+    statements = [
+        f"CREATE TABLE t (id INT CHECK ({deep_check}), d {deep_type} DEFAULT 2 > 1, "
+        "z STRUCT <a: INT, b: INT>) USING x;",
+        f"ALTER TABLE t ALTER COLUMN id TYPE {deep_type};",
     ]
-    write_input(
-        tmp_path, "change_scripts", [(number, "s", f"c{number}", "f", NOON, text) for number, text in enumerate(texts)]
-    )
-    write_input(tmp_path, "approvals", [(4, NOON, True)])
-    write_input(tmp_path, "live_tables", [listed("Pots", x="INT"), listed("idle")])
-    pots, cups = f"pots_backup_{STAMP}", f"cups_backup_{STAMP}"
-
-    applied = apply_released_scripts(spark, str(tmp_path), str(tmp_path / "out"))
-    assert bag(applied.select("script_id", "seq", "status", "backup_table")) == bag(
-        [
-            *[(0, 0, "SUCCESS", pots), (0, 1, "SUCCESS", None)],
-            *[(2, 0, "SUCCESS", cups), (2, 1, "FAILED", None), (2, 2, "NOT_RUN", None)],
-            (3, 0, "REFUSED", None),
-            *[(4, 0, "SUCCESS", None), (4, 1, "SUCCESS", f"{cups}_2")],
-        ]
-    )
-    assert spark.read.parquet(f"{tmp_path}/out/audit_log").count() == 6
-    assert bag(spark.read.parquet(f"{tmp_path}/out/inventory").drop("schema_name")) == bag(
-        [("cups", [("y", "INT"), ("z", "DATE")]), *((name, None) for name in ("idle", pots, cups, f"{cups}_2"))]
-    )
+    write_input(tmp_path, "audit_log", logged(statements))
+    others = [("d", deep_type), ("z", "STRUCT <a: INT, b: INT>")]
+    history = table_column_history(spark, str(tmp_path)).select("columns")
+    assert bag(history) == bag([([("id", "INT"), *others],), ([("id", deep_type), *others],)])
