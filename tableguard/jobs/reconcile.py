@@ -41,12 +41,12 @@ def reconcile_report_job(
 
 
 def reconcile_auto_fix_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, clock: Clock = utc_now, n_runs: int = 2
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, clock: Clock = utc_now, n_runs: int = 1
 ) -> DataFrame:
     """Add the missing tables to the stored ``inventory``, which starts as ``live_tables``; return the audit rows.
 
     A declaration that cannot be created is audited as FAILED and stops nothing, and extra tables are never removed.
-    The second run confirms the first: what it still reports needs a person.
+    A second run confirms the first: what it still reports needs a person.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     current = current_manifests(_valid_manifests(inputs, outputs))
@@ -59,10 +59,10 @@ def reconcile_auto_fix_job(
     for run_no in range(first_run, first_run + n_runs):
         # The inventory follows the stored audit rows, so a run that stops between the two is finished by the next.
         attempts = drift_audit_rows(_attempt_creation(drift_report(current, inventory.read())), moment(clock()))
-        inventory.append(run_no, _created_tables(audit.append(run_no, attempts.withColumn("run_no", F.lit(run_no)))))
-    return audit.read(after=first_run - 1).select(
-        "run_no", "schema_name", "table_name", "commit_id", "statement", "action", "status"
-    )
+        audit.append(run_no - 1, attempts.withColumn("run_no", F.lit(run_no)))
+        inventory.append(run_no, _created_tables(audit.read().where(F.col("run_no") == run_no)))
+    written = audit.read().where(F.col("run_no") >= first_run)
+    return written.select("run_no", "schema_name", "table_name", "commit_id", "statement", "action", "status")
 
 
 def _valid_manifests(inputs: Inputs, outputs: Outputs) -> DataFrame:

@@ -43,12 +43,12 @@ class LatestReviews:
     _FILE, _VERSION = ["schema_name", "file_path"], ["pushed_at", "script_id"]
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = KeyedTable(spark, folder, self._SCHEMA, self._FILE)
+        self.table = KeyedTable(spark, folder, self._SCHEMA, self._FILE, self._VERSION)
 
     def add(self, scripts: DataFrame) -> None:
         """Review the newest version of each file in a batch. Batches may come late, out of order or twice."""
         newest = newest_per_key(scripts.select(*self._FILE, *self._VERSION, "sql_text"), self._FILE, self._VERSION)
-        self.table.upsert_newer(self.table.next_batch_id(), script_risk(newest).drop("n_statements"), self._VERSION)
+        self.table.append(self.table.next_batch_id(), script_risk(newest))
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -41,8 +41,9 @@ def deploy_attempts_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pause_minutes: int = 5
 ) -> DataFrame:
     """Group audit rows into deployment attempts, telling the retries of a commit apart by the pauses between them."""
-    job = DeployAttempts(spark, Outputs(spark, output_dir).path("deploy_attempts"), timedelta(minutes=pause_minutes))
-    return job.catch_up(Inputs(spark, data_dir).stream("audit_log"))
+    outputs = Outputs(spark, output_dir)
+    job = DeployAttempts(spark, outputs.path("deploy_attempts"), timedelta(minutes=pause_minutes))
+    return outputs.publish_table("attempts", job.catch_up(Inputs(spark, data_dir).stream("audit_log")))
 
 
 def latest_snapshot_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

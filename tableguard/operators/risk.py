@@ -32,17 +32,23 @@ def snapshot_plan(targets: DataFrame) -> DataFrame:
 
 def script_risk(scripts: DataFrame) -> DataFrame:
     """Replace ``sql_text`` by ``n_statements``, ``n_ddl``, ``is_drop`` and ``destroys_data``, without a shuffle."""
-    return (
-        with_column_once(scripts, "statements", stmt.split_script(F.col("sql_text")))
-        .withColumns(
-            {
-                "n_statements": F.size("statements").cast("long"),
-                "n_ddl": F.size(F.filter("statements", stmt.is_ddl)).cast("long"),
-                "is_drop": F.exists("statements", stmt.is_drop),
-                "destroys_data": F.exists("statements", stmt.destroys_data),
-            }
-        )
-        .drop("sql_text", "statements")
+    return risk_of_statements(with_statements(scripts)).drop("statements")
+
+
+def with_statements(scripts: DataFrame) -> DataFrame:
+    """Replace ``sql_text`` by the array of its ``statements``."""
+    return with_column_once(scripts, "statements", stmt.split_script(F.col("sql_text"))).drop("sql_text")
+
+
+def risk_of_statements(scripts: DataFrame) -> DataFrame:
+    """Add the columns of :func:`script_risk` to scripts that have been through :func:`with_statements`."""
+    return scripts.withColumns(
+        {
+            "n_statements": F.size("statements").cast("long"),
+            "n_ddl": F.size(F.filter("statements", stmt.is_ddl)).cast("long"),
+            "is_drop": F.exists("statements", stmt.is_drop),
+            "destroys_data": F.exists("statements", stmt.destroys_data),
+        }
     )
 
 

@@ -1,130 +1,90 @@
 """Parquet tables that grow one numbered batch at a time, so that a replayed batch adds nothing.
 
-Each batch is a folder that counts only once Spark has marked it complete. A complete batch is never rewritten, so
-the cost of a write depends on the batch and not on the table. Each table has one writer.
+Each batch is a folder that counts only once Spark has marked it complete. Every ``fan_in`` batches are also merged
+into one folder, every ``fan_in`` of those into a larger one, and so on. So a row is rewritten, and a reader opens,
+only logarithmically many folders, and finds them by name without listing anything. A folder that has been merged is
+never read again and may be left to the storage's expiry rules. Each table has one writer.
 """
 
-import math
-import re
-from collections.abc import Sequence
-from datetime import timedelta
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tableguard import files
-from tableguard.functions.times import interval
-from tableguard.plans.joins import lookup
 from tableguard.plans.newest import newest_per_key
 from tableguard.sources.literal import literal_rows
 
 _MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_TIERS = 6
 
 
 class BatchLog:
-    """An append-only table in ``folder``, with one subfolder ``batch-<n>`` per batch."""
+    """An append-only table in ``folder``. Batches are numbered from 0 without gaps."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str):
+    def __init__(self, spark: SparkSession, folder: str, schema: str, fan_in: int = 16):
         self.spark, self.folder, self.schema = spark, folder, schema
-        self.columns = StructType.fromDDL(schema).names
-
-    def batch_ids(self, after: float = -1, before: float = math.inf) -> list[int]:
-        """The complete batches in the open range, in rising order."""
-        marks = files.matching(self.spark, f"{self._path('*')}/_SUCCESS")
-        ids = (int(re.search(r"(\d+)/_SUCCESS$", mark)[1]) for mark in marks)
-        return sorted(batch_id for batch_id in ids if after < batch_id < before)
+        self.columns, self._sizes = StructType.fromDDL(schema).names, [fan_in**tier for tier in range(_TIERS)]
 
     def next_batch_id(self) -> int:
-        return max(self.batch_ids(), default=-1) + 1
-
-    def read(self, after: float = -1, before: float = math.inf) -> DataFrame:
-        return self.read_batches(self.batch_ids(after, before))
-
-    def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
-        if not batch_ids:
+        return max((span.stop for span in self._spans()), default=0)
+
+    def has(self, batch_id: int) -> bool:
+        return any(self._is_complete(_span_around(batch_id, size)) for size in self._sizes)
+
+    def read(self) -> DataFrame:
+        return self._read(list(self._spans()))
+
+    def append(self, batch_id: int, rows: DataFrame) -> None:
+        """Store ``rows`` as this batch, unless it is already complete."""
+        if not self.has(batch_id):
+            self._write(_span_around(batch_id, 1), rows)
+        for size in self._sizes[1:]:
+            if (merged := _span_around(batch_id, size))[-1] == batch_id and not self._is_complete(merged):
+                self._write(merged, self._read([span for span in self._spans(merged.start) if span.start in merged]))
+
+    def _spans(self, start: int = 0) -> Iterator[range]:
+        """The fewest complete folders that hold the batches from ``start`` on."""
+        while True:
+            spans = (range(start, start + size) for size in reversed(self._sizes) if start % size == 0)
+            if (span := next(filter(self._is_complete, spans), None)) is None:
+                return
+            yield span
+            start = span.stop
+
+    def _read(self, spans: Sequence[range]) -> DataFrame:
+        if not spans:
             return literal_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*map(self._path, batch_ids))
+        return self.spark.read.schema(self.schema).parquet(*map(self._path, spans))
 
-    def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` as this batch, unless it is already complete, and return the stored batch."""
-        if not files.exists(self.spark, f"{self._path(batch_id)}/_SUCCESS"):
-            rows.select(*self.columns).write.options(**_MARK_COMPLETE).parquet(self._path(batch_id), mode="overwrite")
-        return self.read_batches([batch_id])
+    def _write(self, span: range, rows: DataFrame) -> None:
+        rows.select(*self.columns).write.options(**_MARK_COMPLETE).parquet(self._path(span), mode="overwrite")
 
-    def append_unseen(self, batch_id: int, rows: DataFrame, time: str) -> DataFrame:
-        """Store and return, once each, those of ``rows`` that no earlier batch holds."""
-        return self.append(batch_id, unseen(rows.select(*self.columns), self.read(before=batch_id), time))
+    def _is_complete(self, span: range) -> bool:
+        return files.exists(self.spark, f"{self._path(span)}/_SUCCESS")
 
-    def _path(self, batch_id: int | str) -> str:
-        return f"{self.folder}/batch-{batch_id}"
+    def _path(self, span: range) -> str:
+        return f"{self.folder}/batch-{span[0]}" if len(span) == 1 else f"{self.folder}/batches-{span[0]}-{span[-1]}"
 
 
-class KeyedTable:
-    """A table with one current row per key, stored as the rows that each batch changed.
+class KeyedTable(BatchLog):
+    """A log that reads as one row per key, the one that is greatest in ``order``. Appending is thus an upsert.
 
-    Every ``compact_every`` batches the whole table is also written under ``full``. Reads start from the newest such
-    copy, so the folders before it may be left to the storage's expiry rules.
+    Files are sorted by key, so a filter on the first key skips most of them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: list[str], compact_every: int = 32):
-        self.keys, self.compact_every = keys, compact_every
-        self.changes = BatchLog(spark, f"{folder}/changes", f"{schema}, _batch BIGINT, _removed BOOLEAN")
-        self.full = BatchLog(spark, f"{folder}/full", self.changes.schema)
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], order: Sequence[str], fan_in: int = 16
+    ):
+        super().__init__(spark, folder, schema, fan_in)
+        self.keys, self.order = keys, order
 
-    def next_batch_id(self) -> int:
-        return self.changes.next_batch_id()
-
-    def read(self, before: float = math.inf, among: DataFrame | None = None) -> DataFrame:
-        """The rows as they were ahead of batch ``before``; with ``among``, only those that match one of its rows."""
-        return self._current(before, among).drop("_batch", "_removed")
-
-    def upsert(self, batch_id: int, rows: DataFrame, removed: DataFrame | None = None) -> None:
-        """Remove the keys of ``removed``, then insert or update ``rows``, which have distinct keys."""
-        changes = rows.withColumn("_removed", F.lit(False))
-        if removed is not None:
-            tombstones = removed.select(*self.keys, F.lit(True).alias("_removed"))
-            changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        self.changes.append(batch_id, changes.withColumn("_batch", F.lit(batch_id).cast("long")))
-        if (batch_id + 1) % self.compact_every == 0:
-            self.full.append(batch_id, self._current(batch_id + 1))
-
-    def upsert_newer(self, batch_id: int, rows: DataFrame, order: Sequence[str]) -> None:
-        """Like :meth:`upsert`, but a row replaces a stored one only if it is greater in ``order``."""
-        stored = self.read(batch_id, among=rows.select(*self.keys))
-        self.upsert(batch_id, newest_per_key(rows.unionByName(stored), self.keys, order))
-
-    def _current(self, before: float, among: DataFrame | None = None) -> DataFrame:
-        base = self.full.batch_ids(before=before)[-1:]
-        versions = self.full.read_batches(base).unionByName(self.changes.read(max(base, default=-1), before))
-        if among is not None:
-            versions = lookup(versions, among.distinct(), among.columns, "left_semi")
-        ranked = versions.withColumn("_kept", ~F.col("_removed"))
-        return newest_per_key(ranked, self.keys, ["_batch", "_kept"]).where("_kept").drop("_kept")
-
-
-def within_span(stored: DataFrame, rows: DataFrame, *times: str, margin: timedelta | None = None) -> DataFrame:
-    """The part of ``stored`` whose date or time columns ``times`` lie in the range of ``rows``, plus ``margin``.
-
-    The bounds are literals, so partition pruning and parquet statistics skip the rest of a long history.
-    """
-    spans = rows.agg(*(F.array(F.min(time), F.max(time)).cast("array<string>") for time in times)).first()
-    for time, span in zip(times, spans):
-        first, last = (F.lit(end).cast(rows.schema[time].dataType) for end in span)
-        if margin:
-            first, last = first - interval(margin), last + interval(margin)
-        stored = stored.where(F.col(time).between(first, last))
-    return stored
+    def _read(self, spans: Sequence[range]) -> DataFrame:
+        return newest_per_key(super()._read(spans), self.keys, self.order)
 
+    def _write(self, span: range, rows: DataFrame) -> None:
+        super()._write(span, rows.sortWithinPartitions(*self.keys))
 
-def unseen(rows: DataFrame, stored: DataFrame, *times: str) -> DataFrame:
-    """The distinct ``rows`` that ``stored`` lacks. ``times`` are date or time columns that are never null.
 
-    A repeat has the same time as its original, so only the span of ``rows`` is searched. Unlike a watermark, this
-    drops no row for being late.
-    """
-    stored = within_span(stored, rows, *times)
-    # One aggregation folds the repeats within the rows too, and before the shuffle, which EXCEPT does not.
-    both = rows.withColumn("_stored", F.lit(False)).union(stored.select(*rows.columns, F.lit(True)))
-    distinct = both.groupBy(*rows.columns).agg(F.bool_or("_stored").alias("_stored"))
-    return distinct.where(~F.col("_stored")).drop("_stored")
+def _span_around(batch_id: int, size: int) -> range:
+    return range(start := batch_id // size * size, start + size)

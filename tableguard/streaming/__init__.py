@@ -1,5 +1,6 @@
 """Structured Streaming jobs.
 
-Pushes, answers and audit rows can arrive weeks late or twice, and none may be lost, so no job uses a watermark.
-Whatever must be remembered for ever lives in parquet tables beside the checkpoint and not in executor memory.
+Pushes, answers and audit rows can arrive weeks late or twice, and none may be lost, so no job uses a watermark. What
+must be remembered for ever is keyed state on RocksDB, which lies on disk and is checkpointed to the job's folder. A
+batch looks up only its own keys, so its cost does not grow with the history.
 """

@@ -6,60 +6,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableguard.functions.times import interval, moment
-from tableguard.operators.gate import APPROVAL_TIMEOUT, approval_label, first_answers
+from tableguard.operators.gate import APPROVAL_TIMEOUT, approval_label
 from tableguard.operators.risk import script_risk
-from tableguard.plans.joins import lookup
-from tableguard.sources.batches import BatchLog, KeyedTable, within_span
-from tableguard.streaming.base import StreamJob
+from tableguard.streaming.base import AggregatingJob
 
 TIMED_OUT, OPEN = "TIMED_OUT", "OPEN"
 
 
-class ApprovalGate(StreamJob):
+class ApprovalGate(AggregatingJob):
     """Keeps the outcome of every push that drops something. Start it with the scripts and the approvals.
 
-    Requests and answers are both remembered, so either may come first. A request is stored as timing out at its
-    deadline, and that stands unless an answer given in time turns up, however late it is delivered.
+    A script's state holds its request and its answers, so either may come first. A request is stored as timing out at
+    its deadline, and that stands unless an answer given in time turns up, however late it is delivered.
     """
 
-    # An event is a request if ``approved`` is null, and an answer otherwise.
-    _EVENTS = "script_id BIGINT, at TIMESTAMP_NTZ, approved BOOLEAN"
-    _OUTCOMES = "script_id BIGINT, outcome STRING, decided_at TIMESTAMP_NTZ"
+    _SCHEMA = "script_id BIGINT, outcome STRING, decided_at TIMESTAMP_NTZ"
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.events = BatchLog(spark, f"{folder}/events", self._EVENTS)
-        self.outcomes = KeyedTable(spark, f"{folder}/outcomes", self._OUTCOMES, ["script_id"])
+        super().__init__(spark, folder, "outcomes", self._SCHEMA, ["script_id"])
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         scripts, approvals = streams
-        requests = script_risk(scripts).where("is_drop").select("script_id", F.col("pushed_at").alias("at"))
-        answers = approvals.dropna(subset="approved").select("script_id", F.col("answered_at").alias("at"), "approved")
-        return requests.unionByName(answers, allowMissingColumns=True)
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self.events.append(batch_id, batch)
-        nearby = within_span(self.events.read(before=batch_id + 1), arrived, "at", margin=APPROVAL_TIMEOUT)
+        requests = script_risk(scripts).where("is_drop").select("script_id", "pushed_at")
+        answers = approvals.dropna(subset="approved").selectExpr("script_id", "struct(answered_at, approved) AS answer")
         deadline = F.col("pushed_at") + interval(APPROVAL_TIMEOUT)
-        pushes = nearby.where(F.col("approved").isNull()).select("script_id", F.col("at").alias("pushed_at"))
-        # An event affects a request only from inside its window, and then that whole window is nearby.
-        requests = (
-            lookup(arrived, pushes, ["script_id"], "inner")
-            .where(F.col("at").between(F.col("pushed_at"), deadline))
-            .select("script_id", "pushed_at")
-            .distinct()
-        )
-        answers = first_answers(pushes, nearby.withColumnRenamed("at", "answered_at"))
-        outcomes = requests.join(answers, "script_id", "left").select(
-            "script_id",
-            approval_label(TIMED_OUT).alias("outcome"),
-            F.coalesce("answered_at", deadline).alias("decided_at"),
+        in_time = F.filter("answers", lambda answer: answer["answered_at"].between(F.col("pushed_at"), deadline))
+        return (
+            requests.unionByName(answers, allowMissingColumns=True)
+            .groupBy("script_id")
+            .agg(F.min("pushed_at").alias("pushed_at"), F.collect_set("answer").alias("answers"))
+            .where(F.col("pushed_at").isNotNull())
+            .select("script_id", "pushed_at", F.inline(F.array(F.array_min(in_time))))
+            .select(
+                "script_id",
+                approval_label(TIMED_OUT).alias("outcome"),
+                F.coalesce("answered_at", deadline).alias("decided_at"),
+            )
         )
-        self.outcomes.upsert(batch_id, outcomes)
 
     def result(self, as_of: datetime | None = None) -> DataFrame:
         """The outcomes. Given the time ``as_of``, unanswered requests whose deadline has not passed show as OPEN."""
-        outcomes = self.outcomes.read()
+        outcomes = super().result()
         if as_of is None:
             return outcomes
         waiting = (F.col("outcome") == TIMED_OUT) & (F.col("decided_at") >= moment(as_of))

@@ -7,105 +7,78 @@ from pyspark.sql import functions as F
 
 from tableguard.functions.times import hour_start, interval, time_slot
 from tableguard.operators.audit import EXECUTE, FAILED, SUCCESS
-from tableguard.sources.batches import BatchLog, KeyedTable, within_span
-from tableguard.sources.tables import SCHEMAS
-from tableguard.streaming.base import StreamJob
+from tableguard.streaming.base import AggregatingJob, without_repeats
 
 
-class FailureAlerts(StreamJob):
-    """Keeps an alert for each schema and hour in which statements failed. A repeated audit row counts once."""
+class FailureAlerts(AggregatingJob):
+    """Keeps an alert for each schema and hour in which statements failed. A repeated audit row counts once.
+
+    Quiet hours stay in the state, because a late failure needs their count of attempts.
+    """
 
-    _HOUR = ["schema_name", "hour_start"]
     _SCHEMA = (
         "schema_name STRING, hour_start TIMESTAMP_NTZ, n_failed BIGINT, n_attempts BIGINT, "
         "first_failed_at TIMESTAMP_NTZ"
     )
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.seen = BatchLog(spark, f"{folder}/seen", SCHEMAS["audit_log"])
-        self.hours = KeyedTable(spark, f"{folder}/hours", self._SCHEMA, self._HOUR)
+        super().__init__(spark, folder, "alerts", self._SCHEMA, ["schema_name", "hour_start"])
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def prepare(self, *streams: DataFrame) -> DataFrame:
         failed = F.col("status") == FAILED
-        attempts = batch.where(F.col("status").isin(SUCCESS, FAILED))
-        fresh = self.seen.append_unseen(batch_id, attempts, "logged_at").select(
-            F.lower("schema_name").alias("schema_name"),
-            hour_start(F.col("logged_at")).alias("hour_start"),
-            failed.cast("long").alias("n_failed"),
-            F.lit(1).alias("n_attempts"),
-            F.when(failed, F.col("logged_at")).alias("first_failed_at"),
-        )
-        stored = within_span(self.hours.read(batch_id, among=fresh.select(*self._HOUR)), fresh, "hour_start")
-        totals = (
-            fresh.unionByName(stored)
-            .groupBy(*self._HOUR)
+        return (
+            without_repeats(super().prepare(*streams).where(F.col("status").isin(SUCCESS, FAILED)))
+            .groupBy(F.lower("schema_name").alias("schema_name"), hour_start(F.col("logged_at")).alias("hour_start"))
             .agg(
-                F.sum("n_failed").alias("n_failed"),
-                F.sum("n_attempts").alias("n_attempts"),
-                F.min("first_failed_at").alias("first_failed_at"),
+                F.count_if(failed).alias("n_failed"),
+                F.count("*").alias("n_attempts"),
+                F.min(F.when(failed, F.col("logged_at"))).alias("first_failed_at"),
             )
+            .where(F.col("n_failed") > 0)
         )
-        self.hours.upsert(batch_id, totals)
 
-    def result(self) -> DataFrame:
-        """The alerts. Quiet hours are stored too, because a late failure needs their count of attempts."""
-        return self.hours.read().where(F.col("n_failed") > 0)
 
-
-class DeployAttempts(StreamJob):
+class DeployAttempts(AggregatingJob):
     """Groups each commit's audit rows into attempts, told apart by pauses longer than ``pause``.
 
-    New rows are merged with the commit's stored attempts, so a late row can extend one attempt or unite two.
+    Rows in the same pause-long slot always belong to one attempt, so the stream keeps one span per commit and slot.
+    Attempts are put together from the stored spans, and a late row can thus extend one attempt or unite two. A folder
+    must always be used with the same pause.
     """
 
     _COMMIT = ["schema_name", "commit_id"]
     _SCHEMA = (
-        "schema_name STRING, commit_id STRING, started_at TIMESTAMP_NTZ, ended_at TIMESTAMP_NTZ, "
+        "schema_name STRING, commit_id STRING, slot BIGINT, started_at TIMESTAMP_NTZ, ended_at TIMESTAMP_NTZ, "
         "n_statements BIGINT, failed BOOLEAN"
     )
 
     def __init__(self, spark: SparkSession, folder: str, pause: timedelta = timedelta(minutes=5)):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, "spans", self._SCHEMA, [*self._COMMIT, "slot"])
         self.pause = pause
-        self.seen = BatchLog(spark, f"{folder}/seen", SCHEMAS["audit_log"])
-        self.attempts = KeyedTable(spark, f"{folder}/attempts", self._SCHEMA, [*self._COMMIT, "started_at"])
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = self.seen.append_unseen(batch_id, batch.where(F.col("action") == EXECUTE), "logged_at").select(
+    def prepare(self, *streams: DataFrame) -> DataFrame:
+        rows = without_repeats(super().prepare(*streams).where(F.col("action") == EXECUTE)).select(
             F.lower("schema_name").alias("schema_name"),
             "commit_id",
+            time_slot(F.col("logged_at"), self.pause).alias("slot"),
             F.col("logged_at").alias("started_at"),
             F.col("logged_at").alias("ended_at"),
             F.lit(1).alias("n_statements"),
             (F.col("status") == FAILED).alias("failed"),
         )
-        stored = self.attempts.read(batch_id, among=fresh.select(*self._COMMIT))
-        self.attempts.upsert(batch_id, self._merge(fresh.unionByName(stored)), removed=stored)
+        return self._unite(rows, "slot")
 
     def result(self) -> DataFrame:
-        return self.attempts.read()
-
-    def _merge(self, spans: DataFrame) -> DataFrame:
-        """Unite the spans of a commit that overlap or lie at most one pause apart.
+        in_order = Window.partitionBy(*self._COMMIT).orderBy("slot")
+        after_pause = F.col("started_at") > F.lag("ended_at").over(in_order) + interval(self.pause)
+        spans = super().result().withColumn("after_pause", after_pause)
+        numbered = spans.withColumn("attempt", F.count_if("after_pause").over(in_order))
+        return self._unite(numbered, "attempt").drop("attempt")
 
-        Spans that start in the same pause-long slot always unite, and are folded before the shuffle. However many
-        rows a commit has, the window then sees at most one per slot.
-        """
-        totals = [
+    def _unite(self, spans: DataFrame, key: str) -> DataFrame:
+        return spans.groupBy(*self._COMMIT, key).agg(
             F.min("started_at").alias("started_at"),
             F.max("ended_at").alias("ended_at"),
             F.sum("n_statements").alias("n_statements"),
             F.bool_or("failed").alias("failed"),
-        ]
-        in_order = Window.partitionBy(*self._COMMIT).orderBy("slot")
-        quiet_since = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        return (
-            spans.groupBy(*self._COMMIT, time_slot(F.col("started_at"), self.pause).alias("slot"))
-            .agg(*totals)
-            .withColumn("after_pause", F.col("started_at") > quiet_since + interval(self.pause))
-            .withColumn("attempt", F.count_if("after_pause").over(in_order))
-            .groupBy(*self._COMMIT, "attempt")
-            .agg(*totals)
-            .drop("attempt")
         )

@@ -1,16 +1,28 @@
 """What all streaming jobs share."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tableguard.session import settings
+from tableguard.sources.batches import KeyedTable
+
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A job whose checkpoint and tables all lie in ``folder``. Starting it on the same folder resumes it.
 
-    ``process`` reads only what earlier batches stored and writes under its own batch id, so a replayed batch has the
-    same effect as its first attempt.
+    ``process`` writes under its own batch id, so a replayed batch has the same effect as its first attempt.
     """
 
     output_mode = "append"
@@ -21,13 +33,9 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop or, with an interval such as ``"1 minute"``, keep running."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.prepare(*streams)
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.process)
-            .trigger(**trigger)
-            .start(checkpointLocation=f"{self.folder}/checkpoint")
-        )
+        writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self.process)
+        with settings(self.spark, _STATE_ON_DISK):
+            return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process what has arrived, wait until that is done, and return the result."""
@@ -46,3 +54,37 @@ class StreamJob(ABC):
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's stored output as of its last complete batch."""
+
+
+class AggregatingJob(StreamJob):
+    """A job whose ``prepare`` is a streaming aggregation by ``keys``. Each batch stores the groups that it changed."""
+
+    output_mode = "update"
+
+    def __init__(self, spark: SparkSession, folder: str, name: str, schema: str, keys: list[str]):
+        super().__init__(spark, folder)
+        self.table = KeyedTable(spark, f"{folder}/{name}", f"{schema}, batch_id BIGINT", keys, ["batch_id"])
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        if self.table.has(batch_id):
+            # A replayed batch is not stored again, but it must be computed for its state to be committed.
+            batch.write.save(format="noop", mode="append")
+        self.table.append(batch_id, batch.withColumn("batch_id", F.lit(batch_id).cast("long")))
+
+    def result(self) -> DataFrame:
+        return self.table.read().drop("batch_id")
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute a batch's ``rows`` once for all their uses in a ``with`` block."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def without_repeats(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, however late it comes again. The state holds a digest per row."""
+    digest = F.unhex(F.sha2(F.to_json(F.array(*(F.col(name).cast("string") for name in stream.columns))), 256))
+    return stream.withColumn("_digest", digest).dropDuplicates(["_digest"]).drop("_digest")

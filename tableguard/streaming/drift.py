@@ -5,41 +5,50 @@ from pyspark.sql import functions as F
 
 from tableguard.operators.declarations import VERSION_ORDER, current_manifests
 from tableguard.operators.drift import drift_counts
+from tableguard.operators.inventory import listings
 from tableguard.operators.versions import FILE_KEY
+from tableguard.plans.pruning import bucket_of, in_buckets
+from tableguard.plans.scratch import materialize
 from tableguard.sources.batches import BatchLog, KeyedTable
 from tableguard.sources.manifests import TABLES_TYPE, parse_manifests
 from tableguard.sources.rejects import PROBLEM, accepted, rejected
 from tableguard.sources.tables import SCHEMAS
-from tableguard.streaming.base import StreamJob
+from tableguard.streaming.base import StreamJob, cached
 
 
 class DriftCounts(StreamJob):
     """Keeps each schema's counts of declared, missing and extra tables. ``live_tables`` is a fixed table.
 
     A newer version replaces all that its file declared. An invalid version is set aside, and one that arrives after
-    a newer one changes nothing. Only the schemas in a batch are reconciled again.
+    a newer one changes nothing. Declarations and the listing, which is copied once per job, are kept sorted by a hash
+    of the schema. A batch reads, and reconciles again, only the buckets of its own schemas.
     """
 
     _FILES = f"schema_name STRING, file_path STRING, pushed_at TIMESTAMP_NTZ, manifest_id BIGINT, tables {TABLES_TYPE}"
-    _COUNTS = "schema_name STRING, n_declared BIGINT, n_missing BIGINT, n_extra BIGINT"
+    _COUNTS = "schema_name STRING, n_declared BIGINT, n_missing BIGINT, n_extra BIGINT, batch_id BIGINT"
 
     def __init__(self, spark: SparkSession, folder: str, live_tables: DataFrame):
         super().__init__(spark, folder)
-        self.live_tables = live_tables
+        listed = _bucketed(listings(live_tables).select("schema_name", "table_name", "is_temporary"))
+        self.listing = materialize(listed.sort("bucket"))
         self.invalid = BatchLog(spark, f"{folder}/invalid_manifests", f"{SCHEMAS['manifests']}, {PROBLEM} STRING")
-        self.declarations = KeyedTable(spark, f"{folder}/declarations", self._FILES, FILE_KEY)
-        self.counts = KeyedTable(spark, f"{folder}/counts", self._COUNTS, ["schema_name"])
+        self.declarations = KeyedTable(
+            spark, f"{folder}/declarations", f"bucket INT, {self._FILES}", ["bucket", *FILE_KEY], VERSION_ORDER
+        )
+        self.counts = KeyedTable(spark, f"{folder}/counts", self._COUNTS, ["schema_name"], ["batch_id"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_manifests(batch).persist()
-        try:
+        with cached(parse_manifests(batch)) as parsed:
             self.invalid.append(batch_id, rejected(parsed))
-            self.declarations.upsert_newer(batch_id, current_manifests(accepted(parsed)), VERSION_ORDER)
-            affected = accepted(parsed).select(F.lower("schema_name").alias("schema_name"))
-            current = self.declarations.read(batch_id + 1, among=affected)
-            self.counts.upsert(batch_id, drift_counts(current, self.live_tables))
-        finally:
-            parsed.unpersist()
+            arrived = _bucketed(current_manifests(accepted(parsed)))
+            self.declarations.append(batch_id, arrived)
+            affected = in_buckets(arrived)
+        counts = drift_counts(self.declarations.read().where(affected), self.listing.where(affected))
+        self.counts.append(batch_id, counts.withColumn("batch_id", F.lit(batch_id).cast("long")))
 
     def result(self) -> DataFrame:
-        return self.counts.read()
+        return self.counts.read().drop("batch_id")
+
+
+def _bucketed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("bucket", bucket_of(F.col("schema_name")))

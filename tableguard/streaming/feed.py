@@ -10,7 +10,7 @@ from tableguard.operators.feed import check_lines, convert_lines
 from tableguard.sources.batches import BatchLog
 from tableguard.sources.rejects import PROBLEM, accepted, rejected
 from tableguard.sources.tables import SCHEMAS
-from tableguard.streaming.base import StreamJob
+from tableguard.streaming.base import StreamJob, cached
 from tableguard.warehouse.catalog import Table
 from tableguard.warehouse.layout import Layout
 
@@ -24,19 +24,21 @@ class FeedLoader(StreamJob):
     def __init__(self, table: Table, layout: Layout, folder: str):
         super().__init__(table.spark, folder)
         self.table, self.columns = table, layout.columns
-        self.seen = BatchLog(self.spark, f"{folder}/seen", SCHEMAS["employee_feed"])
         self.misfits = BatchLog(self.spark, f"{folder}/rejected_lines", f"{SCHEMAS['employee_feed']}, {PROBLEM} STRING")
         with_batch = StructType([*self.columns]).add("batch_id", "long")
         table.create_if_absent(replace(layout, columns=with_batch, partitioned_by=("batch_id",)))
 
+    def prepare(self, *streams: DataFrame) -> DataFrame:
+        return check_lines(super().prepare(*streams).dropDuplicates(["line_id"]), self.columns)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        lines = check_lines(self.seen.append_unseen(batch_id, batch, "received_at"), self.columns)
-        self.misfits.append(batch_id, rejected(lines))
-        typed = convert_lines(accepted(lines), self.columns).withColumn("created_date", F.col("received_at"))
-        self.spark.sql(
-            f"INSERT OVERWRITE {self.table} PARTITION (batch_id = {batch_id}) SELECT * FROM {{typed}}",
-            typed=typed.select(*self.columns.names),
-        )
+        with cached(batch) as lines:
+            self.misfits.append(batch_id, rejected(lines))
+            typed = convert_lines(accepted(lines), self.columns).withColumn("created_date", F.col("received_at"))
+            batch.sparkSession.sql(
+                f"INSERT OVERWRITE {self.table} PARTITION (batch_id = {batch_id}) SELECT * FROM {{typed}}",
+                typed=typed.select(*self.columns.names),
+            )
 
     def result(self) -> DataFrame:
-        return self.table.rows().drop("batch_id")
+        return self.table.latest_rows().drop("batch_id")

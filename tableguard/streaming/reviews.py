@@ -1,17 +1,20 @@
 """Reviewing scripts as they are pushed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tableguard.operators.risk import script_risk
+from tableguard.operators.risk import risk_of_statements, with_statements
 from tableguard.operators.rollback import rollback_scripts
-from tableguard.operators.statements import split_statements
-from tableguard.plans.joins import lookup
+from tableguard.plans.pruning import near_ids
 from tableguard.sources.batches import BatchLog
-from tableguard.streaming.base import StreamJob
+from tableguard.streaming.base import StreamJob, cached
 
 
 class ScriptReviews(StreamJob):
-    """Gives each arriving script its risk and rollback script, once. ``records`` is a fixed table of snapshots."""
+    """Gives each arriving script its risk and rollback script, once.
+
+    ``records`` is a fixed table of snapshots. A batch reads it only around the ids of its scripts that drop something.
+    """
 
     _SCHEMA = (
         "script_id BIGINT, commit_id STRING, n_ddl BIGINT, is_drop BOOLEAN, destroys_data BOOLEAN, rollback_sql STRING"
@@ -23,8 +26,10 @@ class ScriptReviews(StreamJob):
         self.reviews = BatchLog(spark, f"{folder}/reviews", self._SCHEMA)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        records = lookup(self.records, batch.select("script_id"), ["script_id"], "left_semi")
-        self.reviews.append(batch_id, rollback_scripts(script_risk(batch), split_statements(batch), records))
+        with cached(risk_of_statements(with_statements(batch))) as scripts:
+            records = near_ids(self.records, scripts.where("is_drop"), "script_id")
+            statements = scripts.select("script_id", F.posexplode("statements").alias("seq", "statement"))
+            self.reviews.append(batch_id, rollback_scripts(scripts.drop("statements"), statements, records))
 
     def result(self) -> DataFrame:
         return self.reviews.read()

@@ -4,17 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableguard.plans.newest import newest_per_key
-from tableguard.sources.batches import KeyedTable
-from tableguard.streaming.base import StreamJob
+from tableguard.streaming.base import AggregatingJob
 
 
-class RestorePoints(StreamJob):
-    """Keeps each table's newest snapshot. A late record with an older stamp never replaces a newer one.
+class RestorePoints(AggregatingJob):
+    """Keeps each table's newest snapshot. A late record with an older stamp never replaces a newer one."""
 
-    This is a plain streaming aggregation, as its state is one short row per table and repeats cannot change it.
-    """
-
-    output_mode = "update"
     _TABLE, _RECORD = ["catalog_name", "schema_name", "table_name"], ["stamp", "backup_table", "script_id"]
     _SCHEMA = (
         "catalog_name STRING, schema_name STRING, table_name STRING, "
@@ -22,19 +17,9 @@ class RestorePoints(StreamJob):
     )
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.points = KeyedTable(spark, f"{folder}/restore_points", self._SCHEMA, self._TABLE)
+        super().__init__(spark, folder, "restore_points", self._SCHEMA, self._TABLE)
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         records = super().prepare(*streams).withColumnRenamed("original_table", "table_name")
         lowered = records.select(*(F.lower(name).alias(name) for name in self._TABLE), *self._RECORD)
         return newest_per_key(lowered, self._TABLE, self._RECORD)
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id < self.points.next_batch_id():
-            # A replayed batch is not stored again, but it must be computed for its state to be committed.
-            batch.write.save(format="noop", mode="append")
-        self.points.upsert(batch_id, batch)
-
-    def result(self) -> DataFrame:
-        return self.points.read()

@@ -6,9 +6,11 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tableguard import files
 from tableguard.jobs.feed import feed_layout
-from tableguard.jobs.streams import drift_stream
+from tableguard.jobs.streams import deploy_attempts_stream, drift_stream
 from tableguard.plain_sql import plain_sql, with_definitions
+from tableguard.session import settings
 from tableguard.sources.batches import BatchLog, KeyedTable
 from tableguard.sources.tables import SCHEMAS, Inputs
 from tableguard.streaming.approvals import ApprovalGate
@@ -96,23 +98,42 @@ def test_a_running_job_picks_up_new_files(spark, tmp_path):
 
 
 def test_a_late_row_unites_two_attempts(spark, tmp_path):
-    def rows(*minutes):
+    def deliver(*minutes):
         logged = [("s", NOON + timedelta(minutes=minute), "c", "SELECT 1;", "EXECUTE", "SUCCESS") for minute in minutes]
-        return frame(spark, SCHEMAS["audit_log"], *logged)
+        write_input(tmp_path, "audit_log", logged)
+        return deploy_attempts_stream(spark, str(tmp_path), str(tmp_path / "output"))
 
-    job = DeployAttempts(spark, str(tmp_path))
-    job.process(rows(0, 10), 0)
-    assert job.result().count() == 2
-    job.process(rows(5, 10), 1)
-    assert bag(job.result()) == bag([("s", "c", NOON, NOON + timedelta(minutes=10), 3, False)])
+    assert deliver(0, 10).count() == 2
+    assert bag(deliver(5, 10)) == bag([("s", "c", NOON, NOON + timedelta(minutes=10), 3, False)])
 
 
 def test_a_request_is_open_until_its_deadline(spark, tmp_path):
-    job = ApprovalGate(spark, str(tmp_path))
-    job.process(frame(spark, job.events.schema, (1, NOON, None)), 0)
+    write_input(tmp_path, "change_scripts", [(1, "s", "c", "f", NOON, "DROP TABLE t;")])
+    write_input(tmp_path, "approvals", [])
+    job, inbox = ApprovalGate(spark, str(tmp_path / "gate")), Inputs(spark, str(tmp_path))
+    job.catch_up(inbox.stream("change_scripts"), inbox.stream("approvals"))
     assert [job.result(NOON + timedelta(hours=hours)).first().outcome for hours in (24, 25)] == ["OPEN", "TIMED_OUT"]
 
 
+def test_the_work_of_a_batch_does_not_grow_with_the_history(spark, tmp_path, monkeypatch):
+    n_batches, looked_up, exists = 14, [], files.exists
+    for day in range(n_batches):
+        # Each file has ten new rows, one that belongs to the first day, and a repeat of the very first row.
+        times = [NOON + timedelta(days=day, hours=hour) for hour in range(10)]
+        times += [NOON + timedelta(seconds=day + 1), NOON]
+        write_input(tmp_path, "audit_log", [("s", time, "c", "DROP;", "EXECUTE", "FAILED") for time in times])
+    one_by_one = spark.readStream.schema(SCHEMAS["audit_log"]).option("maxFilesPerTrigger", 1)
+    job = FailureAlerts(spark, str(tmp_path / "alerts"))
+    with monkeypatch.context() as patch, settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        patch.setattr(files, "exists", lambda *arguments: looked_up.append(1) or exists(*arguments))
+        patch.delattr(BatchLog, "_read")
+        query = job.start(one_by_one.parquet(f"{tmp_path}/audit_log.parquet"))
+        query.awaitTermination()
+    updated = [operator.numRowsUpdated for batch in query.recentProgress for operator in batch.stateOperators]
+    assert len(updated) == 2 * n_batches and max(updated) <= 12 and len(looked_up) <= 12 * n_batches
+    assert sum(row.n_failed for row in job.result().collect()) == 11 * n_batches
+
+
 def test_an_unfinished_batch_is_invisible_and_gets_replaced(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path), "id INT")
     log.append(0, frame(spark, "id INT", [1]))
@@ -123,12 +144,10 @@ def test_an_unfinished_batch_is_invisible_and_gets_replaced(spark, tmp_path):
     assert bag(log.read()) == bag([(2,)])
 
 
-def test_compaction_bounds_what_a_keyed_table_reads(spark, tmp_path):
-    columns = "key STRING, value INT"
-    table = KeyedTable(spark, str(tmp_path), columns, ["key"], compact_every=2)
-    table.upsert(0, frame(spark, columns, ("a", 1), ("b", 1), ("c", 1)))
-    table.upsert(1, frame(spark, columns, ("a", 2)), removed=frame(spark, "key STRING", ["a"], ["b"]))
-    table.upsert(2, frame(spark, columns, ("c", None)))
-    assert bag(table.read()) == bag([("a", 2), ("c", None)])
-    assert bag(table.read(before=1)) == bag([("a", 1), ("b", 1), ("c", 1)])
-    assert not any("changes/batch-0" in path for path in table.read().inputFiles())
+def test_merging_bounds_the_folders_that_a_table_reads(spark, tmp_path):
+    columns = "key INT, version INT"
+    table = KeyedTable(spark, str(tmp_path), columns, ["key"], ["version"], fan_in=2)
+    for batch_id in [*range(11), 7]:
+        table.append(batch_id, frame(spark, columns, (batch_id % 4, batch_id), (9, -batch_id)))
+    assert bag(table.read()) == bag([(0, 8), (1, 9), (2, 10), (3, 7), (9, 0)]) and table.next_batch_id() == 11
+    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"batches-0-7", "batches-8-9", "batch-10"}
