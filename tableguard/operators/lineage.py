@@ -11,7 +11,7 @@ from tableguard.operators.audit import SUCCESS
 from tableguard.operators.gate import flag_reverts
 from tableguard.operators.history import TABLE_KEY
 from tableguard.operators.inventory import listings
-from tableguard.plans.graphs import follow_links, shortest_paths
+from tableguard.plans.graphs import follow_links, shortest_paths, walk_outwards
 from tableguard.plans.joins import flag_matches, lookup
 from tableguard.plans.scratch import materialize
 from tableguard.plans.timeline import Timeline, following
@@ -107,15 +107,18 @@ def drop_impact(audit_log: DataFrame) -> DataFrame:
     return shortest_paths(edges, "schema_name").withColumnsRenamed({"source": "source_name", "target": "view_name"})
 
 
-def broken_views(impact: DataFrame, live_tables: DataFrame) -> DataFrame:
-    """The rows of :func:`drop_impact` whose view is still listed while their source is not.
+def broken_views(audit_log: DataFrame, live_tables: DataFrame) -> DataFrame:
+    """The rows of :func:`drop_impact` whose view is still listed while their source is not, found from those sources.
 
     A qualified source is looked for in its own schema. A schema that the listing lacks altogether proves nothing.
     """
+    edges = materialize(view_sources(audit_log).toDF("schema_name", "source", "target").distinct())
     listed = listings(live_tables).select(*TABLE_KEY).distinct()
-    qualifier = F.try_element_at(F.split("source_name", r"\."), F.lit(-2))
-    source = {"source_schema": F.coalesce(qualifier, "schema_name"), "source": unqualified(F.col("source_name"))}
-    live = lookup(impact, listed.toDF("schema_name", "view_name"), ["schema_name", "view_name"], "left_semi")
+    qualifier = F.try_element_at(F.split("source", r"\."), F.lit(-2))
+    place = {"source_schema": F.coalesce(qualifier, "schema_name"), "source_table": unqualified(F.col("source"))}
     schemas = listed.select(F.col("schema_name").alias("source_schema")).distinct()
-    checkable = lookup(live.withColumns(source), schemas, ["source_schema"], "left_semi")
-    return lookup(checkable, listed.toDF(*source), list(source), "left_anti").select(*impact.columns)
+    checkable = lookup(edges.withColumns(place), schemas, ["source_schema"], "left_semi")
+    dangling = lookup(checkable, listed.toDF(*place), list(place), "left_anti")
+    impact = walk_outwards(dangling, edges, "schema_name").toDF("schema_name", "source_name", "view_name", "distance")
+    view = ["schema_name", "view_name"]
+    return lookup(impact, listed.toDF(*view), view, "left_semi").select(*impact.columns)

@@ -1,8 +1,9 @@
 """What a git revert would restore, and what that restore would wipe out."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableguard.functions.arrays import indexes
 from tableguard.functions.names import stamp_time
 from tableguard.operators.gate import flag_reverts
 from tableguard.operators.history import TABLE_KEY
@@ -41,8 +42,8 @@ def revert_collateral(plan: DataFrame, changes: DataFrame) -> DataFrame:
 
     Joining each restore to the changes in its time span is quadratic on a busy table, so spans are read off running
     sums instead. Changes are a plain difference of sums. Commits are those that first touch the table inside the span
-    (debuts, again a difference) plus the few that were at work when the snapshot was taken and come back inside it
-    (returns). The earliest lost change is a return or one of the first three debuts, as only two commits are exempt.
+    (debuts, again a difference) plus those that were at work when the snapshot was taken and come back inside it
+    (returns). As only two commits are exempt, the earliest lost change is among the first three of either kind.
     """
     timed = plan.select(*_RESTORE_KEY, "reverted_commit", stamp_time(F.col("stamp")).alias("taken_at"), "committed_at")
     restores = materialize(timed.where(F.col("taken_at") < F.col("committed_at")))
@@ -52,16 +53,16 @@ def revert_collateral(plan: DataFrame, changes: DataFrame) -> DataFrame:
 
     debuts = visits.where(F.col("last_visit").isNull()).select(*TABLE_KEY, "debuts", "commit_id", "at")
     first_debuts = spans.withColumn("debuts", F.explode(F.sequence(F.col("debuts") + 1, F.col("debuts") + 3)))
-    arrivals = lookup(first_debuts, debuts, [*TABLE_KEY, "debuts"], "inner").unionByName(
-        lookup(spans, _returns(visits), [*TABLE_KEY, "snapshots"], "inner"), allowMissingColumns=True
-    )
-    is_lost = ~F.col("commit_id").isin(F.col("revert_commit"), F.col("reverted_commit"))
+    n_returns, first_returns = _returns_in_spans(spans, visits)
+    arrivals = lookup(first_debuts, debuts, [*TABLE_KEY, "debuts"], "inner").unionByName(first_returns)
+    is_exempt = F.col("commit_id").isin(F.col("revert_commit"), F.col("reverted_commit"))
     return (
-        arrivals.where(F.col("at") <= F.col("committed_at"))
+        arrivals.where((F.col("at") <= F.col("committed_at")) & ~is_exempt)
+        .unionByName(n_returns, allowMissingColumns=True)
         .groupBy(*_RESTORE_KEY, "n_changes")
         .agg(
-            (F.max("n_commits") + F.count("is_return")).alias("n_commits"),
-            F.min(F.when(is_lost, F.col("at"))).alias("first_lost_at"),
+            (F.max("n_commits") + F.coalesce(F.sum("n_returns"), F.lit(0))).alias("n_commits"),
+            F.min("at").alias("first_lost_at"),
         )
     )
 
@@ -129,13 +130,50 @@ def _span_totals(events: DataFrame, reverting: DataFrame) -> DataFrame:
     )
 
 
-def _returns(visits: DataFrame) -> DataFrame:
-    """Each visit of a commit once for every snapshot, by its number, that was taken since the commit's last visit."""
-    commit = [*TABLE_KEY, "commit_id"]
+def _returns_in_spans(spans: DataFrame, visits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``spans`` with partial counts ``n_returns``, and ``spans`` with the ``commit_id`` and ``at`` of early returns.
+
+    A visit is a return for every snapshot, by number, taken since the commit's last visit. That range of numbers is
+    cut into aligned blocks whose lengths are powers of two, and each block keeps a running count of its returns. A
+    span adds up the blocks that hold its snapshot, so both sides have logarithmically many rows.
+    """
+    commit, block = [*TABLE_KEY, "commit_id"], [*TABLE_KEY, "block"]
     earlier = visits.select(*commit, F.col("at").alias("last_visit"), F.col("snapshots").alias("snapshots_then"))
-    passed = F.sequence(F.col("snapshots_then") + 1, "snapshots")
-    return (
-        visits.join(earlier, [*commit, "last_visit"])
-        .where(F.col("snapshots") > F.col("snapshots_then"))
-        .select(*commit, "at", F.explode(passed).alias("snapshots"), F.lit(True).alias("is_return"))
+    passed = F.explode(_blocks_covering(F.col("snapshots_then") + 1, F.col("snapshots"))).alias("block")
+    returns = visits.join(earlier, [*commit, "last_visit"]).select(*commit, "at", passed)
+    probes = spans.withColumn("block", F.explode(_blocks_holding(F.col("snapshots"))))
+
+    events = returns.unionByName(probes.withColumn("at", F.col("committed_at")), allowMissingColumns=True)
+    counted = Timeline(block, "at", ["is_probe", "commit_id"]).annotate(
+        events.withColumn("is_probe", F.col("revert_commit").isNotNull()),
+        n_returns=RunningSum((~F.col("is_probe")).cast("int")),
     )
+    counted = materialize(counted.where("n_returns > 0"))
+    earliest = counted.where("NOT is_probe AND n_returns <= 3").select(*returns.columns)
+    n_returns = counted.where("is_probe").select(*spans.columns, "n_returns")
+    return n_returns, lookup(probes, earliest, block, "inner").drop("block")
+
+
+def _blocks_holding(number: Column) -> Column:
+    return F.transform(_block_lengths(number), lambda length: _block(length, F.floor(number / length)))
+
+
+def _blocks_covering(first: Column, last: Column) -> Column:
+    """The fewest aligned blocks that together hold the numbers from ``first`` to ``last``."""
+
+    def at_the_edges(length: Column) -> Column:
+        left, right = F.ceil(first / length), F.floor((last + 1) / length)
+        return F.array(
+            F.when((left < right) & (left % 2 == 1), _block(length, left)),
+            F.when((left < right) & (right % 2 == 1), _block(length, right - 1)),
+        )
+
+    return F.array_compact(F.flatten(F.transform(_block_lengths(last - first + 1), at_the_edges)))
+
+
+def _block_lengths(most: Column) -> Column:
+    return F.transform(indexes(F.length(F.bin(most))), lambda level: F.pow(2, level).cast("long"))
+
+
+def _block(length: Column, index: Column) -> Column:
+    return F.concat_ws("x", index, length)

@@ -1,12 +1,13 @@
-"""Walks of unlimited length in a logarithmic number of passes."""
+"""Walks of unlimited length."""
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableguard.plans.joins import lookup
-from tableguard.plans.scratch import Passes
+from tableguard.plans.scratch import Passes, materialize
 
 _HOPS_PER_PASS = 3
 
@@ -19,18 +20,21 @@ def follow_links(links: DataFrame, combine: Callable[[Column, Column], Column])
     its whole walk, or null if that runs into a cycle.
 
     Each pass glues to every open path the three paths that follow it, which quadruples its length. While any open
-    path can still end, every pass closes at least one, so a pass that closes none leaves only cycles.
+    path can still end, every pass closes at least one, so a pass that closes none leaves only cycles. A path is
+    written no more once it is closed.
     """
-    is_open, passes = F.col("next").isNotNull(), Passes()
-    paths = passes.store(links.select("node", "next", "value"))
-    n_open, n_open_before = paths.where(is_open).count(), None
+    is_open = F.col("next").isNotNull()
+    paths = latest = materialize(links.select("node", "next", "value"))
+    closed, n_open, n_open_before = [], latest.where(is_open).count(), None
     glued = combine(F.col("value"), F.col("onward.value"))
     while n_open not in (0, n_open_before):
-        longer = paths.where(is_open)
+        closed.append(latest.where(~is_open))
+        longer = latest.where(is_open)
         for _ in range(_HOPS_PER_PASS):
             longer = _hop(longer, paths, glued)
-        paths = passes.store(longer.unionByName(paths.where(~is_open)))
-        n_open, n_open_before = paths.where(is_open).count(), n_open
+        latest = materialize(longer)
+        paths = reduce(DataFrame.unionByName, closed, latest)
+        n_open, n_open_before = latest.where(is_open).count(), n_open
     return paths.select("node", F.when(~is_open, F.col("value")).alias("value"))
 
 
@@ -46,6 +50,23 @@ def _hop(walks: DataFrame, paths: DataFrame, glued: Column) -> DataFrame:
     )
 
 
+def walk_outwards(first_steps: DataFrame, edges: DataFrame, graph: str) -> DataFrame:
+    """The rows of :func:`shortest_paths` for only the sources of ``first_steps``, which are all edges out of those.
+
+    Each pass takes one step from what the last one reached, so no pair is formed that is not in the result.
+    """
+    pair, levels = [graph, "source", "target"], []
+    onward, reached = edges.withColumnRenamed("source", "via"), first_steps.select(*pair)
+    while True:
+        frontier = materialize(reached.where(F.col("source") != F.col("target")).distinct())
+        levels.append(frontier.withColumn("distance", F.lit(len(levels) + 1)))
+        known = reduce(DataFrame.unionByName, levels)
+        if frontier.isEmpty():
+            return known
+        stepped = frontier.withColumnRenamed("target", "via").join(onward, [graph, "via"])
+        reached = stepped.select(*pair).join(known, pair, "left_anti")
+
+
 def shortest_paths(edges: DataFrame, graph: str) -> DataFrame:
     """The fewest steps, ``distance``, between every connected ``source`` and ``target`` with the same ``graph`` value.
 

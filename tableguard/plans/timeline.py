@@ -2,8 +2,8 @@
 
 ``Window.partitionBy(key).orderBy(time)`` sends a key's whole history through one task. A :class:`Timeline` cuts each
 key's rows into short time slots instead. Slots are windowed independently, and what a slot needs from the others
-comes from a second window over one pre-aggregated row per slot. A task therefore sees either one slot of a key or at
-most 35,136 rows for each year of the key's history.
+comes from a second window over one pre-aggregated row per slot. A task therefore sees either ten seconds of a key or
+at most 3.2 million short rows for each year of the key's history.
 
 A measure describes its three steps: ``summary`` folds a slot into one value, ``carry`` combines the summaries of the
 slots that come first, and ``result`` adds the row's own slot to that.
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tableguard.functions.times import time_slot
 
-SLOT_WIDTH = timedelta(minutes=15)
+SLOT_WIDTH = timedelta(seconds=10)
 _GROUP_HASH, _SLOT = "_group_hash", "_slot"
 
 

@@ -72,7 +72,8 @@ def drop_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def broken_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed views that read, directly or through other views, something that is no longer listed."""
-    return lineage.broken_views(drop_impact(spark, data_dir), Inputs(spark, data_dir)["live_tables"])
+    inputs = Inputs(spark, data_dir)
+    return lineage.broken_views(inputs["audit_log"], inputs["live_tables"])
 
 
 def table_column_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tableguard import files
 from tableguard.cli import reports_and_jobs
-from tableguard.plans.graphs import follow_links, shortest_paths
+from tableguard.plans.graphs import follow_links, shortest_paths, walk_outwards
 from tableguard.plans.joins import lookup
-from tableguard.plans.scratch import Passes, materialize, shared_folder
+from tableguard.plans.pruning import near_ids
+from tableguard.plans.scratch import Passes, Workspace, materialize, shared_folder
 from tableguard.plans.timeline import RunningSum, Timeline, following, position, preceding
 from tableguard.session import settings
 from tests.support import bag, frame
@@ -21,9 +22,9 @@ from tests.support import bag, frame
 
 def timed_rows(seed, count):
     """Rows of (key, at, id, value) with many equal times, on both sides of the epoch."""
-    rng, start = random.Random(seed), datetime(1969, 12, 31, 22)
+    rng, start = random.Random(seed), datetime(1969, 12, 31, 23, 58)
     return [
-        (rng.choice("aaab"), start + timedelta(minutes=5 * rng.randrange(60)), number, rng.choice([None, None, number]))
+        (rng.choice("aaab"), start + timedelta(seconds=4 * rng.randrange(60)), number, rng.choice([None, None, number]))
         for number in range(count)
     ]
 
@@ -70,13 +71,14 @@ def test_as_of_never_matches_the_same_instant(spark, nearest):
     assert bag(found.select("id", "match")) == bag((number, expected(key, at)) for key, at, number, _ in probes)
 
 
-def test_timeline_spreads_a_single_key_over_tasks(spark):
-    rows = spark.range(20_000).selectExpr("'hot' AS key", "TIMESTAMP_NTZ '2024-01-01' + id * INTERVAL 1 MINUTE AS at")
+@pytest.mark.parametrize("gap, largest_share", [("1 MINUTE", 1 / 6), ("10 MILLISECONDS", 1 / 3)])
+def test_timeline_spreads_a_single_key_over_tasks(spark, gap, largest_share):
+    rows = spark.range(20_000).selectExpr("'hot' AS key", f"TIMESTAMP_NTZ '2024-01-01' + id * INTERVAL {gap} AS at")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = Timeline(["key"], "at").annotate(rows, n=position())
         by_task = numbered.groupBy(F.spark_partition_id())
         tasks = by_task.agg(F.count("*").alias("size"), F.sum("n").alias("total")).collect()
-    assert max(task.size for task in tasks) < 20_000 / 6
+    assert max(task.size for task in tasks) < 20_000 * largest_share
     assert sum(task.total for task in tasks) == 20_000 * 20_001 / 2
 
 
@@ -113,6 +115,14 @@ def test_shortest_paths_around_a_ring(spark):
         (0, source, target, (target - source) % 12) for source in range(12) for target in range(12) if source != target
     ]
     assert bag(shortest_paths(ring, "graph")) == bag([*expected, (1, 0, 5, 1)])
+    assert bag(walk_outwards(ring.where("source = 3"), ring, "graph")) == bag(row for row in expected if row[1] == 3)
+
+
+def test_a_late_id_does_not_bring_in_all_ids_since(spark):
+    stored, batch = materialize(spark.range(100_000)), frame(spark, "id BIGINT", [7], [99_990], [99_995])
+    assert bag(near_ids(stored, batch, "id")) == bag(zip([7, *range(99_990, 99_996)]))
+    assert "PushedFilters: [Or(" in executed_plan(near_ids(stored, batch, "id"))
+    assert near_ids(stored, batch.where("id < 0"), "id").isEmpty()
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
@@ -128,6 +138,13 @@ def test_an_iteration_keeps_only_its_latest_pass(spark):
     assert bag(second) == bag([(1,), (2,), (3,)])
 
 
+def test_a_workspace_removes_its_own_tables_and_no_others(spark):
+    with Workspace() as work:
+        step = work.store(spark.range(3))
+        result = materialize(step)
+    assert not any(files.exists(spark, path) for path in step.inputFiles()) and result.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
