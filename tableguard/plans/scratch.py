@@ -11,8 +11,12 @@ from tableguard.session import settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Once rows are stored nothing reads the shuffles that made them, but Spark would keep those until a garbage collection.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_STORING = {
+    # Nothing reads the shuffles behind stored rows again, but Spark would keep them until a garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Batches of this size reuse their buffers. Larger ones take fresh memory, in the JVM and again in Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "1m",
+}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -82,7 +86,7 @@ def _remove(spark: SparkSession, own_folder: str) -> None:
 
 
 def _write(rows: DataFrame, folder: str) -> DataFrame:
-    with settings(rows.sparkSession, _FREE_SHUFFLES):
+    with settings(rows.sparkSession, _WHILE_STORING):
         rows.write.parquet(folder)
     file_system, path = files.locate(rows.sparkSession, folder)
     file_system.deleteOnExit(path)
