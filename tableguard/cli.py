@@ -10,15 +10,16 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tableguard.functions.names import STAMP_FORMAT
-from tableguard.jobs import advice, changesets, drill, feed, reconcile, review, rollout, streams
-from tableguard.jobs.deploy import Push, deploy_push
+from tableguard.jobs import advice, changesets, drill, feed, preflight, reconcile, review, streams
+from tableguard.jobs.deploy import Push, apply_in_catalog, deploy_push
 from tableguard.models.hosted import HostedModel
 from tableguard.operators.gate import BLOCKED
 from tableguard.reports import drift, history, recovery, releases, scripts, snapshots
 from tableguard.session import build_session
 from tableguard.sources.tables import Inputs
-from tableguard.warehouse.apply import StatementFailed, apply_script_file
-from tableguard.warehouse.catalog import Schema, TableError, utc_now
+from tableguard.warehouse.apply import StatementFailed
+from tableguard.warehouse.catalog import SESSION_CATALOG, Clock, Schema, TableError, utc_now
+from tableguard.warehouse.dry_run import dry_run_script_file
 from tableguard.warehouse.ledger import Run, write_record_file
 from tableguard.warehouse.reconcile import reconcile_schema
 from tableguard.warehouse.restore import restore_from_record_file
@@ -28,7 +29,7 @@ from tableguard.warehouse.snapshots import snapshot_schema, snapshot_table
 EXIT_FAILED, EXIT_BLOCKED = 1, 3
 
 _REPORTS = (scripts, releases, recovery, snapshots, drift, history)
-_JOBS = (changesets, review, reconcile, rollout, feed, drill, advice, streams)
+_JOBS = (changesets, review, preflight, reconcile, feed, drill, advice, streams)
 
 
 def reports_and_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -69,7 +70,7 @@ def _deploy(spark: SparkSession, options: argparse.Namespace) -> int:
     approved = None if options.approval is None else options.approval == "approved"
     push, model = Push(options.script, options.commit, options.message, approved), HostedModel.from_settings(spark)
     deployment = deploy_push(
-        Schema(spark, options.schema), push, options.manifest, options.output, model and model.connect, options.strict
+        _schema(spark, options), push, options.manifest, options.output, model and model.connect, options.strict
     )
     print(deployment.decision, *deployment.applied, *deployment.restored, sep="\n")
     if deployment.drift is not None:
@@ -79,19 +80,26 @@ def _deploy(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _apply(spark: SparkSession, options: argparse.Namespace) -> None:
     """Apply or resume one script, with snapshots and audit but without the gate."""
-    print(*apply_script_file(Schema(spark, options.schema), options.script, Run(options.commit)), sep="\n")
+    print(*apply_in_catalog(spark, options.catalog, options.schema, options.script, options.commit), sep="\n")
+
+
+def _dry_run(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Show what a script would do to the rows and columns of its tables, changing none of them."""
+    report = dry_run_script_file(_schema(spark, options), options.script)
+    report.show(report.count(), truncate=False)
+    return 0 if report.dropna(subset="failed_seq").isEmpty() else EXIT_FAILED
 
 
 def _roll_out(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Apply every released script of the input tables to the catalog."""
-    outcomes = apply_scripts(rollout.released_scripts(Inputs(spark, options.data)))
+    """Apply one schema's released scripts from the input tables, in push order."""
+    outcomes = apply_scripts(_schema(spark, options), preflight.released_scripts(Inputs(spark, options.data)))
     print(dict(outcomes))
     return EXIT_FAILED if outcomes.total() > outcomes["applied"] else 0
 
 
 def _snapshot(spark: SparkSession, options: argparse.Namespace) -> None:
     """Snapshot one table."""
-    record = snapshot_table(Schema(spark, options.schema), options.table)
+    record = snapshot_table(_schema(spark, options), options.table)
     if options.record:
         write_record_file(spark, options.record, record)
     print(record.backup_table)
@@ -100,7 +108,7 @@ def _snapshot(spark: SparkSession, options: argparse.Namespace) -> None:
 def _snapshot_all(spark: SparkSession, options: argparse.Namespace) -> None:
     """Snapshot every table of a schema under one stamp; give that stamp again to finish an interrupted set."""
     clock = (lambda: datetime.strptime(options.stamp, STAMP_FORMAT)) if options.stamp else utc_now
-    print(*(record.backup_table for record in snapshot_schema(Schema(spark, options.schema, clock))), sep="\n")
+    print(*(record.backup_table for record in snapshot_schema(_schema(spark, options, clock))), sep="\n")
 
 
 def _restore(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -110,24 +118,29 @@ def _restore(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _reconcile(spark: SparkSession, options: argparse.Namespace) -> None:
     """Compare a schema with its manifest."""
-    reconcile_schema(Schema(spark, options.schema), options.manifest, options.auto_fix).show(truncate=False)
+    reconcile_schema(_schema(spark, options), options.manifest, options.auto_fix).show(truncate=False)
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the employee feed into a typed table."""
-    feed.load_table(spark, options.data, options.output, Schema(spark, options.schema).table(options.table), utc_now())
+    feed.load_table(spark, options.data, options.output, _schema(spark, options).table(options.table))
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
     """Upsert the employee feed into a table, under a snapshot."""
     lines = Inputs(spark, options.data)["employee_feed"]
-    record = feed.merge_feed(Schema(spark, options.schema), options.table, lines, Run(options.commit), options.output)
+    record = feed.merge_feed(_schema(spark, options), options.table, lines, Run(options.commit), options.output)
     print(record.backup_table)
 
 
+def _schema(spark: SparkSession, options: argparse.Namespace, clock: Clock = utc_now) -> Schema:
+    return Schema(spark, options.schema, clock, options.catalog)
+
+
 _OPTIONS = {
     "approval": {"choices": ["approved", "refused"], "help": "the answer to the approval request, if there is one"},
     "auto-fix": {"action": "store_true", "help": "create the missing tables"},
+    "catalog": {"default": SESSION_CATALOG, "help": "the catalog of the schema"},
     "commit": {"help": "the hash of the commit"},
     "data": {"help": "the folder of input tables"},
     "manifest": {"help": "the YAML file that declares the schema's tables"},
@@ -135,19 +148,20 @@ _OPTIONS = {
     "output": {"help": "the folder to publish in; by default a new one in the shared folder"},
     "record": {"help": "the snapshot's JSON record file"},
     "result": {"help": "a new folder for the returned rows; without it the first rows are printed"},
-    "schema": {"help": "the schema in the session catalog"},
+    "schema": {"help": "the schema to work in"},
     "script": {"help": "the SQL file"},
     "stamp": {"help": "yyyyMMdd_HHmmss; by default the current time"},
     "strict": {"action": "store_true", "help": "require approval for truncates and column drops too"},
     "table": {"help": "the table's name"},
 }
 
-# Each command's handler, its required options and its other options.
+# Each command's handler, its required options and its other options. Those with a schema also take a catalog.
 _COMMANDS = {
     "run": (_run, "data", "output result"),
     "deploy": (_deploy, "schema script commit message manifest", "approval output strict"),
     "apply": (_apply, "schema script commit", ""),
-    "roll-out": (_roll_out, "data", ""),
+    "dry-run": (_dry_run, "schema script", ""),
+    "roll-out": (_roll_out, "data schema", ""),
     "snapshot": (_snapshot, "schema table", "record"),
     "snapshot-all": (_snapshot_all, "schema", "stamp"),
     "restore": (_restore, "record", ""),
@@ -174,7 +188,7 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(handler=handler)
         if handler is _run:
             command.add_argument("name", choices=sorted(reports_and_jobs()), metavar="name")
-        for option in f"{required} {others}".split():
+        for option in f"{required} {others}".replace("schema", "catalog schema").split():
             command.add_argument(f"--{option}", required=option in required.split(), **_OPTIONS[option])
     return parser
 

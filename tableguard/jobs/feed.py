@@ -29,14 +29,16 @@ def load_table(
     data_dir: str,
     output_dir: str | None = None,
     table: Table | None = None,
-    loaded_at: datetime = datetime(2025, 1, 1),
+    loaded_at: datetime | None = None,
 ) -> DataFrame:
     """Load the distinct feed lines into ``table``, by default a new scratch table, and return its rows.
 
-    Rows are stamped with ``loaded_at``. Lines with a malformed or oversized number are set aside with the reason.
+    Rows are stamped with ``loaded_at``, or now. Lines with a malformed or oversized number are set aside with the
+    reason.
     """
     table = table or Schema.scratch(spark).table("employee_lines")
-    lines = Inputs(spark, data_dir)["employee_feed"].distinct().withColumn("created_date", moment(loaded_at))
+    stamp = moment(loaded_at or table.schema.clock())
+    lines = Inputs(spark, data_dir)["employee_feed"].distinct().withColumn("created_date", stamp)
     load_lines(table, feed_layout(), lines, Outputs(spark, output_dir))
     return table.rows()
 

@@ -11,6 +11,7 @@ import urllib.request
 from collections.abc import Callable
 from dataclasses import dataclass
 from http import HTTPStatus
+from http.client import HTTPException
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
@@ -61,7 +62,9 @@ class HostedModel:
             except urllib.error.HTTPError as error:
                 if error.code != HTTPStatus.TOO_MANY_REQUESTS and error.code < HTTPStatus.INTERNAL_SERVER_ERROR:
                     raise
-            time.sleep(pause)
+                time.sleep(pause)
+            except (OSError, HTTPException):
+                time.sleep(pause)
         return self._send(request)
 
     def _send(self, request: urllib.request.Request) -> str:

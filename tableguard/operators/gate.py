@@ -87,6 +87,19 @@ def approval_turnaround(scripts: DataFrame, approvals: DataFrame) -> DataFrame:
     )
 
 
+def premature_runs(scripts: DataFrame, approvals: DataFrame, statement_runs: DataFrame) -> DataFrame:
+    """The approved scripts that had statements logged before their approval, and how long before."""
+    approved = first_answers(scripts, approvals).where("approved").selectExpr("script_id", "answered_at AS approved_at")
+    early = lookup(statement_runs, approved, ["script_id"], "inner").where("logged_at < approved_at").distinct()
+    runs = early.groupBy("script_id", "approved_at").agg(
+        F.min("logged_at").alias("first_run_at"),
+        F.count("*").alias("n_early"),
+        F.count_if(F.col("status") == SUCCESS).alias("n_succeeded"),
+    )
+    lead = elapsed(F.col("first_run_at"), F.col("approved_at"), SECOND).alias("lead_seconds")
+    return runs.select("script_id", "first_run_at", "approved_at", lead, "n_early", "n_succeeded")
+
+
 def gate_violations(decisions: DataFrame, audit_log: DataFrame) -> DataFrame:
     """The commits whose statements ran although the gate released none of their scripts."""
     held_back = (

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tableguard.functions.statements import split_script
+from tableguard.functions.statements import inserted_table, split_script
 from tableguard.operators.audit import EXECUTE, FAILED, SUCCESS, executions
+from tableguard.operators.statements import split_statements
 from tableguard.plans.joins import lookup
 from tableguard.plans.timeline import Timeline, position
 
@@ -74,6 +75,26 @@ def resume_plan(scripts: DataFrame, stops: DataFrame) -> DataFrame:
     )
 
 
+def retry_double_writes(scripts: DataFrame, statement_runs: DataFrame) -> DataFrame:
+    """The inserts that succeeded in several attempts of their script. Only scripts that were retried are split."""
+    repeated = (
+        statement_runs.where(F.col("status") == SUCCESS)
+        .groupBy("script_id", "seq", "attempt")
+        .agg(F.min("logged_at").alias("applied_at"))
+        .groupBy("script_id", "seq")
+        .agg(
+            F.count("*").alias("n_applied"),
+            F.min("applied_at").alias("first_applied_at"),
+            F.max("applied_at").alias("last_applied_at"),
+        )
+        .where("n_applied > 1")
+    )
+    retried = scripts.join(repeated.select("script_id").distinct(), "script_id", "left_semi")
+    names = {"schema_name": F.lower("schema_name"), "table_name": inserted_table(F.col("statement"))}
+    inserts = split_statements(retried).withColumns(names).select("script_id", "seq", *names)
+    return inserts.dropna(subset="table_name").join(repeated, ["script_id", "seq"])
+
+
 def _number_repeats(statements: DataFrame) -> DataFrame:
     same_text = Window.partitionBy("script_id", "statement").orderBy("seq")
     return statements.withColumn("occurrence", F.row_number().over(same_text).cast("long"))

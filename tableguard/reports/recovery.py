@@ -47,6 +47,12 @@ def resume_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.resume_plan(inputs["change_scripts"], _stops(inputs))
 
 
+def retry_double_writes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inserts that took effect more than once because their script was restarted from the top."""
+    inputs = Inputs(spark, data_dir)
+    return runs.retry_double_writes(inputs["change_scripts"], inputs["statement_runs"])
+
+
 def failed_run_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each run that stopped part-way, a rollback script of only what took effect."""
     inputs = Inputs(spark, data_dir)

@@ -22,6 +22,12 @@ def gate_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return gate.gate_violations(_decisions(inputs), inputs["audit_log"])
 
 
+def premature_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approved scripts whose first statement was logged before the approval was given."""
+    inputs = Inputs(spark, data_dir)
+    return gate.premature_runs(inputs["change_scripts"], inputs["approvals"], inputs["statement_runs"])
+
+
 def approval_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per schema, how approval requests ended and how long releases waited."""
     inputs = Inputs(spark, data_dir)

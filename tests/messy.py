@@ -72,6 +72,7 @@ REPLIES = [
 NUMBERS = [
     "1", " 2 ", "+3", "-4", "005", "", "  ", None, "1.5", "2.345", "-0.005", "1e3", "1.", "\t6", "7\n", "٨", "9" * 19
 ]
+STATUSES = ["SUCCESS"] * 7 + ["FAILED", "FAILED", "success"]
 PRICES = [1.005, -2.675, 0.004, 9e15, 1e16, float("nan"), float("-inf"), None]
 
 
@@ -116,6 +117,11 @@ def tables(seed=0):
             for number in range(200)
         ),
         "orders": [(number, make.choice(["F", "f", "", None]), make.choice(PRICES)) for number in range(60)],
+        "opening_tables": [(n, make.choice(SCHEMAS), make.choice(TABLES), make.random() < 0.3) for n in range(12)],
+        "statement_runs": make.repeat(
+            (make.choice(scripts)[0], make.randint(1, 3), make.randrange(6), make.time(), make.choice(STATUSES))
+            for _ in range(3000)
+        ),
     }
 
 
@@ -163,7 +169,7 @@ class _Maker(random.Random):
     def audit_rows(self, schema, commit, statements):
         for _ in range(self.choice([0, 1, 1, 2])):
             for statement in statements[: self.randrange(1, 14)]:
-                status = self.choice(["SUCCESS"] * 7 + ["FAILED", "FAILED", "success"])
+                status = self.choice(STATUSES)
                 yield self.choice([schema] * 9 + ["Hot"]), self.time(), commit, statement, "EXECUTE", status
         table = self.choice(TABLES)
         finding = (f"DROP TABLE IF EXISTS {table}", "DRIFT_EXTRA_TABLE", "REVIEW_REQUIRED")

@@ -56,6 +56,8 @@ _COLUMN_TYPES = {
         size_bytes=_ID,
         column_defs=pa.list_(pa.struct({"name": _TEXT, "type": _TEXT})),
     ),
+    "opening_tables": dict(listing_id=_ID, schema_name=_TEXT, table_name=_TEXT, is_temporary=pa.bool_()),
+    "statement_runs": dict(script_id=_ID, attempt=_ID, seq=_ID, logged_at=_TIME, status=_TEXT),
     "changeset_files": dict(file_id=_ID, schema_name=_TEXT, published_at=_TIME, json_text=_TEXT),
     "model_replies": dict(reply_id=_ID, statement=_TEXT, asked_at=_TIME, reply_text=_TEXT),
     "orders": dict(o_orderkey=_ID, o_orderstatus=_TEXT, o_totalprice=pa.float64()),

@@ -119,6 +119,8 @@ def test_the_command_line_changes_and_restores_tables(schema, command, tmp_path)
     (tmp_path / "drop.sql").write_text("DROP TABLE pots;")
     drop = f"--schema {schema.name} --script {tmp_path}/drop.sql --commit"
     assert command(f"snapshot --schema {schema.name} --table pots --record {tmp_path}/record.json") == 0
+    assert command(f"dry-run {drop.removesuffix(' --commit')}") == 0
+    assert command(f"apply --catalog unknown {drop} first") == cli.EXIT_FAILED
     assert command(f"deploy {drop} first --message Drop --manifest {tmp_path}/declared.yaml") == cli.EXIT_BLOCKED
     assert [command(f"apply {drop} {commit_id}") for commit_id in ("first", "second")] == [0, cli.EXIT_FAILED]
     assert command(f"restore --record {tmp_path}/record.json") == 0
@@ -144,4 +146,4 @@ def test_the_command_line_rolls_out_only_released_scripts(schema, command, tmp_p
     write_empty_inputs(tmp_path)
     texts = {1: "CREATE TABLE pots (id INT);", 2: "DROP TABLE pots;"}
     write_input(tmp_path, "change_scripts", [(n, schema.name, f"c{n}", "f", NOON, text) for n, text in texts.items()])
-    assert command(f"roll-out --data {tmp_path}") == 0 and schema.table("pots").exists()
+    assert command(f"roll-out --data {tmp_path} --schema {schema.name}") == 0 and schema.table("pots").exists()

@@ -48,7 +48,7 @@ def test_the_rule_decides_if_the_model_cannot_be_set_up(spark):
     }
 
 
-@pytest.mark.parametrize("status, n_requests", [(429, 2), (503, 2), (401, 1)])
+@pytest.mark.parametrize("status, n_requests", [(429, 2), (503, 2), (None, 2), (401, 1)])
 def test_the_hosted_client_retries_only_passing_errors(monkeypatch, status, n_requests):
     monkeypatch.setenv(TOKEN_VARIABLE, "made-up-token")
     requests = []
@@ -56,7 +56,7 @@ def test_the_hosted_client_retries_only_passing_errors(monkeypatch, status, n_re
     def open_url(request, timeout):
         requests.append(request)
         if len(requests) == 1:
-            raise urllib.error.HTTPError(request.full_url, status, "no", {}, None)
+            raise urllib.error.HTTPError(request.full_url, status, "no", {}, None) if status else TimeoutError
         return io.BytesIO(b'{"choices": [{"message": {"content": "the reply"}}]}')
 
     ask = HostedModel("https://model.invalid/chat", "small", pauses_seconds=(0,), open_url=open_url).connect()
