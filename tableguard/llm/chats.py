@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tableguard.llm.columns import let, running, whole_text
+from tableguard.functions.arrays import let, running
+from tableguard.llm.columns import whole_text
 from tableguard.plans.once import with_column_once
 from tableguard.plans.scratch import Workspace, materialize
 
@@ -41,8 +42,8 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), turn
     equal ones the smallest ``conv_id`` stays. The result has ``conv_id``, ``part``, ``n_turns``, the rendered ``text``
     and ``reply_spans``, the code points of ``text`` that ``template.reply_role`` wrote, for use as a loss mask.
 
-    ``part`` is the turn number divided by ``turns_per_part``, so a conversation is usually one row with part 0. A longer
-    one goes on in further rows, whose texts in order of ``part`` are the whole. Texts are neither cut nor escaped.
+    ``part`` is the turn number divided by ``turns_per_part``, so a conversation is usually one row with part 0. A
+    longer one goes on in further rows, whose texts in order of ``part`` are the whole. Texts are not escaped.
 
     Repeated rows count once. Different rows with the same number all stay, in the order of their SHA-256 digests, and
     rows without a number come last in part 0. A null role is ``UNKNOWN_ROLE`` and a null text is empty. A row without
@@ -91,7 +92,7 @@ def _prefix_hashes(turns: DataFrame) -> DataFrame:
 
 
 def _maximal(prefixes: DataFrame) -> DataFrame:
-    """The ids that stay. Both sides are aggregated first, so a common opening or conversation is one row in the join."""
+    """The ids that stay. Both sides are aggregated first, so a common opening or conversation joins as one row."""
     wholes = prefixes.where("is_last").groupBy(*_HASH).agg(F.min("conv_id").alias("conv_id"))
     return wholes.join(prefixes.where("NOT is_last").select(*_HASH).distinct(), _HASH, "left_anti").select("conv_id")
 

@@ -158,7 +158,9 @@ def _cut_windows(window_words: int, batches: Iterable[pa.RecordBatch]) -> Iterat
         )
 
 
-def _count_shingles(wanted: Broadcast, widths: list[int], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_shingles(
+    wanted: Broadcast, widths: list[int], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, "text"):
         for _, hashes in _passing(split_words(chunk["text"], _FOLDING), widths, wanted.value):
             yield pa.record_batch(list(np.unique(hashes, return_counts=True)), ["shingle", "n"])

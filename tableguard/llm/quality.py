@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableguard.llm.columns import identified, indexes, let, texts_of
+from tableguard.functions.arrays import indexes, let
+from tableguard.llm.columns import identified, texts_of
 from tableguard.plans.once import with_column_once
 
 MIN_WORDS, MAX_REPEATED_PERCENT = 50, 50

@@ -8,7 +8,7 @@ from string import ascii_lowercase, ascii_uppercase, digits
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tableguard.llm.columns import indexes, let, total
+from tableguard.functions.arrays import indexes, let, total
 
 # Each encoding's alphabet, and the pattern of the tokens that are taken to be in it; the first that fits counts.
 # Letters of one case without a digit are far likelier a word than base32 or base36, and are held to base62.
@@ -103,7 +103,8 @@ def _correlation(symbols: Column, n_letters: Column) -> Column:
 
 def _chi_squared_tail(statistic: Column, freedom: Column) -> Column:
     """By Wilson and Hilferty, the cube root of a chi-squared variable is close to normal."""
-    return let(freedom, lambda k: _bounded(_upper_tail((F.cbrt(statistic / k) - 1 + 2 / (9 * k)) / F.sqrt(2 / (9 * k)))))
+    z = let(freedom, lambda k: (F.cbrt(statistic / k) - 1 + 2 / (9 * k)) / F.sqrt(2 / (9 * k)))
+    return _bounded(_upper_tail(z))
 
 
 def _both_tails(z: Column) -> Column:

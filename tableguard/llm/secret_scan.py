@@ -11,7 +11,8 @@ Everything is a Spark SQL expression. The texts are read once and never shuffled
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tableguard.llm.columns import let, running, texts_of
+from tableguard.functions.arrays import let, running
+from tableguard.llm.columns import texts_of
 from tableguard.llm.randomness import run_battery
 from tableguard.plans.once import with_column_once
 from tableguard.plans.scratch import materialize
@@ -26,7 +27,7 @@ _STEPS_PER_BIT, _MOST_BITS = 8, 64
 
 
 def find_secrets(docs: DataFrame, min_token_length: int = 20, false_discovery_rate: float = 0.02) -> DataFrame:
-    """``doc_id`` and ``secrets``, an array of ``kind``, ``start``, ``end``, ``encoding`` and ``p_value``, for every row.
+    """Each row's ``doc_id`` and ``secrets``, an array of ``kind``, ``start``, ``end``, ``encoding`` and ``p_value``.
 
     Offsets count code points from 0, with the end excluded. Spans are ordered by start and then as in ``KINDS``:
 
@@ -43,10 +44,8 @@ def find_secrets(docs: DataFrame, min_token_length: int = 20, false_discovery_ra
     through, and tokens with equal p-values and lengths share their fate. Other columns are ignored, and an empty table
     gives an empty result.
     """
-    text = F.col("text")
-    scanned = materialize(
-        texts_of(docs).select("doc_id", _by_shape(text).alias("shaped"), _tested(text, min_token_length).alias("tokens"))
-    )
+    shaped, tokens = _by_shape(F.col("text")), _tested(F.col("text"), min_token_length)
+    scanned = materialize(texts_of(docs).select("doc_id", shaped.alias("shaped"), tokens.alias("tokens")))
     cutoffs = _cutoffs(scanned.select(F.inline("tokens")), false_discovery_rate)
     passing = F.filter("tokens", lambda token: token.surprise < cutoffs[token.length_class])
     spans = F.concat("shaped", F.transform(passing, lambda token: token.span))

@@ -40,7 +40,7 @@ class PieceModel:
     """The tables of a BPE model with byte fallback. A symbol is a piece's id, or ``~c`` for an unknown character c."""
 
     def __init__(self, pieces: dict[str, int], scores: list[float], byte_ids: list[int], surfaces: list[bytes]):
-        """``pieces`` maps the ordinary pieces, with spaces for word marks, to ids. ``surfaces`` is what ids decode to."""
+        """``pieces`` maps the ordinary pieces, with spaces for word marks, to ids. Ids decode to ``surfaces``."""
         self.size, self._byte_ids = len(surfaces), np.array(byte_ids, np.int32)
         characters = sorted((ord(piece), number) for piece, number in pieces.items() if len(piece) == 1)
         self._characters, self._character_ids = np.array(characters, np.int32).T.copy()

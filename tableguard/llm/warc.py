@@ -17,7 +17,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -65,8 +65,9 @@ class WarcCollection:
         The columns are ``page_id``, ``url``, ``record_type``, ``refers_to``, ``payload_digest`` and ``payload``, which
         is null for a revisit. A row that is selected twice is returned twice. A damaged or missing record raises.
         """
-        shares = selection.select("file", "offset", "length").repartition("file", F.floor(F.col("offset") / _SHARE_BYTES))
-        read = partial(_read_ranges, self._archives())
+        share = F.floor(F.col("offset") / _SHARE_BYTES)
+        shares = selection.select("file", "offset", "length").repartition("file", share)
+        read = partial(_read_ranges, *self._archives())
         return shares.sortWithinPartitions("file", "offset").mapInArrow(read, from_arrow_schema(_RECORDS))
 
     def read_pages(self, selection: DataFrame) -> DataFrame:
@@ -77,8 +78,8 @@ class WarcCollection:
         pages = selection.select("page_id", "url", "payload_digest")
         return lookup(pages, payloads, ["payload_digest"]).drop("payload_digest")
 
-    def _archives(self) -> str:
-        return files.qualified(self.spark, f"{self.folder}/archives")
+    def _archives(self) -> tuple[FileSystem, str]:
+        return files.arrow_file_system(self.spark, f"{self.folder}/archives")
 
 
 def write_warc(
@@ -125,7 +126,7 @@ def write_warc(
                 "payload": F.when(revisits, F.lit(b"")).otherwise(F.col("payload")),
             }
         )
-        write = partial(_write_archives, collection._archives(), date, file_bytes)
+        write = partial(_write_archives, *collection._archives(), date, file_bytes)
         records.drop("original", "n_pages").mapInArrow(write, _INDEX).write.parquet(f"{folder}/index")
     return collection
 
@@ -144,13 +145,9 @@ def coalesce_ranges(entries: Iterable[tuple[str, int, int]]) -> Iterator[tuple[s
         yield current, held
 
 
-def _open_folder(uri: str) -> tuple[FileSystem, str]:
-    # Hadoop does not percent-encode the paths in its URIs, which PyArrow expects.
-    return (LocalFileSystem(), uri.removeprefix("file:")) if uri.startswith("file:") else FileSystem.from_uri(uri)
-
-
-def _write_archives(uri: str, date: str, file_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, folder = _open_folder(uri)
+def _write_archives(
+    file_system: FileSystem, folder: str, date: str, file_bytes: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     remaining = chunks(batches, "payload")
     for first in remaining:
         name = f"{uuid.uuid4().hex}.warc.gz"
@@ -167,8 +164,7 @@ def _write_archives(uri: str, date: str, file_bytes: int, batches: Iterable[pa.R
                     break
 
 
-def _read_ranges(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, folder = _open_folder(uri)
+def _read_ranges(file_system: FileSystem, folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     entries = chain.from_iterable(zip(*batch.to_pydict().values(), strict=True) for batch in batches)
     for name, ranges in coalesce_ranges(entries):
         first, last = ranges[0][0], ranges[-1][1]
