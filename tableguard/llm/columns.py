@@ -1,8 +1,5 @@
 """Column expressions that several operators share."""
 
-from collections.abc import Callable
-from operator import add
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,31 +19,3 @@ def texts_of(docs: DataFrame) -> DataFrame:
 def identified(docs: DataFrame) -> DataFrame:
     """The rows that other rows can refer to."""
     return docs.where(F.col("doc_id").isNotNull())
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once. A lambda would compute it again for every array element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def total(values: Column) -> Column:
-    """The sum of an array of whole numbers."""
-    return F.aggregate(values, F.lit(0).cast("long"), lambda so_far, value: so_far + value)
-
-
-def indexes(count: Column) -> Column:
-    """The array 0, 1, ..., ``count`` - 1, which is empty unless ``count`` is positive."""
-    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
-
-
-def running(values: Column, combine: Callable[[Column, Column], Column] = add) -> Column:
-    """Each element of an array combined with all before it.
-
-    The reach doubles with every step, so n elements cost n log n. Appending to an accumulator would cost n squared.
-    """
-
-    def widen(so_far: Column, step: Column) -> Column:
-        reach = F.pow(2, step).cast("int")
-        return F.transform(so_far, lambda x, i: F.when(i >= reach, combine(so_far[i - reach], x)).otherwise(x))
-
-    return let(values, lambda start: F.aggregate(indexes(F.length(F.bin(F.size(start)))), start, widen))

@@ -33,7 +33,7 @@ def chunks(batches: Iterable[pa.RecordBatch], *columns: str, size: int = 2**19)
 
 
 def well_formed(texts: pa.Array) -> pa.Array:
-    """``texts`` with U+FFFD for each byte that is not part of a UTF-8 character. Spark's strings may hold such bytes."""
+    """``texts`` with U+FFFD for each byte that is not part of a UTF-8 character, which Spark tolerates."""
     try:
         texts.validate(full=True)
     except pa.ArrowInvalid:
@@ -61,16 +61,10 @@ def strings_between(data: bytes | np.ndarray, cuts: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(data))
 
 
-def packed(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    """Consecutive segments of ``values`` as one binary each, which Spark moves far faster than an array."""
-    offsets = (offsets_of(lengths) * values.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
-
-
-def unpacked(packs: pa.Array, dtype: type) -> tuple[np.ndarray, np.ndarray]:
-    """The values and lengths that :func:`packed` was given."""
-    data, offsets = flat_bytes(packs)
-    return np.frombuffer(data, dtype), np.diff(offsets) // np.dtype(dtype).itemsize
+def packed(rows: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Consecutive groups of ``rows`` as one binary each, which Spark moves far faster than arrays or rows."""
+    offsets = (offsets_of(counts) * rows[:1].nbytes).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(rows.ravel())])
 
 
 def offsets_of(lengths: Iterable[int]) -> np.ndarray:
@@ -112,7 +106,7 @@ def folding(separators: str, lower: bool = True) -> bytes:
 
 
 class Words(NamedTuple):
-    """Word ``i`` is ``data[starts[i]:ends[i]]``, and text ``t`` has the words from ``bounds[t]`` to ``bounds[t + 1]``."""
+    """Word ``i`` is ``data[starts[i]:ends[i]]``, and text ``t`` has the words ``bounds[t]:bounds[t + 1]``."""
 
     data: np.ndarray
     starts: np.ndarray

@@ -1,15 +1,15 @@
 """Removing lines that repeat anywhere in a corpus, exactly or with small changes.
 
-Each distinct line gets a MinHash signature of its character shingles. Lines that agree in a whole band of the
-signature are compared exactly, union-find joins the similar ones, and each component keeps its first line.
+Each line gets a digest and a MinHash signature of its character shingles. Different lines that agree in a whole band
+of the signature are compared exactly, union-find joins the similar ones, and each component keeps its first line.
 
-Signatures use one hash per shingle, whose range is cut into one bin per signature value. An empty bin borrows from
-another, chosen as in Shrivastava, "Optimal Densification for Fast and Accurate Minwise Hashing" (2017).
+Nearly all digests and band keys are unique, and a Spark row for each would cost more than all the other work together.
+So they travel in packs to shards of bounded size, which give back only what matters: the first place of each distinct
+line, and the band keys that are shared.
 """
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -19,186 +19,171 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableguard.llm.columns import BLANKS, identified, indexes, let, texts_of, whole_text
-from tableguard.llm.flat_text import chunks, code_points, offsets_of, packed, ranges, scramble, unpacked
+from tableguard.functions.arrays import let
+from tableguard.llm.columns import identified, texts_of, whole_text
+from tableguard.llm.flat_text import chunks, flat_bytes, offsets_of, packed, scramble
+from tableguard.llm.line_signatures import Banding, band_keys, character_shingles
 from tableguard.llm.linking import Similarity, exact_threshold, similar_components
 from tableguard.plans.joins import lookup
 from tableguard.plans.once import with_column_once
 from tableguard.plans.scratch import Workspace, materialize
 
-KEYS_PER_SHARD = 2**19
-_EMPTY = np.uint32(2**32 - 1)
+# How many lines' worth of records a task packs at once, and a shard receives.
+LINES_PER_PACKING, LINES_PER_SHARD = 2**14, 2**14
 
-
-class Banding(NamedTuple):
-    """Lines of similarity s become candidates with a chance of about ``1 - (1 - s**rows)**bands``.
-
-    The defaults find 99.8% of the pairs at 0.8 and 99.99% of those at 0.85.
-    """
-
-    bands: int = 16
-    rows: int = 5
+# A line's record. The first half of its digest serves as its id. A span is a byte offset times 2**32 plus a length.
+_LINE = ["id", "check", "doc_id", "span"]
+_ID, _CHECK, _DOC_ID, _SPAN = range(len(_LINE))
+_FINDINGS = ["bucket", "id", "doc_id", "span"]
 
 
 def dedup_lines(
     docs: DataFrame, shingle_chars: int = 7, threshold: float = 0.8, banding: Banding = Banding()
 ) -> DataFrame:
-    """``docs`` with repeated lines taken out of ``text``, and with the columns ``n_lines`` and ``n_removed``.
+    """``docs`` with repeated lines taken out of ``text``, and their number in ``n_removed``.
 
     Lines end at line feeds and are compared without the ASCII blanks around them. Two are linked if they are equal, or
     if their sets of ``shingle_chars`` consecutive characters have a Jaccard index of ``threshold`` or more and
-    ``banding`` finds them. Of the lines that links connect, within a document or across documents, the one with the
-    smallest ``doc_id`` and then the smallest line number stays, unchanged. Blank lines stay and are not counted.
+    ``banding`` finds them. Of the lines that links connect, within a document or across documents, the first in the
+    smallest ``doc_id`` stays, unchanged. Blank lines always stay.
 
     A null text stays null, and a document that loses every line keeps its row. Lines of any length are used whole.
     Rows that share a ``doc_id`` are taken for copies and give one row; a row without one is left out. Other columns
-    pass through unless they have the name of a new one. An empty table gives an empty result.
+    pass through, except that ``n_removed`` is replaced. An empty table gives an empty result.
     """
     docs = identified(docs)
-    similarity = Similarity(partial(_character_shingles, shingle_chars), exact_threshold(threshold))
+    similarity = Similarity(partial(character_shingles, shingle_chars), exact_threshold(threshold))
     with Workspace() as work:
-        lines = work.store(_distinct_lines(texts_of(docs), shingle_chars, banding))
-        shared = work.store(_shared_keys(lines, banding))
-        sizes = shared.groupBy("bucket").agg(F.count("*").alias("popularity"))
-        members = work.store(lookup(shared, sizes, ["bucket"], "inner"))
-        suspects = work.store(_with_line_text(lines.join(members, "id", "left_semi"), texts_of(docs)))
-
-        components = similar_components(members, suspects, similarity)
-        linked = suspects.join(components, "id", "left").groupBy(F.coalesce("component", "id"))
-        firsts = linked.agg(F.min(F.struct("doc_id", "line_no")).alias("first")).select("first.*")
-        staying = lines.join(suspects, "id", "left_anti").select("doc_id", "line_no").union(firsts)
-        kept = materialize(staying.groupBy("doc_id").agg(F.collect_list("line_no").alias("line_numbers")))
+        findings = work.store(_scan_lines(texts_of(docs), shingle_chars, banding))
+        lines = findings.where("bucket IS NULL").drop("bucket")
+        members = work.store(_distinct_buckets(findings.where("bucket IS NOT NULL").select("bucket", "id")))
+        suspects = work.store(_with_line_text(_lines_in(members, lines), texts_of(docs)))
+
+        place = ["doc_id", "span"]
+        labelled = suspects.join(similar_components(members, suspects, similarity), "id", "left")
+        firsts = labelled.groupBy(F.coalesce("component", "id")).agg(F.min(F.struct(*place)).alias("first"))
+        later = suspects.join(firsts.select("first.*"), place, "left_anti")
+        lists = _spans_by_document(lines, "new").join(_spans_by_document(later, "similar"), "doc_id", "left")
+        spans = F.sort_array(F.coalesce(F.array_except("new", "similar"), "new"))
+        kept = materialize(lists.select("doc_id", spans.alias("spans")))
     return _rebuild(docs, kept)
 
 
-def _character_shingles(width: int, lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    characters, lengths = code_points(pc.ascii_trim_whitespace(lines))
-    counts = np.maximum(lengths - width + 1, 0)
-    hashes = _window_hashes(characters, width, np.uint64(0x9E3779B97F4A7C15))
-    return scramble(hashes[ranges(offsets_of(lengths)[:-1], counts)]), counts
-
-
-def _window_hashes(characters: np.ndarray, width: int, base: np.unsignedinteger) -> np.ndarray:
-    """For each place, a polynomial hash of the ``width`` characters from there on, with as many bits as ``base``."""
-    hashes = np.zeros(len(characters), base.dtype)
-    for step in range(min(width, len(characters))):
-        hashes[: len(characters) - step] += characters[step:]
-        hashes *= base
-    return hashes
+def _count_lines(text: Column) -> Column:
+    return F.octet_length(text).cast("long") - F.octet_length(F.replace(text, F.lit("\n"))) + 1
 
 
-def _distinct_lines(texts: DataFrame, width: int, banding: Banding) -> DataFrame:
-    """The first place and the band keys of every distinct line. Its ``id`` holds only once the rows are stored."""
+def _scan_lines(texts: DataFrame, width: int, banding: Banding) -> DataFrame:
+    """A row without ``bucket`` for each distinct line's first place, and one with it for each shared band key."""
+    n_shards = (texts.agg(F.sum(_count_lines(F.col("text")))).first()[0] or 0) // LINES_PER_SHARD + 1
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, "text", size=2**18):
-            split = pc.split_pattern(chunk["text"], "\n")
-            lines, n_lines = pc.ascii_trim_whitespace(split.flatten()), split.value_lengths().to_numpy()
-            signed = {
-                "doc_id": np.repeat(chunk["doc_id"].to_numpy(), n_lines),
-                "line_no": ranges(np.zeros_like(n_lines), n_lines).astype(np.int32),
-                "digest": [*map(xxhash.xxh3_128_digest, lines.cast(pa.binary()).to_numpy(zero_copy_only=False))],
-                "bands": _band_keys(lines, width, banding),
-            }
-            yield pa.record_batch(signed).filter(pc.not_equal(lines, ""))
-
-    return (
-        texts.mapInArrow(sign, "doc_id BIGINT, line_no INT, digest BINARY, bands BINARY")
-        .groupBy("digest")
-        .agg(F.min(F.struct("doc_id", "line_no", "bands")).alias("first"))
-        .select(F.monotonically_increasing_id().alias("id"), "first.*")
-    )
-
-
-def _shared_keys(lines: DataFrame, banding: Banding) -> DataFrame:
-    """``bucket`` and ``id`` for each band key of a line that another line has too.
-
-    Nearly all keys are unique, and a row for each would cost more than all the other work together. So keys travel to
-    their shard in packs. A key that repeats within a chunk is already known to be shared: one copy goes to its shard
-    and the others anywhere, which keeps a very common key from overfilling a shard.
+        held = []
+        for chunk in chunks(batches, "text", size=2**17):
+            held.append(_line_records(chunk, width, banding))
+            if sum(map(len, held)) >= LINES_PER_PACKING:
+                yield from _packs(np.concatenate(held), n_shards)
+                held = []
+        if held:
+            yield from _packs(np.concatenate(held), n_shards)
+
+    packs = texts.mapInArrow(sign, "of_keys BOOLEAN, shard BIGINT, records BINARY")
+    return packs.groupBy("of_keys", "shard").applyInArrow(_sift, ", ".join(f"{name} BIGINT" for name in _FINDINGS))
+
+
+def _line_records(docs: pa.RecordBatch, width: int, banding: Banding) -> np.ndarray:
+    """Each line's record followed by its band keys. A blank line's digest is made from its place, so it is unique."""
+    split = pc.split_pattern(docs["text"], "\n")
+    lines, n_lines = pc.ascii_trim_whitespace(split.flatten()), split.value_lengths().to_numpy()
+    lengths, doc_ids = pc.binary_length(split.flatten()).to_numpy(), np.repeat(docs["doc_id"].to_numpy(), n_lines)
+    offsets = offsets_of(lengths + 1)
+    starts = offsets[:-1] - np.repeat(offsets[offsets_of(n_lines)[:-1]], n_lines)
+    places = np.column_stack([doc_ids, starts << 32 | lengths])
+    digests = b"".join(map(xxhash.xxh3_128_digest, lines.cast(pa.binary()).to_numpy(zero_copy_only=False)))
+    is_blank = pc.binary_length(lines).to_numpy()[:, None] == 0
+    halves = np.where(is_blank, places, np.frombuffer(digests, np.int64).reshape(-1, 2))
+    return np.column_stack([halves, places, band_keys(lines, width, banding)])
+
+
+def _packs(records: np.ndarray, n_shards: int) -> Iterator[pa.RecordBatch]:
+    """Send the distinct lines among ``records`` to the shards of their digests, and their band keys to their own.
+
+    A key that repeats here is already known to be shared, and says so in its lowest bit. Only one copy goes to its
+    shard and the others anywhere, so a very common key cannot overfill a shard.
     """
-    n_shards = lines.count() * banding.bands // KEYS_PER_SHARD + 1
-
-    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, "bands", size=2**22):
-            keys, counts = unpacked(chunk["bands"], np.int64)
-            ids, index = np.repeat(chunk["id"].to_numpy(), counts), pd.Index(keys)
-            shards = scramble(np.where(index.duplicated(), ids, keys).view(np.uint64)).view(np.int64) % n_shards
-            order, (numbers, sizes) = shards.argsort(), np.unique(shards, return_counts=True)
-            packs = {"keys": keys, "ids": ids, "repeats": index.duplicated(keep=False)}
-            yield pa.record_batch({"shard": numbers} | {name: packed(packs[name][order], sizes) for name in packs})
-
-    def keep_shared(shard: pa.Table) -> pa.Table:
-        keys, ids = (unpacked(shard[name].combine_chunks(), np.int64)[0] for name in ("keys", "ids"))
-        shared = unpacked(shard["repeats"].combine_chunks(), bool)[0] | pd.Index(keys).duplicated(keep=False)
-        return pa.table({"bucket": keys[shared], "id": ids[shared]})
-
-    dealt = lines.select("id", "bands").mapInArrow(deal, "shard BIGINT, keys BINARY, ids BINARY, repeats BINARY")
-    return dealt.groupBy("shard").applyInArrow(keep_shared, "bucket BIGINT, id BIGINT")
-
-
-def _band_keys(lines: pa.Array, width: int, banding: Banding) -> pa.Array:
-    """Each line's keys, one per band, packed. A line shorter than a shingle gets none: it can only equal another."""
-    signatures = _bin_minima(lines, width, banding.bands * banding.rows)
-    has_shingles = (signatures != _EMPTY).any(axis=1)
-    signatures = _densified(signatures[has_shingles]).reshape(-1, *banding)
-    weights = scramble(np.arange(1, banding.bands * banding.rows + 1, dtype=np.uint64)).reshape(banding) | 1
-    keys = sum(signatures[..., row] * weights[:, row] for row in range(banding.rows))
-    return packed(keys.ravel(), has_shingles * banding.bands)
-
-
-def _bin_minima(lines: pa.Array, width: int, n_bins: int) -> np.ndarray:
-    characters, lengths = code_points(lines)
-    hashes = _window_hashes(characters, width, np.uint32(0x9E3779B1))
-    hashes ^= hashes >> 15
-    hashes *= np.uint32(0x85EBCA6B)
-    hashes ^= hashes >> 13
-
-    cells = np.repeat(np.arange(len(lines)) * n_bins, lengths) + ((hashes & 0xFFFF) * n_bins >> 16)
-    overhang = np.minimum(lengths, width - 1)
-    hashes[ranges(np.cumsum(lengths) - overhang, overhang)] = _EMPTY
-    minima = np.full(len(lines) * n_bins, _EMPTY)
-    np.minimum.at(minima, cells, hashes)
-    return minima.reshape(len(lines), n_bins)
-
-
-def _densified(minima: np.ndarray) -> np.ndarray:
-    """Fill each empty bin from the first filled one in an order of the bins that is the same for every line."""
-    n_bins, filled = minima.shape[1], minima.copy()
-    lines, bins = np.nonzero(minima == _EMPTY)
-    for lenders in scramble(np.arange(1, n_bins**2 + 1, dtype=np.uint64)).reshape(n_bins, n_bins).argsort(axis=0):
-        filled[lines, bins] = borrowed = minima[lines, lenders[bins]]
-        still_empty = borrowed == _EMPTY
-        if not still_empty.any():
-            break
-        lines, bins = lines[still_empty], bins[still_empty]
-    return filled
 
+    def dealt(rows: np.ndarray, by: np.ndarray, of_keys: bool) -> pa.RecordBatch:
+        shards = (scramble(by.view(np.uint64)) % n_shards).astype(np.min_scalar_type(n_shards))
+        order, (numbers, sizes) = shards.argsort(kind="stable"), np.unique(shards, return_counts=True)
+        columns = [[of_keys] * len(numbers), numbers.astype(np.int64), packed(rows.take(order, axis=0), sizes)]
+        return pa.record_batch(columns, ["of_keys", "shard", "records"])
 
-def _with_line_text(lines: DataFrame, texts: DataFrame) -> DataFrame:
-    """Fetch the texts of ``lines``, splitting each document once however many of its lines are wanted."""
+    lines, keys = np.hsplit(_first_places(records), [len(_LINE)])
+    yield dealt(lines, lines[:, _ID] + lines[:, _CHECK], of_keys=False)
+    ids, keys = np.broadcast_to(lines[:, [_ID]], keys.shape)[keys != 0], pd.Index(keys[keys != 0] & -2)
+    entries = np.column_stack([keys.to_numpy() | keys.duplicated(keep=False), ids])
+    yield dealt(entries, np.where(keys.duplicated(), ids, keys), of_keys=True)
+
+
+def _first_places(records: np.ndarray) -> np.ndarray:
+    in_order = np.lexsort([records[:, _SPAN], records[:, _DOC_ID]])
+    digests = pd.DataFrame(records[:, [_ID, _CHECK]][in_order])
+    return records[in_order[~digests.duplicated()]]
+
+
+def _sift(shard: pa.Table) -> pa.Table:
+    values = np.frombuffer(flat_bytes(shard["records"].combine_chunks())[0], np.int64)
+    if shard["of_keys"][0].as_py():
+        keys, ids = values.reshape(-1, 2).T
+        numbers, distinct = pd.factorize(keys & -2)
+        some_id = np.empty_like(distinct)
+        some_id[numbers] = ids
+        is_shared = np.bincount(numbers, keys & 1 | (ids != some_id[numbers]))[numbers] > 0
+        found = {"bucket": keys[is_shared] & -2, "id": ids[is_shared]}
+    else:
+        found = dict(zip(_LINE, _first_places(values.reshape(-1, len(_LINE))).T, strict=True))
+    return pa.table({name: found.get(name, pa.nulls(len(found["id"]), pa.int64())) for name in _FINDINGS})
 
-    def pick(all_lines: Column) -> Column:
-        return F.transform("wanted", lambda line: line.withField("text", F.get(all_lines, line.line_no)))
 
-    wanted = lines.groupBy("doc_id").agg(F.collect_list(F.struct("id", "line_no")).alias("wanted"))
+def _distinct_buckets(entries: DataFrame) -> DataFrame:
+    """The members of buckets with different lines. Of buckets that hold the same lines, one stands for all."""
+    entries = entries.distinct()
+    buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.bit_xor("id").alias("content"))
+    chosen = buckets.where("size > 1").groupBy("content").agg(F.min("bucket"), F.sum("size"))
+    return lookup(entries, chosen.drop("content").toDF("bucket", "popularity"), ["bucket"], "inner")
+
+
+def _lines_in(members: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines whose ids are among ``members``. Should two lines have one id, the second is left alone."""
+    first = F.min(F.struct("doc_id", "span")).alias("first")
+    return lines.join(members.select("id").distinct(), "id").groupBy("id").agg(first).select("id", "first.*")
+
+
+def _with_line_text(lines: DataFrame, texts: DataFrame) -> DataFrame:
+    def pick(data: Column) -> Column:
+        return F.transform("wanted", lambda line: line.withField("text", _cut(data, line.span)))
+
+    wanted = lines.groupBy("doc_id").agg(F.collect_list(F.struct("id", "span")).alias("wanted"))
     holders = texts.join(wanted, "doc_id").dropDuplicates(["doc_id"])
-    return holders.select("doc_id", F.inline(let(F.split("text", "\n"), pick))).fillna("", "text")
+    return holders.select("doc_id", F.inline(let(F.col("text").cast("binary"), pick)))
 
 
-def _rebuild(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    numbers = F.coalesce("line_numbers", F.array())
+def _spans_by_document(lines: DataFrame, name: str) -> DataFrame:
+    # Gathering lists before the shuffle would save nothing, as a document's lines lie in different shards.
+    return lines.repartition("doc_id").groupBy("doc_id").agg(F.collect_list("span").alias(name))
+
 
-    def outcome(lines: Column, blank: Column) -> Column:
-        staying = F.transform(F.sort_array(F.array_union(numbers, blank)), lambda number: F.get(lines, number))
-        n_lines = (F.size(lines) - F.size(blank)).cast("long")
-        text = F.when(F.col("doc.text").isNotNull(), F.array_join(staying, "\n"))
-        counted = F.col("doc").withField("n_lines", n_lines).withField("n_removed", n_lines - F.size(numbers))
-        return counted.withField("text", text)
+def _cut(data: Column, span: Column) -> Column:
+    start, length = F.shiftright(span, 32).cast("int"), span.bitwiseAND(2**31 - 1).cast("int")
+    return F.substring(data, start + 1, length).cast("string")
 
-    def rebuilt(lines: Column) -> Column:
-        blank = F.filter(indexes(F.size(lines)), lambda number: ~lines[number].rlike(f"[^{BLANKS}]"))
-        return let(blank, partial(outcome, lines))
 
+def _rebuild(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    def staying(data: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: _cut(data, span)), "\n")
+
+    spans, text = F.coalesce("spans", F.array()), F.col("doc.text").cast("string")
+    rebuilt = F.col("doc").withField("text", F.when(text.isNotNull(), let(text.cast("binary"), staying)))
+    rebuilt = rebuilt.withField("n_removed", _count_lines(whole_text("doc.text")) - F.size(spans))
     joined = docs.select("doc_id", F.struct("*").alias("doc")).join(kept, "doc_id", "left").dropDuplicates(["doc_id"])
-    return with_column_once(joined, "rebuilt", let(F.split(whole_text("doc.text"), "\n"), rebuilt)).select("rebuilt.*")
+    return with_column_once(joined, "rebuilt", rebuilt).select("rebuilt.*")

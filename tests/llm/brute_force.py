@@ -64,8 +64,7 @@ def dedup_lines(docs, width=7, threshold=0.8):
     result = []
     for doc_id, text in dict(docs).items():
         kept = [line for i, line in enumerate(lines[doc_id]) if root.get((doc_id, i), (doc_id, i)) == (doc_id, i)]
-        n_lines = sum((doc_id, i) in sets for i in range(len(lines[doc_id])))
-        result.append((doc_id, None if text is None else "\n".join(kept), n_lines, len(lines[doc_id]) - len(kept)))
+        result.append((doc_id, None if text is None else "\n".join(kept), len(lines[doc_id]) - len(kept)))
     return result
 
 
