@@ -32,7 +32,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     doc = F.col("original").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         doc = doc.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cleaned.where("n_removed = 0 OR n_removed < n_lines").select(doc.alias("doc")).select("doc.*")
+    is_emptied = (F.col("n_removed") > 0) & ~F.col("text").rlike(r"\S")
+    return cleaned.where(~is_emptied).select(doc.alias("doc")).select("doc.*")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
