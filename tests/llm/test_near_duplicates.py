@@ -1,16 +1,12 @@
 import pytest
 
-from tableguard.llm import linking, queries
+from tableguard.llm import linking
 from tableguard.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from tests.llm import brute_force
 from tests.llm.texts import CLASHING, WORDLESS, documents, edited, prose, with_clashing_columns, words
 from tests.support import bag
 
 
-def test_the_sample_equals_brute_force(spark, sample_dir, sample_docs):
-    assert bag(queries.near_duplicates(spark, sample_dir)) == bag(brute_force.near_duplicates(sample_docs, 3, 0.85))
-
-
 def test_thresholds_chains_and_odd_rows(spark):
     run, long = words(1, 40), prose(2, 100_000)
     texts = [

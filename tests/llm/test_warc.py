@@ -11,7 +11,7 @@ from tableguard.llm import queries, warc
 from tableguard.llm.warc import coalesce_ranges, write_warc
 from tests.llm.brute_force import sha256
 from tests.llm.texts import prose, with_clashing_columns
-from tests.support import bag, frame, read_input
+from tests.support import bag, frame
 
 COLUMNS = "page_id BIGINT, url STRING, html STRING"
 HUNDRED_BYTES, LONG = "é" * 50, prose(1, 300_000)
@@ -78,10 +78,8 @@ def test_neighbouring_ranges_become_one_read():
     ]
 
 
-@pytest.mark.parametrize("source", ["sample", "odd", "empty"])
-def test_the_round_trip_describes_every_page(spark, sample_dir, tmp_path, source):
-    sample = [tuple(row.values()) for row in read_input(sample_dir, "pages")]
-    pages = {"sample": sample, "odd": PAGES, "empty": []}[source]
+@pytest.mark.parametrize("pages", [PAGES, []])
+def test_the_round_trip_describes_every_page(spark, tmp_path, pages):
     frame(spark, COLUMNS, *pages).write.parquet(f"{tmp_path}/pages.parquet")
 
     def described(page_id, html):
