@@ -81,11 +81,13 @@ class Schema:
 
     def table(self, name: str) -> Table:
         """The table that a script running here means by ``name``, which may be quoted or qualified."""
-        parts = identifiers(name.lower())
+        parts = identifiers(name)
         if len(parts) > 3 or not re.fullmatch(QUALIFIED_NAME, name):
             raise TableError(f"{name!r} does not name a table")
-        catalog, owner, table = [self.catalog, self.name.lower()][: 3 - len(parts)] + parts
-        return Table(replace(self, name=owner, catalog=catalog), table)
+        catalog, owner, table = [self.catalog, self.name][: 3 - len(parts)] + parts
+        # Only the session catalog's name may be written in any case.
+        catalog = SESSION_CATALOG if catalog.lower() == SESSION_CATALOG else catalog
+        return Table(replace(self, name=owner.lower(), catalog=catalog), table.lower())
 
     def listing(self) -> DataFrame:
         """``schema_name``, ``table_name`` and ``is_temporary`` of everything that the catalog lists here."""

@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.driver.memory": "4g",
+            # The tests run thousands of tiny queries, which never repay the optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
             "spark.log.level": "ERROR",
             # Results must not depend on the session's zone. This one has a half-hour offset and daylight saving.
             "spark.sql.session.timeZone": "America/St_Johns",

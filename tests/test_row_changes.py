@@ -84,6 +84,7 @@ def test_overwriting_one_partition_spares_the_others(schema):
         ("DROP TABLE a.;", None, True),
         ("INSERT OVERWRITE LOCAL DIRECTORY '/x' SELECT 1;", None, True),
         ("INSERT INTO t REPLACE WHERE true SELECT 1;", None, True),
+        ("${verb} TABLE t;", None, True),
         ("INSERT INTO t VALUES ('OVERWRITE');", "t", False),
         ("WITH a AS (SELECT 'DELETE FROM t') SELECT * FROM a;", None, False),
     ],
