@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableguard.functions.arrays import let
-from tableguard.llm.columns import identified, texts_of, whole_text
-from tableguard.llm.flat_text import chunks, flat_bytes, offsets_of, packed, scramble
+from tableguard.llm.columns import identified, texts_of
+from tableguard.llm.flat_text import chunks, flat_bytes, offsets_of, packed, scramble, well_formed
 from tableguard.llm.line_signatures import Banding, band_keys, character_shingles
 from tableguard.llm.linking import Similarity, exact_threshold, similar_components
 from tableguard.plans.joins import lookup
@@ -30,8 +30,11 @@ from tableguard.plans.scratch import Workspace, materialize
 
 # How many lines' worth of records a task packs at once, and a shard receives.
 LINES_PER_PACKING, LINES_PER_SHARD = 2**14, 2**14
+# The share of the documents from which the number of shards is estimated. It has no bearing on the result.
+_SIZING_SHARE = 1 / 32
 
 # A line's record. The first half of its digest serves as its id. A span is a byte offset times 2**32 plus a length.
+# Each document also has one record whose span is minus its number of lines.
 _LINE = ["id", "check", "doc_id", "span"]
 _ID, _CHECK, _DOC_ID, _SPAN = range(len(_LINE))
 _FINDINGS = ["bucket", "id", "doc_id", "span"]
@@ -69,17 +72,14 @@ def dedup_lines(
     return _rebuild(docs, kept)
 
 
-def _count_lines(text: Column) -> Column:
-    return F.octet_length(text).cast("long") - F.octet_length(F.replace(text, F.lit("\n"))) + 1
-
-
 def _scan_lines(texts: DataFrame, width: int, banding: Banding) -> DataFrame:
     """A row without ``bucket`` for each distinct line's first place, and one with it for each shared band key."""
-    n_shards = (texts.agg(F.sum(_count_lines(F.col("text")))).first()[0] or 0) // LINES_PER_SHARD + 1
+    n_seen = texts.sample(_SIZING_SHARE, seed=0).agg(F.sum(F.regexp_count("text", F.lit("\n")) + 1)).first()[0] or 0
+    n_shards = int(n_seen / _SIZING_SHARE) // LINES_PER_SHARD + 1
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
-        for chunk in chunks(batches, "text", size=2**17):
+        for chunk in chunks(batches, "text", size=2**18):
             held.append(_line_records(chunk, width, banding))
             if sum(map(len, held)) >= LINES_PER_PACKING:
                 yield from _packs(np.concatenate(held), n_shards)
@@ -87,22 +87,25 @@ def _scan_lines(texts: DataFrame, width: int, banding: Banding) -> DataFrame:
         if held:
             yield from _packs(np.concatenate(held), n_shards)
 
-    packs = texts.mapInArrow(sign, "of_keys BOOLEAN, shard BIGINT, records BINARY")
+    raw = texts.withColumn("text", F.col("text").cast("binary"))
+    packs = raw.mapInArrow(sign, "of_keys BOOLEAN, shard BIGINT, records BINARY")
     return packs.groupBy("of_keys", "shard").applyInArrow(_sift, ", ".join(f"{name} BIGINT" for name in _FINDINGS))
 
 
 def _line_records(docs: pa.RecordBatch, width: int, banding: Banding) -> np.ndarray:
-    """Each line's record followed by its band keys. A blank line's digest is made from its place, so it is unique."""
-    split = pc.split_pattern(docs["text"], "\n")
-    lines, n_lines = pc.ascii_trim_whitespace(split.flatten()), split.value_lengths().to_numpy()
-    lengths, doc_ids = pc.binary_length(split.flatten()).to_numpy(), np.repeat(docs["doc_id"].to_numpy(), n_lines)
+    """Each record followed by its band keys. A blank line's digest is made from its place, so it is unique."""
+    split, doc_ids = pc.split_pattern(docs["text"].cast(pa.binary()), "\n"), docs["doc_id"].to_numpy()
+    n_lines, lengths = split.value_lengths().to_numpy(), pc.binary_length(split.flatten()).to_numpy()
     offsets = offsets_of(lengths + 1)
     starts = offsets[:-1] - np.repeat(offsets[offsets_of(n_lines)[:-1]], n_lines)
-    places = np.column_stack([doc_ids, starts << 32 | lengths])
+    places = np.column_stack([np.repeat(doc_ids, n_lines), starts << 32 | lengths])
+
+    lines = pc.ascii_trim_whitespace(well_formed(split.flatten().view(pa.string())))
     digests = b"".join(map(xxhash.xxh3_128_digest, lines.cast(pa.binary()).to_numpy(zero_copy_only=False)))
     is_blank = pc.binary_length(lines).to_numpy()[:, None] == 0
     halves = np.where(is_blank, places, np.frombuffer(digests, np.int64).reshape(-1, 2))
-    return np.column_stack([halves, places, band_keys(lines, width, banding)])
+    counts = np.column_stack([*(doc_ids, -n_lines) * 2, np.zeros((len(docs), banding.bands), np.int64)])
+    return np.concatenate([np.column_stack([halves, places, band_keys(lines, width, banding)]), counts])
 
 
 def _packs(records: np.ndarray, n_shards: int) -> Iterator[pa.RecordBatch]:
@@ -120,9 +123,17 @@ def _packs(records: np.ndarray, n_shards: int) -> Iterator[pa.RecordBatch]:
 
     lines, keys = np.hsplit(_first_places(records), [len(_LINE)])
     yield dealt(lines, lines[:, _ID] + lines[:, _CHECK], of_keys=False)
-    ids, keys = np.broadcast_to(lines[:, [_ID]], keys.shape)[keys != 0], pd.Index(keys[keys != 0] & -2)
-    entries = np.column_stack([keys.to_numpy() | keys.duplicated(keep=False), ids])
-    yield dealt(entries, np.where(keys.duplicated(), ids, keys), of_keys=True)
+    has_keys = keys.any(axis=1)
+    ids, keys = np.repeat(lines[has_keys, _ID], keys.shape[1]), keys[has_keys].ravel() & -2
+    repeats, address = np.flatnonzero(_is_repeated(keys)), keys.copy()
+    address[repeats] = np.where(pd.Index(keys[repeats]).duplicated(), ids[repeats], keys[repeats])
+    keys[repeats] |= 1
+    yield dealt(np.column_stack([keys, ids]), address, of_keys=True)
+
+
+def _is_repeated(keys: np.ndarray) -> np.ndarray:
+    ordered = np.sort(keys)
+    return pd.Index(keys).isin(ordered[1:][ordered[1:] == ordered[:-1]])
 
 
 def _first_places(records: np.ndarray) -> np.ndarray:
@@ -135,11 +146,9 @@ def _sift(shard: pa.Table) -> pa.Table:
     values = np.frombuffer(flat_bytes(shard["records"].combine_chunks())[0], np.int64)
     if shard["of_keys"][0].as_py():
         keys, ids = values.reshape(-1, 2).T
-        numbers, distinct = pd.factorize(keys & -2)
-        some_id = np.empty_like(distinct)
-        some_id[numbers] = ids
-        is_shared = np.bincount(numbers, keys & 1 | (ids != some_id[numbers]))[numbers] > 0
-        found = {"bucket": keys[is_shared] & -2, "id": ids[is_shared]}
+        entries = pd.DataFrame({"bucket": keys & -2, "id": ids, "known": keys & 1 == 1}, copy=False)
+        entries = entries[entries["known"] | _is_repeated(keys & -2)].drop_duplicates()
+        found = entries[entries["known"] | entries["bucket"].duplicated(keep=False)]
     else:
         found = dict(zip(_LINE, _first_places(values.reshape(-1, len(_LINE))).T, strict=True))
     return pa.table({name: found.get(name, pa.nulls(len(found["id"]), pa.int64())) for name in _FINDINGS})
@@ -180,10 +189,10 @@ def _cut(data: Column, span: Column) -> Column:
 
 def _rebuild(docs: DataFrame, kept: DataFrame) -> DataFrame:
     def staying(data: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: _cut(data, span)), "\n")
+        return F.array_join(F.transform("spans", lambda span: F.when(span >= 0, _cut(data, span))), "\n")
 
-    spans, text = F.coalesce("spans", F.array()), F.col("doc.text").cast("string")
+    text, n_lines = F.col("doc.text").cast("string"), -F.get("spans", 0)
     rebuilt = F.col("doc").withField("text", F.when(text.isNotNull(), let(text.cast("binary"), staying)))
-    rebuilt = rebuilt.withField("n_removed", _count_lines(whole_text("doc.text")) - F.size(spans))
+    rebuilt = rebuilt.withField("n_removed", n_lines - (F.size("spans") - 1))
     joined = docs.select("doc_id", F.struct("*").alias("doc")).join(kept, "doc_id", "left").dropDuplicates(["doc_id"])
     return with_column_once(joined, "rebuilt", rebuilt).select("rebuilt.*")

@@ -29,7 +29,7 @@ def character_shingles(width: int, lines: pa.Array) -> tuple[np.ndarray, np.ndar
     """A 64-bit fingerprint of every shingle of the trimmed ``lines``, and how many each line has."""
     characters, lengths = code_points(pc.ascii_trim_whitespace(lines))
     counts = np.maximum(lengths - width + 1, 0)
-    hashes = _window_hashes(characters, width, np.uint64(0x9E3779B97F4A7C15))
+    hashes = _window_hashes(characters, width, np.uint64)
     return scramble(hashes[ranges(offsets_of(lengths)[:-1], counts)]), counts
 
 
@@ -42,21 +42,22 @@ def band_keys(lines: pa.Array, width: int, banding: Banding) -> np.ndarray:
     return sum(signatures[..., row] * weights[:, row] for row in range(banding.rows)).view(np.int64)
 
 
-def _window_hashes(characters: np.ndarray, width: int, base: np.unsignedinteger) -> np.ndarray:
-    """For each place, a polynomial hash of the ``width`` characters from there on, with as many bits as ``base``."""
-    characters, hashes = characters.astype(base.dtype, copy=False), np.zeros(len(characters), base.dtype)
-    for step in range(min(width, len(characters))):
-        hashes[: len(characters) - step] += characters[step:]
-        hashes *= base
+def _window_hashes(characters: np.ndarray, width: int, dtype: type) -> np.ndarray:
+    """For each place, a linear hash of the ``width`` characters from there on. Each step doubles what it covers."""
+    hashes, covered = characters.astype(dtype), 1
+    for factor in (scramble(np.arange(1, (width - 1).bit_length() + 1, dtype=np.uint64)) | 1).astype(dtype):
+        step, shorter = min(covered, width - covered), hashes
+        hashes, covered = shorter * factor, covered + step
+        hashes[:-step] += shorter[step:]
     return hashes
 
 
 def _bin_minima(lines: pa.Array, width: int, n_bins: int) -> np.ndarray:
     characters, lengths = code_points(lines)
-    hashes = _window_hashes(characters, width, np.uint32(0x9E3779B1))
-    hashes ^= hashes >> 15
-    hashes *= np.uint32(0x85EBCA6B)
-    hashes ^= hashes >> 13
+    hashes = _window_hashes(characters, width, np.uint32)
+    for factor in (0x85EBCA6B, 0xC2B2AE35):
+        hashes *= np.uint32(factor)
+        hashes ^= hashes >> 15
 
     cells = np.repeat(np.arange(len(lines)) * n_bins, lengths)
     cells += (hashes & 0xFFFF) * n_bins >> 16
@@ -69,12 +70,13 @@ def _bin_minima(lines: pa.Array, width: int, n_bins: int) -> np.ndarray:
 
 def _densified(minima: np.ndarray) -> np.ndarray:
     """Fill each empty bin from the first filled one in an order of the bins that is the same for every line."""
-    n_bins, filled = minima.shape[1], minima.copy()
-    lines, bins = np.nonzero(minima == _EMPTY)
-    for lenders in scramble(np.arange(1, n_bins**2 + 1, dtype=np.uint64)).reshape(n_bins, n_bins).argsort(axis=0):
-        filled[lines, bins] = borrowed = minima[lines, lenders[bins]]
-        still_empty = borrowed == _EMPTY
-        if not still_empty.any():
+    n_bins, own = minima.shape[1], minima.ravel()
+    filled, empty = own.copy(), np.flatnonzero(own == _EMPTY)
+    orders = scramble(np.arange(1, n_bins**2 + 1, dtype=np.uint64)).reshape(n_bins, n_bins).argsort()
+    bins = empty - empty // n_bins * n_bins
+    for distances in orders.T - np.arange(n_bins):
+        filled[empty] = borrowed = own[empty + distances[bins]]
+        if not len(still := np.flatnonzero(borrowed == _EMPTY)):
             break
-        lines, bins = lines[still_empty], bins[still_empty]
-    return filled
+        empty, bins = empty[still], bins[still]
+    return filled.reshape(minima.shape)

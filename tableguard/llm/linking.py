@@ -92,7 +92,7 @@ def similar_components(
     ``screen`` may discard hopeless pairs (``a``, ``b``) before their texts are fetched.
     """
     with Workspace() as work:
-        known = connected_components(_confirm(screen(_pairs_with_hubs(members, texts)), texts, similarity))
+        known = connected_components(_confirm(screen(_pairs_with_hubs(members)), texts, similarity))
         pairs, crowds = _unsettled(members, known, texts, work)
         large = _crowd_sizes(crowds).where(F.col("n_outer") > FEW_BLOCKS)
         if large.count():
@@ -112,11 +112,10 @@ def with_both_sides(pairs: DataFrame, rows: DataFrame, *columns: str) -> DataFra
     return pairs
 
 
-def _pairs_with_hubs(members: DataFrame, texts: DataFrame) -> DataFrame:
+def _pairs_with_hubs(members: DataFrame) -> DataFrame:
     """Each member with the most typical member of its buckets, the one whose own buckets are the most popular."""
-    standing = F.struct(F.sum("popularity").over(Window.partitionBy("id")).alias("typicality"), "tie", "id")
-    ranked = members.join(texts.select("id", F.xxhash64("text").alias("tie")), "id").withColumn("standing", standing)
-    hubs = ranked.groupBy("bucket").agg(F.max("standing").alias("hub"))
+    standing = F.struct(F.sum("popularity").over(Window.partitionBy("id")).alias("typicality"), "id")
+    hubs = members.withColumn("standing", standing).groupBy("bucket").agg(F.max("standing").alias("hub"))
     best = lookup(members, hubs, ["bucket"], "inner").groupBy("id").agg(F.max("hub").alias("hub"))
     return best.select(F.col("id").alias("a"), F.col("hub.id").alias("b")).where("a != b")
 
