@@ -118,7 +118,7 @@ def _packs(records: np.ndarray, n_shards: int) -> Iterator[pa.RecordBatch]:
     def dealt(rows: np.ndarray, by: np.ndarray, of_keys: bool) -> pa.RecordBatch:
         shards = (scramble(by.view(np.uint64)) % n_shards).astype(np.min_scalar_type(n_shards))
         order, (numbers, sizes) = shards.argsort(kind="stable"), np.unique(shards, return_counts=True)
-        columns = [[of_keys] * len(numbers), numbers.astype(np.int64), packed(rows.take(order, axis=0), sizes)]
+        columns = [np.full(len(numbers), of_keys), numbers.astype(np.int64), packed(rows.take(order, axis=0), sizes)]
         return pa.record_batch(columns, ["of_keys", "shard", "records"])
 
     lines, keys = np.hsplit(_first_places(records), [len(_LINE)])
