@@ -24,6 +24,7 @@ _DIGIT = "(?:" + "|".join(_DIGITS) + r")\b"
 _AT, _DOT = "(?:at|arobase|arroba)", "(?:dot|punkt|punto)"
 _OPEN, _CLOSE = r" ?[(\[{<] ?", r" ?[)\]}>] ?"
 _BRACKETED_DOT = rf"{_OPEN}(?:{_DOT}|point|\.){_CLOSE}"
+_COMPOUND_MAILBOX, _LONGEST_MAILBOX = re.compile(r"(?i)(?<![\w.@])[a-z][a-z0-9]*+(?:[._][a-z0-9]++)++\Z"), 64
 
 
 class _Edit(NamedTuple):
@@ -88,20 +89,28 @@ def _plain_digit(match: re.Match) -> str:
     return match[0] if digit is None else digit
 
 
+def _plain_sign(match: re.Match) -> str:
+    if match.lastgroup == "maybe_at":
+        before = match.string[max(match.start() - _LONGEST_MAILBOX, 0) : match.start()]
+        return "@" if _COMPOUND_MAILBOX.search(before) else match[0]
+    return {"dot": ".", "at": "@", "plus": "+"}[match.lastgroup]
+
+
 # Look-alike, full-width and circled characters and the digits of other scripts become ASCII. Invisible ones vanish.
 HOMOGLYPHS = Transducer(re.compile(r"[^\x00-\x9f\xc0-\xff]"), _plain_character)
 
 # Names of digits become digits, and names that follow each other become one number.
 SPELLED_DIGITS = Transducer(re.compile(rf"(?i)\b({_DIGIT})(?:(?:,? |-)(?={_DIGIT}))?"), _plain_digit)
 
-# A bare "at" is an ordinary word unless the domain after it is disguised as well.
+# A bare "at" is an ordinary word unless the domain after it is disguised too, or what precedes it is no plain word.
 AT_AND_DOT = Transducer(
     re.compile(
         rf"(?i)(?=[ (\[{{<_p])(?:(?P<dot>{_BRACKETED_DOT}| {_DOT} |_dot_)"
         rf"|(?P<at>{_OPEN}(?:{_AT}|@){_CLOSE}|_at_| @ | {_AT} (?=[a-z0-9.-]++(?: {_DOT} |{_BRACKETED_DOT})))"
+        rf"|(?P<maybe_at> {_AT} (?=[a-z0-9-]++\.[a-z][a-z0-9.-]*+(?![\w@%+])))"
         r"|(?P<plus>\bplus (?=[0-9])))"
     ),
-    lambda match: {"dot": ".", "at": "@", "plus": "+"}[match.lastgroup],
+    _plain_sign,
 )
 
 TRANSDUCERS = (HOMOGLYPHS, SPELLED_DIGITS, AT_AND_DOT)

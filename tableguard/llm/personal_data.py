@@ -82,27 +82,38 @@ def find_spans(text: str, transducers: Sequence[Transducer] = TRANSDUCERS) -> li
     """The personal data in one text."""
     spans, revealed = list(_detect(text)), list(_detect_disguised(text, transducers))
     for kind in {span.kind for span in revealed}:
-        covered = bytearray(len(text))
-        for span in spans:
-            if span.kind == kind:
-                covered[span.start : span.end] = b"\1" * (span.end - span.start)
         # A disguise can hide part of an address, but a number that is valid as written is complete.
-        is_known = all if kind == "email" else any
-        spans += [span for span in revealed if span.kind == kind and not is_known(covered[span.start : span.end])]
+        covered, is_known = bytearray(len(text)), all if kind == "email" else any
+        for span in spans + revealed:
+            if span.kind == kind and not is_known(covered[span.start : span.end]):
+                covered[span.start : span.end] = b"\1" * (span.end - span.start)
+                if span.disguised:
+                    spans.append(span)
     return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind), span.end))
 
 
 def _detect_disguised(text: str, transducers: Sequence[Transducer]) -> Iterator[Span]:
-    steps = []
+    def in_source(kind: str, start: int, end: int) -> Span:
+        for step in reversed(steps):
+            start, end = step.source_span(start, end)
+        return Span(kind, start, end, disguised=True)
+
+    steps, plain = [], text
     for transducer in transducers:
-        if (step := transducer.apply(text)).edits:
-            steps.append(step)
-            text = step.text
-    for kind, start, end, _ in _detect(text) if steps else ():
-        if kind != "email" or _TOP_LEVEL_DOMAIN.search(text, start, end):
-            for step in reversed(steps):
-                start, end = step.source_span(start, end)
-            yield Span(kind, start, end, disguised=True)
+        if (rewritten := transducer.apply(plain)).edits:
+            steps.append(rewritten)
+            plain = rewritten.text
+    if not steps:
+        return
+    for kind, start, end, _ in _detect(plain):
+        if kind != "email" or _TOP_LEVEL_DOMAIN.search(plain, start, end):
+            yield in_source(kind, start, end)
+    # Nobody spells out ten digits but to hide a phone number, so such a number needs no plus.
+    for match in _CARD.finditer(plain):
+        if _is_phone(match[0]) and not _is_card(match[0]):
+            span = in_source("phone", *match.span())
+            if sum(map(str.isalpha, text[span.start : span.end])) > len(match[0]):
+                yield span
 
 
 def _detect(text: str) -> Iterator[Span]:

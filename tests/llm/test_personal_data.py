@@ -26,18 +26,20 @@ def test_what_is_written_plainly_is_found_as_by_the_patterns(text):
         ("email", "jo.doe [at] example [dot] org"),
         ("email", "jo dot doe AT mail DOT example dot org"),
         ("email", "jo(at)example.org"),
+        ("email", "jo.doe at example.org"),
         ("email", "jo_at_example_dot_org"),
         ("email", "jо＠еxample.оrg"),
-        ("email", "j​o​@exam­ple.org"),
+        ("email", "j\u200bo\u200b@exam\u00adple.org"),
         ("ip", "192[.]0[.]2[.]17"),
         ("ip", "one nine two dot zero dot 2 dot seven"),
         ("card", "four one one one 1111 １１１１ one-one-one-one"),
         ("phone", "plus one five five five zero one zero zero one nine nine"),
+        ("phone", "five five five, zero one zero 0199"),
         ("phone", "+49 (٣٠) fünf fünf fünf 0100–2①"),
     ],
 )
 def test_a_disguise_is_mapped_back_to_its_own_characters(kind, disguise):
-    text = f"😀 ﬁve two​ [at] words: {disguise}; and one more"
+    text = f"😀 ﬁve two\u200b [at] words: {disguise}; and one more"
     assert [(span.kind, text[span.start : span.end], span.disguised) for span in find_spans(text)] == [
         (kind, disguise, True)
     ]
@@ -48,6 +50,7 @@ def test_a_disguise_is_mapped_back_to_its_own_characters(kind, disguise):
     [
         "We met at noon. Look at example.org for one or two of the dot com firms.",
         "the server at 192.0.2.17 or write at jo.doe@example.org",
+        "order 1234567890 six times, or ask jo@example.org at example.com",
         "call +1 (555) 010-0199 one more time",
     ],
 )

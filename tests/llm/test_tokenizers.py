@@ -21,7 +21,7 @@ from tests.support import bag, frame
 ODD_TEXTS = [
     *WORDLESS,
     "<s> <unk> <0x41> </s>",
-    "▁a ▁ ▁▁b\x00﻿� 😀𐍈 日本語のテキスト\r\n",
+    "▁a ▁ ▁▁b\x00\ufeff\ufffd 😀𐍈 日本語のテキスト\r\n",
     " " * 1500 + "a" + " " * 33,
     "a" * 1501 + " " + "=" * 777,
     "".join(words(1, 300)),
