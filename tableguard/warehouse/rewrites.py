@@ -4,6 +4,7 @@ Asking for a rewrite checks its columns and expressions and changes nothing.
 """
 
 from collections.abc import Iterable
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -95,7 +96,7 @@ def _altering(table: Table, alteration: str) -> Rewrite | None:
 
 
 def _overwrite(staged: Table, layout: Layout, command: Command) -> None:
-    staged.create(layout)
+    staged.create(replace(layout, location=None))
     staged.spark.sql(command.on(staged))
 
 

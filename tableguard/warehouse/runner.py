@@ -6,6 +6,7 @@ from collections.abc import Callable
 from tableguard.warehouse.catalog import FILE_FORMATS, QUALIFIED_NAME, Schema, Table, TableError, run_to_end
 from tableguard.warehouse.commands import Command, can_lose_rows, clauses, recognise
 from tableguard.warehouse.copies import move_table
+from tableguard.warehouse.layout import Layout
 from tableguard.warehouse.rewrites import dropped_columns, rewrite_for
 from tableguard.warehouse.staging import WRITTEN_BY, rehearse, replace_table, require_managed, settle
 
@@ -59,34 +60,36 @@ class Runner:
             return None
         if table.marks().get(WRITTEN_BY) == writer:
             return table
-        if table.layout().provider in FILE_FORMATS:
-            return self._change_files(table, command, writer)
+        if (layout := table.layout()).provider in FILE_FORMATS:
+            return self._change_files(table, layout, command, writer)
         self.protect(table)
         table.spark.sql(command.on(table))
         return None
 
-    def _change_files(self, table: Table, command: Command, writer: str) -> Table | None:
-        layout, rewrite = table.layout(), rewrite_for(command, table)
-        if command.verb == "OVERWRITE" and layout.location:
-            rewrite = None
-        elif rewrite:
+    def _change_files(self, table: Table, layout: Layout, command: Command, writer: str) -> Table | None:
+        rewrite, alteration = rewrite_for(command, table), command.rest if command.verb == "ALTER" else ""
+        in_place = rewrite is None or (command.verb == "OVERWRITE" and _overwrites_in_place(table, layout, command))
+        if not in_place:
             require_managed(table)
         self.protect(table)
-        new_name = command.verb == "ALTER" and clauses(rf"RENAME TO\b\s*({QUALIFIED_NAME})", command.rest)
+
+        new_name = clauses(rf"RENAME TO\b\s*({QUALIFIED_NAME})", alteration)
         if new_name and layout.partitioned_by and not layout.location:
             move_table(table, table.schema.table(new_name[0]))
-        elif rewrite is None:
-            table.spark.sql(command.on(table))
-        elif command.verb == "OVERWRITE" and layout.partitioned_by and _spares_partitions(table, command):
-            rehearse(table, rewrite)
+        elif in_place:
+            if rewrite:
+                # Spark deletes the old files before it computes the new rows.
+                rehearse(table, rewrite)
             table.spark.sql(command.on(table))
-        elif command.verb != "ALTER" or dropped_columns(table, command.rest) != []:
+        elif dropped_columns(table, alteration) != []:
             replace_table(table, rewrite, writer)
             return table
         return None
 
 
-def _spares_partitions(table: Table, overwrite: Command) -> bool:
-    options = {key.lower(): value for key, value in table.layout().options.items()}
+def _overwrites_in_place(table: Table, layout: Layout, overwrite: Command) -> bool:
+    """Whether the table cannot be swapped, because it is external or some of its partitions are to stay."""
+    options = {key.lower(): value for key, value in layout.options.items()}
     mode = options.get("partitionoverwritemode") or table.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    return mode.lower() == "dynamic" or overwrite.rest.upper().startswith("PARTITION")
+    is_partial = mode.lower() == "dynamic" or overwrite.rest.upper().startswith("PARTITION")
+    return bool(layout.location or (layout.partitioned_by and is_partial))
