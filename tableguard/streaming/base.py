@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tableguard.session import settings
 from tableguard.sources.batches import KeyedTable
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -31,10 +32,15 @@ class StreamJob(ABC):
         self.spark, self.folder = spark, folder
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Process what has arrived and stop or, with an interval such as ``"1 minute"``, keep running."""
+        """Process what has arrived and stop or, with an interval such as ``"1 minute"``, keep running.
+
+        The first start fixes the number of state partitions: the session's shuffle partitions if it sets them, and
+        otherwise one per core, since every partition is a store that each batch has to commit.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self.process)
-        with settings(self.spark, _STATE_ON_DISK):
+        n_partitions = self.spark.conf.get(_PARTITIONS, None) or str(self.spark.sparkContext.defaultParallelism)
+        with settings(self.spark, {**_STATE_ON_DISK, _PARTITIONS: n_partitions}):
             return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
