@@ -140,7 +140,7 @@ def test_second_auto_fix_repeats_the_first_without_its_successes(spark, data_dir
         for key in truth.extra
     ]
     assert {row[-1] for row in first_run} == {"SUCCESS", "FAILED", "REVIEW_REQUIRED"}
-    assert bag(reconcile.reconcile_auto_fix_job(spark, data_dir)) == bag(
+    assert bag(reconcile.reconcile_auto_fix_job(spark, data_dir, n_runs=2)) == bag(
         [(1, *row) for row in first_run] + [(2, *row) for row in first_run if row[-1] != "SUCCESS"]
     )
 
