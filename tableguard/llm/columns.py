@@ -19,3 +19,12 @@ def texts_of(docs: DataFrame) -> DataFrame:
 def identified(docs: DataFrame) -> DataFrame:
     """The rows that other rows can refer to."""
     return docs.where(F.col("doc_id").isNotNull())
+
+
+def one_per_id(docs: DataFrame) -> DataFrame:
+    """The row with the greatest text of each ``doc_id``. The ids are read first, to spare a shuffle of texts."""
+    docs = identified(docs)
+    n_repeated = docs.groupBy("doc_id").count().where("count > 1").count()
+    if not n_repeated:
+        return docs
+    return docs.groupBy("doc_id").agg(F.max_by(F.struct("*"), whole_text()).alias("doc")).select("doc.*")

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableguard.functions.arrays import let
-from tableguard.llm.columns import identified, texts_of
+from tableguard.llm.columns import one_per_id, texts_of
 from tableguard.llm.flat_text import chunks, flat_bytes, offsets_of, packed, scramble, well_formed
 from tableguard.llm.line_signatures import Banding, band_keys, character_shingles
 from tableguard.llm.linking import Similarity, exact_threshold, similar_components
@@ -38,6 +38,8 @@ _SIZING_SHARE = 1 / 32
 _LINE = ["id", "check", "doc_id", "span"]
 _ID, _CHECK, _DOC_ID, _SPAN = range(len(_LINE))
 _FINDINGS = ["bucket", "id", "doc_id", "span"]
+# A partition's spans are a small fraction of its texts, so they can be held in a hash table while the texts stream by.
+_WITHOUT_SORTING = "shuffle_hash"
 
 
 def dedup_lines(
@@ -51,10 +53,10 @@ def dedup_lines(
     smallest ``doc_id`` stays, unchanged. Blank lines always stay.
 
     A null text stays null, and a document that loses every line keeps its row. Lines of any length are used whole.
-    Rows that share a ``doc_id`` are taken for copies and give one row; a row without one is left out. Other columns
+    Of rows that share a ``doc_id`` the greatest text counts, and a row without one is left out. Other columns
     pass through, except that ``n_removed`` is replaced. An empty table gives an empty result.
     """
-    docs = identified(docs)
+    docs = one_per_id(docs)
     similarity = Similarity(partial(character_shingles, shingle_chars), exact_threshold(threshold))
     with Workspace() as work:
         findings = work.store(_scan_lines(texts_of(docs), shingle_chars, banding))
@@ -146,8 +148,9 @@ def _sift(shard: pa.Table) -> pa.Table:
     values = np.frombuffer(flat_bytes(shard["records"].combine_chunks())[0], np.int64)
     if shard["of_keys"][0].as_py():
         keys, ids = values.reshape(-1, 2).T
-        entries = pd.DataFrame({"bucket": keys & -2, "id": ids, "known": keys & 1 == 1}, copy=False)
-        entries = entries[entries["known"] | _is_repeated(keys & -2)].drop_duplicates()
+        known = keys & 1 == 1
+        maybe = np.flatnonzero(known | _is_repeated(keys & -2))
+        entries = pd.DataFrame({"bucket": keys[maybe] & -2, "id": ids[maybe], "known": known[maybe]}).drop_duplicates()
         found = entries[entries["known"] | entries["bucket"].duplicated(keep=False)]
     else:
         found = dict(zip(_LINE, _first_places(values.reshape(-1, len(_LINE))).T, strict=True))
@@ -173,7 +176,7 @@ def _with_line_text(lines: DataFrame, texts: DataFrame) -> DataFrame:
         return F.transform("wanted", lambda line: line.withField("text", _cut(data, line.span)))
 
     wanted = lines.groupBy("doc_id").agg(F.collect_list(F.struct("id", "span")).alias("wanted"))
-    holders = texts.join(wanted, "doc_id").dropDuplicates(["doc_id"])
+    holders = texts.join(wanted.hint(_WITHOUT_SORTING), "doc_id")
     return holders.select("doc_id", F.inline(let(F.col("text").cast("binary"), pick)))
 
 
@@ -194,5 +197,5 @@ def _rebuild(docs: DataFrame, kept: DataFrame) -> DataFrame:
     text, n_lines = F.col("doc.text").cast("string"), -F.get("spans", 0)
     rebuilt = F.col("doc").withField("text", F.when(text.isNotNull(), let(text.cast("binary"), staying)))
     rebuilt = rebuilt.withField("n_removed", n_lines - (F.size("spans") - 1))
-    joined = docs.select("doc_id", F.struct("*").alias("doc")).join(kept, "doc_id", "left").dropDuplicates(["doc_id"])
+    joined = docs.select("doc_id", F.struct("*").alias("doc")).join(kept.hint(_WITHOUT_SORTING), "doc_id", "left")
     return with_column_once(joined, "rebuilt", rebuilt).select("rebuilt.*")

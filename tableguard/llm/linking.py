@@ -19,12 +19,11 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tableguard.llm.flat_text import chunks, distinct, sorted_sets, well_formed
+from tableguard.llm.flat_text import chunks, distinct, ranges, sorted_sets, well_formed
 from tableguard.llm.union_find import connected_components, stars
 from tableguard.plans.joins import lookup
 from tableguard.plans.scratch import Workspace
@@ -32,7 +31,7 @@ from tableguard.plans.scratch import Workspace
 SMALL_BUCKET, FEW_BLOCKS = 3, 3
 # A block holds about this many bytes; counting short texts as longer also bounds its number of texts.
 BLOCK_BYTES, _LEAST_BYTES = 2**19, 2**10
-_SHINGLES_PER_PRODUCT = 4096
+_RARE_HOLDERS, _SHINGLES_PER_PRODUCT = 8, 2048
 _LINKS = "a BIGINT, b BIGINT"
 
 
@@ -133,8 +132,8 @@ def _unsettled(members: DataFrame, known: DataFrame, texts: DataFrame, work: Wor
     mixed = parts.groupBy("bucket").agg(main, F.sum("count").alias("size"), F.count("*").alias("n")).where("n > 1")
     unsettled, small = work.store(lookup(labelled, mixed, ["bucket"], "inner")), F.col("size") <= SMALL_BUCKET
 
-    ends = (unsettled.where(small).selectExpr("bucket", f"id AS {end}", f"component AS {end}_in") for end in "ab")
-    pairs = next(ends).join(next(ends), "bucket").where("a < b AND a_in != b_in").select("a", "b")
+    a, b = (unsettled.where(small).selectExpr("bucket", f"id AS {end}", f"component AS {end}_in") for end in "ab")
+    pairs = a.join(b, "bucket").where("a < b AND a_in != b_in").select("a", "b")
     crowds = unsettled.where(~small).select("main", "id", "component").distinct()
     return pairs, work.store(crowds.join(texts.select("id", "text"), "id"))
 
@@ -210,15 +209,27 @@ def _link_blocks(similarity: Similarity, meeting: pa.Table) -> tuple[np.ndarray,
 
 
 def _count_shared(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """How many values each of the sets numbered ``left`` shares with each other set numbered ``right``."""
-    values, _ = pd.factorize(np.concatenate(sets))
-    repeats = np.bincount(values) > 1
-    rows = np.repeat(np.arange(len(sets)), [*map(len, sets)])[repeats[values]]
-    columns = (repeats.cumsum() - 1)[values[repeats[values]]]
-    n_shared = np.zeros((len(left), len(right)), np.int64)
-    for first in range(0, n_columns := repeats.sum(), _SHINGLES_PER_PRODUCT):
-        holds = np.zeros((len(sets), min(_SHINGLES_PER_PRODUCT, n_columns - first)), np.float32)
-        inside = (first <= columns) & (columns < first + _SHINGLES_PER_PRODUCT)
-        holds[rows[inside], columns[inside] - first] = 1
+    """How many values each of the sets numbered ``left`` shares with each other set numbered ``right``.
+
+    Values that many sets hold are counted by matrix products, and the far more numerous rare ones pair by pair.
+    """
+    values, n_sets = np.concatenate(sets), len(sets)
+    order = values.argsort()
+    holders = np.repeat(np.arange(n_sets), [*map(len, sets)])[order]
+    starts = np.flatnonzero(np.diff(values[order], prepend=~values[order[:1]]))
+    counts = np.diff(starts, append=len(values))
+
+    is_rare = (counts > 1) & (counts <= _RARE_HOLDERS)
+    places = ranges(starts[is_rare], counts[is_rare])
+    n_later = np.repeat((starts + counts)[is_rare], counts[is_rare]) - places - 1
+    cells = np.repeat(holders[places], n_later) * n_sets + holders[ranges(places + 1, n_later)]
+    one_way = np.bincount(cells, minlength=n_sets**2).reshape(n_sets, n_sets)
+    n_shared = one_way[np.ix_(left, right)] + one_way[np.ix_(right, left)].T
+
+    common = np.flatnonzero(counts > _RARE_HOLDERS)
+    for first in range(0, len(common), _SHINGLES_PER_PRODUCT):
+        some = common[first : first + _SHINGLES_PER_PRODUCT]
+        holds = np.zeros((n_sets, len(some)), np.float32)
+        holds[holders[ranges(starts[some], counts[some])], np.repeat(np.arange(len(some)), counts[some])] = 1
         n_shared += (holds[left] @ holds[right].T).astype(np.int64)
     return n_shared

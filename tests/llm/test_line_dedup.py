@@ -31,7 +31,7 @@ def test_odd_rows(spark):
         (9, " x "),
         *enumerate(WORDLESS, 10),
     ]
-    cleaned = dedup_lines(with_clashing_columns(documents(spark, [*rows, rows[0], (None, "unnamed")])))
+    cleaned = dedup_lines(with_clashing_columns(documents(spark, [*rows, rows[0], (9, " a "), (None, "unnamed")])))
     assert cleaned.columns == ["doc_id", "text", *CLASHING, "n_removed"]
     expected = [(5, "\nok\n", 3), (-3, f"x\n{line}!", 0), (7, long, 0), (8, "OK", 1), (9, "", 1)]
     expected += [(doc_id, text, 0) for doc_id, text in enumerate(WORDLESS, 10)]
