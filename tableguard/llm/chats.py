@@ -2,7 +2,7 @@
 
 A service that logs the whole history with every request leaves one conversation as many snapshots, each a prefix of
 the next. A rolling hash names every prefix of every conversation. A conversation whose last hash is also that of a
-proper prefix of another is such a snapshot, and an anti-join removes it before any text is moved.
+proper prefix of another is such a snapshot, and an anti-join on the hashes removes it before rendering.
 
 Everything is a Spark SQL expression. Conversations are handled in parts of bounded length, stitched together from one
 summary row per part, so that even a huge one is spread over many tasks.
@@ -64,7 +64,8 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), turn
         parts = materialize(prefixes.select(*_PART).distinct().join(_maximal(prefixes), "conv_id", "left_semi"))
 
     in_order = F.sort_array(F.collect_list(F.struct(*_ORDER, "role", "text")))
-    kept = turns.join(parts, _PART, "left_semi").dropDuplicates([*_PART, *_ORDER])
+    # One shuffle of the texts serves the join, the removal of repeats and the grouping.
+    kept = turns.repartition(*_PART).join(parts, _PART).dropDuplicates([*_PART, *_ORDER])
     gathered = kept.groupBy(*_PART).agg(in_order.alias("turns"))
     return with_column_once(gathered, "rendered", _render(F.col("turns"), template)).select(*_PART, "rendered.*")
 
