@@ -24,13 +24,18 @@ _CHUNK_SIZE = 2**22
 
 
 class WordPieceCounter:
-    """The automaton for the pieces that can begin a word and those that can continue one."""
+    """The automaton for the pieces that can begin a word and those that can continue one.
+
+    An empty beginning is the bare word mark: a piece of its own, which begins any word that no longer one fits.
+    """
 
     def __init__(self, beginnings: Iterable[str], continuations: Iterable[str]):
         self._edges: list[dict[str, int]] = [{}, {}]
         piece_ends = {self._insert(_WORD_START, piece) for piece in beginnings}
         piece_ends |= {self._insert(_INSIDE_WORD, piece) for piece in continuations}
         self._failure, self._n_popped = [_DEAD] * len(self._edges), [0] * len(self._edges)
+        if _WORD_START in piece_ends:
+            self._failure[_WORD_START], self._n_popped[_WORD_START] = _INSIDE_WORD, 1
 
         shallowest_first = deque([_WORD_START, _INSIDE_WORD])
         while shallowest_first:
@@ -75,10 +80,10 @@ def load_word_pieces(path: str | Path) -> tuple[list[str], list[str]]:
     """The pieces that begin and that continue a word.
 
     In a SentencePiece ``.model`` the former carry the word mark. Any other file is read as one piece per line, with
-    ``##`` before the latter.
+    ``##`` before the latter; an empty line is no piece.
     """
     if Path(path).suffix != ".model":
-        pieces = Path(path).read_text(encoding="utf-8").split("\n")
+        pieces = [line for line in Path(path).read_text(encoding="utf-8").split("\n") if line]
         return [p for p in pieces if not p.startswith("##")], [p[2:] for p in pieces if p.startswith("##")]
     model = SentencePieceProcessor(model_file=str(path))
     special = (model.is_byte, model.is_control, model.is_unknown)

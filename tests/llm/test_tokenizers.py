@@ -12,7 +12,7 @@ from tokenizers.models import WordPiece
 
 from tableguard.llm import queries
 from tableguard.llm.corpus import piece_model_path
-from tableguard.llm.sentencepiece_bpe import decode, encode, load_piece_model
+from tableguard.llm.sentencepiece_bpe import WORD_MARK, decode, encode, load_piece_model
 from tableguard.llm.token_counts import WordPieceCounter, count_tokens, load_word_pieces
 from tests.llm.brute_force import sha256, words_of
 from tests.llm.texts import WORDLESS, documents, prose, with_clashing_columns, words
@@ -83,20 +83,25 @@ def test_a_model_that_would_be_encoded_wrongly_is_refused(tmp_path):
 
 
 def word_piece_library(beginnings, continuations):
-    pieces = dict.fromkeys(["[UNK]", *beginnings, *(f"\t{piece}" for piece in continuations)])
+    """A word's ids by the library. That has no empty pieces, so words and beginnings are given to it with the mark."""
+    marked = (WORD_MARK + piece for piece in beginnings)
+    pieces = dict.fromkeys(["[UNK]", *marked, *(f"\t{piece}" for piece in continuations)])
     vocabulary = {piece: number for number, piece in enumerate(pieces)}
-    return WordPiece(vocabulary, continuing_subword_prefix="\t", max_input_chars_per_word=10**6)
+    library = WordPiece(vocabulary, continuing_subword_prefix="\t", max_input_chars_per_word=10**6)
+    return lambda word: [token.id for token in library.tokenize(WORD_MARK + word)]
 
 
+@pytest.mark.parametrize("bare_mark", [[], [""]])
 @pytest.mark.parametrize("seed", range(20))
-def test_the_automaton_counts_what_longest_match_builds(seed):
+def test_the_automaton_counts_what_longest_match_builds(seed, bare_mark):
     rng = random.Random(seed)
     beginnings, continuations, tried = (
         ["".join(rng.choices("ab", k=rng.randint(1, longest))) for _ in range(count)]
         for longest, count in ((5, 8), (5, 10), (14, 300))
     )
+    beginnings += bare_mark
     counter, library = WordPieceCounter(beginnings, continuations), word_piece_library(beginnings, continuations)
-    assert [*map(counter.count, tried)] == [sum(token.id != 0 for token in library.tokenize(word)) for word in tried]
+    assert [*map(counter.count, tried)] == [sum(number != 0 for number in library(word)) for word in tried]
 
 
 def test_token_counts_of_the_sample_and_of_odd_rows(spark, sample_dir, sample_docs):
@@ -104,7 +109,7 @@ def test_token_counts_of_the_sample_and_of_odd_rows(spark, sample_dir, sample_do
     library, counter = word_piece_library(*pieces), WordPieceCounter(*pieces)
 
     def expected(doc_id, text):
-        ids = [token.id for word in words_of(text) for token in library.tokenize(word)]
+        ids = [number for word in words_of(text) for number in library(word)]
         return doc_id, len(words_of(text)), len(ids), ids.count(0)
 
     assert bag(queries.token_counts(spark, sample_dir)) == bag(expected(*row) for row in sample_docs)
@@ -113,6 +118,14 @@ def test_token_counts_of_the_sample_and_of_odd_rows(spark, sample_dir, sample_do
     assert count_tokens(documents(spark, []), counter).isEmpty()
 
 
+def test_a_word_can_begin_with_the_bare_word_mark(spark):
+    counter = WordPieceCounter(*load_word_pieces(piece_model_path()))
+    # The card number is made up for the test.
+    spelled = [["", *"4111111111111111"], ["", "ñ", "u"], ["", "ñ", "and", "ú"], ["", "ß"], ["", *"中文日本" * 50]]
+    counted = count_tokens(documents(spark, [*enumerate(map("".join, spelled)), (-1, "1𐍈 𐍈")]), counter)
+    assert bag(counted) == bag([*((n, 1, len(pieces), 0) for n, pieces in enumerate(spelled)), (-1, 2, 2, 2)])
+
+
 def test_a_vocabulary_file_and_a_huge_word(tmp_path):
     (tmp_path / "vocab.txt").write_text("a\naaab\n##a\n##aa\n")
     counter = WordPieceCounter(*load_word_pieces(tmp_path / "vocab.txt"))
