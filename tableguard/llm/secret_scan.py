@@ -5,7 +5,11 @@ tokens of the corpus, then picks out those that are shown not to be random, and
 separately for each class of length, because the tests' power grows with it: a long token has to be far more
 surprising than a short one before it is let go.
 
-Everything is a Spark SQL expression. The texts are read once and never shuffled; only a histogram of p-values is.
+A key that is joined to a prefix or a path does not look random together with those words. So the tokens that are let go
+are cut at ``-``, ``_`` and ``/``, and their long pieces go through the same procedure, each in its own encoding. Pieces
+are judged among themselves and have no bearing on which whole tokens are reported.
+
+Everything is a Spark SQL expression. The texts are read once and never shuffled; only histograms of p-values are.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -34,8 +38,9 @@ def find_secrets(docs: DataFrame, min_token_length: int = 20, false_discovery_ra
     - ``assign``: a password, secret, token or API key that is given a value of six or more characters;
     - ``access``: an access key id, ``AKIA`` and at least 16 capitals and digits;
     - ``hex``: 24 or more lower-case hexadecimal digits;
-    - ``random``: any other token of ``min_token_length`` or more base64 characters that passes for random. Only these
-      have an ``encoding`` and a ``p_value``.
+    - ``random``: any other token of ``min_token_length`` or more base64 characters that passes for random or, if it
+      does not, each piece of it between ``-``, ``_`` and ``/`` that has that length and passes. Only these have an
+      ``encoding`` and a ``p_value``.
 
     ``false_discovery_rate`` bounds the expected share of truly random tokens among the shortest that are let go. It
     halves with each doubling of the length.
@@ -47,8 +52,13 @@ def find_secrets(docs: DataFrame, min_token_length: int = 20, false_discovery_ra
     shaped, tokens = _by_shape(F.col("text")), _tested(F.col("text"), min_token_length)
     scanned = materialize(texts_of(docs).select("doc_id", shaped.alias("shaped"), tokens.alias("tokens")))
     cutoffs = _cutoffs(scanned.select(F.inline("tokens")), false_discovery_rate)
-    passing = F.filter("tokens", lambda token: token.surprise < cutoffs[token.length_class])
-    spans = F.concat("shaped", F.transform(passing, lambda token: token.span))
+    pieces = F.flatten(F.filter("tokens", lambda token: ~_passes(token, cutoffs)).pieces)
+    piece_cutoffs = _cutoffs(scanned.select(F.inline(pieces)), false_discovery_rate)
+    spans = F.concat(
+        "shaped",
+        F.filter("tokens", lambda token: _passes(token, cutoffs)).span,
+        F.filter(pieces, lambda piece: _passes(piece, piece_cutoffs)).span,
+    )
     return with_column_once(scanned, "secrets", let(F.sort_array(spans), _reported)).select("doc_id", "secrets")
 
 
@@ -91,7 +101,10 @@ def _by_shape(text: Column) -> Column:
 
 
 def _tested(text: Column, min_length: int) -> Column:
-    """Every long token's ``span``, its ``length_class`` from 0, and ``surprise``, the grid step of its p-value."""
+    """Every long token's ``span``, its ``length_class`` from 0, and ``surprise``, the grid step of its p-value.
+
+    Its ``pieces`` have the same three fields.
+    """
 
     def describe(match: Column, tests: Column) -> Column:
         return F.struct(
@@ -100,8 +113,28 @@ def _tested(text: Column, min_length: int) -> Column:
             F.floor(F.least(-F.log2(tests.p_value), F.lit(_MOST_BITS)) * _STEPS_PER_BIT).alias("surprise"),
         )
 
-    tokens = _matches(text, f"[A-Za-z0-9+/_-]{{{min_length},}}")
-    return F.transform(tokens, lambda match: let(run_battery(match.value), lambda tests: describe(match, tests)))
+    def test(match: Column) -> Column:
+        return let(run_battery(match.value), lambda tests: describe(match, tests))
+
+    def with_pieces(token: Column) -> Column:
+        tested = F.transform(F.concat(F.array(token), _pieces(token, min_length)), test)
+        return let(tested, lambda each: each[0].withField("pieces", F.slice(each, 2, F.size(each))))
+
+    return F.transform(_matches(text, f"[A-Za-z0-9+/_-]{{{min_length},}}"), with_pieces)
+
+
+def _pieces(token: Column, min_length: int) -> Column:
+    """The long stretches between a token's ``-``, ``_`` and ``/``, as matches in the text; none if it is all one."""
+
+    def in_text(piece: Column) -> Column:
+        return F.struct(piece.value.alias("value"), *((token.start + piece[at]).alias(at) for at in ("start", "end")))
+
+    pieces = F.transform(_matches(token.value, f"[^/_-]{{{min_length},}}"), in_text)
+    return F.when(token.value.rlike("[/_-]"), pieces).otherwise(F.array())
+
+
+def _passes(token: Column, cutoffs: Column) -> Column:
+    return token.surprise < cutoffs[token.length_class]
 
 
 def _cutoffs(tokens: DataFrame, rate: float) -> Column:

@@ -50,6 +50,31 @@ def test_random_tokens_are_reported_and_other_long_tokens_are_not(spark):
     assert n_found >= 0.98 * len(keys)
 
 
+def test_a_key_joined_to_a_prefix_or_a_path_is_reported_in_its_own_encoding(spark):
+    forms = [
+        ("key-", "upper_hex", 32, ""),
+        ("otp-", "base32", 32, ""),
+        ("key_", "base36", 32, ""),
+        ("com/api/webhooks/incoming/", "base62", 24, "/messages"),
+    ]
+    keys = [(head, random_token(n, code, length), tail, code) for head, code, length, tail in forms for n in range(100)]
+    first, second = (random_token(n, "upper_hex", 20) for n in (1, 2))
+    others = {
+        f"{first}/between/{second}_{second[1:]}": [("random", 0, 20), ("random", 29, 49)],
+        f"key-{random_token(1, 'hex', 32)}": [("hex", 4, 36)],
+        "-".join(random_token(n, "base62", 24) for n in (1, 2)): [("random", 0, 49)],
+        **{f"docs/{token}_index": [] for token in NOT_RANDOM},
+    }
+    texts = [*others, *(f"😀 {head}{key}{tail}." for head, key, tail, _ in keys)]
+    found = {row.doc_id: row.secrets for row in find_secrets(documents(spark, enumerate(texts))).collect()}
+    assert {text: [span[:3] for span in found[n]] for n, text in enumerate(others)} == others
+    n_found = sum(
+        [span[:4] for span in found[n]] == [("random", 2 + len(head), 2 + len(head + key), code)]
+        for n, (head, key, _, code) in enumerate(keys, len(others))
+    )
+    assert n_found >= 0.98 * len(keys)
+
+
 def test_p_values_of_random_tokens_are_spread_evenly(spark):
     for encoding in ("hex", "base32", "base62"):
         results = evaluate(spark, run_battery, [random_token(n, encoding, 64) for n in range(400)])
