@@ -9,9 +9,10 @@ A process that dies between a statement and its audit row runs that statement ag
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tableguard import files
@@ -31,6 +32,9 @@ from tableguard.warehouse.staging import WRITTEN_BY
 class AmbiguousScript(ValueError):
     """The script may have been cut into the wrong statements, so none of it was run."""
 
+    def __init__(self, doubtful: Sequence[str]):
+        super().__init__("Comments, inner semicolons or open quotes in:\n" + "\n".join(doubtful))
+
 
 class StatementFailed(RuntimeError):
     """A statement failed; ``__cause__`` says why. The statements before it stay applied."""
@@ -52,7 +56,14 @@ def apply_script(schema: Schema, sql_text: str | None, run: Run) -> list[str]:
 
 def apply_stepwise(schema: Schema, sql_text: str | None, run: Run) -> Iterator[str]:
     """:func:`apply_script`, yielding each statement once it has been applied and audited."""
-    statements, run = script_statements(schema, sql_text), _identified(run, sql_text)
+    yield from apply_steps(schema, list(enumerate(script_statements(schema, sql_text))), _identified(run, sql_text))
+
+
+def apply_steps(schema: Schema, steps: Sequence[tuple[int, str]], run: Run) -> Iterator[str]:
+    """:func:`apply_stepwise` for a script that is already cut and screened, given as pairs of place and statement.
+
+    Leading statements that have succeeded before may be left out, except for USE, SET and RESET.
+    """
     trail, records = AuditTrail(schema, run), read_ledger(schema).where(run.matches())
     protected = set(map(tuple, records.select("catalog_name", "schema_name", "original_table").collect()))
 
@@ -61,10 +72,10 @@ def apply_stepwise(schema: Schema, sql_text: str | None, run: Run) -> Iterator[s
             snapshot_table(schema, str(table), run)
             protected.add(key)
 
-    runner, n_applied = Runner(schema, protect), trail.count_applied(statements)
-    for seq, statement in enumerate(statements):
+    runner, n_applied = Runner(schema, protect), trail.count_applied(steps)
+    for n_before, (seq, statement) in enumerate(steps):
         writer = f"{run.commit_id}/{run.script_id}/{seq}"
-        if seq < n_applied:
+        if n_before < n_applied:
             # What an earlier attempt did to its session must be done again.
             if SESSION_STATEMENT.match(statement):
                 runner.execute(statement, writer)
@@ -100,10 +111,15 @@ def script_statements(schema: Schema, sql_text: str | None) -> list[str]:
     script = literal_rows(schema.spark, "sql_text STRING", [{"sql_text": sql_text}])
     steps = sorted(split_statements(script).withColumn("doubtful", is_ambiguous(F.col("statement"))).collect())
     if doubtful := [step.statement for step in steps if step.doubtful]:
-        raise AmbiguousScript("Comments, inner semicolons or open quotes in:\n" + "\n".join(doubtful))
+        raise AmbiguousScript(doubtful)
     return [step.statement for step in steps]
 
 
+def id_of_text(sql_text: Column) -> Column:
+    """The id under which :func:`apply_script` audits a script that has none: 8 bytes of its digest, signed."""
+    return F.conv(F.substring(F.sha2(F.coalesce(sql_text, F.lit("")), 256), 1, 16), 16, -10).cast("long")
+
+
 def _identified(run: Run, sql_text: str | None) -> Run:
     digest = hashlib.sha256((sql_text or "").encode()).digest()
     return replace(run, script_id=int.from_bytes(digest[:8], signed=True)) if run.script_id is None else run

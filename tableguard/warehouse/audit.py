@@ -1,6 +1,6 @@
 """Writing audit rows: each schema's own audit table, and the archive that gathers them all."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 
@@ -67,10 +67,9 @@ class AuditTrail:
         successes, last_logged_at = of_commit.agg(F.collect_set(success), F.max("logged_at")).first()
         self._successes, self._last_logged_at = set(map(tuple, successes)), last_logged_at or datetime.min
 
-    def count_applied(self, statements: list[str]) -> int:
-        """How many of a script's leading statements have succeeded before."""
-        unfinished = (seq for seq, statement in enumerate(statements) if (seq, statement) not in self._successes)
-        return next(unfinished, len(statements))
+    def count_applied(self, steps: Sequence[tuple[int, str]]) -> int:
+        """How many of the leading ``steps``, each a place in the script and its statement, have succeeded before."""
+        return next((n for n, step in enumerate(steps) if step not in self._successes), len(steps))
 
     def add(self, statement: str, status: str, seq: int | None = None) -> None:
         """Store one attempt. Times rise within a commit even if the clock does not, so that they order its attempts."""

@@ -3,31 +3,76 @@
 import logging
 from collections import Counter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tableguard.warehouse.apply import AmbiguousScript, StatementFailed, apply_script
+from tableguard.functions.statements import is_ambiguous, split_script
+from tableguard.operators.audit import EXECUTE, SUCCESS
+from tableguard.plans.once import with_column_once
+from tableguard.warehouse.apply import AmbiguousScript, StatementFailed, apply_steps, id_of_text
+from tableguard.warehouse.audit import read_audit
 from tableguard.warehouse.catalog import Schema
 from tableguard.warehouse.ledger import Run
+from tableguard.warehouse.runner import SESSION_STATEMENT
 
 log = logging.getLogger(__name__)
 
+_RUN = ["commit_id", "script_id"]
+
 
 def apply_scripts(schema: Schema, scripts: DataFrame) -> Counter[str]:
     """Apply the schema's rows of ``change_scripts`` in push order. Other schemas are left to runs of their own.
 
+    One query cuts and screens the whole queue and compares it with the audit table, so a script that is already
+    applied is never fetched, and neither it nor a refused one costs a query of its own.
+
     A script that fails or is refused does not hold up later ones, and calling this again resumes where it left off.
     Returns how many scripts were ``applied``, ``failed`` and ``refused``; the audit table has the details.
     """
-    queue = scripts.where(F.lower("schema_name") == schema.name.lower()).orderBy("pushed_at", "script_id")
-    pushes = queue.select("script_id", "commit_id", "sql_text").toLocalIterator()
-    return Counter(_attempt(schema, push.sql_text, Run(push.commit_id, push.script_id)) for push in pushes)
+    queue = scripts.where(F.lower("schema_name") == schema.name.lower())
+    n_scripts, pushes = queue.count(), _unfinished(queue, read_audit(schema)).orderBy("pushed_at", "given_id")
+    outcomes = Counter(_attempt(schema, push) for push in pushes.toLocalIterator())
+    return outcomes + Counter(applied=n_scripts - outcomes.total())
+
+
+def _unfinished(queue: DataFrame, audit: DataFrame) -> DataFrame:
+    """The scripts that have ``doubtful`` statements or else ``steps`` still to be issued.
+
+    The steps run from the first statement that has not succeeded, and the USE, SET and RESET before it lead them.
+    """
+
+    def placed(statement: Column, seq: Column) -> Column:
+        # Spark subtracts arrays of strings by hashing, but arrays of structs pair by pair.
+        return F.concat(seq.cast("string"), F.lit(" "), statement)
+
+    def is_needed(step: Column) -> Column:
+        return (step.seq >= F.col("resume_at")) | step.statement.rlike(f"(?U)^{SESSION_STATEMENT.pattern}")
+
+    succeeded = audit.where((F.col("action") == EXECUTE) & (F.col("status") == SUCCESS))
+    successes = succeeded.groupBy(*_RUN).agg(F.collect_set(placed(F.col("statement"), F.col("seq"))).alias("successes"))
+    scripts = queue.select(
+        "commit_id",
+        "pushed_at",
+        F.col("script_id").alias("given_id"),
+        F.coalesce("script_id", id_of_text(F.col("sql_text"))).alias("script_id"),
+        split_script(F.col("sql_text")).alias("statements"),
+    ).join(successes, _RUN, "left")
+    unapplied = F.array_except(F.transform("statements", placed), F.coalesce("successes", F.array()))
+    scripts = with_column_once(scripts, "resume_at", F.substring_index(F.get(unapplied, 0), " ", 1).cast("int"))
+    scripts = with_column_once(scripts, "doubtful", F.filter("statements", is_ambiguous))
+    numbered = F.transform("statements", lambda text, seq: F.struct(seq.alias("seq"), text.alias("statement")))
+    is_refused = F.size("doubtful") > 0
+    return scripts.where(is_refused | F.col("resume_at").isNotNull()).select(
+        *_RUN, "pushed_at", "given_id", "doubtful", F.when(~is_refused, F.filter(numbered, is_needed)).alias("steps")
+    )
 
 
-def _attempt(schema: Schema, sql_text: str | None, run: Run) -> str:
+def _attempt(schema: Schema, push: Row) -> str:
     try:
-        apply_script(schema, sql_text, run)
+        if push.doubtful:
+            raise AmbiguousScript(push.doubtful)
+        list(apply_steps(schema, list(map(tuple, push.steps)), Run(push.commit_id, push.script_id)))
     except (AmbiguousScript, StatementFailed) as error:
-        log.warning("Script %s in %s: %s", run.script_id, schema.name, error)
+        log.warning("Script %s in %s: %s", push.script_id, schema.name, error)
         return "refused" if isinstance(error, AmbiguousScript) else "failed"
     return "applied"

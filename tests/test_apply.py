@@ -10,8 +10,8 @@ from tableguard.jobs.deploy import Push, deploy_push
 from tableguard.reports.drift import column_repair_plan
 from tableguard.session import settings
 from tableguard.sources.tables import SCHEMAS
-from tableguard.warehouse import apply
-from tableguard.warehouse.audit import append_audit, read_audit
+from tableguard.warehouse import apply, rollout
+from tableguard.warehouse.audit import append_audit, read_audit, write_audit
 from tableguard.warehouse.catalog import Schema, Table
 from tableguard.warehouse.ledger import Run
 from tableguard.warehouse.reconcile import reconcile_schema
@@ -196,6 +196,45 @@ def test_scripts_run_in_push_order_and_a_failure_holds_up_no_other(spark, schema
     assert [owner.table("t").rows().first().id for owner in (schema, other)] == [1, 2]
 
 
+def queue_of(schema, *scripts):
+    columns = "script_id BIGINT, sql_text STRING, schema_name STRING, commit_id STRING, pushed_at TIMESTAMP_NTZ"
+    pushes = ((*script, schema.name, RUN.commit_id, NOON + timedelta(minutes=n)) for n, script in enumerate(scripts))
+    return frame(schema.spark, columns, *pushes)
+
+
+def test_scripts_with_nothing_to_issue_cost_no_jobs_of_their_own(spark, schema):
+    done = [(schema.name, NOON, RUN.commit_id, "SELECT 1;", "EXECUTE", "SUCCESS", n, 0) for n in range(0, 30, 3)]
+    write_audit(schema, frame(spark, f"{SCHEMAS['audit_log']}, script_id BIGINT, seq BIGINT", *done))
+
+    def n_jobs(n_each):
+        queue = queue_of(schema, *enumerate(["SELECT 1;", "SELECT 2; -- oops", None] * n_each))
+        context, group = spark.sparkContext, f"{schema.name}-{n_each}"
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            assert apply_scripts(schema, queue) == {"applied": 2 * n_each, "refused": n_each}
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    # Adaptive execution may plan the same query as a job more or less.
+    assert n_jobs(10) <= n_jobs(1) + 2
+    assert statuses(schema) == ["SUCCESS"] * 10
+
+
+def test_a_queue_resumes_with_only_the_statements_still_to_be_issued(spark, schema, monkeypatch):
+    other, handed = Schema.scratch(spark), []
+    lines = [f"USE {other.name};", "CREATE TABLE t (id INT);", *["INSERT INTO t VALUES (1);"] * 2]
+    script, nameless = "\n".join(lines), ["SELECT 1;", "SELECT 'é';"]
+    list(islice(apply.apply_stepwise(schema, script, Run(RUN.commit_id, 1)), 3))
+    for text in nameless:
+        apply.apply_script(schema, text, RUN)
+    monkeypatch.setattr(rollout, "apply_steps", lambda *given: handed.append(given[1]) or apply.apply_steps(*given))
+    queue = queue_of(schema, (1, script), (1, script), *((None, text) for text in nameless))
+    assert apply_scripts(schema, queue) == {"applied": 4}
+    assert handed == [[(0, lines[0]), (3, lines[3])]] * 2
+    assert other.table("t").rows().count() == 2 and statuses(schema) == ["SUCCESS"] * 6
+
+
 def test_the_archive_stores_each_event_once(spark, schema):
     first = ("s", NOON, "c", "SELECT '\\' é", "EXECUTE", "SUCCESS")
     second, late = ("S", *first[1:]), ("s", NOON - timedelta(days=90), *first[2:])
