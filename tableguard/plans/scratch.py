@@ -7,15 +7,14 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from tableguard import files
-from tableguard.session import settings
+from tableguard.session import SMALL_ARROW_BATCHES, settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _WHILE_STORING = {
     # Nothing reads the shuffles behind stored rows again, but Spark would keep them until a garbage collection.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # Batches of this size reuse their buffers. Larger ones take fresh memory, in the JVM and again in Python.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "1m",
+    **SMALL_ARROW_BATCHES,
 }
 
 

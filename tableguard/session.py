@@ -15,6 +15,9 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Batches of this size reuse their buffers. Larger ones take fresh memory, in the JVM and again in Python.
+SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The active session, or a new one. Master, memory and ``spark.checkpoint.dir`` are left to the deployment."""

@@ -4,6 +4,7 @@ Spark cannot read YAML, so this is the one source that is parsed in Python, on t
 """
 
 import sys
+from collections.abc import Iterator
 
 import pyarrow as pa
 import yaml
@@ -21,6 +22,8 @@ from tableguard.sources.rejects import PROBLEM
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _LOADER = getattr(yaml, "CBaseLoader", yaml.BaseLoader)
+# As Python objects, tables and columns take many times the room of their text. So many are handed back at a time.
+_ENTRIES_PER_PIECE = 10_000
 
 COLUMNS_TYPE = "ARRAY<STRUCT<name: STRING, type: STRING>>"
 TABLES_TYPE = f"ARRAY<STRUCT<name: STRING, columns: {COLUMNS_TYPE}>>"
@@ -32,8 +35,9 @@ def parse_manifests(manifests: DataFrame) -> DataFrame:
     arrow_type = to_arrow_type(result_type)
 
     @F.arrow_udf(result_type)
-    def parse(texts: pa.Array) -> pa.Array:
-        return pa.array([_tables_or_problem(text) for text in texts.to_pylist()], arrow_type)
+    def parse(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from _parse_in_pieces(texts, arrow_type)
 
     # Calling the function non-deterministic keeps the optimizer from copying it into every filter on its result.
     parsed = manifests.withColumn("parsed", parse.asNondeterministic()("yaml_text"))
@@ -58,6 +62,20 @@ def manifest_entries(manifests: DataFrame) -> DataFrame:
     return entries.select("*", F.col("entry.name").alias("table_name"), "entry.columns").drop("tables", "entry")
 
 
+def _parse_in_pieces(texts: pa.Array, arrow_type: pa.DataType) -> Iterator[pa.Array]:
+    """The results of ``texts`` in order, in pieces that pass their bound by at most one manifest."""
+    piece, n_entries = [], 0
+    for text in texts:
+        tables, problem = _tables_or_problem(text.as_py())
+        piece.append((tables, problem))
+        n_entries += 1 + sum(1 + len(table["columns"]) for table in tables or [])
+        if n_entries >= _ENTRIES_PER_PIECE:
+            yield pa.array(piece, arrow_type)
+            piece, n_entries = [], 0
+    if piece:
+        yield pa.array(piece, arrow_type)
+
+
 def _tables_or_problem(text: str | None) -> tuple[list[dict] | None, str | None]:
     try:
         documents = _load_as_text(text or "")

@@ -9,6 +9,7 @@ from tableguard.operators.inventory import listings
 from tableguard.operators.versions import FILE_KEY
 from tableguard.plans.pruning import bucket_of, in_buckets
 from tableguard.plans.scratch import materialize
+from tableguard.session import SMALL_ARROW_BATCHES, settings
 from tableguard.sources.batches import BatchLog, KeyedTable
 from tableguard.sources.manifests import TABLES_TYPE, parse_manifests
 from tableguard.sources.rejects import PROBLEM, accepted, rejected
@@ -38,7 +39,7 @@ class DriftCounts(StreamJob):
         self.counts = KeyedTable(spark, f"{folder}/counts", self._COUNTS, ["schema_name"], ["batch_id"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(parse_manifests(batch)) as parsed:
+        with settings(batch.sparkSession, SMALL_ARROW_BATCHES), cached(parse_manifests(batch)) as parsed:
             self.invalid.append(batch_id, rejected(parsed))
             arrived = _bucketed(current_manifests(accepted(parsed)))
             self.declarations.append(batch_id, arrived)
