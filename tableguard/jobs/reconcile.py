@@ -10,6 +10,7 @@ from tableguard.functions.times import moment
 from tableguard.operators.audit import FAILED, SUCCESS
 from tableguard.operators.declarations import current_manifests, is_creatable
 from tableguard.operators.drift import MISSING, drift_audit_rows, drift_report
+from tableguard.session import SMALL_ARROW_BATCHES, settings
 from tableguard.sources.batches import BatchLog
 from tableguard.sources.manifests import COLUMNS_TYPE, manifest_entries, parse_manifests
 from tableguard.sources.outputs import Outputs
@@ -66,7 +67,8 @@ def reconcile_auto_fix_job(
 
 
 def _valid_manifests(inputs: Inputs, outputs: Outputs) -> DataFrame:
-    return outputs.set_aside("manifests", parse_manifests(inputs["manifests"]), "yaml_text")
+    with settings(inputs.spark, SMALL_ARROW_BATCHES):
+        return outputs.set_aside("manifests", parse_manifests(inputs["manifests"]), "yaml_text")
 
 
 def _attempt_creation(report: DataFrame) -> DataFrame:

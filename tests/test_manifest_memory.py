@@ -4,7 +4,7 @@ import weakref
 
 import pytest
 
-from tableguard.jobs import streams
+from tableguard.jobs import reconcile, streams
 from tableguard.sources import manifests
 from tests.support import NOON, bag, write_input
 
@@ -45,3 +45,9 @@ def most_held(monkeypatch, tmp_path):
 def test_the_stream_holds_few_manifests_at_once(spark, wide_dir, most_held):
     assert bag(streams.drift_stream(spark, wide_dir)) == bag([("s", N_MANIFESTS, N_MANIFESTS, 0)])
     assert most_held() <= 10
+
+
+def test_the_scan_holds_few_manifests_at_once(spark, wide_dir, most_held):
+    entries = reconcile.scan_manifests(spark, wide_dir).selectExpr("manifest_id", "table_name", "size(column_names)")
+    assert bag(entries) == bag((number, f"t{number}", N_COLUMNS) for number in range(N_MANIFESTS))
+    assert most_held() <= 10
