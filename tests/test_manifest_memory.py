@@ -51,3 +51,9 @@ def test_the_scan_holds_few_manifests_at_once(spark, wide_dir, most_held):
     entries = reconcile.scan_manifests(spark, wide_dir).selectExpr("manifest_id", "table_name", "size(column_names)")
     assert bag(entries) == bag((number, f"t{number}", N_COLUMNS) for number in range(N_MANIFESTS))
     assert most_held() <= 10
+
+
+def test_the_report_holds_few_manifests_at_once(spark, wide_dir, most_held):
+    report = reconcile.reconcile_report_job(spark, wide_dir).select("table_name", "drift")
+    assert bag(report) == bag((f"t{number}", "MISSING") for number in range(N_MANIFESTS))
+    assert most_held() <= 10
