@@ -57,3 +57,9 @@ def test_the_report_holds_few_manifests_at_once(spark, wide_dir, most_held):
     report = reconcile.reconcile_report_job(spark, wide_dir).select("table_name", "drift")
     assert bag(report) == bag((f"t{number}", "MISSING") for number in range(N_MANIFESTS))
     assert most_held() <= 10
+
+
+def test_auto_fix_holds_few_manifests_at_once(spark, wide_dir, most_held):
+    audited = reconcile.reconcile_auto_fix_job(spark, wide_dir).select("table_name", "status")
+    assert bag(audited) == bag((f"t{number}", "SUCCESS") for number in range(N_MANIFESTS))
+    assert most_held() <= 10
