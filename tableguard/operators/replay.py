@@ -19,20 +19,28 @@ from tableguard.operators.inventory import listings
 from tableguard.plans.graphs import follow_links
 from tableguard.plans.newest import newest_per_key
 from tableguard.plans.scratch import materialize
-from tableguard.plans.timeline import preceding
+from tableguard.plans.timeline import Timeline, preceding
 
 _UNKNOWN_TYPE = "?"
+# The order of ``TABLE_TIMELINE``, without carrying commit ids and statements through its shuffles.
+_NODE_TIMELINE = Timeline(TABLE_KEY, TABLE_TIMELINE.time, ["node"])
+_BLOCK_BITS = 10
 
 
 def with_effects(changes: DataFrame) -> DataFrame:
-    """Table changes with their ``edit`` and, for a CREATE, its ``copied_table`` and whether it is ``if_absent``."""
+    """Table changes with their ``edit`` and, for a CREATE, its ``copied_table`` and whether it is ``if_absent``.
+
+    ``node`` numbers the changes, with gaps, by schema and then in the order in which they are replayed.
+    """
     is_create, clause = F.col("operation") == "CREATE", F.col("clause")
     effects = {
         "edit": edits.column_edit(F.col("operation"), clause),
         "copied_table": F.when(is_create, edits.copied_table(clause)),
         "if_absent": F.col("statement").rlike(keywords("^CREATE TABLE IF NOT EXISTS ")),
     }
-    clauses = changes.withColumn("clause", edits.table_clause(after_table_name(F.col("statement"))))
+    ordered = changes.sort("schema_name", TABLE_TIMELINE.time, *TABLE_TIMELINE.ties)
+    numbered = ordered.withColumn("node", F.monotonically_increasing_id())
+    clauses = numbered.withColumn("clause", edits.table_clause(after_table_name(F.col("statement"))))
     return clauses.withColumns(effects).drop("clause")
 
 
@@ -42,8 +50,8 @@ def table_states(effects: DataFrame) -> DataFrame:
     The columns are complete if the table goes back to a CREATE with a column list. Otherwise, as for tables older
     than the log, they are only those that later changes mention.
     """
-    changes = materialize(effects.withColumn("node", F.monotonically_increasing_id()))
-    replayed = changes.join(follow_links(_links(changes), _combine), "node")
+    changes = materialize(effects)
+    replayed = _attach(changes, follow_links(_links(changes), _combine))
     present = F.col("name.is_present")
     return (
         replayed.withColumn("name", F.explode(_names_touched()))
@@ -113,29 +121,42 @@ def _names_touched() -> Column:
 
 def _links(changes: DataFrame) -> DataFrame:
     """Link each change to the last one before it on its own name or, for a copy, on the copied name."""
-    place = ["node", "schema_name", TABLE_TIMELINE.time, *TABLE_TIMELINE.ties]
+    place = ["node", "schema_name", _NODE_TIMELINE.time]
     writes = changes.select(*place, F.col("table_name").alias("own_name"), F.inline(_names_touched()))
     reads = changes.select(*place, F.col("copied_table").alias("table_name")).dropna(subset=["table_name"])
     is_write = F.col("is_present").isNotNull()
-    marks = TABLE_TIMELINE.annotate(
+    marks = _NODE_TIMELINE.annotate(
         writes.unionByName(reads, allowMissingColumns=True),
         state=preceding(F.when(is_write, F.struct("node", "is_present"))),
     )
-    found = marks.groupBy("node").agg(
-        F.max(F.when(F.col("table_name") == F.col("own_name"), F.col("state"))).alias("own"),
-        F.max(F.when(~is_write, F.col("state"))).alias("copied"),
+    found = marks.select(
+        "node",
+        F.when(F.col("table_name") == F.col("own_name"), F.col("state")).alias("own"),
+        F.when(~is_write, F.col("state")).alias("copied"),
     )
 
     is_create = F.col("operation") == "CREATE"
     is_idle = F.col("if_absent") & F.col("own.is_present").eqNullSafe(True)
     base = F.when(is_create & ~is_idle, F.col("copied")).otherwise(F.col("own"))
     edit = F.when(is_idle, F.array()).otherwise(F.col("edit"))
-    return changes.join(found, "node").select(
+    return _attach(changes, found).select(
         "node",
         F.when(base["is_present"], base["node"]).alias("next"),
         F.struct(edit.alias("edit"), (is_create & (F.size(edit) > 0)).alias("is_complete")).alias("value"),
     )
 
 
+def _attach(changes: DataFrame, facts: DataFrame) -> DataFrame:
+    """``changes`` with the columns of ``facts``, each of which has at most one non-null value per ``node``.
+
+    A join would scatter the nodes. Moved in blocks, neighbours compress well, as they share commits and columns, and
+    a later aggregation by table can thin them out before its shuffle.
+    """
+    rows = changes.unionByName(facts, allowMissingColumns=True)
+    values = [F.first(name, ignorenulls=True).alias(name) for name in rows.columns if name != "node"]
+    blocks = rows.withColumn("block", F.shiftright("node", _BLOCK_BITS)).repartition("block")
+    return blocks.groupBy("block", "node").agg(*values).drop("block")
+
+
 def _combine(later: Column, earlier: Column) -> Column:
     return earlier.withField("edit", edits.compose(later["edit"], earlier["edit"]))

@@ -10,6 +10,8 @@ from tableguard.plans.joins import lookup
 from tableguard.plans.scratch import Passes, materialize
 
 _HOPS_PER_PASS = 3
+# Picking out the paths that are still needed costs a join, which pays once there are so many for each open one.
+_MOST_PATHS_PER_OPEN = 8
 
 
 def follow_links(links: DataFrame, combine: Callable[[Column, Column], Column]) -> DataFrame:
@@ -21,21 +23,30 @@ def follow_links(links: DataFrame, combine: Callable[[Column, Column], Column])
 
     Each pass glues to every open path the three paths that follow it, which quadruples its length. While any open
     path can still end, every pass closes at least one, so a pass that closes none leaves only cycles. A path is
-    written no more once it is closed.
+    extended no more once it is closed, and leaves the joins when no open path leads to it. The further passes that
+    a few long walks need therefore cost only as much as those walks.
     """
     is_open = F.col("next").isNotNull()
-    paths = latest = materialize(links.select("node", "next", "value"))
-    closed, n_open, n_open_before = [], latest.where(is_open).count(), None
+    latest = materialize(links.select("node", "next", "value"))
+    closed, endings = [], []
+    n_paths, n_open, n_open_before = latest.count(), latest.where(is_open).count(), None
     glued = combine(F.col("value"), F.col("onward.value"))
     while n_open not in (0, n_open_before):
         closed.append(latest.where(~is_open))
+        endings.append(closed[-1])
         longer = latest.where(is_open)
+        if n_paths > _MOST_PATHS_PER_OPEN * n_open:
+            # Gluing only hands on the ``next`` of an open path, so what none leads to now is never reached later.
+            wanted = longer.select(F.col("next").alias("node")).distinct()
+            endings = [materialize(lookup(reduce(DataFrame.unionByName, endings), wanted, ["node"], "left_semi"))]
+            n_paths = n_open + endings[0].count()
+        paths = reduce(DataFrame.unionByName, endings, longer)
         for _ in range(_HOPS_PER_PASS):
             longer = _hop(longer, paths, glued)
         latest = materialize(longer)
-        paths = reduce(DataFrame.unionByName, closed, latest)
         n_open, n_open_before = latest.where(is_open).count(), n_open
-    return paths.select("node", F.when(~is_open, F.col("value")).alias("value"))
+    walks = reduce(DataFrame.unionByName, closed, latest)
+    return walks.select("node", F.when(~is_open, F.col("value")).alias("value"))
 
 
 def _hop(walks: DataFrame, paths: DataFrame, glued: Column) -> DataFrame:

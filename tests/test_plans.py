@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tableguard import files
 from tableguard.cli import reports_and_jobs
+from tableguard.plans import graphs
 from tableguard.plans.graphs import follow_links, shortest_paths, walk_outwards
 from tableguard.plans.joins import lookup
 from tableguard.plans.pruning import near_ids
@@ -107,6 +108,21 @@ def test_walks_have_no_length_limit_and_cycles_give_null(spark):
     assert bag(walked) == bag([(node, node + 1) for node, _, _ in chain] + [(node, None) for node, _, _ in looping])
 
 
+def test_one_long_walk_does_not_keep_the_finished_ones_in_the_joins(spark, monkeypatch):
+    hop, n_joined = graphs._hop, []
+
+    def counted(walks, paths, glued):
+        n_joined.append(paths.count())
+        return hop(walks, paths, glued)
+
+    monkeypatch.setattr(graphs, "_hop", counted)
+    chain = [(node, node - 1 if node else None, 1) for node in range(20)]
+    alone = [(node, None, 1) for node in range(1000, 2000)]
+    walked = follow_links(frame(spark, "node INT, next INT, value BIGINT", *chain, *alone), lambda a, b: a + b)
+    assert bag(walked) == bag([(node, node + 1) for node, _, _ in chain] + [(node, 1) for node, _, _ in alone])
+    assert max(n_joined) <= len(chain)
+
+
 def test_shortest_paths_around_a_ring(spark):
     ring = frame(
         spark, "graph INT, source INT, target INT", *((0, node, (node + 1) % 12) for node in range(12)), (1, 0, 5)
