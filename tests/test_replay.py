@@ -5,6 +5,7 @@ from datetime import timedelta
 
 from tableguard.operators import replay
 from tableguard.operators.history import table_changes
+from tableguard.plans.timeline import Timeline
 from tableguard.reports.history import replay_schema, table_column_history
 from tableguard.sources.tables import SCHEMAS
 from tests.support import NOON, bag, frame, write_input
@@ -61,6 +62,26 @@ def test_columns_after_every_change_equal_a_step_by_step_replay(spark, tmp_path)
     )
 
 
+def test_changes_of_one_instant_keep_their_order_without_shuffling_their_texts(spark, tmp_path, monkeypatch):
+    annotate, shuffled = Timeline.annotate, set()
+
+    def watched(timeline, rows, **measures):
+        shuffled.update(rows.columns)
+        return annotate(timeline, rows, **measures)
+
+    monkeypatch.setattr(Timeline, "annotate", watched)
+    steps = [
+        ("c1", "CREATE TABLE t (a INT);", ["a"]),
+        ("c2", "ALTER TABLE t ADD COLUMN b INT;", ["a", "b"]),
+        ("c2", "ALTER TABLE t RENAME COLUMN b TO c;", ["a", "c"]),
+        ("c3", "ALTER TABLE t DROP COLUMN a;", ["c"]),
+    ]
+    write_input(tmp_path, "audit_log", [("s", NOON, *step[:2], "EXECUTE", "SUCCESS") for step in reversed(steps)])
+    history = table_column_history(spark, str(tmp_path)).select("commit_id", "statement", "columns.name")
+    assert bag(history) == bag(steps)
+    assert shuffled and not shuffled & {"commit_id", "statement"}
+
+
 def test_column_lists_are_read_past_comments_and_constraints(spark):
     cases = {
         "CREATE TABLE t(`A b` INT NOT NULL COMMENT 'x, y)', /* c, */ c STRUCT<d: INT, e: DATE>, "
