@@ -1,7 +1,8 @@
 """Replaying table DDL to learn each table's columns after every change.
 
-No table's history is gathered in one place. Each change becomes a column edit that points to the change it builds
-on, which for a renamed or copied table belongs to another name, and the edits are combined along those links.
+No long history is gathered in one place. Each change becomes a column edit that points to the change it builds on,
+which for a renamed or copied table belongs to another name in the same schema, and the edits are combined along
+those links.
 """
 
 from datetime import datetime
@@ -16,7 +17,7 @@ from tableguard.functions.times import moment
 from tableguard.operators.drift import EXTRA, MISSING, TYPE, column_drift
 from tableguard.operators.history import TABLE_KEY, TABLE_TIMELINE
 from tableguard.operators.inventory import listings
-from tableguard.plans.graphs import follow_links
+from tableguard.plans.graphs import follow_links_within
 from tableguard.plans.newest import newest_per_key
 from tableguard.plans.scratch import materialize
 from tableguard.plans.timeline import Timeline, preceding
@@ -51,7 +52,7 @@ def table_states(effects: DataFrame) -> DataFrame:
     than the log, they are only those that later changes mention.
     """
     changes = materialize(effects)
-    replayed = _attach(changes, follow_links(_links(changes), _combine))
+    replayed = _attach(changes, follow_links_within(_links(changes), "schema_name", _combine))
     present = F.col("name.is_present")
     return (
         replayed.withColumn("name", F.explode(_names_touched()))
@@ -140,6 +141,7 @@ def _links(changes: DataFrame) -> DataFrame:
     base = F.when(is_create & ~is_idle, F.col("copied")).otherwise(F.col("own"))
     edit = F.when(is_idle, F.array()).otherwise(F.col("edit"))
     return _attach(changes, found).select(
+        "schema_name",
         "node",
         F.when(base["is_present"], base["node"]).alias("next"),
         F.struct(edit.alias("edit"), (is_create & (F.size(edit) > 0)).alias("is_complete")).alias("value"),

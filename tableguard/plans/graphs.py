@@ -6,12 +6,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableguard.functions.arrays import let
 from tableguard.plans.joins import lookup
 from tableguard.plans.scratch import Passes, materialize
 
 _HOPS_PER_PASS = 3
 # Picking out the paths that are still needed costs a join, which pays once there are so many for each open one.
 _MOST_PATHS_PER_OPEN = 8
+# A graph is gathered in one row only if so many passes are sure to reach the end of its longest walk.
+_PASSES_IN_PLACE = 5
+_MOST_NODES_IN_PLACE = (_HOPS_PER_PASS + 1) ** _PASSES_IN_PLACE
 
 
 def follow_links(links: DataFrame, combine: Callable[[Column, Column], Column]) -> DataFrame:
@@ -61,6 +65,50 @@ def _hop(walks: DataFrame, paths: DataFrame, glued: Column) -> DataFrame:
     )
 
 
+def follow_links_within(links: DataFrame, graph: str, combine: Callable[[Column, Column], Column]) -> DataFrame:
+    """The rows of :func:`follow_links` for links that only lead to nodes with the same ``graph`` value, never null.
+
+    A graph of up to 1,024 nodes is shuffled once and makes all its passes in place. Only larger graphs are spread by
+    node, which shuffles their ever longer values at every hop. Either way, values are combined in the same grouping.
+    """
+    links = materialize(links.select(graph, "node", "next", "value"))
+    large = materialize(links.groupBy(graph).count().where(F.col("count") > _MOST_NODES_IN_PLACE).select(graph))
+    walks = (
+        lookup(links, large, [graph], "left_anti")
+        .groupBy(graph)
+        .agg(F.collect_list(F.struct("node", "next", "value")).alias("links"))
+        .select(F.inline(_follow_in_place(F.col("links"), combine)))
+        .select("node", F.when(F.col("next").isNull(), F.col("value")).alias("value"))
+    )
+    return walks.unionByName(follow_links(lookup(links, large, [graph], "left_semi"), combine))
+
+
+def _follow_in_place(links: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """The passes of :func:`follow_links` over an array of one graph's links. Only a cycle leaves a ``next``."""
+
+    def by_position(nodes: Column) -> Column:
+        def pointing(link: Column) -> Column:
+            position = F.array_position(nodes, link["next"]).cast("int")
+            return link.withField("next", let(position, lambda found: F.when(found > 0, found)))
+
+        return F.transform(links, pointing)
+
+    def one_pass(paths: Column) -> Column:
+        def hop(walk: Column) -> Column:
+            onward = F.element_at(paths, walk["next"])
+            glued = combine(walk["value"], onward["value"])
+            longer = F.struct(walk["node"].alias("node"), onward["next"].alias("next"), glued.alias("value"))
+            return F.when(walk["next"].isNull(), walk).otherwise(longer)
+
+        return F.transform(paths, lambda path: _repeat(hop, _HOPS_PER_PASS, path))
+
+    return _repeat(one_pass, _PASSES_IN_PLACE, let(links["node"], by_position))
+
+
+def _repeat(step: Callable[[Column], Column], times: int, start: Column) -> Column:
+    return F.aggregate(F.array_repeat(F.lit(0), times), start, lambda state, _: step(state))
+
+
 def walk_outwards(first_steps: DataFrame, edges: DataFrame, graph: str) -> DataFrame:
     """The rows of :func:`shortest_paths` for only the sources of ``first_steps``, which are all edges out of those.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tableguard import files
 from tableguard.cli import reports_and_jobs
 from tableguard.plans import graphs
-from tableguard.plans.graphs import follow_links, shortest_paths, walk_outwards
+from tableguard.plans.graphs import follow_links, follow_links_within, shortest_paths, walk_outwards
 from tableguard.plans.joins import lookup
 from tableguard.plans.pruning import near_ids
 from tableguard.plans.scratch import Passes, Workspace, materialize, shared_folder
@@ -123,6 +123,16 @@ def test_one_long_walk_does_not_keep_the_finished_ones_in_the_joins(spark, monke
     assert max(n_joined) <= len(chain)
 
 
+def test_small_and_large_graphs_are_folded_in_the_same_grouping(spark):
+    small = [("small", node, node - 1 if node else None, node) for node in range(1024)]
+    large = [("large", node, node - 1, node) for node in range(2000, 3025)]
+    odd_ends = {5000: 5001, 5001: 5002, 5002: 5001, 5003: 5003, 5004: 9999, 5005: 5004, 5006: 5004, 5007: None}
+    odd = [("odd", node, onward, node if node % 2 else None) for node, onward in odd_ends.items()]
+    links = frame(spark, "graph STRING, node INT, next INT, value BIGINT", *small, *large, *odd)
+    # A hash of two hashes tells every order and grouping apart.
+    assert bag(follow_links_within(links, "graph", F.xxhash64)) == bag(follow_links(links, F.xxhash64))
+
+
 def test_shortest_paths_around_a_ring(spark):
     ring = frame(
         spark, "graph INT, source INT, target INT", *((0, node, (node + 1) % 12) for node in range(12)), (1, 0, 5)

@@ -5,6 +5,7 @@ from datetime import timedelta
 
 from tableguard.operators import replay
 from tableguard.operators.history import table_changes
+from tableguard.plans import graphs
 from tableguard.plans.timeline import Timeline
 from tableguard.reports.history import replay_schema, table_column_history
 from tableguard.sources.tables import SCHEMAS
@@ -82,6 +83,32 @@ def test_changes_of_one_instant_keep_their_order_without_shuffling_their_texts(s
     assert shuffled and not shuffled & {"commit_id", "statement"}
 
 
+def test_only_large_schemas_shuffle_their_edits_at_every_hop(spark, tmp_path, monkeypatch):
+    hop, n_joined = graphs._hop, []
+
+    def counted(walks, paths, glued):
+        n_joined.append(paths.count())
+        return hop(walks, paths, glued)
+
+    monkeypatch.setattr(graphs, "_hop", counted)
+    rng, sizes, expected = random.Random(7), {"large": 1100, "medium": 600, "small": 30}, []
+    for schema_name, size in sizes.items():
+        tables, steps = {}, []
+        for _ in range(size):
+            steps.append(random_change(rng, tables))
+            tables |= steps[-1][1]
+        log = [(schema_name, *row[1:]) for row in logged(statement for statement, _ in steps)]
+        write_input(tmp_path, "audit_log", log)
+        expected += [
+            (*row[:2], name, columns and list(columns.items()))
+            for row, (_, touched) in zip(log, steps)
+            for name, columns in touched.items()
+        ]
+    states = table_column_history(spark, str(tmp_path)).select("schema_name", "logged_at", "table_name", "columns")
+    assert bag(states) == bag(expected)
+    assert max(n_joined) == sizes["large"]
+
+
 def test_column_lists_are_read_past_comments_and_constraints(spark):
     cases = {
         "CREATE TABLE t(`A b` INT NOT NULL COMMENT 'x, y)', /* c, */ c STRUCT<d: INT, e: DATE>, "
