@@ -3,7 +3,7 @@
 import logging
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tableguard.functions.names import BACKUP_MARKER
 from tableguard.operators.compare import checksums
@@ -13,27 +13,32 @@ from tableguard.warehouse.catalog import FILE_FORMATS, Schema, Table, TableError
 from tableguard.warehouse.copies import original_layout
 from tableguard.warehouse.layout import Layout
 from tableguard.warehouse.ledger import SnapshotRecord, read_ledger, read_record_file
-from tableguard.warehouse.staging import WRITTEN_BY, settle
+from tableguard.warehouse.staging import WRITTEN_BY, Rewrite, can_create_staged, create_staged, settle
 
 log = logging.getLogger(__name__)
 
 
+class _RowsDiffer(Exception):
+    """The rows that were written do not read back with the expected checksum."""
+
+
 def restore_table(table: Table, snapshot: Table) -> None:
     """Give ``table``, present or not, the layout and rows that it had when ``snapshot`` was taken.
 
     The snapshot is read in full and held to its checksum before the table is touched, and so is the table afterwards.
-    If its old format cannot be made again or would alter values, the table comes back in the snapshot's. Restoring
-    again repairs an interruption.
+    One check does both for a dropped, unpartitioned table: its rows are staged, and get its name only if they read back
+    with the recorded checksum. If its old format cannot be made again or would alter values, the table comes back in
+    the snapshot's. Restoring again repairs an interruption.
     """
     recorded, stored = snapshot.marks().get("checksum"), snapshot.layout()
     if str(table) == str(snapshot):
         raise TableError(f"{table} cannot be restored from itself")
-    (checksum,) = checksums(snapshot.latest_rows())
-    if recorded not in (None, checksum):
-        raise TableError(f"{snapshot} no longer holds the rows that were copied to it")
+    rows, original = snapshot.latest_rows(), original_layout(snapshot)
+    is_staged = recorded is not None and can_create_staged(table, original)
+    checksum = recorded if is_staged else _require_intact(snapshot, recorded)
 
     settle(table)
-    original, current = original_layout(snapshot), table.layout() if table.exists() else None
+    current = table.layout() if table.exists() else None
     if original.location:
         _register_again(table, original, checksum)
         return
@@ -41,12 +46,19 @@ def restore_table(table: Table, snapshot: Table) -> None:
         raise TableError(f"{table} is external; restoring a managed table over it would abandon its files")
     can_be_made = original.provider in FILE_FORMATS or original == current
     for layout in [original, stored] if can_be_made and original != stored else [stored]:
-        reset_table(table, layout)
-        table.insert(snapshot.rows())
-        if checksums(table.rows()) == [checksum]:
-            if layout != original:
-                log.warning("%s was restored as %s, not as %s", table, layout.provider, original.provider)
-            return
+        refill = _refilling(layout, rows, checksum)
+        try:
+            if is_staged:
+                create_staged(table, refill)
+            else:
+                refill(table)
+        except _RowsDiffer:
+            continue
+        if layout != original:
+            log.warning("%s was restored as %s, not as %s", table, layout.provider, original.provider)
+        return
+    if is_staged:
+        _require_intact(snapshot, recorded)
     raise TableError(f"The restored {table} differs from {snapshot}")
 
 
@@ -83,6 +95,24 @@ def restore_reverted(schema: Schema, message: str) -> list[Table]:
     return restored
 
 
+def _require_intact(snapshot: Table, recorded: str | None) -> str:
+    """The snapshot's checksum, which must be the recorded one if there is any."""
+    (checksum,) = checksums(snapshot.rows())
+    if recorded not in (None, checksum):
+        raise TableError(f"{snapshot} no longer holds the rows that were copied to it")
+    return checksum
+
+
+def _refilling(layout: Layout, rows: DataFrame, checksum: str) -> Rewrite:
+    def refill(table: Table) -> None:
+        reset_table(table, layout)
+        table.insert(rows)
+        if checksums(table.rows()) != [checksum]:
+            raise _RowsDiffer
+
+    return refill
+
+
 def _register_again(table: Table, layout: Layout, checksum: str) -> None:
     """Restore an external table's catalog entry. Its files are not ours to replace, so they must be as they were."""
     probe = Table(table.schema, f"{table.name}{BACKUP_MARKER}{uuid.uuid4().hex}")

@@ -7,8 +7,10 @@ dies, :func:`settle` finishes it from the staged table, whatever has become of t
 
 from collections.abc import Callable
 
+from tableguard import files
 from tableguard.functions.names import BACKUP_MARKER
-from tableguard.warehouse.catalog import Table, TableError
+from tableguard.warehouse.catalog import FILE_FORMATS, SESSION_CATALOG, Table, TableError
+from tableguard.warehouse.layout import Layout
 
 WRITTEN_BY = "written_by"
 
@@ -27,6 +29,20 @@ def replace_table(table: Table, rewrite: Rewrite, writer: str) -> None:
     settle(table)
 
 
+def can_create_staged(table: Table, layout: Layout) -> bool:
+    """Whether a staged table in ``layout`` can become ``table`` by a rename alone, with nothing in its way."""
+    can_be_renamed = layout.provider in FILE_FORMATS and not (layout.partitioned_by or layout.location)
+    if not can_be_renamed or table.schema.catalog != SESSION_CATALOG or table.exists() or _staged(table).exists():
+        return False
+    folder = table.spark.catalog.getDatabase(str(table.schema)).locationUri
+    return not files.exists(table.spark, f"{folder}/{table.name}")
+
+
+def create_staged(table: Table, rewrite: Rewrite) -> None:
+    """Make a table for which :func:`can_create_staged` holds. It appears only once ``rewrite`` has succeeded."""
+    _stage(table, rewrite).rename(table.name)
+
+
 def rehearse(table: Table, rewrite: Rewrite) -> None:
     """Raise if ``rewrite`` would fail, and change nothing."""
     _stage(table, rewrite).drop()

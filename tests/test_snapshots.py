@@ -1,6 +1,7 @@
 """Snapshots, guarded changes and restores of real catalog tables."""
 
 import json
+from collections import Counter
 from dataclasses import replace
 from decimal import Decimal
 from itertools import islice
@@ -52,6 +53,20 @@ def state(table):
     return table.layout(), bag(table.rows())
 
 
+def count_scans(spark, monkeypatch):
+    """A counter of the inserts and collects that read each table from now on."""
+    scans, frames, insert = Counter(), type(spark.range(0)), Table.insert
+    collect = frames.collect
+
+    def counted(rows):
+        scans.update({path.split("/")[-2] for path in rows.inputFiles()})
+        return rows
+
+    monkeypatch.setattr(frames, "collect", lambda rows: collect(counted(rows)))
+    monkeypatch.setattr(Table, "insert", lambda table, rows: insert(table, counted(rows)))
+    return scans
+
+
 @pytest.mark.parametrize(
     "change, arguments",
     [
@@ -172,6 +187,46 @@ def test_a_damaged_snapshot_is_refused_and_the_table_left_alone(spark, schema, p
     assert state(pots) == before
 
 
+def test_a_dropped_table_is_restored_with_one_read_of_its_snapshot(spark, schema, pots, monkeypatch):
+    before, record = state(pots), evolve.drop_table(schema, "pots")
+    scans = count_scans(spark, monkeypatch)
+    restore.restore_from_record(spark, record)
+    assert scans == {record.backup_table: 1, "pots_backup_staged": 1}
+    assert state(pots) == before and pots.marks() == {}
+    assert table_names(schema) == {"pots", record.backup_table, "ddl_backup_ledger"}
+
+
+@pytest.mark.parametrize("damage", ["TRUNCATE TABLE {}", "INSERT INTO {} VALUES (NULL, NULL)"])
+def test_a_damaged_snapshot_never_appears_under_a_dropped_tables_name(spark, schema, pots, damage, monkeypatch):
+    record, create, created = evolve.drop_table(schema, "pots"), Table.create, []
+    schema.execute(damage.format(record.backup_table))
+    monkeypatch.setattr(Table, "create", lambda table, layout: created.append(table.name) or create(table, layout))
+    with pytest.raises(TableError, match="no longer holds"):
+        restore.restore_from_record(spark, record)
+    assert "pots" not in created and table_names(schema) == {record.backup_table, "ddl_backup_ledger"}
+
+
+@pytest.mark.parametrize("text, provider", [("", "csv"), ("1,a\n1,a\n,b\n2,\n", "csv"), ("1, padded \n", "parquet")])
+def test_a_dropped_table_comes_back_with_empty_null_repeated_and_odd_rows(spark, schema, text, provider):
+    schema.execute("CREATE TABLE notes (id INT, note STRING) USING csv")
+    files.write_text(spark, f"{spark.catalog.getDatabase(schema.name).locationUri}/notes/by-hand.csv", text)
+    before = bag(schema.table("notes").latest_rows())
+    restored = restore.restore_from_record(spark, evolve.drop_table(schema, "notes"))
+    assert (restored.layout().provider, bag(restored.rows())) == (provider, before)
+
+
+@pytest.mark.parametrize("leftover", ["staged table", "empty folder"])
+def test_leftovers_of_an_interruption_do_not_block_a_restore(spark, schema, pots, leftover):
+    before, record = state(pots), evolve.drop_table(schema, "pots")
+    if leftover == "staged table":
+        schema.execute("CREATE TABLE pots_backup_staged AS SELECT 7 AS id, 'c' AS glaze")
+    else:
+        file_system, folder = files.locate(spark, f"{spark.catalog.getDatabase(schema.name).locationUri}/pots")
+        file_system.mkdirs(folder)
+    assert state(restore.restore_from_record(spark, record)) == before
+    assert "pots_backup_staged" not in table_names(schema)
+
+
 def test_an_external_table_returns_to_its_location_or_not_at_all(spark, schema, tmp_path):
     schema.execute(f"CREATE TABLE outside USING csv PARTITIONED BY (b) LOCATION '{tmp_path}/a b' AS SELECT 1 a, 2 b")
     before, record = state(schema.table("outside")), evolve.drop_table(schema, "outside")
