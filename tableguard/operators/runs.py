snapshot_coverage: rank audit rows only for repeated statements

Symptom: The report shuffled 424 MB for 0.07 GB of input.
Evidence: Seven of its 14 exchanges, 296 MB, deduplicated, ranked and paired the attempts in the audit log, though coverage depends only on a statement's first attempt.
Fix: run_status numbers a script's statements together, pairs first occurrences with a minimum that is thinned out before the shuffle, and ranks audit rows only for repeats. Coverage leaves repeats out, so its plan holds no ranking. Nothing is broadcast on purpose.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 799 -> 646 s, shuffle 4.46 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.57 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 235 -> 193 MB; at 6 GB of input CPU 2971 -> 1794 s, shuffle 26.81 -> 10.38 GB, spill 0.00 -> 0.00 GB, read 4.92 -> 3.40 GB, longest task 26 -> 30 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 880 -> 588 s, shuffle 4.27 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.57 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 235 -> 193 MB.

@@ -17,13 +17,18 @@ def run_status(statements: DataFrame, audit_log: DataFrame) -> DataFrame:
     """``statements`` with the ``status`` and ``logged_at`` of their first attempt, and their script's ``run_failed``.
 
     The k-th occurrence of a text in a script pairs with the commit's k-th audit row of that text, so the surplus rows
-    of retries are passed over.
+    of retries are passed over. ``is_repeat`` marks the occurrences after the first. Audit rows are ranked only for
+    those, so a caller that filters them out and has no use for ``run_failed`` is spared the ranking.
     """
-    attempts = Timeline(_COMMIT_STATEMENT, "logged_at", ["status", "schema_name"]).annotate(
-        executions(audit_log), occurrence=position()
-    )
+    # A script is one input row. Its statements share their commit, and so compress well when shuffled together.
+    numbered = _number_repeats(statements.repartition("script_id"))
+    firsts = numbered.where("occurrence = 1").withColumn("is_repeat", F.lit(False))
+    repeats = numbered.where("occurrence > 1").withColumn("is_repeat", F.lit(True))
+    # A timeline takes a null key for an empty one, and both pairings must agree.
+    audit_log = audit_log.fillna("", _COMMIT_STATEMENT)
     return (
-        lookup(_number_repeats(statements), attempts.drop("schema_name"), [*_COMMIT_STATEMENT, "occurrence"])
+        _with_earliest_attempt(firsts, audit_log)
+        .unionByName(_with_ranked_attempt(repeats, audit_log))
         .withColumn("status", F.coalesce("status", F.lit(NOT_RUN)))
         .withColumn("run_failed", F.bool_or(F.col("status") == FAILED).over(Window.partitionBy("script_id")))
         .drop("occurrence")
@@ -95,6 +100,23 @@ def retry_double_writes(scripts: DataFrame, statement_runs: DataFrame) -> DataFr
     return inserts.dropna(subset="table_name").join(repeated, ["script_id", "seq"])
 
 
+def _with_earliest_attempt(statements: DataFrame, audit_log: DataFrame) -> DataFrame:
+    """Pair each statement with its commit's earliest audit row of that text, thinning those out before the shuffle."""
+    earliest = F.min(F.struct("logged_at", "status")).alias("earliest")
+    attempts = executions(audit_log).groupBy(*_COMMIT_STATEMENT).agg(earliest)
+    return lookup(statements, attempts.select(*_COMMIT_STATEMENT, "earliest.*"), _COMMIT_STATEMENT)
+
+
+def _with_ranked_attempt(statements: DataFrame, audit_log: DataFrame) -> DataFrame:
+    """Pair each statement with the audit row of its ``occurrence``. Rows of other texts are not ranked."""
+    # The texts are distinct, so they spread evenly. Hashing them spares a task the sort of a hot text's audit rows.
+    texts = statements.select(*_COMMIT_STATEMENT).distinct().hint("shuffle_hash")
+    attempts = Timeline(_COMMIT_STATEMENT, "logged_at", ["status", "schema_name"]).annotate(
+        executions(lookup(audit_log, texts, _COMMIT_STATEMENT, "left_semi")), occurrence=position()
+    )
+    return lookup(statements, attempts.drop("schema_name"), [*_COMMIT_STATEMENT, "occurrence"])
+
+
 def _number_repeats(statements: DataFrame) -> DataFrame:
     same_text = Window.partitionBy("script_id", "statement").orderBy("seq")
     return statements.withColumn("occurrence", F.row_number().over(same_text).cast("long"))

@@ -49,8 +49,10 @@ def snapshot_coverage(
     targets: DataFrame, audit_log: DataFrame, records: DataFrame, live_tables: DataFrame
 ) -> DataFrame:
     """For each table whose first risky statement in a script really ran, whether that script's copy still exists."""
+    # A repeat of a text is never a table's first statement, and destroys nothing new.
     ran = (
         run_status(targets.where(F.col("table_name").isNotNull()), audit_log)
+        .where("NOT is_repeat")
         .groupBy("script_id", "table_name")
         .agg(
             F.min_by(F.col("status") == SUCCESS, "seq").alias("ran"),

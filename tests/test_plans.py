@@ -185,3 +185,11 @@ def test_per_script_reports_split_once_without_shuffle_or_python(spark, messy_di
     assert not re.search("Exchange|Python", plan)
     assert plan.count("regexp_extract_all(sql_text") == 1
     assert "file_path" not in plan
+
+
+def test_coverage_shuffles_only_risky_audit_rows_and_does_not_rank_them(spark, messy_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        plan = executed_plan(reports_and_jobs()["snapshot_coverage"](spark, messy_dir))
+    assert plan.count("FileScan") == 4 and plan.count("Exchange") <= 9
+    assert "_slot" not in plan
+    assert re.search(r"Filter .*= EXECUTE.*TRUNCATE", plan)

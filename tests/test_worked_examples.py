@@ -247,6 +247,37 @@ def test_which_changes_can_still_be_undone(given):
     assert report("snapshot_expiry_plan") == bag([("s", old, "t", kept, None, f"DROP TABLE IF EXISTS {old}")])
 
 
+def test_coverage_goes_by_the_first_attempt_of_a_tables_first_statement(given):
+    t, u, v, w, x = (f"TRUNCATE TABLE {name};" for name in "tuvwx")
+    alter = "ALTER TABLE X ADD COLUMN a INT;"
+    report = given(
+        change_scripts=[script(1, t, t, u, u, v, w, alter, alter, x), script(2, u)],
+        audit_log=[ran(1, t, status="FAILED"), ran(2, t), ran(3, u), ran(3, u), ran(4, u, status="FAILED")]
+        + [ran(5, v), ran(5, v, status="FAILED"), ran(6, w, commit=B), ran(7, alter)],
+        snapshot_records=[copied("u", 3)],
+    )
+    assert report("snapshot_coverage") == bag(
+        [(1, "u", True, "COPY_GONE"), (1, "x", True, "NO_RECORD"), (2, "u", True, "NO_RECORD")]
+    )
+    statuses = ["FAILED", "SUCCESS", "SUCCESS", "FAILED", "FAILED", "NOT_RUN", "SUCCESS", "NOT_RUN", "NOT_RUN"]
+    assert report("run_status", "seq status") == bag([*enumerate(statuses), (0, "SUCCESS")])
+
+
+def test_coverage_and_status_with_nulls_empty_texts_and_a_repeated_script(given):
+    t, u = "DROP TABLE t;", "DROP TABLE u;"
+    report = given(
+        change_scripts=[script(1, t, u), script(2, t, commit=None), script(3, t, commit=""), script(4)]
+        + [(5, "S", A, "f", at(0), None), script(6, t, commit=B), script(6, t, commit=B)],
+        audit_log=[ran(1, t, status=None), ran(2, t), ("s", None, A, u, "EXECUTE", "SUCCESS"), ran(3, u, A, "FAILED")]
+        + [ran(4, t, commit=None), ran(5, None), ran(6, t, commit=B), ran(7, t, commit=B)],
+    )
+    assert report("snapshot_coverage", "script_id table_name") == bag([(1, "u"), (3, "t"), (6, "t")])
+    assert report("run_status", "script_id status logged_at") == bag(
+        [(1, "NOT_RUN", at(1)), (1, "SUCCESS", None), (2, "NOT_RUN", None), (3, "SUCCESS", at(4))]
+        + [(6, "SUCCESS", at(6)), (6, "SUCCESS", at(7))]
+    )
+
+
 def test_failures_and_findings_in_the_audit_log(given):
     alter, drop = "alter table t add column a INT;", "DROP TABLE t;"
     findings = [("S", at(n), "reconciliation", "DROP TABLE IF EXISTS X", "DRIFT_EXTRA_TABLE", "") for n in (1, 1, 8)]
