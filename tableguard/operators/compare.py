@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
@@ -60,15 +60,27 @@ def checksums(*tables: DataFrame) -> list[str]:
     """
 
     def summed(number: int, rows: DataFrame) -> DataFrame:
-        names = [f"column_{index}" for index in range(len(rows.columns))]
-        parts = (part for name, field in zip(names, rows.schema) for part in _hashable(F.col(name), field.dataType))
-        total = F.sum(F.xxhash64(*parts).cast("decimal(28,0)"))
-        return rows.toDF(*names).agg(F.lit(number), F.concat_ws(":", F.count("*"), total))
+        renamed, checksum = _checksum(rows)
+        return renamed.agg(F.lit(number), checksum)
 
     results = reduce(DataFrame.union, (summed(number, rows) for number, rows in enumerate(tables)))
     return [checksum for _, checksum in sorted(results.collect())]
 
 
+def observe_checksum(rows: DataFrame, observation: Observation) -> DataFrame:
+    """``rows`` unchanged. One pass over them leaves what :func:`checksums` gives in the observation's ``checksum``."""
+    renamed, checksum = _checksum(rows)
+    return renamed.observe(observation, checksum.alias("checksum")).toDF(*rows.columns)
+
+
+def _checksum(rows: DataFrame) -> tuple[DataFrame, Column]:
+    """``rows`` under plain column names, and the aggregate over those that gives their checksum."""
+    names = [f"column_{index}" for index in range(len(rows.columns))]
+    parts = (part for name, field in zip(names, rows.schema) for part in _hashable(F.col(name), field.dataType))
+    total = F.sum(F.xxhash64(*parts).cast("decimal(28,0)"))
+    return rows.toDF(*names), F.concat_ws(":", F.count("*"), total)
+
+
 def _hashable(value: Column, data_type: DataType) -> tuple[Column, Column]:
     """Whether ``value`` is null, since the hash skips nulls, and its content with maps and variants made hashable."""
 

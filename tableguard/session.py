@@ -24,6 +24,11 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("tableguard").config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def cloned(spark: SparkSession) -> SparkSession:
+    """A separate session that, unlike ``newSession``, starts with the settings and data sources of ``spark``."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Give session settings other values for the length of a ``with`` block."""

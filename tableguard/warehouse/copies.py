@@ -4,8 +4,11 @@ import json
 from dataclasses import replace
 from itertools import count
 
-from tableguard.operators.compare import checksums
-from tableguard.warehouse.catalog import FILE_FORMATS, Table, TableError
+from pyspark.sql import Observation
+
+from tableguard.operators.compare import checksums, observe_checksum
+from tableguard.session import cloned
+from tableguard.warehouse.catalog import FILE_FORMATS, SESSION_CATALOG, Table, TableError
 from tableguard.warehouse.layout import Layout
 from tableguard.warehouse.staging import settle
 
@@ -49,11 +52,24 @@ def move_table(table: Table, destination: Table) -> None:
 def _write_copy(table: Table, copy: Table, layout: Layout) -> str:
     copy.create(layout)
     try:
-        copy.insert(table.latest_rows())
-        expected, found = checksums(table.rows(), copy.rows())
+        expected = _copy_rows(table, copy)
+        (found,) = checksums(copy.latest_rows())
         if found != expected:
             raise TableError(f"The copy {copy} differs from {table}")
     except Exception:
         copy.drop()
         raise
     return found
+
+
+def _copy_rows(table: Table, copy: Table) -> str:
+    """Insert the latest rows of ``table`` into ``copy`` and return their checksum, taken in that pass if possible."""
+    if copy.schema.catalog != SESSION_CATALOG:
+        # Another catalog's writer may sample or shuffle the rows, and then they are not observed exactly once.
+        copy.insert(table.latest_rows())
+        return checksums(table.rows())[0]
+    table.spark.catalog.refreshTable(str(table))
+    # After an observation a session cannot be serialized, which breaks Spark ML's models. So a clone does the writing.
+    rows, observation = cloned(table.spark).table(str(table)), Observation()
+    copy.insert(observe_checksum(rows, observation))
+    return observation.get["checksum"]

@@ -12,7 +12,8 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tableguard import files
+from tableguard import files, session
+from tableguard.models import term_classifier
 from tableguard.operators.compare import checksums, restore_preview, verify_copies
 from tableguard.warehouse import evolve, restore
 from tableguard.warehouse.audit import read_audit
@@ -142,6 +143,37 @@ def test_a_bad_copy_is_neither_recorded_nor_acted_on(schema, pots, monkeypatch):
     assert state(pots) == before and table_names(schema) == {"pots"}
 
 
+def test_dropping_a_column_reads_the_table_once_to_copy_it_and_once_to_rewrite_it(spark, schema, pots, monkeypatch):
+    scans = count_scans(spark, monkeypatch)
+    record = evolve.drop_column(schema, "pots", "glaze")
+    assert scans == {"pots": 2, record.backup_table: 1}
+    assert bag(pots.rows()) == bag([(1,), (1,), (None,)])
+
+
+@pytest.mark.parametrize("statement", [ROWS, "TRUNCATE TABLE kilns"], ids=["null, repeated and nested", "empty"])
+def test_a_snapshot_carries_the_checksum_of_its_source(schema, kilns, statement):
+    schema.execute(statement)
+    snapshot = schema.table(snapshot_table(schema, "kilns").backup_table)
+    assert [snapshot.marks()["checksum"]] == checksums(kilns.rows()) and state(snapshot) == state(kilns)
+
+
+def test_a_snapshot_reads_the_latest_files_with_the_sessions_settings(spark, schema):
+    with session.settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        schema.execute("CREATE TABLE firings (at TIMESTAMP) USING csv")
+        assert schema.table("firings").rows().isEmpty()
+        folder = spark.catalog.getDatabase(schema.name).locationUri
+        files.write_text(spark, f"{folder}/firings/by-hand.csv", "1970-01-01T09:00:00\n")
+        snapshot = schema.table(snapshot_table(schema, "firings").backup_table)
+    assert bag(snapshot.rows().select(F.unix_seconds("at"))) == bag([(0,)])
+
+
+def test_models_still_score_in_a_session_that_took_a_snapshot(spark, schema, pots):
+    snapshot_table(schema, "pots")
+    examples = frame(spark, "terms ARRAY<STRING>, label BOOLEAN, weight INT", (["drop"], True, 1))
+    model = term_classifier.train(examples, regularization=1.0)
+    assert term_classifier.score(model, examples, "p").first().p > 0.5
+
+
 def test_snapshots_at_one_time_are_numbered_and_independent(schema, pots):
     first = evolve.truncate_table(schema, "pots", Run("abc", 7))
     second = snapshot_table(schema, "pots")
